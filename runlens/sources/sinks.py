@@ -7,6 +7,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from runlens.sources.storage import Location
+
 # What spreadsheets expect. Spark's defaults would trim spaces and escape quotes with a backslash.
 _CSV_DIALECT = {
     "header": True,
@@ -31,6 +33,23 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_batch(rows: DataFrame, path: str, batch: int) -> DataFrame:
+    """Add a numbered batch to a table and return its stored rows. The same number again replaces them."""
+    return write_table(rows, f"{path}/batch={batch}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read all that ``append_batch`` stored, which may be nothing."""
+    if not Location(spark, path).exists():
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     """Store ``rows`` as CSV files with a header, quoting only the fields that need it.
 

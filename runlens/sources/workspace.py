@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +39,13 @@ def stage(rows: DataFrame) -> DataFrame:
     sees its real size when it chooses between a broadcast and a shuffle.
     """
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of the block. Their lineage stays, so a lost part is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
