@@ -9,6 +9,29 @@ from runlens.operators import decisions, outcomes, players, progression
 from runlens.schema import CHARACTER_FIELD, OFFER_FIELDS, POINT_TYPE_FIELD, state_fields
 from runlens.sources.tables import read_archive
 
+__all__ = [
+    "adjusted_card_impact",
+    "approx_floor_quantiles",
+    "ascension_progress",
+    "boss_entry_health",
+    "card_head_to_head",
+    "card_pair_synergy",
+    "card_shift_by_build",
+    "card_skip_impact",
+    "daily_win_trend",
+    "decision_impact",
+    "encounter_difficulty",
+    "floor_progression",
+    "floor_survival",
+    "party_outcomes",
+    "relic_impact",
+    "resource_flows",
+    "rolling_profile_form",
+    "route_impact",
+    "top_killers_by_act",
+    "win_rate_by_setup",
+]
+
 
 def read_outcomes(spark: SparkSession, source: str, *fields: str) -> DataFrame:
     """The archive with each run's outcome, its players' characters and the given fields."""

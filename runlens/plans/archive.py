@@ -9,6 +9,18 @@ from runlens.sources.sinks import read_csv, write_csv, write_table
 from runlens.sources.tables import read_archive, table_path
 from runlens.sources.workspace import scratch_folder, stage
 
+__all__ = [
+    "card_choices",
+    "csv_round_trip",
+    "deduplicate_runs",
+    "final_decks",
+    "relics_held",
+    "room_visits",
+    "run_events",
+    "single_player_runs",
+    "state_ledger_audit",
+]
+
 
 def _store(rows: DataFrame, output: str | None, name: str) -> DataFrame:
     return write_table(rows, table_path(output or scratch_folder(rows.sparkSession), name))

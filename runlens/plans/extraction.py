@@ -12,6 +12,19 @@ from runlens.sources.sinks import side_by_side, write_csv, write_table
 from runlens.sources.tables import FileSource, read_files, read_profiles, read_tree, table_path
 from runlens.sources.workspace import scratch_folder, stage
 
+__all__ = [
+    "cause_of_death_counts",
+    "extract_floor_state",
+    "extract_runs",
+    "ingest_counts",
+    "mean_acts_completed",
+    "quarantine_bad_files",
+    "run_local_time",
+    "run_preview",
+    "run_summary",
+    "scan_documents",
+]
+
 log = logging.getLogger(__name__)
 
 

@@ -16,6 +16,34 @@ from runlens.sources.sinks import side_by_side, write_csv, write_table
 from runlens.sources.tables import FileSource, read_files, read_table
 from runlens.sources.workspace import scratch_folder, stage
 
+__all__ = [
+    "approx_frequent_values",
+    "approx_path_cardinality",
+    "document_shapes",
+    "first_file_structure",
+    "identifier_catalog",
+    "json_column_profile",
+    "key_avg_profile",
+    "key_count_profile",
+    "key_domains",
+    "key_sizes",
+    "key_types",
+    "key_values",
+    "merge_path_profiles",
+    "path_coverage",
+    "path_examples",
+    "path_outline",
+    "path_profile",
+    "path_relationships",
+    "path_type_conflicts",
+    "path_value_ranges",
+    "sample_documents",
+    "schema_drift",
+    "schema_violations",
+    "strict_parse_gate",
+    "walk_paths",
+]
+
 OUTLINE_DEPTH = 3
 
 

@@ -11,6 +11,8 @@ from runlens.sources.sinks import side_by_side, write_table
 from runlens.sources.tables import FileSource, table_path
 from runlens.sources.workspace import scratch_folder
 
+__all__ = ["performance_report"]
+
 REPORT_TABLES = {
     "scorecard": scorecard.character_scorecard,
     "win_rate_by_setup": outcomes.win_rate_by_setup,

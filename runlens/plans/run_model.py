@@ -17,6 +17,8 @@ from runlens.sources.storage import Location
 from runlens.sources.tables import FileSource, read_files, table_path
 from runlens.sources.workspace import scratch_folder
 
+__all__ = ["build_run_model"]
+
 
 class ModelIntegrityError(RuntimeError):
     """The written tables repeat a key, or do not account for a file."""

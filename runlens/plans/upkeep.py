@@ -16,6 +16,8 @@ from runlens.sources.keyed_table import KeyedTable
 from runlens.sources.tables import read_archive, read_uploads
 from runlens.sources.workspace import scratch_folder
 
+__all__ = ["refresh_floor_state", "upsert_runs"]
+
 DEFAULT_BATCHES = 3
 
 _COPIED = ("ascension", "game_mode", "start_time", "win")

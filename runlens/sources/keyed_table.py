@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from runlens.sources.sinks import no_rows
+from runlens.sources.sinks import small_table
 from runlens.sources.storage import Location
 
 
@@ -33,7 +33,7 @@ class KeyedTable:
         """The current rows, or those that stood before batch ``before``."""
         folders = self._live_folders(before)
         if not folders:
-            return no_rows(self.spark, self.schema)
+            return small_table(self.spark, [], self.schema)
         full, *changes = (self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in folders)
         if not changes:
             return full

@@ -3,8 +3,10 @@
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from runlens.sources.storage import Location
@@ -41,13 +43,15 @@ def append_batch(rows: DataFrame, path: str, batch: int) -> DataFrame:
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read all that ``append_batch`` stored, which may be nothing."""
     if not Location(spark, path).exists():
-        return no_rows(spark, schema)
+        return small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table. The limit lets the optimizer see that it is empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A table of a few rows, or none. Sent as Arrow, it needs no Python worker and its size is known."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
 def write_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:

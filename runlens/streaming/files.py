@@ -16,6 +16,8 @@ from runlens.sources.sinks import append_batch, read_batches
 from runlens.sources.workspace import cached, scratch_folder
 from runlens.streaming.feed import read_feed, run_stream
 
+__all__ = ["stream_new_paths", "stream_run_summary"]
+
 _PAIR = ["key_path", "type"]
 _REGISTRY = """key_path string, type string, documents bigint,
                first_landed_at timestamp, last_landed_at timestamp, first_file_path string"""

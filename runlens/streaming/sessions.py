@@ -15,6 +15,8 @@ from runlens.sources.tables import upload_schema
 from runlens.sources.workspace import cached, scratch_folder
 from runlens.streaming.feed import read_feed, run_stream
 
+__all__ = ["stream_play_sessions"]
+
 SESSION_GAP_SECONDS = 7200
 
 _KEY = ["profile_id", "first_start"]

@@ -16,6 +16,8 @@ from runlens.sources.tables import upload_schema
 from runlens.sources.workspace import cached, scratch_folder
 from runlens.streaming.feed import read_feed, run_stream
 
+__all__ = ["stream_daily_outcomes", "stream_floor_state", "stream_win_rates"]
+
 LATE_AFTER_SECONDS = 48 * 3600
 
 _STREAMED_STATE = ("current_hp", "max_hp", "current_gold", "damage_taken")
