@@ -6,11 +6,14 @@ wrapped in a list that must end in a known element, and those numbers travel as
 ``NUMBER_MARK``. The expressions in ``json_values`` know the mark and never show it.
 """
 
+import secrets
+
 from runlens.functions.sql import let
 
-# Unicode noncharacters, which the standard sets aside for a program's internal use.
-NUMBER_MARK = "\ufdd0\ufdef\ufdd1"
-_END_MARK = "\ufdd0\ufdef\ufdd2"
+# Random, like a MIME boundary, so that no document holds them. They differ from one application to the
+# next, so store the text of documents and not their VARIANT.
+NUMBER_MARK = f"§{secrets.token_hex(8)}"
+_END_MARK = secrets.token_hex(8)
 
 # The quantifiers are possessive so that Java matches long texts in a loop rather than by recursion.
 _ONLY_SHORT_INTEGERS = r"^(?:(?>\D*)\d{1,38}+(?!\d|[.eE][-+]?\d++\s*+(?:[,\]}]|\z)))*+(?>\D*)\z"
@@ -47,7 +50,9 @@ def _mark_numbers(text: str) -> str:
 def _plain_decimal(number: str) -> str:
     """The shortest decimal, with a fraction and no exponent, that gives the same double as ``number``."""
     size = f"abs(CAST({number} AS double))"
-    spellings = f"transform(array('%.14e', '%.15e', '%.16e'), pattern -> format_string(pattern, {size}))"
+    # Of 15 digits the spare ones are zeros, except in the tiniest doubles, which hold fewer.
+    precisions = f"sequence(IF({size} < 1e-307, 0, 14), 16)"
+    spellings = f"transform({precisions}, places -> format_string(concat('%.', places, 'e'), {size}))"
     shortest = f"filter({spellings}, spelling -> CAST(spelling AS double) = {size})[0]"
     digits = "replace(substring_index(scientific, 'e', 1), '.', '')"
     power = "CAST(substring_index(scientific, 'e', -1) AS int)"

@@ -12,7 +12,6 @@ from runlens.functions.sql import let
 OPAQUE_LIST = "array<struct<>>"
 
 _FALSY_JSON = ("null", "false", "0", f'"{NUMBER_MARK}0.0"', f'"{NUMBER_MARK}-0.0"', '""', "[]", "{}")
-_SORTS_LAST = "\uffff\uffff\ufdd3"
 
 
 def is_dict(value: str) -> str:
@@ -109,10 +108,10 @@ def element_path(parent: str) -> str:
 
 def _compact_json(value: str) -> str:
     """JSON without spaces, with keys in code point order and hex escapes in lower case."""
-    # VARIANT sorts keys by UTF-16 unit, which puts emoji ahead of U+E000 to U+FFFF. Parsing again with
-    # a prefix on each such character moves it behind them.
-    prefixed = rf"regexp_replace(printed, r'[\x{{10000}}-\x{{10FFFF}}]', '{_SORTS_LAST}$0')"
-    in_order = f"replace(to_json(parse_json({prefixed})), '{_SORTS_LAST}', '')"
+    # VARIANT sorts keys by UTF-16 unit, which puts U+E000 to U+FFFF behind emoji. Parsing again with U+D7FF
+    # before each of those moves them ahead. ASCII text needs neither that nor its number marks removed.
+    prefixed = "regexp_replace(printed, '[\ud7ff\ue000-\uffff]', '\ud7ff$0')"
+    in_order = f"regexp_replace(to_json(parse_json({prefixed})), '\ud7ff(.)', '$1')"
     unmarked = f"""regexp_replace({in_order}, '"{NUMBER_MARK}([^"]*)"', '$1')"""
     is_ascii = "octet_length(printed) = length(printed)"
     json = let("printed", f"CAST({value} AS string)", f"IF({is_ascii}, printed, {unmarked})")

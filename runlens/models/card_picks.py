@@ -1,108 +1,105 @@
 """Card offers of solo runs: what a player will pick, and what they had better pick."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 
 from runlens.functions.runs import cards_gained, first_state, named_offers
 from runlens.functions.sql import clamp, exprs
-from runlens.models.logistic import IS_HELD_OUT, LogisticDesign, each_tagged, tagged
+from runlens.models.effects import IS_HELD_OUT, with_group_effect, with_member_effect
+from runlens.models.logistic import fit_logistic
 from runlens.operators.cohorts import solo_runs
-from runlens.operators.timeline import floors_with_previous
-from runlens.sources.sinks import side_by_side
+from runlens.operators.timeline import floors
 from runlens.sources.workspace import stage
 
-_WITH_DECK = each_tagged("concat_ws('+', 'with', card_id)", "deck")
-
-_PICK = LogisticDesign(
-    label="was_picked",
-    numbers=("10 / size(cards)", "ln(floor)", "10 * (picks_so_far + 1) / (offers_so_far + 4)", "least(size(deck), 50)"),
-    tokens=f"""concat({tagged("card_id", "character", "map_point_type")}, {_WITH_DECK},
-                      {each_tagged("'rival'", "array_remove(cards, card_id)")})""",
-    penalty=10.0,
-)
-# All offers of a run share one outcome and so carry less evidence than their number; hence the high penalty.
-_WIN_AFTER_CHOICE = LogisticDesign(
-    label="win",
-    numbers=(
-        clamp("ascension", 0, 20),
-        clamp("floor", 1, 60),
-        f"pow({clamp('floor', 1, 60)}, 2) / 10",
-        "100 * " + clamp("coalesce(hp_share, 1)", 0, 1),
-        "least(size(deck), 50)",
-    ),
-    tokens=f"""concat({tagged("card_id", "character")}, {_WITH_DECK}, {each_tagged("'held'", "deck")})""",
-    penalty=100.0,
-)
+_PICK_FEATURES = ("even_chance", "in_shop", "ln(floor)", "pick_habit", "is_held", "card_effect", "deck_effect")
 
 
 def offer_contexts(runs: DataFrame) -> DataFrame:
     """One row per floor that offers cards, with what was known when they were shown.
 
     ``cards`` are the ids on offer and ``picked`` those taken. ``deck`` holds the distinct cards gained on
-    earlier floors, and ``hp_share`` is the health left by the floor before.
+    earlier floors, and ``pick_habit`` is the smoothed share of the earlier offers that were picked.
     """
-    before = first_state("previous")
-    steps = floors_with_previous(solo_runs(runs), ["run_id", "character", "ascension", "win"]).selectExpr(
-        "* EXCEPT (act, point, previous)",
-        "point.map_point_type",
+    steps = floors(solo_runs(runs), ["run_id", "character", "ascension", "win"]).selectExpr(
+        "* EXCEPT (act, point)",
+        "point.map_point_type <=> 'shop' AS in_shop",
         f"{first_state('point')}.card_choices AS card_choices",
         f"{named_offers('point')}.card.id AS cards",
         f"filter({named_offers('point')}, offer -> offer.was_picked).card.id AS picked",
         f"{cards_gained('point')} AS gained",
-        f"try_divide({before}.current_hp, {before}.max_hp) AS hp_share",
     )
     earlier = "OVER (PARTITION BY run_id ORDER BY floor ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    picks, offers = (f"coalesce(sum(size({name})) {earlier}, 0)" for name in ("picked", "cards"))
     return steps.selectExpr(
         "* EXCEPT (gained)",
         f"array_distinct(flatten(collect_set(gained) {earlier})) AS deck",
-        f"coalesce(sum(size(cards)) {earlier}, 0) AS offers_so_far",
-        f"coalesce(sum(size(picked)) {earlier}, 0) AS picks_so_far",
+        f"({picks} + 1) / ({offers} + 4) AS pick_habit",
     ).where("size(cards) > 0")
 
 
 def card_pick_prediction(runs: DataFrame) -> DataFrame:
     """Train on four fifths of the runs and give each offer of the others its chance of being picked.
 
-    The model weighs the card, the cards beside it, and how it goes with each card gained so far.
+    The model weighs how well liked the card is, how it goes with each card gained so far, and how readily
+    this run has picked cards until now.
     """
     offers = (
         stage(offer_contexts(runs))
         .selectExpr("*", "posexplode(card_choices) AS (choice_idx, offer)")
-        .selectExpr("*", "offer.card.id AS card_id", "offer.was_picked IS TRUE AS was_picked")
-        .where("card_id IS NOT NULL")
+        .where("offer.card.id IS NOT NULL")
+        .selectExpr(
+            "run_id",
+            "floor",
+            "choice_idx",
+            "offer.card.id AS card_id",
+            "offer.was_picked IS TRUE AS was_picked",
+            "1 / (size(cards) + 1) AS even_chance",
+            "in_shop",
+            "pick_habit",
+            "array_contains(deck, offer.card.id) AS is_held",
+            "deck",
+        )
     )
-    predict = _PICK.predictor(offers.where(f"NOT {IS_HELD_OUT}"))
-    return predict(offers.where(IS_HELD_OUT)).selectExpr(
-        "run_id", "floor", "choice_idx", "card_id", "was_picked", "probability AS pick_probability"
+    residual = f"IF({IS_HELD_OUT}, NULL, CAST(was_picked AS int)) - even_chance"
+    offers = with_group_effect(offers, "card_effect", ["card_id"], residual, prior=20)
+    examples = stage(with_member_effect(offers, "deck_effect", ["card_id"], "deck", f"{residual} - card_effect", prior=50))
+    model = fit_logistic(examples.where(f"NOT {IS_HELD_OUT}"), "was_picked", _PICK_FEATURES, tolerance=1)
+    return examples.where(IS_HELD_OUT).selectExpr(
+        "run_id", "floor", "choice_idx", "card_id", "was_picked", f"{model.probability()} AS pick_probability"
     )
 
 
-def card_pick_advice(runs: DataFrame, folds: int = 2) -> DataFrame:
+def card_pick_advice(runs: DataFrame) -> DataFrame:
     """For every floor that offers cards, the choice with the best estimated chance of winning.
 
     ``advice`` is ``pick`` with a ``card_id``, or ``skip``. ``gain_over_skip`` is what that choice adds to
     the chance, and ``followed`` tells whether the player made it. The chances are learnt from what players
     chose and how their runs ended, so they are associations and not proven effects. Each run is advised
-    by a model that has not seen it, or a winner's own choices would be handed back as advice.
+    from other runs, or a winner's own choices would be handed back as advice.
     """
-    contexts = stage(offer_contexts(runs).selectExpr("* EXCEPT (card_choices)", f"pmod(xxhash64(run_id), {folds}) AS fold"))
-    chosen = contexts.where("win IS NOT NULL").selectExpr("*", "explode_outer(array_distinct(picked)) AS card_id")
-    options = contexts.selectExpr("*", "explode(concat(array_distinct(cards), array(NULL))) AS card_id")
-
-    def score(fold: int) -> DataFrame:
-        predict = _WIN_AFTER_CHOICE.predictor(chosen.where(f"fold != {fold}"))
-        return predict(options.where(f"fold = {fold}"))
-
-    scored = side_by_side(runs.sparkSession, *(partial(score, fold) for fold in range(folds)))
-    was_chosen = "IF(card_id IS NULL, size(picked) = 0, array_contains(picked, card_id))"
+    options = (
+        stage(offer_contexts(runs).drop("card_choices"))
+        .selectExpr("*", "explode(concat(array_distinct(cards), array(NULL))) AS card_id")
+        .selectExpr("*", "IF(card_id IS NULL, size(picked) = 0, array_contains(picked, card_id)) AS followed")
+        .select("run_id", "floor", "character", "ascension", "win", "deck", "card_id", "followed")
+    )
+    # First what getting this far and the setup explain, then the choice, then the choice given the deck.
+    # All choices of a run share one outcome and carry less evidence than their number; hence high priors.
+    outcome, chance = "IF(followed, CAST(win AS int), NULL)", "0.5"
+    for name, keys, prior in (
+        ("floor_effect", ["floor"], 5),
+        ("setup_effect", ["character", "ascension"], 200),
+        ("card_effect", ["card_id"], 200),
+    ):
+        options = with_group_effect(options, name, keys, f"{outcome} - ({chance})", prior)
+        chance += f" + {name}"
+    scored = with_member_effect(options, "deck_effect", ["card_id"], "deck", f"{outcome} - ({chance})", prior=200)
     return (
-        reduce(DataFrame.union, scored)
+        scored.selectExpr("*", f"{clamp(f'{chance} + deck_effect', 0.001, 0.999)} AS chance")
         .groupBy("run_id", "floor")
         .agg(
             *exprs(
-                f"max(struct(probability, card_id, {was_chosen} AS followed)) AS best",
-                "max(probability) FILTER (WHERE card_id IS NULL) AS after_skip",
+                "max(struct(card_effect + deck_effect AS merit, card_id, chance, followed)) AS best",
+                "max(chance) FILTER (WHERE card_id IS NULL) AS after_skip",
             )
         )
         .selectExpr(
@@ -110,8 +107,8 @@ def card_pick_advice(runs: DataFrame, folds: int = 2) -> DataFrame:
             "floor",
             "IF(best.card_id IS NULL, 'skip', 'pick') AS advice",
             "best.card_id",
-            "best.probability AS win_chance",
-            "best.probability - after_skip AS gain_over_skip",
+            "best.chance AS win_chance",
+            "best.chance - after_skip AS gain_over_skip",
             "best.followed",
         )
     )

@@ -1,40 +1,29 @@
 """What the first floors of a solo run say about its outcome."""
 
-import math
-
+import numpy as np
 from pyspark.sql import DataFrame
 
-from runlens.functions.runs import FLOOR_COUNT, FLOORS, cards_gained, first_state
-from runlens.functions.sql import clamp, flat_map, length
-from runlens.models.logistic import IS_HELD_OUT, LogisticDesign, each_tagged, tagged
+from runlens.functions.runs import FLOOR_COUNT, FLOORS, first_state
+from runlens.functions.sql import clamp, length
+from runlens.models.effects import IS_HELD_OUT, with_member_effect
+from runlens.models.logistic import fit_logistic
 from runlens.operators.cohorts import decided_solo_runs
 from runlens.sources.sinks import small_table
 from runlens.sources.workspace import stage
 
 EARLY_FLOORS = 10
 
-_WIN_FACTORS = LogisticDesign(
-    label="win",
-    numbers=("ascension", "hp_share", "gold_hundreds", "elites", "cards_gained"),
-    tolerance=1e-14,
-    max_iterations=500,
-)
-# The inputs are limited to plausible ranges, so that an edited run cannot tilt the fit.
-_WIN_FORECAST = LogisticDesign(
-    label="win",
-    numbers=(
-        clamp("ascension", 0, 20),
-        "10 * " + clamp("coalesce(hp_share, 0.7)", 0, 1),
-        "10 * " + clamp("damage_share", 0, 3),
-        "10 * ln(" + clamp("coalesce(max_hp, 70)", 20, 300) + ")",
-        clamp("gold_hundreds", 0, 10),
-        "elites",
-        clamp("cards_gained", 0, 2 * EARLY_FLOORS),
-    ),
-    tokens=f"""concat({tagged("character", "game_mode", "build_id")},
-                      {each_tagged("'modifier'", "modifiers")}, {each_tagged("'card'", "cards")})""",
-    buckets=2**12,
-    penalty=25.0,
+_FACTORS = ("ascension", "hp_share", "gold_hundreds", "elites", "cards_gained")
+# For prediction the inputs are limited to plausible ranges, so that an edited run cannot tilt the fit.
+_PREDICTORS = (
+    clamp("ascension", 0, 20),
+    clamp("coalesce(hp_share, 0.7)", 0, 1),
+    clamp("damage_share", 0, 3),
+    clamp("coalesce(max_hp, 70)", 20, 200),
+    clamp("gold_hundreds", 0, 10),
+    "elites",
+    clamp("cards_gained", 0, 2 * EARLY_FLOORS),
+    "10 * setup_effect",
 )
 
 
@@ -61,7 +50,6 @@ def _early_game(runs: DataFrame, *keep: str) -> DataFrame:
             "size(filter(early, f -> f.point.map_point_type = 'elite')) AS elites",
             f"{total(length(first_state('f.point') + '.cards_gained'))} AS cards_gained",
             f"{total(first_state('f.point') + '.damage_taken')} / {max_hp} AS damage_share",
-            f"{flat_map('early', 'f -> ' + cards_gained('f.point'))} AS cards",
         )
     )
 
@@ -71,15 +59,19 @@ def win_factors(runs: DataFrame) -> DataFrame:
 
     Runs that lack one of those are left out. There are no rows unless both outcomes occur.
     """
-    examples = stage(_early_game(runs).select("win", *_WIN_FACTORS.numbers)).dropna()
-    model, size, _ = _WIN_FACTORS.fit(examples)
-    fitted = zip(("intercept", *_WIN_FACTORS.numbers), (model.intercept, *model.coefficients)) if model else ()
-    rows = [(feature, math.exp(coefficient), size) for feature, coefficient in fitted]
+    model = fit_logistic(stage(_early_game(runs).select("win", *_FACTORS)).dropna(), "win", _FACTORS)
+    fitted = {"intercept": model.intercept, **model.coefficients} if model.coefficients else {}
+    rows = [(feature, float(np.exp(coefficient)), model.rows) for feature, coefficient in fitted.items()]
     return small_table(runs.sparkSession, rows, "feature string, odds_ratio double, runs bigint")
 
 
 def early_win_prediction(runs: DataFrame) -> DataFrame:
     """Train on four fifths of the runs and give each of the others its chance of being won."""
-    examples = stage(_early_game(runs, "character", "game_mode", "build_id", "modifiers"))
-    predict = _WIN_FORECAST.predictor(examples.where(f"NOT {IS_HELD_OUT}"))
-    return predict(examples.where(IS_HELD_OUT)).selectExpr("run_id", "win", "probability AS win_probability")
+    named = ", ".join(f"concat_ws('=', '{name}', {name})" for name in ("character", "game_mode", "build_id"))
+    setup = f"array_union(array({named}), coalesce(modifiers, array())) AS setup"
+    examples = stage(_early_game(runs, setup))
+    base_rate = examples.where(f"NOT {IS_HELD_OUT}").selectExpr("coalesce(avg(CAST(win AS int)), 0)").first()[0]
+    residual = f"IF({IS_HELD_OUT}, NULL, CAST(win AS int)) - {base_rate!r}D"
+    examples = stage(with_member_effect(examples, "setup_effect", [], "setup", residual, prior=50))
+    model = fit_logistic(examples.where(f"NOT {IS_HELD_OUT}"), "win", _PREDICTORS, tolerance=0.1)
+    return examples.where(IS_HELD_OUT).selectExpr("run_id", "win", f"{model.probability()} AS win_probability")

@@ -1,75 +1,77 @@
-"""Logistic regression over SQL expressions, shared by the models that predict or explain an outcome."""
+"""Logistic regression on a few SQL expressions, fitted by Newton's method.
 
-from collections.abc import Callable, Sequence
+Each step is one aggregation over the rows, and about seven reach the exact optimum. MLlib's L-BFGS needs
+several times as many passes and stops some digits short, which shows in reported odds ratios.
+"""
+
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# A fifth of the runs is kept from training, so that predictions for them show how good a model is.
-IS_HELD_OUT = "run_id % 5 = 0"
+from runlens.functions.sql import clamp
 
-_LEAST_PROBABILITY = 1e-4
+_MAX_PASSES = 200
+_MAX_LOG_ODDS = 9
 
 
 @dataclass(frozen=True)
-class LogisticDesign:
-    """What a model looks at and how it is fitted.
+class LogisticFit:
+    """A model fitted to so many ``rows``. Without rows of both outcomes it has only a smoothed intercept."""
 
-    ``numbers`` are SQL expressions that are never null. ``tokens`` is the SQL of an array of strings, which
-    are hashed into ``buckets`` features, so unseen and very many values need no dictionary. The fit
-    minimizes the summed log loss plus ``penalty`` times half the sum of the squared, unscaled coefficients.
-    """
+    intercept: float
+    coefficients: dict[str, float]
+    rows: int
+
+    def probability(self) -> str:
+        """SQL for the predicted probability, which is never exactly 0 or 1."""
+        terms = [f"{self.intercept!r}D", *(f"{value!r}D * ({name})" for name, value in self.coefficients.items())]
+        return f"1 / (1 + exp(-{clamp(' + '.join(terms), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)}))"
 
-    label: str
-    numbers: Sequence[str]
-    tokens: str | None = None
-    buckets: int = 2**16
-    penalty: float = 1.0
-    tolerance: float = 1e-3
-    max_iterations: int = 50
-
-    def fit(self, rows: DataFrame) -> tuple[LogisticRegressionModel | None, int, int]:
-        """Return the model, the rows and the positive rows. There is no model unless both outcomes occur."""
-        size, positives = rows.selectExpr("count(*)", f"count_if({self.label})").first()
-        if positives in (0, size):
-            return None, size, positives
-        learner = LogisticRegression(
-            regParam=self.penalty / size, standardization=False, tol=self.tolerance, maxIter=self.max_iterations
-        )
-        examples = self._with_features(rows).selectExpr(f"CAST({self.label} AS double) AS label", "features")
-        return learner.fit(examples), size, positives
-
-    def predictor(self, training: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        """Fit on ``training`` and return a function that adds a ``probability`` strictly between 0 and 1."""
-        model, size, positives = self.fit(training)
-
-        def predict(rows: DataFrame) -> DataFrame:
-            if model is None:
-                return rows.withColumn("probability", F.lit((positives + 1) / (size + 2)))
-            chance = vector_to_array("probability")[1]
-            bounded = F.least(F.greatest(chance, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-            return model.transform(self._with_features(rows)).select(*rows.columns, bounded.alias("probability"))
-
-        return predict
-
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        inputs = {f"input_{i}": F.expr(f"CAST({number} AS double)") for i, number in enumerate(self.numbers)}
-        rows, names = rows.withColumns(inputs), list(inputs)
-        if self.tokens:
-            hasher = HashingTF(inputCol="tokens", outputCol="token_counts", numFeatures=self.buckets)
-            rows, names = hasher.transform(rows.withColumn("tokens", F.expr(self.tokens))), [*names, "token_counts"]
-        return VectorAssembler(inputCols=names, outputCol="features").transform(rows)
-
-
-def tagged(*columns: str) -> str:
-    """SQL for one token per column that names the column and its value; a null is a value of its own."""
-    return f"array({', '.join(f'''concat_ws('=', '{name}', {name})''' for name in columns)})"
-
-
-def each_tagged(tag: str, array: str) -> str:
-    """SQL for one token per element of a string ``array``, prefixed by the SQL ``tag``."""
-    return f"transform(coalesce({array}, array()), element -> concat_ws('=', {tag}, element))"
+
+def fit_logistic(rows: DataFrame, label: str, features: Sequence[str], tolerance: float = 1e-10) -> LogisticFit:
+    """Minimize the summed log loss plus half the sum of the squared coefficients, sparing the intercept.
+
+    ``rows`` is read once per step and should be a stored table. ``features`` are never null. The last step
+    is the one that promises less than ``tolerance`` in loss.
+    """
+    size, positives = rows.selectExpr("count(*)", f"count_if({label})").first()
+    base_log_odds = math.log((positives + 1) / (size - positives + 1))
+    if positives in (0, size):
+        return LogisticFit(base_log_odds, {}, size)
+
+    inputs = ", ".join(f"CAST({feature} AS double)" for feature in ("1", *features))
+    examples = rows.selectExpr(f"CAST({label} AS double) AS y", f"array({inputs}) AS x")
+    weights = np.array([base_log_odds] + [0.0] * len(features))
+    step, lowest_loss = np.zeros_like(weights), math.inf
+    for _ in range(_MAX_PASSES):
+        loss, gradient, hessian = _penalized_loss(examples, weights + step)
+        if loss > lowest_loss and not math.isclose(loss, lowest_loss):
+            step = step / 2
+            continue
+        weights, lowest_loss = weights + step, loss
+        step = -np.linalg.solve(hessian, gradient)
+        if -gradient @ step < tolerance:
+            intercept, *coefficients = (weights + step).tolist()
+            return LogisticFit(intercept, dict(zip(features, coefficients, strict=True)), size)
+    raise ArithmeticError(f"the fit did not settle in {_MAX_PASSES} passes")
+
+
+def _penalized_loss(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The objective at ``weights``, with its gradient and Hessian."""
+    literal = f"array({', '.join(f'{weight!r}D' for weight in weights.tolist())})"
+    log_odds = f"aggregate(zip_with(x, {literal}, (value, weight) -> value * weight), 0D, (sum, term) -> sum + term)"
+    scored = examples.selectExpr("*", f"{log_odds} AS z").selectExpr("*", "1 / (1 + exp(-z)) AS p")
+    upper = np.triu_indices(len(weights))
+    loss, *sums = scored.selectExpr(
+        "sum(greatest(z, 0) - y * z + log1p(exp(-abs(z))))",
+        *(f"sum((p - y) * x[{i}])" for i in range(len(weights))),
+        *(f"sum(p * (1 - p) * x[{i}] * x[{j}])" for i, j in zip(*upper, strict=True)),
+    ).first()
+
+    penalty = np.diag([0.0] + [1.0] * (len(weights) - 1))
+    hessian = np.zeros_like(penalty)
+    hessian[upper] = hessian.T[upper] = sums[len(weights) :]
+    return loss + weights @ penalty @ weights / 2, sums[: len(weights)] + penalty @ weights, hessian + penalty

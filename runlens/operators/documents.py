@@ -110,4 +110,4 @@ def array_length(documents: DataFrame, path: str, name: str) -> DataFrame:
     value = f"variant_get(doc, '{path}')"
     code_points = f"IF({json_values.type_label(value)} = 'str', length(CAST({value} AS string)), 0)"
     size = f"coalesce({json_values.list_size(value)}, {json_values.dict_size(value)}, {code_points})"
-    return documents.selectExpr("*", f"CAST({size} AS bigint) AS `{name}`")
+    return documents.selectExpr("*", f"CAST(IF(doc IS NULL, NULL, {size}) AS bigint) AS `{name}`")

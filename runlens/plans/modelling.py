@@ -24,7 +24,7 @@ _EARLY_GAME_FIELDS = (
     POINT_TYPE_FIELD,
     *state_fields("current_hp", "max_hp", "current_gold", "damage_taken", "cards_gained"),
 )
-_OFFER_CONTEXT_FIELDS = ("ascension", POINT_TYPE_FIELD, *OFFER_FIELDS, *state_fields("current_hp", "max_hp", "cards_gained"))
+_OFFER_CONTEXT_FIELDS = ("ascension", POINT_TYPE_FIELD, *OFFER_FIELDS, *state_fields("cards_gained"))
 
 
 def win_driver_model(spark: SparkSession, source: str) -> DataFrame:

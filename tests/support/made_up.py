@@ -69,7 +69,7 @@ def random_run(dice: random.Random, gaps: float = 0.05) -> dict:
         return maybe([maybe(make()) for _ in range(dice.choice(sizes))])
 
     def card():
-        return one_of(*(f"CARD.{name}" for name in "ABCDEFGHIJKL"), "card.a", "CARD.A ", "CARD.é", "CARD.é", "")
+        return one_of(*(f"CARD.{name}" for name in "ABCDEFGHIJKL"), "card.a", "CARD.A ", "CARD.é", "CARD.e\u0301", "")
 
     def held(identifier):
         return {"floor_added_to_deck": one_of(1, 2, 2, 3, 5, 9, 14, 0, -3, 2**40), "id": identifier}
