@@ -27,8 +27,9 @@ class LogisticFit:
 
     def probability(self) -> str:
         """SQL for the predicted probability, which is never exactly 0 or 1."""
-        terms = [f"{self.intercept!r}D", *(f"{value!r}D * ({name})" for name, value in self.coefficients.items())]
-        return f"1 / (1 + exp(-{clamp(' + '.join(terms), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)}))"
+        terms = (f"{value!r}D * CAST({feature} AS double)" for feature, value in self.coefficients.items())
+        log_odds = " + ".join([f"{self.intercept!r}D", *terms])
+        return f"1 / (1 + exp(-{clamp(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)}))"
 
 
 def fit_logistic(rows: DataFrame, label: str, features: Sequence[str], tolerance: float = 1e-10) -> LogisticFit:
