@@ -21,11 +21,14 @@ ACT_COUNT = length("map_point_history")
 FLOOR_COUNT = f"coalesce(aggregate(map_point_history, 0L, (total, points) -> total + {length('points')}), 0)"
 START_DAY = "date_from_unix_date(CAST(start_time DIV 86400 AS int))"
 
-# The timeline as one array of struct<act, floor, point>.
-FLOORS = f"""
-    transform(
-        {flat_map("map_point_history", "(points, i) -> transform(points, point -> struct(i + 1 AS act, point))")},
-        (step, i) -> struct(step.act AS act, i + 1 AS floor, step.point AS point))"""
+# The map point and the act of every floor, and both together as an array of struct<act, floor, point>.
+POINTS = "flatten(array_compact(map_point_history))"
+FLOOR_ACTS = flat_map("map_point_history", "(points, i) -> array_repeat(i + 1, array_size(points))")
+FLOORS = let(
+    "floor_acts",
+    FLOOR_ACTS,
+    f"transform(coalesce({POINTS}, array()), (point, i) -> struct(floor_acts[i] AS act, i + 1 AS floor, point))",
+)
 
 # The sorted, distinct cards that the first player added to the starting deck and kept to the end.
 DRAFTED_CARDS = """
@@ -52,9 +55,3 @@ def hp_band(state: str) -> str:
     """Health in tenths of the maximum, from 0 to 9; null unless both are known and the maximum is positive."""
     tenths = f"CAST({state}.current_hp AS decimal(20)) * 10 DIV {state}.max_hp"
     return f"IF({state}.current_hp IS NOT NULL AND {state}.max_hp > 0, CAST({clamp(tenths, 0, 9)} AS int), NULL)"
-
-
-def with_previous(floors: str) -> str:
-    """Add to each element of a ``FLOORS`` array the map point before it, as ``previous``."""
-    step = "struct(f.act AS act, f.floor AS floor, f.point AS point, get(floors, i - 1).point AS previous)"
-    return let("floors", floors, f"transform(floors, (f, i) -> {step})")

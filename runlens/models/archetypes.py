@@ -20,7 +20,7 @@ _MAX_PASSES = 10
 _SETTLED_SHARE = 0.005
 
 
-def deck_archetypes(runs: DataFrame, styles: int = 3, min_cards: int = 8, starting_decks: int = 2000) -> DataFrame:
+def deck_archetypes(runs: DataFrame, styles: int = 3, min_cards: int = 8, starting_decks: int = 1000) -> DataFrame:
     """Give each decided solo run with a character and at least ``min_cards`` drafted cards an ``archetype``.
 
     ``distance`` is the squared distance to the mean deck of that archetype, and ``archetype_win_rate`` its
@@ -114,6 +114,7 @@ def _starting_point(decks: DataFrame, styles: int, starting_decks: int) -> DataF
         is_anchor = pd.Series(own).groupby(labels).rank(method="first") == 1
         return pd.DataFrame({"deck_id": group["deck_id"].to_numpy(), "archetype": labels, "is_anchor": is_anchor})
 
+    # Up to 1000, Spark applies a filter on the row number in each task before the shuffle.
     draw = "row_number() OVER (PARTITION BY character ORDER BY xxhash64(cards), deck_id) AS draw"
     return (
         decks.selectExpr("*", draw)

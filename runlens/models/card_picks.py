@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from runlens.functions.runs import cards_gained, first_state, named_offers
+from runlens.functions.runs import FLOORS, cards_gained, first_state, named_offers
 from runlens.functions.sql import clamp, exprs
 from runlens.models.effects import IS_HELD_OUT, with_group_effect, with_member_effect
 from runlens.models.logistic import fit_logistic
 from runlens.operators.cohorts import solo_runs
-from runlens.operators.timeline import floors
 from runlens.sources.workspace import stage
 
 _PICK_FEATURES = ("even_chance", "in_shop", "ln(floor)", "pick_habit", "is_held", "card_effect", "deck_effect")
@@ -19,7 +18,8 @@ def offer_contexts(runs: DataFrame) -> DataFrame:
     ``cards`` are the ids on offer and ``picked`` those taken. ``deck`` holds the distinct cards gained on
     earlier floors, and ``pick_habit`` is the smoothed share of the earlier offers that were picked.
     """
-    steps = floors(solo_runs(runs), ["run_id", "character", "ascension", "win"]).selectExpr(
+    points = solo_runs(runs).selectExpr("run_id", "character", "ascension", "win", f"inline({FLOORS})")
+    steps = points.selectExpr(
         "* EXCEPT (act, point)",
         "point.map_point_type <=> 'shop' AS in_shop",
         f"{first_state('point')}.card_choices AS card_choices",
@@ -84,7 +84,7 @@ def card_pick_advice(runs: DataFrame) -> DataFrame:
     )
     # First what getting this far and the setup explain, then the choice, then the choice given the deck.
     # All choices of a run share one outcome and carry less evidence than their number; hence high priors.
-    outcome, chance = "IF(followed, CAST(win AS int), NULL)", "0.5"
+    outcome, chance = "IF(followed, CAST(win AS int), NULL)", "0.5D"
     for name, keys, prior in (
         ("floor_effect", ["floor"], 5),
         ("setup_effect", ["character", "ascension"], 200),

@@ -18,22 +18,31 @@ def frequent_card_sets(runs: DataFrame, max_size: int = 5, min_runs: int = 3, mi
     Sets grow one card per pass, and a deck only extends the sets that proved frequent (Apriori). MLlib's
     FP-growth has no size limit: one often copied deck of 40 cards would make it list 2^40 sets.
     """
-    decks = stage(solo_runs(runs.where("win")).groupBy(F.expr(f"{DRAFTED_CARDS} AS rest")).count())
+    decks = stage(solo_runs(runs.where("win")).groupBy(F.expr(f"{DRAFTED_CARDS} AS deck")).count())
     total = decks.selectExpr("coalesce(sum(count), 0)").first()[0]
     needed = max(min_runs, math.ceil(Fraction(str(min_support)) * total))
 
-    # Each row is a frequent set within a deck, with the deck's cards that sort after it.
-    extendable = decks.selectExpr("CAST(array() AS array<string>) AS cards", "rest", "count")
+    # A row is a frequent set within a deck. It holds the set's number, which is cheaper to group by than
+    # its cards, and the position in the sorted deck from which it can be extended.
+    holdings = decks.selectExpr("deck", "count", "0L AS prefix", "0 AS start")
+    frequent = runs.sparkSession.sql("SELECT 0L AS set_id, CAST(array() AS array<string>) AS cards")
     found = []
     for _ in range(max_size):
-        extended = extendable.selectExpr("*", "posexplode(rest) AS (i, card)").selectExpr(
-            "array_append(cards, card) AS cards", "slice(rest, i + 2, size(rest)) AS rest", "count"
+        extended = (
+            holdings.where("start < size(deck)")
+            .selectExpr("*", "explode(sequence(start, size(deck) - 1)) AS i")
+            .selectExpr("deck", "count", "prefix", "deck[i] AS card", "i + 1 AS start")
+        )
+        counts = extended.groupBy("prefix", "card").agg(F.expr("sum(count) AS runs")).where(f"runs >= {needed}")
+        frequent = stage(
+            counts.join(frequent.selectExpr("set_id AS prefix", "cards"), "prefix").selectExpr(
+                "* EXCEPT (cards)", "array_append(cards, card) AS cards", "monotonically_increasing_id() AS set_id"
+            )
         )
-        frequent = stage(extended.groupBy("cards").agg(F.expr("sum(count) AS runs")).where(f"runs >= {needed}"))
         found.append(frequent)
         if frequent.isEmpty():
             break
-        extendable = extended.join(frequent, "cards", "left_semi")
+        holdings = extended.join(frequent, ["prefix", "card"]).selectExpr("deck", "count", "set_id AS prefix", "start")
     return reduce(DataFrame.union, found).selectExpr(
         "cards", "size(cards) AS size", "runs", f"try_divide(runs, {total}) AS support"
     )

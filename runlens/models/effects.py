@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.operators.ordering import join_with_nulls
+from runlens.functions.sql import exprs
 from runlens.sources.workspace import stage
 
 FOLDS = 5
@@ -23,8 +23,11 @@ IS_HELD_OUT = f"({_FOLD} = 0)"
 
 def with_group_effect(rows: DataFrame, name: str, keys: Sequence[str], residual: str, prior: int) -> DataFrame:
     """Add the effect of each row's combination of ``keys``."""
-    joined = join_with_nulls(rows, _effects(rows, keys, residual, prior), keys, "left")
-    return joined.selectExpr("* EXCEPT (effects)", f"effects[{_FOLD}] AS {name}")
+    # A 64-bit hash makes the cheapest join key. It skips nulls, so each key's nullness is hashed too.
+    hashed = ", ".join(f"{key}, {key} IS NULL" for key in keys)
+    categorized = rows.selectExpr("*", f"xxhash64({hashed}) AS category")
+    joined = categorized.join(_effects(categorized, residual, prior), "category", "left")
+    return joined.selectExpr(*rows.columns, f"coalesce(effects[{_FOLD}], 0) AS {name}")
 
 
 def with_member_effect(
@@ -41,8 +44,15 @@ def with_member_effect(
     return effects.groupBy(*others).agg(F.expr(f"sum(effect) / sqrt(count(*)) AS {name}"))
 
 
-def _effects(rows: DataFrame, keys: Sequence[str], residual: str, prior: int) -> DataFrame:
-    outside = (f"IF(fold = {fold}, NULL, residual)" for fold in range(FOLDS))
-    means = ", ".join(f"coalesce(sum({value}), 0) / (count({value}) + {prior})" for value in outside)
-    residuals = rows.selectExpr(*keys, f"{_FOLD} AS fold", f"CAST({residual} AS double) AS residual")
-    return stage(residuals.groupBy(*keys).agg(F.expr(f"array({means}) AS effects")))
+def _effects(rows: DataFrame, residual: str, prior: int) -> DataFrame:
+    """For each ``category``, the array of its ``effects`` as seen from each fold."""
+    per_fold = (
+        rows.selectExpr("category", f"{_FOLD} AS fold", f"{residual} AS residual")
+        .where("residual IS NOT NULL")
+        .groupBy("category", "fold")
+        .agg(*exprs("sum(residual) AS total", "count(*) AS size"))
+    )
+    means = ", ".join(
+        f"sum(IF(fold = {own}, 0, total)) / (sum(IF(fold = {own}, 0, size)) + {prior})" for own in range(FOLDS)
+    )
+    return stage(per_fold.groupBy("category").agg(F.expr(f"array({means}) AS effects")))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.runs import FLOORS, PLAYER_COUNT, with_previous
-from runlens.functions.sql import flat_map, length
+from runlens.functions.runs import PLAYER_COUNT, POINTS
+from runlens.functions.sql import flat_map, length, let
 from runlens.operators.rows import compute_once
 from runlens.operators.timeline import expected_balance
 from runlens.sources.workspace import stage
@@ -42,7 +42,8 @@ def unusual_runs(runs: DataFrame, rare_share: float = 0.01) -> DataFrame:
     its bin. ``is_unusual`` marks runs where that is below ``rare_share``; keep those out of analyses.
     """
     paired = "transform(f.point.player_stats, (now, i) -> struct(now, get(f.previous.player_stats, i) AS before))"
-    timelines = compute_once(runs, floors=with_previous(FLOORS)).drop("map_point_history")
+    floors = "transform(points, (point, i) -> struct(point, get(points, i - 1) AS previous))"
+    timelines = compute_once(runs, floors=let("points", f"coalesce({POINTS}, array())", floors))
     signals = stage(
         timelines.selectExpr("*", f"{flat_map('floors', f'f -> {paired}')} AS states").selectExpr(
             "run_id", f"array({', '.join(f'CAST({signal} AS double)' for signal in SIGNALS.values())}) AS amounts"

@@ -7,11 +7,12 @@ Whatever concerns one run is worked out in its row, so only totals per card are
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.runs import DRAFTED_CARDS, FLOOR_COUNT, FLOORS, first_state, named_offers
+from runlens.functions.runs import DRAFTED_CARDS, FLOOR_COUNT, FLOORS, POINTS, first_state, named_offers
 from runlens.functions.sql import exprs, flat_map
 from runlens.operators.cohorts import decided_solo_runs, solo_runs
 from runlens.operators.outcomes import WIN_COUNTS
 from runlens.operators.rows import unnest_marking_first
+from runlens.operators.timeline import floors
 from runlens.sources.workspace import stage
 
 _BUILD_NAME = r"^v[0-9]{1,9}\.[0-9]{1,9}\.[0-9]{1,9}\z"
@@ -19,9 +20,9 @@ _PASSED = "offer.was_picked IS NOT TRUE AS passed"
 
 
 def _offers(*fields: str) -> str:
-    """All offers of a run as structs of ``card_id`` and the given expressions over ``f`` and ``offer``."""
+    """A run's offers, named or not, as structs of ``card_id`` and expressions over ``f`` and ``offer``."""
     item = f"struct(offer.card.id AS card_id, {', '.join(fields)})"
-    return flat_map(FLOORS, f"f -> transform({named_offers('f.point')}, offer -> {item})")
+    return flat_map(FLOORS, f"f -> transform({first_state('f.point')}.card_choices, offer -> {item})")
 
 
 def decision_impact(runs: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def decision_impact(runs: DataFrame) -> DataFrame:
     # Picks sort first, so the first offer of a card in a run says whether the run ever took it.
     offers = unnest_marking_first(solo_runs(runs), ["win"], _offers(_PASSED), by=["card_id"])
     took, skipped = "FILTER (WHERE is_first AND NOT passed)", "FILTER (WHERE is_first AND passed)"
-    return offers.groupBy("card_id").agg(
+    return offers.where("card_id IS NOT NULL").groupBy("card_id").agg(
         *exprs(
             "count(*) AS offers",
             "count_if(NOT passed) AS picks",
@@ -51,7 +52,7 @@ def adjusted_card_impact(runs: DataFrame) -> DataFrame:
     offers = _offers("f.floor AS floor", _PASSED, "f.act AS act")
     strata = (
         unnest_marking_first(decided_solo_runs(runs), ["character", "ascension", "win"], offers, by=["card_id"])
-        .where("is_first")
+        .where("is_first AND card_id IS NOT NULL")
         .groupBy("card_id", "character", "ascension", "act")
         .agg(
             *exprs(
@@ -101,10 +102,11 @@ def card_skip_impact(runs: DataFrame) -> DataFrame:
 def card_shift_by_build(runs: DataFrame) -> DataFrame:
     """Each card's pick rate per release, with a two-proportion z-test against its release before."""
     rates = (
-        solo_runs(runs.where(f"build_id RLIKE r'{_BUILD_NAME}'"))
-        .selectExpr("build_id", f"inline({_offers(_PASSED)})")
-        .groupBy("card_id", "build_id")
-        .agg(*exprs("count(*) AS offers", "count_if(NOT passed) AS picks"))
+        floors(solo_runs(runs.where(f"build_id RLIKE r'{_BUILD_NAME}'")), ["build_id"])
+        .selectExpr("build_id", f"inline({first_state('point')}.card_choices)")
+        .where("card.id IS NOT NULL")
+        .groupBy(F.col("card.id").alias("card_id"), "build_id")
+        .agg(*exprs("count(*) AS offers", "count_if(was_picked) AS picks"))
     )
     version = "CAST(split(substr(build_id, 2), '[.]') AS array<int>)"
     before = f"lag(struct(build_id, offers, picks)) OVER (PARTITION BY card_id ORDER BY {version}, build_id) AS before"
@@ -129,10 +131,16 @@ def _pairs(rows: DataFrame, *keep: str) -> DataFrame:
 
 def offer_screens(runs: DataFrame) -> DataFrame:
     """One row per floor with offers: the sorted distinct ``cards`` shown, and those of them ``picked``."""
-    screen = """struct(sort_array(array_distinct(offers.card.id)) AS cards,
-                       array_distinct(filter(offers, offer -> offer.was_picked).card.id) AS picked)"""
-    shown = f"filter(transform({FLOORS}, f -> {named_offers('f.point')}), offers -> size(offers) > 0)"
-    return solo_runs(runs).selectExpr(f"inline(transform({shown}, offers -> {screen}))")
+    shown = f"transform({POINTS}, point -> {named_offers('point')})"
+    return (
+        solo_runs(runs)
+        .selectExpr(f"explode({shown}) AS offers")
+        .where("size(offers) > 0")
+        .selectExpr(
+            "sort_array(array_distinct(offers.card.id)) AS cards",
+            "array_distinct(filter(offers, offer -> offer.was_picked).card.id) AS picked",
+        )
+    )
 
 
 def card_head_to_head(runs: DataFrame) -> DataFrame:

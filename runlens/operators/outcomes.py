@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.runs import FLOOR_COUNT, FLOORS, IS_DATED, IS_DECIDED, PLAYER_COUNT, START_DAY, first_state
+from runlens.functions.runs import FLOOR_COUNT, IS_DATED, IS_DECIDED, PLAYER_COUNT, POINTS, START_DAY, first_state
 from runlens.functions.sql import exprs, flat_map
 from runlens.operators.cohorts import decided_solo_runs, solo_runs
 from runlens.operators.ordering import join_with_nulls
@@ -105,12 +105,13 @@ def top_killers_by_act(runs: DataFrame, top: int = 5) -> DataFrame:
 
 def encounter_difficulty(runs: DataFrame) -> DataFrame:
     """Rate each encounter of solo runs by its turns, its damage and the share of runs that it ends."""
-    fight = f"struct(room.model_id AS model_id, room.turns_taken AS turns, {first_state('f.point')}.damage_taken AS damage)"
-    encounters = "filter(f.point.rooms, room -> startswith(room.model_id, 'ENCOUNTER.'))"
-    fights = flat_map(FLOORS, f"f -> transform({encounters}, room -> {fight})")
+    damage = f"{first_state('point')}.damage_taken"
+    fight = f"struct(room.model_id AS model_id, room.turns_taken AS turns, {damage} AS damage)"
+    fights = flat_map(POINTS, f"point -> transform(point.rooms, room -> {fight})")
     # The exact median is read off a histogram of damage, so no encounter's fights meet in one task.
     histogram = (
         unnest_marking_first(solo_runs(runs), ["killed_by_encounter"], fights, by=["model_id"])
+        .where("startswith(model_id, 'ENCOUNTER.')")
         .groupBy("model_id", "damage")
         .agg(
             *exprs(

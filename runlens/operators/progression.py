@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.runs import DIED, FLOOR_COUNT, FLOORS, first_state, hp_band
+from runlens.functions.runs import DIED, FLOOR_COUNT, first_state, hp_band
 from runlens.functions.sql import exprs, flat_map
 from runlens.operators.cohorts import decided_solo_runs
 from runlens.operators.rows import unnest_marking_first
-from runlens.operators.timeline import floors, floors_with_previous
+from runlens.operators.timeline import floors
 
 FLOWS = ("gold_gained", "gold_spent", "gold_lost", "gold_stolen", "damage_taken", "hp_healed")
 
@@ -21,7 +21,7 @@ def floor_progression(runs: DataFrame) -> DataFrame:
         return f"CAST({_STATE}.{field} AS double) - {_STATE_BEFORE}.{field}"
 
     return (
-        floors_with_previous(decided_solo_runs(runs), ["win"])
+        floors(decided_solo_runs(runs), ["win"])
         .groupBy("win", "floor")
         .agg(
             *exprs(
@@ -82,8 +82,9 @@ def floor_survival(runs: DataFrame) -> DataFrame:
 
 def resource_flows(runs: DataFrame) -> DataFrame:
     """Where gold and health are gained and lost, by outcome, act and kind of floor. Nulls count 0."""
-    amounts = ", ".join(f"coalesce({first_state('f.point')}.{name}, 0) AS {name}" for name in FLOWS)
-    visits = f"transform({FLOORS}, f -> struct(f.act AS act, f.point.map_point_type AS map_point_type, {amounts}))"
+    amounts = ", ".join(f"coalesce({_STATE}.{name}, 0) AS {name}" for name in FLOWS)
+    visit = f"struct(a + 1 AS act, point.map_point_type AS map_point_type, {amounts})"
+    visits = flat_map("map_point_history", f"(points, a) -> transform(points, point -> {visit})")
     return (
         unnest_marking_first(decided_solo_runs(runs), ["win"], visits, by=["act", "map_point_type"])
         .groupBy("win", "act", "map_point_type")
@@ -123,11 +124,10 @@ def route_impact(runs: DataFrame) -> DataFrame:
 
 def boss_entry_health(runs: DataFrame) -> DataFrame:
     """Death and win rates at boss floors, by act and by the tenth of full health brought to the fight."""
-    ended = decided_solo_runs(runs).selectExpr("*", f"IF({DIED}, {FLOOR_COUNT}, NULL) AS fatal_floor")
     return (
-        floors_with_previous(ended, ["win", "fatal_floor"])
+        floors(decided_solo_runs(runs), ["win", "was_abandoned"])
         .where("point.map_point_type = 'boss'")
-        .selectExpr("act", f"{hp_band(_STATE_BEFORE)} AS hp_band", "floor = fatal_floor AS fatal", "win")
+        .selectExpr("act", f"{hp_band(_STATE_BEFORE)} AS hp_band", f"is_last AND {DIED} AS fatal", "win")
         .where("hp_band IS NOT NULL")
         .groupBy("act", "hp_band")
         .agg(

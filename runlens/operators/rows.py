@@ -4,8 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from runlens.functions.sql import let
-
 
 def compute_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add columns whose SQL ``expressions`` are evaluated once per row, whatever follows.
@@ -24,7 +22,9 @@ def unnest_marking_first(rows: DataFrame, keep: Sequence[str], items: str, by: S
     counts source rows per kind in a partial aggregate, where a distinct count would shuffle every pair
     of row and kind.
     """
-    same_kind = " AND ".join(f"item.{field} <=> get(items, i - 1).{field}" for field in by)
-    marked = f"transform(items, (item, i) -> struct(item, i = 0 OR NOT ({same_kind}) AS is_first))"
-    unnested = rows.selectExpr(*keep, f"inline({let('items', f'sort_array({items})', marked)})")
-    return unnested.select("*", "item.*").drop("item")
+    ordered = rows.selectExpr(*keep, f"sort_array({items}) AS item")
+    shifted = ordered.selectExpr("*", "slice(concat(array(NULL), item), 1, array_size(item)) AS before")
+    same_kind = " AND ".join(f"item.{field} <=> before.{field}" for field in by)
+    return shifted.selectExpr(*keep, "inline(arrays_zip(item, before))").selectExpr(
+        *keep, "item.*", f"before IS NULL OR NOT ({same_kind}) AS is_first"
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.runs import FLOOR_COUNT, FLOORS, named_offers
+from runlens.functions.runs import FLOOR_COUNT, POINTS, named_offers
 from runlens.functions.sql import exprs, flat_map
 from runlens.operators.cohorts import decided_solo_runs
 from runlens.schema import NO_CAUSE
@@ -14,7 +14,7 @@ def character_scorecard(runs: DataFrame) -> DataFrame:
 
     Takes runs read from raw files, which have ``killed_by`` and ``last_gold``.
     """
-    picks = flat_map(FLOORS, f"f -> transform({named_offers('f.point')}, offer -> offer.was_picked IS TRUE)")
+    picks = flat_map(POINTS, f"point -> transform({named_offers('point')}, offer -> offer.was_picked IS TRUE)")
     per_run = decided_solo_runs(runs).selectExpr("*", f"{FLOOR_COUNT} AS floors", f"{picks} AS picks")
     # Grouping by killer first lets one pass over the runs give both the totals and the most frequent one.
     per_killer = per_run.groupBy("character", F.expr(f"IF(win, NULL, nullif(killed_by, '{NO_CAUSE}')) AS killer")).agg(

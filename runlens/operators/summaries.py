@@ -1,11 +1,15 @@
 """Quick looks at any table: frequencies, means, first rows and repeatable samples."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.operators.ordering import join_with_nulls, number_rows
 from runlens.sources.workspace import stage
 
+_SPARE_FILES = 100
+
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
     """Count the non-null values of a column, most frequent first and ties by value."""
@@ -28,6 +32,17 @@ def preview(rows: DataFrame, n: int = 5, by: str = "file_path") -> DataFrame:
     return rows.orderBy(by).limit(n)
 
 
+def preview_files(files: DataFrame, read: Callable[[DataFrame], DataFrame], n: int) -> DataFrame:
+    """The same as ``preview(read(files), n)`` for a costly ``read`` that gives at most one row per file.
+
+    The lowest paths are tried first, and they nearly always suffice. If not, all files are read.
+    """
+    tried = n + _SPARE_FILES
+    highest = preview(files.select("file_path"), tried).agg(F.max("file_path")).first()[0]
+    early = read(files.where(F.col("file_path") <= F.lit(highest)))
+    return preview(early if early.count() >= n else read(files), n)
+
+
 def stratified_sample(rows: DataFrame, stratum: str, n: int, identity: str = "file_path") -> DataFrame:
     """Take from each stratum the ``n`` rows whose ``identity`` has the lowest SHA-256.
 

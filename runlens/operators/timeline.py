@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from runlens.functions.runs import FLOORS, with_previous
+from runlens.functions.runs import FLOOR_ACTS, FLOORS, POINTS
 from runlens.functions.sql import exprs, flat_map, length, let
 from runlens.schema import STATE_FIELDS
 
@@ -23,14 +23,22 @@ LEDGER = {
 }
 
 
-def floors(runs: DataFrame, keep: Sequence[str] = RUN_KEY) -> DataFrame:
-    """One row per floor: the columns ``keep``, then ``act``, ``floor`` and the map ``point``."""
-    return runs.selectExpr(*keep, f"inline({FLOORS})")
+def floors(runs: DataFrame, keep: Sequence[str] = RUN_KEY, keep_empty_runs: bool = False) -> DataFrame:
+    """One row per floor: the columns ``keep``, then ``act``, ``floor``, ``point``, ``previous`` and ``is_last``.
 
-
-def floors_with_previous(runs: DataFrame, keep: Sequence[str] = RUN_KEY) -> DataFrame:
-    """Like ``floors``, with the ``previous`` map point taken from the same row instead of from a window."""
-    return runs.selectExpr(*keep, f"inline({with_previous(FLOORS)})")
+    The ``previous`` map point comes from the run's own row, so it needs no window. With
+    ``keep_empty_runs``, a run without floors gives one row with a null ``floor``.
+    """
+    timelines = runs.selectExpr(*keep, f"{POINTS} AS points", f"{FLOOR_ACTS} AS floor_acts")
+    steps = timelines.selectExpr(*keep, "points", "posexplode_outer(floor_acts) AS (i, act)")
+    return (steps if keep_empty_runs else steps.where("i IS NOT NULL")).selectExpr(
+        *keep,
+        "act",
+        "i + 1 AS floor",
+        "points[i] AS point",
+        "get(points, i - 1) AS previous",
+        "i + 1 = size(points) AS is_last",
+    )
 
 
 def floor_state(
@@ -39,14 +47,12 @@ def floor_state(
     fields: Sequence[str] = STATE_FIELDS,
     keep_empty_runs: bool = False,
 ) -> DataFrame:
-    """Each player's state ``fields`` on every floor.
-
-    A floor without any state gives one row with a null ``player_idx``. With ``keep_empty_runs``, a run
-    without floors gives one row with a null ``floor``.
-    """
-    points = runs.selectExpr(*keys, f"inline_outer({FLOORS})") if keep_empty_runs else floors(runs, keys)
-    states = points.selectExpr("*", "posexplode_outer(point.player_stats) AS (player_idx, state)")
-    return states.select(*keys, "act", "floor", "player_idx", "point.map_point_type", *(f"state.{f}" for f in fields))
+    """Each player's state ``fields`` on every floor. A floor without any has a row with a null ``player_idx``."""
+    place = (*keys, "act", "floor")
+    states = floors(runs, keys, keep_empty_runs).selectExpr(
+        *place, "point.map_point_type", "posexplode_outer(point.player_stats) AS (player_idx, state)"
+    )
+    return states.select(*place, "player_idx", "map_point_type", *(f"state.{name}" for name in fields))
 
 
 def card_choices(runs: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
@@ -75,14 +81,21 @@ def run_events(runs: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
 
     Rooms are entered by the whole party and have a null ``player_idx``.
     """
-    rooms = "struct(CAST(NULL AS int) AS player_idx, 'room' AS kind, point.rooms.model_id AS subjects)"
-    cards = flat_map(
-        "point.player_stats",
-        """(state, player_idx) -> array(
-               struct(player_idx, 'card_choice' AS kind, state.card_choices.card.id AS subjects),
-               struct(player_idx, 'card_gained' AS kind, state.cards_gained.id AS subjects))""",
+    # The party takes the place before the first player, so that one generator serves all three kinds.
+    actors = floors(runs, keys).selectExpr(
+        *keys,
+        "floor",
+        "point.rooms",
+        "posexplode(concat(array(NULL), coalesce(point.player_stats, array()))) AS (actor, state)",
+    )
+    lists = actors.selectExpr(
+        *keys,
+        "floor",
+        "nullif(actor, 0) - 1 AS player_idx",
+        """stack(3, 'room', IF(actor = 0, rooms.model_id, NULL),
+                    'card_choice', state.card_choices.card.id,
+                    'card_gained', state.cards_gained.id) AS (kind, subjects)""",
     )
-    lists = floors(runs, keys).selectExpr(*keys, "floor", f"inline(concat(array({rooms}), {cards}))")
     return lists.selectExpr(*keys, "floor", "player_idx", "kind", "posexplode(subjects) AS (seq, subject_id)")
 
 
@@ -108,7 +121,7 @@ def final_decks(runs: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
         """(state, player_idx) -> transform(state.cards_gained, card ->
                struct(player_idx, card.id AS card_id, false AS in_deck, CAST(NULL AS bigint) AS added))""",
     )
-    gained = flat_map("flatten(array_compact(map_point_history))", f"point -> {gained_at_point}")
+    gained = flat_map(POINTS, f"point -> {gained_at_point}")
     return (
         runs.selectExpr(*keys, f"inline(concat({held}, {gained}))")
         .where("card_id IS NOT NULL")
@@ -130,7 +143,7 @@ def state_ledger_audit(runs: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFr
 
     Nothing is checked where either value is unknown. ``expected`` is null if it would not fit 64 bits.
     """
-    states = floors_with_previous(runs, keys).selectExpr(
+    states = floors(runs, keys).selectExpr(
         *keys, "floor", "previous", "posexplode(point.player_stats) AS (player_idx, state)"
     )
     before = "get(previous.player_stats, player_idx)"

@@ -128,7 +128,8 @@ def mean_acts_completed(spark: SparkSession, source: FileSource) -> DataFrame:
 
 def run_preview(spark: SparkSession, source: FileSource, rows: int = 5) -> DataFrame:
     """Show the first rows of the short run table, by path."""
-    return summaries.preview(extraction.run_summary(usable(read_run_files(spark, source))), rows)
+    first = summaries.preview_files(read_files(spark, source), lambda files: usable(read_run_files(spark, files)), rows)
+    return extraction.run_summary(first)
 
 
 def run_local_time(spark: SparkSession, source: str) -> DataFrame:

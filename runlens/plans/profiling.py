@@ -176,7 +176,11 @@ def path_examples(
 
 def first_file_structure(spark: SparkSession, source: FileSource, depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Describe the corpus by the paths and example values of the readable file with the lowest path."""
-    first = summaries.preview(documents.usable(read_documents(spark, source)).select("file_path", "doc"), n=1)
+
+    def readable(files: DataFrame) -> DataFrame:
+        return documents.usable(read_documents(spark, files)).select("file_path", "doc")
+
+    first = summaries.preview_files(read_files(spark, source), readable, n=1)
     examples = paths.with_examples(walk(first, depth, "first"))
     return examples.select("file_path", *paths.PROFILE_COLUMNS, "example_value").distinct()
 

@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row is a whole run, so the usual batch of 4096 rows takes some 70 MB per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Keep a sketch per path in memory. Beyond this many groups Spark sorts the task's whole input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,7 +10,8 @@ from runlens.session import preferring
 from runlens.sources.storage import Location
 from runlens.sources.tables import table_path
 
-DEFAULT_BATCHES = 3
+_LEAST_BATCHES = 3
+_MAX_FILES_PER_CORE = 8
 
 # A repeat may come after any delay, so deduplication state never expires. RocksDB keeps it off the heap.
 _STATE_SETTINGS = {
@@ -19,27 +20,30 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_MAX_FILES_PER_CORE = 8
 
 
 def read_feed(
-    spark: SparkSession, source: str, name: str, schema: StructType, output: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, source: str, name: str, schema: StructType, output: str, spread_by: str | None = None
 ) -> DataFrame:
-    """Stream the table ``name`` so that its present rows take about ``batches`` micro-batches.
+    """Stream the table ``name`` in several micro-batches, so that a stop loses only part of the work.
 
     A table that is a folder is followed as it grows, and a large backlog takes as many batches as it
     needs to keep each one to a few files per core. Spark cannot stream a table that is one file in
-    parts, so that is first cut up, once, into ``output``.
+    parts, so that is first cut up, once, into ``output``. Batches with fewer files than cores are
+    repartitioned by ``spread_by``, if it is given.
     """
     path = table_path(source, name)
-    cores = spark.sparkContext.defaultParallelism
     if not Location(spark, path).is_folder():
         whole, path = spark.read.schema(schema).parquet(path), f"{output}/feed"
         if not Location(spark, f"{path}/_SUCCESS").exists():
-            whole.repartition(batches * cores).write.parquet(path, mode="overwrite")
+            rows_per_file = max(1, math.ceil(whole.count() / _LEAST_BATCHES))
+            whole.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
+
+    cores = spark.sparkContext.defaultParallelism
     backlog = len(spark.read.schema(schema).parquet(path).inputFiles())
-    files_per_batch = min(math.ceil(backlog / batches) or cores, _MAX_FILES_PER_CORE * cores)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    files_per_batch = min(math.ceil(backlog / _LEAST_BATCHES) or cores, _MAX_FILES_PER_CORE * cores)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return stream.repartition(cores, spread_by) if spread_by and files_per_batch < cores else stream
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None = None) -> None:
@@ -48,7 +52,9 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, every
     With ``every``, such as ``"1 minute"``, keep looking for more at that interval until stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with preferring(spark, _STATE_SETTINGS):
+    # The first start fixes the number of state partitions, and adaptive execution cannot correct it.
+    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with preferring(spark, _STATE_SETTINGS | state_partitions):
         query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()

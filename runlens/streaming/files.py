@@ -28,7 +28,7 @@ def stream_run_summary(
 ) -> DataFrame:
     """Append new files to ``run_summary`` or, with their reason, to ``quarantine``; return both tables."""
     output = output or scratch_folder(spark)
-    files = read_feed(spark, source, "run_files", schema.RUN_FILES, output)
+    files = read_feed(spark, source, "run_files", schema.RUN_FILES, output, spread_by="file_path")
     outcomes = extraction.read_runs(extraction.judge_files(files)).drop("profile_id")
 
     def sort_out(rows: DataFrame, batch: int) -> None:
@@ -48,7 +48,7 @@ def stream_new_paths(spark: SparkSession, source: str, output: str | None = None
     """
     output = output or scratch_folder(spark)
     registry = KeyedTable(spark, f"{output}/path_registry", _PAIR, _REGISTRY)
-    files = read_feed(spark, source, "run_files", schema.RUN_FILES, output)
+    files = read_feed(spark, source, "run_files", schema.RUN_FILES, output, spread_by="file_path")
     nodes = walk(parse_documents(files.where(is_run_file())).select("file_path", "landed_at", "doc"))
 
     def register(sightings: DataFrame, batch: int) -> None:
