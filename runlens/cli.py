@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame
 from runlens.operators.documents import UnusableFileError
 from runlens.plans import analysis, archive, extraction, modelling, profiling, report, run_model, upkeep
 from runlens.session import build_session
+from runlens.sources.folders import scan_folder
 from runlens.sources.sinks import write_table
-from runlens.sources.tables import table_path
+from runlens.sources.tables import FileSource, table_path
 from runlens.streaming import files, sessions, uploads
 
-_JOB_MODULES = (extraction, profiling, run_model, report, archive, upkeep, analysis, modelling, files, uploads, sessions)
+_BATCH_MODULES = (extraction, profiling, run_model, report, archive, upkeep, analysis, modelling)
+_STREAM_MODULES = (files, uploads, sessions)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__
+    name: getattr(module, name) for module in _BATCH_MODULES + _STREAM_MODULES for name in module.__all__
 }
 
 
@@ -33,7 +35,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("output", nargs="?", help="folder to write to; without it the result is only shown")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         command.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
-        for parameter in inspect.signature(job).parameters.values():
+        parameters = inspect.signature(job).parameters
+        if parameters["source"].annotation is FileSource:
+            command.add_argument("--one-folder", action="store_true", help="read source itself, not its subfolders")
+        for parameter in parameters.values():
             if parameter.name not in ("spark", "source", "output"):
                 _add_option(command, parameter)
     return parser
@@ -44,7 +49,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if isinstance(default, bool):
         command.add_argument(flag, action="store_true")
     else:
-        command.add_argument(flag, type=str if default is None else type(default), default=default, help=f"default: {default}")
+        convert = str if default is None else type(default)
+        command.add_argument(flag, type=convert, default=default, help=f"default: {default}")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -55,10 +61,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("runlens").setLevel(logging.INFO)
 
     job, spark = JOBS[name], build_session(master)
+    if options.pop("one_folder", False):
+        source = scan_folder(spark, source)
     publishes_itself = "output" in inspect.signature(job).parameters
     try:
         result = job(spark, source, output, **options) if publishes_itself else job(spark, source, **options)
-    except (UnusableFileError, run_model.ModelIntegrityError) as error:
+    except (FileNotFoundError, UnusableFileError, run_model.ModelIntegrityError) as error:
         print(f"runlens: {error}", file=sys.stderr)
         return 1
     if output and not publishes_itself:

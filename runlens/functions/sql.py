@@ -9,6 +9,16 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
+def quoted(name: str) -> str:
+    """Any column or field name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """Any text as an SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and call it ``name`` in ``body``.
 

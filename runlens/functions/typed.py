@@ -8,6 +8,7 @@ and then each leaf is converted by itself.
 from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructType
 
 from runlens.functions.json_values import as_bigint, as_boolean, as_text
+from runlens.functions.sql import literal, quoted
 
 _LEAF_READERS = {StringType(): as_text, LongType(): as_bigint, BooleanType(): as_boolean}
 
@@ -18,14 +19,16 @@ def typed_field(document: str, path: str, data_type: DataType) -> str:
     Unknown keys are ignored. Missing keys and JSON nulls are null. A value of the wrong type becomes its
     text where a string is declared, and null anywhere else.
     """
-    return _convert(f"try_variant_get({document}, '{path}', '{_containers(data_type)}')", data_type, depth=0)
+    containers = f"try_variant_get({document}, {literal(path)}, {literal(_containers(data_type))})"
+    return _convert(containers, data_type, depth=0)
 
 
 def _containers(data_type: DataType) -> str:
     if isinstance(data_type, ArrayType):
         return f"array<{_containers(data_type.elementType)}>"
     if isinstance(data_type, StructType):
-        return f"struct<{', '.join(f'`{field.name}`: {_containers(field.dataType)}' for field in data_type)}>"
+        fields = (f"{quoted(field.name)}: {_containers(field.dataType)}" for field in data_type)
+        return f"struct<{', '.join(fields)}>"
     return "variant"
 
 
@@ -34,7 +37,8 @@ def _convert(value: str, data_type: DataType, depth: int) -> str:
         element = f"element_{depth}"
         return f"transform({value}, {element} -> {_convert(element, data_type.elementType, depth + 1)})"
     if isinstance(data_type, StructType):
-        fields = (f"{_convert(f'{value}.`{f.name}`', f.dataType, depth)} AS `{f.name}`" for f in data_type)
+        members = {quoted(field.name): field.dataType for field in data_type}
+        fields = (f"{_convert(f'{value}.{name}', member, depth)} AS {name}" for name, member in members.items())
         return f"IF({value} IS NULL, NULL, struct({', '.join(fields)}))"
     if data_type not in _LEAF_READERS:
         raise TypeError(f"cannot read JSON values as {data_type.simpleString()}")

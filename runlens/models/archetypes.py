@@ -4,18 +4,14 @@ A deck of n drafted cards is the vector with 1/sqrt(n) for each of them. A bound
 character only chooses the starting point; the passes that follow assign every deck and move the means.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from runlens.functions.runs import DRAFTED_CARDS
 from runlens.functions.sql import exprs
-from runlens.operators.cohorts import decided_solo_runs
-from runlens.operators.rows import compute_once
+from runlens.models.deck_blocks import CLUSTERS, cluster
+from runlens.operators.cohorts import drafted_decks
 from runlens.sources.workspace import stage
 
-_RESTARTS = 8
-_LOCAL_PASSES = 50
 _MAX_PASSES = 10
 _SETTLED_SHARE = 0.005
 
@@ -26,8 +22,7 @@ def deck_archetypes(runs: DataFrame, styles: int = 3, min_cards: int = 8, starti
     ``distance`` is the squared distance to the mean deck of that archetype, and ``archetype_win_rate`` its
     share of wins. Equal decks share an archetype, and none is empty if there are enough different decks.
     """
-    drafted = compute_once(decided_solo_runs(runs).where("character IS NOT NULL"), cards=DRAFTED_CARDS)
-    members = stage(drafted.where(f"size(cards) >= {min_cards}").select("run_id", "character", "cards", "win"))
+    members = stage(drafted_decks(runs, min_cards))
     decks = members.groupBy("character", "cards").agg(
         *exprs("min(run_id) AS deck_id", "count(*) AS runs", "count_if(win) AS wins")
     )
@@ -40,11 +35,12 @@ def deck_archetypes(runs: DataFrame, styles: int = 3, min_cards: int = 8, starti
             break
         assigned = measured.selectExpr("* EXCEPT (archetype, distances)", f"{nearest} AS archetype")
 
-    win_rates = measured.groupBy("character", "archetype").agg(*exprs("sum(wins) / sum(runs) AS archetype_win_rate"))
+    win_rates = measured.groupBy("character", "archetype").agg(F.expr("sum(wins) / sum(runs) AS archetype_win_rate"))
+    distance = "greatest(distances[archetype], 0) AS distance"
     return (
         members.join(measured, ["character", "cards"])
-        .join(win_rates, ["character", "archetype"])
-        .selectExpr("run_id", "character", "archetype", "greatest(distances[archetype], 0) AS distance", "archetype_win_rate")
+        .join(stage(win_rates), ["character", "archetype"])
+        .selectExpr("run_id", "character", "archetype", distance, "archetype_win_rate")
     )
 
 
@@ -57,7 +53,7 @@ def _distances(assigned: DataFrame, styles: int) -> DataFrame:
     def per_style(template: str) -> str:
         return f"array({', '.join(template.format(k=style) for style in range(styles))})"
 
-    entries = assigned.selectExpr("deck_id", "character", "archetype", "runs", "size(cards) AS n", "explode(cards) AS card")
+    entries = assigned.selectExpr("* EXCEPT (cards)", "size(cards) AS n", "explode(cards) AS card")
     sums = stage(
         entries.groupBy("character", "card").agg(
             *exprs(
@@ -79,46 +75,8 @@ def _distances(assigned: DataFrame, styles: int) -> DataFrame:
 
 
 def _starting_point(decks: DataFrame, styles: int, starting_decks: int) -> DataFrame:
-    """Cluster some decks of each character, keeping the best of several k-means++ starts.
-
-    The most typical deck of each archetype becomes its anchor and never leaves it.
-    """
-
-    def cluster(group: pd.DataFrame) -> pd.DataFrame:
-        sizes = group["cards"].map(len).to_numpy()
-        deck_of_entry = np.repeat(np.arange(len(group)), sizes)
-        card_of_entry, vocabulary = pd.factorize(np.concatenate(group["cards"].to_numpy()))
-        entries, weights = 1 / np.sqrt(sizes[deck_of_entry]), group["runs"].to_numpy()
-
-        def distances_to_mean(is_member: np.ndarray) -> np.ndarray:
-            shares = is_member * weights / weights[is_member].sum()
-            mean = np.bincount(card_of_entry, entries * shares[deck_of_entry], len(vocabulary))
-            return 1 - 2 * np.bincount(deck_of_entry, entries * mean[card_of_entry]) + mean @ mean
-
-        def attempt(seed: int) -> tuple[float, np.ndarray, np.ndarray]:
-            random, rows, odds = np.random.default_rng(seed), [], np.ones(len(group))
-            for _ in range(min(styles, len(group))):
-                rows.append(distances_to_mean(np.arange(len(group)) == random.choice(len(group), p=odds / odds.sum())))
-                odds = np.min(rows, axis=0).round(9).clip(0) * weights
-            labels = np.argmin(rows, axis=0)
-            for _ in range(_LOCAL_PASSES):
-                rows = [distances_to_mean(labels == style) for style in range(len(rows))]
-                moved = np.argmin(rows, axis=0)
-                if (moved == labels).all() or len(np.unique(moved)) < len(rows):
-                    break
-                labels = moved
-            own = np.array(rows)[labels, np.arange(len(group))]
-            return own @ weights, labels, own
-
-        _, labels, own = min((attempt(seed) for seed in range(_RESTARTS)), key=lambda result: result[0])
-        is_anchor = pd.Series(own).groupby(labels).rank(method="first") == 1
-        return pd.DataFrame({"deck_id": group["deck_id"].to_numpy(), "archetype": labels, "is_anchor": is_anchor})
-
+    """Cluster some decks of each character. An anchor never moves later on, so no archetype can run empty."""
     # Up to 1000, Spark applies a filter on the row number in each task before the shuffle.
     draw = "row_number() OVER (PARTITION BY character ORDER BY xxhash64(cards), deck_id) AS draw"
-    return (
-        decks.selectExpr("*", draw)
-        .where(f"draw <= {starting_decks}")
-        .groupBy("character")
-        .applyInPandas(lambda group: cluster(group.sort_values("draw")), "deck_id bigint, archetype int, is_anchor boolean")
-    )
+    drawn = decks.selectExpr("*", draw).where(f"draw <= {starting_decks}")
+    return drawn.groupBy("character").applyInArrow(lambda block: cluster(block, styles), CLUSTERS)

@@ -61,7 +61,8 @@ def card_pick_prediction(runs: DataFrame) -> DataFrame:
     )
     residual = f"IF({IS_HELD_OUT}, NULL, CAST(was_picked AS int)) - even_chance"
     offers = with_group_effect(offers, "card_effect", ["card_id"], residual, prior=20)
-    examples = stage(with_member_effect(offers, "deck_effect", ["card_id"], "deck", f"{residual} - card_effect", prior=50))
+    residual += " - card_effect"
+    examples = stage(with_member_effect(offers, "deck_effect", ["card_id"], "deck", residual, prior=50))
     model = fit_logistic(examples.where(f"NOT {IS_HELD_OUT}"), "was_picked", _PICK_FEATURES, tolerance=1)
     return examples.where(IS_HELD_OUT).selectExpr(
         "run_id", "floor", "choice_idx", "card_id", "was_picked", f"{model.probability()} AS pick_probability"

@@ -7,17 +7,13 @@ near each other, and a lost deck visits one block per ordering. Orderings are ad
 for some of the lost runs confirms the result.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.runs import DRAFTED_CARDS
-from runlens.functions.sql import exprs
-from runlens.operators.cohorts import decided_solo_runs
+from runlens.models.deck_blocks import MATCHES, best_matches
+from runlens.operators.cohorts import drafted_decks
 from runlens.operators.ordering import earlier_chunks, split_in_order
-from runlens.operators.rows import compute_once
+from runlens.sources.sinks import small_table
 from runlens.sources.workspace import stage
 
 BLOCK_SIZE = 2048
@@ -26,7 +22,6 @@ TARGET_RECALL = 0.95
 
 _FIRST_ORDERINGS = 3
 _AUDITED_RUNS = 1000
-_CARDS_PER_PRODUCT = 1024
 _DECK = ["deck_id", "cards"]
 
 
@@ -36,32 +31,35 @@ def nearest_winning_deck(runs: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     ``similarity`` is exact for the pair. For about ``TARGET_RECALL`` of the runs or more, it is within
     ``SIMILARITY_SLACK`` of the best that any won run gives.
     """
-    drafted = compute_once(decided_solo_runs(runs).where("character IS NOT NULL"), cards=DRAFTED_CARDS)
-    members = stage(drafted.where("size(cards) > 0").select("run_id", "character", "cards", "win"))
+    members = stage(drafted_decks(runs, min_cards=1))
     decks = stage(members.groupBy("character", "cards", "win").agg(F.expr("min(run_id) AS deck_id")))
     lost_runs = members.join(decks, ["character", "cards", "win"]).where("NOT win")
-    matches = _search(decks, lost_runs, block_size)
+    matches = _approximate_search(decks, lost_runs, block_size)
+    if matches is None:
+        matches = _exhaustive_search(decks.where("NOT win"), decks.where("win"), block_size)
     return lost_runs.join(matches, "deck_id").select("run_id", "character", "match_run_id", "similarity")
 
 
-def _search(decks: DataFrame, lost_runs: DataFrame, block_size: int) -> DataFrame:
-    lost, won = decks.where("NOT win"), decks.where("win")
+def _approximate_search(decks: DataFrame, lost_runs: DataFrame, block_size: int) -> DataFrame | None:
+    """Double the orderings until the audit passes. Returns None once visiting every block would cost no more."""
+    won = decks.where("win")
     most_blocks = _block_counts(won, block_size).selectExpr("coalesce(max(blocks), 0)").first()[0]
-    orderings = range(_FIRST_ORDERINGS)
-    if orderings.stop < most_blocks:
-        audited = stage(lost_runs.orderBy(F.xxhash64("run_id")).limit(_AUDITED_RUNS).groupBy("character", *_DECK).count())
-        exact = _exhaustive_search(audited, won, block_size).selectExpr("deck_id", "similarity AS best")
-        audit = stage(audited.join(exact, "deck_id"))
-        matches = None
-        while orderings.stop < most_blocks:
-            found = _forest_search(decks, orderings, block_size)
-            matches = stage(_best(found.union(matches) if matches else found))
-            recall = f"sum(IF(similarity >= best - {SIMILARITY_SLACK}, count, 0)) / sum(count)"
-            if audit.join(matches, "deck_id").selectExpr(f"coalesce({recall}, 1)").first()[0] >= TARGET_RECALL:
-                return matches
-            orderings = range(orderings.stop, 2 * orderings.stop)
-    # So many orderings would cost as much as visiting every block.
-    return _exhaustive_search(lost, won, block_size)
+    if most_blocks <= _FIRST_ORDERINGS:
+        return None
+
+    drawn = lost_runs.orderBy(F.xxhash64("run_id")).limit(_AUDITED_RUNS)
+    audited = stage(drawn.groupBy("character", *_DECK).count())
+    exact = _exhaustive_search(audited, won, block_size).selectExpr("deck_id", "similarity AS best")
+    audit = stage(audited.join(exact, "deck_id"))
+    recall = f"coalesce(sum(IF(similarity >= best - {SIMILARITY_SLACK}, count, 0)) / sum(count), 1)"
+
+    matches, orderings = small_table(decks.sparkSession, [], MATCHES), range(_FIRST_ORDERINGS)
+    while orderings.stop < most_blocks:
+        matches = stage(_best(matches.union(_forest_search(decks, orderings, block_size))))
+        if audit.join(matches, "deck_id").selectExpr(recall).first()[0] >= TARGET_RECALL:
+            return matches
+        orderings = range(orderings.stop, 2 * orderings.stop)
+    return None
 
 
 def _block_counts(decks: DataFrame, block_size: int) -> DataFrame:
@@ -69,6 +67,7 @@ def _block_counts(decks: DataFrame, block_size: int) -> DataFrame:
 
 
 def _exhaustive_search(lost: DataFrame, won: DataFrame, block_size: int) -> DataFrame:
+    """Send each block of a character's lost decks to each block of its won decks."""
     grid = (
         _block_counts(lost, block_size)
         .toDF("character", "lost_blocks")
@@ -86,6 +85,7 @@ def _exhaustive_search(lost: DataFrame, won: DataFrame, block_size: int) -> Data
 
 
 def _forest_search(decks: DataFrame, orderings: range, block_size: int) -> DataFrame:
+    """In each ordering, send a lost deck to the block of won decks that it falls among."""
     group = ["ordering", "character"]
     repeated = decks.selectExpr("*", f"explode(sequence({orderings.start}, {orderings.stop - 1})) AS ordering")
     signature = F.expr("sort_array(transform(cards, card -> xxhash64(ordering, card)))")
@@ -112,35 +112,19 @@ def _forest_search(decks: DataFrame, orderings: range, block_size: int) -> DataF
 
 
 def _best(matches: DataFrame) -> DataFrame:
-    best = matches.groupBy("deck_id").agg(*exprs("max(struct(similarity, match_run_id)) AS best"))
+    best = matches.groupBy("deck_id").agg(F.expr("max(struct(similarity, match_run_id)) AS best"))
     return best.select("deck_id", "best.match_run_id", "best.similarity")
 
 
 def _match_blocks(lost: DataFrame, won: DataFrame, group: list[str]) -> DataFrame:
     """The best won deck for each lost deck within each pair of a ``lost_block`` and a ``won_block``."""
-
-    def incidence(decks: pa.ChunkedArray, cards: pa.Array) -> np.ndarray:
-        columns = pc.index_in(pc.list_flatten(decks), value_set=cards)
-        rows = pc.list_parent_indices(decks).filter(columns.is_valid())
-        matrix = np.zeros((len(decks), len(cards)), np.float32)
-        matrix[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
-        return matrix
-
-    def match(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not left.num_rows or not right.num_rows:
-            return pa.schema({"deck_id": pa.int64(), "match_run_id": pa.int64(), "similarity": pa.float64()}).empty_table()
-        vocabulary = pc.unique(pc.list_flatten(right["cards"]))
-        parts = (vocabulary.slice(start, _CARDS_PER_PRODUCT) for start in range(0, len(vocabulary), _CARDS_PER_PRODUCT))
-        shared = sum(incidence(left["cards"], part) @ incidence(right["cards"], part).T for part in parts)
-        own, other = (pc.list_value_length(side["cards"]).to_numpy().astype(np.float32) for side in (left, right))
-        # The shared part of both sizes together rises with the Jaccard similarity and is cheaper to get.
-        best = (shared / (own[:, None] + other)).argmax(axis=1)
-        common = shared[np.arange(len(best)), best].astype(np.float64)
-        similarity = common / (own + other[best] - common)
-        return pa.table({"deck_id": left["deck_id"], "match_run_id": right["deck_id"].take(best), "similarity": similarity})
-
-    # Scoring costs far more per byte than adaptive execution assumes, so the task count is set here.
     keys = [*group, "lost_block", "won_block"]
-    tasks = int(lost.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sides = [side.select(*keys, *_DECK).toDF(*keys, *_DECK).repartition(tasks, *keys).groupBy(*keys) for side in (lost, won)]
-    return sides[0].cogroup(sides[1]).applyInArrow(match, "deck_id bigint, match_run_id bigint, similarity double")
+    # Scoring costs far more per byte than adaptive execution assumes, so it must not merge these tasks.
+    tasks = 2 * lost.sparkSession.sparkContext.defaultParallelism
+
+    def in_blocks(decks: DataFrame) -> GroupedData:
+        # Both sides come from one table; new aliases let the analyzer tell their columns apart.
+        renamed = decks.select(*(F.col(name).alias(name) for name in (*keys, *_DECK)))
+        return renamed.repartition(tasks, *keys).groupBy(*keys)
+
+    return in_blocks(lost).cogroup(in_blocks(won)).applyInArrow(best_matches, MATCHES)

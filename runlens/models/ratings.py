@@ -119,7 +119,9 @@ def _newton_step(sum_by_card: _Summer, ratings: np.ndarray) -> np.ndarray:
     return _conjugate_gradients(hessian_times, gradient, diagonal=sum_by_card(curvature) + prior_curvature)
 
 
-def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
     """Solve ``times(x) = target`` for a positive definite matrix with the given diagonal."""
     solution, residual = np.zeros_like(target), target
     direction = residual / diagonal

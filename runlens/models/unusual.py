@@ -15,7 +15,8 @@ def _largest(amount: str) -> str:
 
 
 def _unexplained(measure: str) -> str:
-    return f"coalesce({_largest(f'abs(s.now.{measure} - {expected_balance(measure, "s.now", "s.before")})')}, 0)"
+    gap = f"abs(s.now.{measure} - {expected_balance(measure, 's.now', 's.before')})"
+    return f"coalesce({_largest(gap)}, 0)"
 
 
 # What is measured of each run, over its `floors` and over its `states` paired with those a floor earlier.
@@ -29,7 +30,8 @@ SIGNALS = {
     "unexplained_max_hp": _unexplained("max_hp"),
     "impossible_states": """size(filter(states, s ->
         s.now.current_hp NOT BETWEEN 0 AND s.now.max_hp OR s.now.current_gold < 0))""",
-    "repeated_floors": "size(filter(floors, f -> f.point = f.previous AND exists(f.point.rooms, r -> r.turns_taken > 0)))",
+    "repeated_fights": """size(filter(floors, f ->
+        f.point = f.previous AND exists(f.point.rooms, room -> room.turns_taken > 0)))""",
     "floors_with_wrong_party": f"size(filter(floors, f -> {length('f.point.player_stats')} != {PLAYER_COUNT}))",
 }
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from runlens.functions.runs import ACT_COUNT, CHARACTER, FLOOR_COUNT, IS_DECIDED, IS_SOLO, first_state
+from runlens.functions.runs import ACT_COUNT, CHARACTER, DRAFTED_CARDS, FLOOR_COUNT, IS_DECIDED, IS_SOLO, first_state
+from runlens.operators.rows import compute_once
 
 
 def solo_runs(runs: DataFrame) -> DataFrame:
@@ -15,6 +16,12 @@ def decided_solo_runs(runs: DataFrame) -> DataFrame:
     return solo_runs(runs.where(IS_DECIDED))
 
 
+def drafted_decks(runs: DataFrame, min_cards: int) -> DataFrame:
+    """The decided solo runs that have a character and at least ``min_cards`` distinct drafted ``cards``."""
+    drafted = compute_once(decided_solo_runs(runs).where("character IS NOT NULL"), cards=DRAFTED_CARDS)
+    return drafted.where(f"size(cards) >= {min_cards}").select("run_id", "character", "cards", "win")
+
+
 def single_player_runs(runs: DataFrame) -> DataFrame:
     """One flat row per solo run, with its outcome, its length and the state on its very last floor."""
     final_state = first_state("try_element_at(try_element_at(map_point_history, -1), -1)")

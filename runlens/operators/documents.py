@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, StructType
 
 from runlens.functions import json_values
 from runlens.functions.json_text import holds_one_value, parse_wrapped
-from runlens.functions.sql import exprs
+from runlens.functions.sql import exprs, literal, quoted
 from runlens.functions.typed import typed_field
 from runlens.operators.rows import compute_once
 
@@ -33,12 +33,12 @@ def parse_documents(rows: DataFrame, column: str = "raw_bytes") -> DataFrame:
     session setting, which this turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = f"CAST(`{column}` AS string)"
+    text = f"CAST({quoted(column)} AS string)"
     checked = rows.selectExpr("*", f"is_valid_utf8({text}) AS is_utf8")
     wrapped = checked.selectExpr("*", f"IF(is_utf8, {parse_wrapped(text)}, NULL) AS wrapped")
     unwrapped = with_children(wrapped, f"IF({holds_one_value('wrapped')}, wrapped, NULL)")
     return unwrapped.where("coalesce(child_index, 0) = 0").selectExpr(
-        *(f"`{name}`" for name in rows.columns),
+        *map(quoted, rows.columns),
         "child AS doc",
         "CASE WHEN NOT is_utf8 THEN 'bad_encoding' WHEN child IS NULL THEN 'bad_json' END AS reason",
     )
@@ -102,12 +102,12 @@ def project_fields(documents: DataFrame, fields: Mapping[str, tuple[str, DataTyp
 
 def read_typed(documents: DataFrame, schema: StructType) -> DataFrame:
     """Add the root keys that ``schema`` declares as columns of those types."""
-    return project_fields(documents, {field.name: (f"$.{field.name}", field.dataType) for field in schema})
+    return project_fields(documents, {field.name: (f'$["{field.name}"]', field.dataType) for field in schema})
 
 
 def array_length(documents: DataFrame, path: str, name: str) -> DataFrame:
     """Add the length of the value at a JSON path: its elements, keys or code points, else 0."""
-    value = f"variant_get(doc, '{path}')"
+    value = f"variant_get(doc, {literal(path)})"
     code_points = f"IF({json_values.type_label(value)} = 'str', length(CAST({value} AS string)), 0)"
     size = f"coalesce({json_values.list_size(value)}, {json_values.dict_size(value)}, {code_points})"
-    return documents.selectExpr("*", f"CAST(IF(doc IS NULL, NULL, {size}) AS bigint) AS `{name}`")
+    return documents.selectExpr("*", f"CAST(IF(doc IS NULL, NULL, {size}) AS bigint) AS {quoted(name)}")

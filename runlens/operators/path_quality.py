@@ -110,7 +110,8 @@ def schema_violations(documents: DataFrame, schema: StructType) -> DataFrame:
 
     def is_declared_container(level: int) -> str:
         tests = {"dict": is_dict("value"), "list": is_list("value")}
-        fitting = [f"key_path = '{path}' AND {tests[label]}" for path, at, label in places if at == level and label in tests]
+        here = {path: label for path, at, label in places if at == level and label in tests}
+        fitting = [f"key_path = '{path}' AND {tests[label]}" for path, label in here.items()]
         return f"({' OR '.join(fitting) or 'false'})"
 
     # Only declared containers are entered, so a path and its level name one place even if keys hold dots.

@@ -50,7 +50,9 @@ def identifier_catalog(nodes: DataFrame) -> DataFrame:
         *exprs("count(*) AS occurrences", "sort_array(collect_set(key_path)) AS key_paths")
     )
     # Files repeat the same few combinations of paths, so a common identifier shrinks to a few rows here.
-    per_usage = per_file.groupBy("text", "key_paths").agg(*exprs("sum(occurrences) AS occurrences", "count(*) AS files"))
+    per_usage = per_file.groupBy("text", "key_paths").agg(
+        *exprs("sum(occurrences) AS occurrences", "count(*) AS files")
+    )
     return (
         per_usage.groupBy("text")
         .agg(
@@ -95,8 +97,9 @@ def approx_path_cardinality(nodes: DataFrame) -> DataFrame:
 
     Each task sends one HyperLogLog sketch per path instead of its values.
     """
+    scalars = nodes.where("type NOT IN ('dict', 'list', 'NoneType')")
     # Hashed first, because the sketch would skip the empty string.
-    hashes = nodes.where("type NOT IN ('dict', 'list', 'NoneType')").selectExpr("key_path", f"xxhash64({_TEXT}) AS hash")
+    hashes = scalars.selectExpr("key_path", f"xxhash64({_TEXT}) AS hash")
     estimate = f"hll_sketch_estimate(hll_sketch_agg(hash, {_SKETCH_BITS})) AS approx_distinct"
     return hashes.groupBy("key_path").agg(*exprs("count(*) AS occurrences", estimate))
 

@@ -85,10 +85,11 @@ def resource_flows(runs: DataFrame) -> DataFrame:
     amounts = ", ".join(f"coalesce({_STATE}.{name}, 0) AS {name}" for name in FLOWS)
     visit = f"struct(a + 1 AS act, point.map_point_type AS map_point_type, {amounts})"
     visits = flat_map("map_point_history", f"(points, a) -> transform(points, point -> {visit})")
+    sums = [f"try_sum({name}) AS {name}" for name in FLOWS]
     return (
         unnest_marking_first(decided_solo_runs(runs), ["win"], visits, by=["act", "map_point_type"])
         .groupBy("win", "act", "map_point_type")
-        .agg(*exprs("count(*) AS floors", "count_if(is_first) AS runs", *(f"try_sum({name}) AS {name}" for name in FLOWS)))
+        .agg(*exprs("count(*) AS floors", "count_if(is_first) AS runs", *sums))
         .selectExpr(
             "*",
             "(CAST(gold_gained AS double) - gold_spent - gold_lost - gold_stolen) / floors AS net_gold_per_floor",

@@ -4,14 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from runlens.functions.sql import quoted
 
-def compute_once(rows: DataFrame, **expressions: str) -> DataFrame:
+
+def compute_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add columns whose SQL ``expressions`` are evaluated once per row, whatever follows.
 
     Catalyst copies the definition of a projected column into each filter on it, which repeats a costly
     expression. It cannot move a filter below the generator that yields the column.
     """
-    fields = ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
+    fields = ", ".join(f"{expression} AS {quoted(name)}" for name, expression in expressions.items())
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 

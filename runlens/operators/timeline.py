@@ -105,8 +105,8 @@ def room_visits(runs: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
                      room.room_type AS room_type, room.model_id AS model_id, room.turns_taken AS turns_taken,
                      room.monster_ids AS monster_ids, {length("room.monster_ids")} AS monster_count)"""
     visits = flat_map(FLOORS, f"f -> transform(f.point.rooms, (room, room_idx) -> {row})")
-    marked = let("visits", visits, "transform(visits, (visit, i) -> struct(visit, i + 1 = size(visits) AS is_last_room))")
-    return runs.selectExpr(*keys, f"inline({marked})").select(*keys, "visit.*", "is_last_room")
+    marked = "transform(visits, (visit, i) -> struct(visit, i + 1 = size(visits) AS is_last_room))"
+    return runs.selectExpr(*keys, f"inline({let('visits', visits, marked)})").select(*keys, "visit.*", "is_last_room")
 
 
 def final_decks(runs: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
@@ -126,7 +126,13 @@ def final_decks(runs: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
         runs.selectExpr(*keys, f"inline(concat({held}, {gained}))")
         .where("card_id IS NOT NULL")
         .groupBy(*keys, "player_idx", "card_id")
-        .agg(*exprs("count_if(in_deck) AS copies", "count_if(NOT in_deck) AS times_gained", "min(added) AS first_floor_added"))
+        .agg(
+            *exprs(
+                "count_if(in_deck) AS copies",
+                "count_if(NOT in_deck) AS times_gained",
+                "min(added) AS first_floor_added",
+            )
+        )
     )
 
 
@@ -143,13 +149,13 @@ def state_ledger_audit(runs: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFr
 
     Nothing is checked where either value is unknown. ``expected`` is null if it would not fit 64 bits.
     """
-    states = floors(runs, keys).selectExpr(
-        *keys, "floor", "previous", "posexplode(point.player_stats) AS (player_idx, state)"
-    )
-    before = "get(previous.player_stats, player_idx)"
-    checks = ", ".join(f"'{name}', {expected_balance(name, 'state', before)}, state.{name}" for name in LEDGER)
+    place = (*keys, "floor", "player_idx")
+    checks = ", ".join(f"'{name}', {expected_balance(name, 'state', 'before')}, state.{name}" for name in LEDGER)
     return (
-        states.selectExpr(*keys, "floor", "player_idx", f"stack({len(LEDGER)}, {checks}) AS (measure, expected, actual)")
+        floors(runs, keys)
+        .selectExpr(*keys, "floor", "previous", "posexplode(point.player_stats) AS (player_idx, state)")
+        .selectExpr(*place, "state", "get(previous.player_stats, player_idx) AS before")
+        .selectExpr(*place, f"stack({len(LEDGER)}, {checks}) AS (measure, expected, actual)")
         .where("expected != actual")
-        .selectExpr(*keys, "floor", "player_idx", "measure", "try_cast(expected AS bigint) AS expected", "actual")
+        .selectExpr(*place, "measure", "try_cast(expected AS bigint) AS expected", "actual")
     )

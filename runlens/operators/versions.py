@@ -19,7 +19,9 @@ def fingerprints(runs: DataFrame) -> DataFrame:
 
 def distinct_runs(fingerprints: DataFrame) -> DataFrame:
     """One row per distinct run: its lowest ``run_id``, that row's profile, and its copies and profiles."""
-    per_profile = fingerprints.groupBy("fingerprint", "profile_id").agg(*exprs("min(run_id) AS lowest", "count(*) AS copies"))
+    per_profile = fingerprints.groupBy("fingerprint", "profile_id").agg(
+        *exprs("min(run_id) AS lowest", "count(*) AS copies")
+    )
     kept = per_profile.groupBy("fingerprint").agg(
         *exprs(
             "min(lowest) AS run_id",
@@ -44,8 +46,9 @@ def superseding_uploads(uploads: DataFrame, stored: DataFrame) -> DataFrame:
     Both sides have the ``VERSION_COLUMNS``. Stored rows without an upload come from the archive, and any
     upload supersedes them.
     """
-    held = stored.where("upload_id IS NOT NULL").selectExpr("run_id AS held_run", "struct(received_at, upload_id) AS held")
-    is_stale = F.expr("run_id = held_run AND struct(received_at, upload_id) <= held")
+    version = "struct(received_at, upload_id)"
+    held = stored.where("upload_id IS NOT NULL").selectExpr("run_id AS held_run", f"{version} AS held")
+    is_stale = F.expr(f"run_id = held_run AND {version} <= held")
     return latest_uploads(uploads).join(held.distinct(), is_stale, "left_anti")
 
 

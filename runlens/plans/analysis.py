@@ -29,6 +29,7 @@ __all__ = [
     "rolling_profile_form",
     "route_impact",
     "top_killers_by_act",
+    "win_rate_by",
     "win_rate_by_setup",
 ]
 
@@ -38,6 +39,12 @@ def read_outcomes(spark: SparkSession, source: str, *fields: str) -> DataFrame:
     return read_archive(spark, source, "win", CHARACTER_FIELD, *fields)
 
 
+def win_rate_by(spark: SparkSession, source: str, by: str = "build_id,platform_type") -> DataFrame:
+    """Show the win rate of all decided runs by any root fields, named with commas between them."""
+    dimensions = [name.strip() for name in by.split(",")]
+    return outcomes.win_rate_by(read_archive(spark, source, "win", *dimensions), *dimensions)
+
+
 def win_rate_by_setup(spark: SparkSession, source: str) -> DataFrame:
     """Show win rates by character, ascension and game mode, alone and in every combination."""
     return outcomes.win_rate_by_setup(read_outcomes(spark, source, "ascension", "game_mode"))

@@ -87,6 +87,7 @@ def csv_round_trip(spark: SparkSession, source: str, output: str | None = None)
     path = f"{output or scratch_folder(spark)}/runs_export"
     fields = ("ascension", "game_mode", "seed", "killed_by_encounter", "start_time", "win")
     runs = read_archive(spark, source, CHARACTER_FIELD, *fields)
-    export = runs.selectExpr("run_id", f"{CHARACTER} AS character", *fields).withColumnRenamed("killed_by_encounter", "killed_by")
+    flat = runs.selectExpr("run_id", f"{CHARACTER} AS character", *fields)
+    export = flat.withColumnRenamed("killed_by_encounter", "killed_by")
     write_csv(export, path)
     return read_csv(spark, path, export.schema)

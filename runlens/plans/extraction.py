@@ -4,16 +4,30 @@ import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from runlens import schema
+from runlens.functions.sql import quoted
 from runlens.operators import extraction, local_time, summaries, timeline
-from runlens.operators.documents import FILE_NAME, RUN_SUFFIX, is_run_file, unusable, usable
+from runlens.operators.documents import (
+    FILE_NAME,
+    RUN_SUFFIX,
+    is_run_file,
+    read_typed,
+    require_objects,
+    unusable,
+    usable,
+)
+from runlens.operators.ordering import number_rows
+from runlens.plans.profiling import read_documents
 from runlens.sources.sinks import side_by_side, write_csv, write_table
 from runlens.sources.tables import FileSource, read_files, read_profiles, read_tree, table_path
 from runlens.sources.workspace import scratch_folder, stage
 
 __all__ = [
+    "archive_run_files",
     "cause_of_death_counts",
+    "extract_fields",
     "extract_floor_state",
     "extract_runs",
     "ingest_counts",
@@ -27,6 +41,8 @@ __all__ = [
 
 log = logging.getLogger(__name__)
 
+_DEFAULT_COLUMNS = "schema_version bigint, ascension bigint, game_mode string, modifiers array<string>, win boolean"
+
 
 def read_run_files(spark: SparkSession, source: FileSource, fields: Iterable[str] = ()) -> DataFrame:
     """Every run file of ``source`` with its summary and the given run fields, or with its ``reason``."""
@@ -41,8 +57,10 @@ def scan_documents(
     Opening many small files costs more than parsing them, so do it once: ``output`` becomes a data
     folder that every other job can take as its source.
     """
-    files = read_tree(spark, source, suffix).where(is_run_file(suffix))
-    landed = write_table(files, table_path(output or scratch_folder(spark), "run_files"))
+    path = table_path(output or scratch_folder(spark), "run_files")
+    if Location(spark, path).uri() == Location(spark, table_path(source, "run_files")).uri():
+        raise ValueError("source and output must be different folders")
+    landed = write_table(read_tree(spark, source, suffix).where(is_run_file(suffix)), path)
     return landed.selectExpr(
         "file_path",
         f"{FILE_NAME} AS file",
@@ -68,7 +86,7 @@ def run_summary(spark: SparkSession, source: FileSource, output: str | None = No
     side_by_side(
         spark,
         lambda: write_csv(runs, f"{output}/run_summary"),
-        lambda: write_csv(unusable(outcomes), f"{output}/failed_files"),
+        lambda: write_csv(unusable(outcomes), f"{output}/failed_files", order_by=["file_path"]),
         lambda: write_csv(totals, f"{output}/totals"),
         lambda: write_csv(summaries.preview(runs), f"{output}/preview"),
         lambda: write_csv(summaries.value_counts(runs, "killed_by"), f"{output}/causes_of_death"),
@@ -91,6 +109,28 @@ def extract_floor_state(spark: SparkSession, source: FileSource, output: str | N
     return write_table(timeline.floor_state(runs, ["file_path"]), table_path(output, "run_floor_state"))
 
 
+def archive_run_files(spark: SparkSession, source: FileSource, output: str | None = None) -> DataFrame:
+    """Write the accepted files as ``run_logs``, which makes ``output`` a source for all analyses and models.
+
+    Runs are numbered in path order. Returns the ``run_id`` that each file was given.
+    """
+    output = output or scratch_folder(spark)
+    runs = accepted_runs(spark, source, output, schema.RUN.names).select("file_path", "profile_id", *schema.RUN.names)
+    numbered = number_rows(runs, group=[], order=["file_path"]).withColumnRenamed("position", "run_id")
+    archive = write_table(numbered.select(*schema.RUN_LOGS.names, "file_path"), table_path(output, "run_logs"))
+    return archive.select("file_path", "run_id", "profile_id")
+
+
+def extract_fields(spark: SparkSession, source: FileSource, columns: str = _DEFAULT_COLUMNS) -> DataFrame:
+    """Read any root keys of all object documents as typed columns, such as those a mod adds.
+
+    ``columns`` declares them in Spark's DDL, with strings, bigints, booleans, arrays and structs.
+    """
+    declared = StructType.fromDDL(columns)
+    objects = usable(require_objects(read_documents(spark, source)))
+    return read_typed(objects.select("file_path", "doc"), declared).select("file_path", *map(quoted, declared.names))
+
+
 def accepted_runs(spark: SparkSession, source: FileSource, output: str, fields: Iterable[str]) -> DataFrame:
     """Parse ``source`` once, write ``rejected_files`` to ``output`` and return the other files as runs."""
     outcomes = stage(read_run_files(spark, source, fields))

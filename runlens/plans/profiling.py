@@ -71,7 +71,7 @@ def _publish(
     side_by_side(
         spark,
         lambda: write_csv(report, f"{output}/{name}", order_by),
-        lambda: write_csv(documents.unusable(rows), f"{output}/unusable_files"),
+        lambda: write_csv(documents.unusable(rows), f"{output}/unusable_files", ["file_path"]),
     )
     return report
 

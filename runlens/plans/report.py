@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens import schema
 from runlens.operators import decisions, outcomes, progression, scorecard
 from runlens.plans.extraction import accepted_runs
+from runlens.schema import CHARACTER_FIELD, OFFER_FIELDS, state_fields
 from runlens.sources.sinks import side_by_side, write_table
 from runlens.sources.tables import FileSource, table_path
 from runlens.sources.workspace import scratch_folder
@@ -20,7 +20,7 @@ REPORT_TABLES = {
     "decision_impact": decisions.decision_impact,
 }
 
-_REPORT_FIELDS = ("win", schema.CHARACTER_FIELD, *schema.OFFER_FIELDS, *schema.state_fields("current_hp", "current_gold"))
+_REPORT_FIELDS = ("win", CHARACTER_FIELD, *OFFER_FIELDS, *state_fields("current_hp", "current_gold"))
 
 
 def performance_report(spark: SparkSession, source: FileSource, output: str | None = None) -> DataFrame:

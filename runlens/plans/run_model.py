@@ -34,20 +34,17 @@ class ModelTable:
     count_column: str
 
 
-_BY_FILE = {"keys": ["file_path"]}
+def _by_file(flatten: Callable[..., DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    return partial(flatten, keys=["file_path"])
+
+
+_STATE_KEY = ("floor", "player_idx")
 MODEL_TABLES = (
     ModelTable("runs", extraction.run_table, (), "run_rows"),
-    ModelTable("run_floor_state", partial(timeline.floor_state, **_BY_FILE), ("floor", "player_idx"), "floor_state_rows"),
-    ModelTable(
-        "card_choices",
-        partial(timeline.card_choices, **_BY_FILE),
-        ("floor", "player_idx", "choice_idx"),
-        "card_choice_rows",
-    ),
-    ModelTable("relics_held", partial(timeline.relics_held, **_BY_FILE), ("player_idx", "relic_idx"), "relic_rows"),
-    ModelTable(
-        "run_events", partial(timeline.run_events, **_BY_FILE), ("floor", "player_idx", "kind", "seq"), "event_rows"
-    ),
+    ModelTable("run_floor_state", _by_file(timeline.floor_state), _STATE_KEY, "floor_state_rows"),
+    ModelTable("card_choices", _by_file(timeline.card_choices), (*_STATE_KEY, "choice_idx"), "card_choice_rows"),
+    ModelTable("relics_held", _by_file(timeline.relics_held), ("player_idx", "relic_idx"), "relic_rows"),
+    ModelTable("run_events", _by_file(timeline.run_events), (*_STATE_KEY, "kind", "seq"), "event_rows"),
 )
 
 _MODEL_FIELDS = (

@@ -24,7 +24,9 @@ _COPIED = ("ascension", "game_mode", "start_time", "win")
 _BALANCES = ("current_hp", "max_hp", "current_gold")
 
 
-def upsert_runs(spark: SparkSession, source: str, output: str | None = None, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def upsert_runs(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Bring ``current_runs`` up to date with all uploads and return its rows."""
     fields = ("profile_id", *_COPIED, "killed_by_encounter", CHARACTER_FIELD, POINT_TYPE_FIELD)
     stored = _maintain(spark, source, f"{output or scratch_folder(spark)}/current_runs", fields, _run_rows, batches)

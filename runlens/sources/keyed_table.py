@@ -1,5 +1,6 @@
 """A Parquet table that numbered batches update by key, safely across restarts."""
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from runlens.sources.sinks import small_table
 from runlens.sources.storage import Location
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """Rows that a batch replaces by key, at a cost that follows the batch and not the table.
 
@@ -21,9 +23,11 @@ class KeyedTable:
     There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: StructType | str, max_changes: int = 16):
-        self.spark, self.path, self.key, self.schema = spark, path, key, schema
-        self.max_changes = max_changes
+    spark: SparkSession
+    path: str
+    key: list[str]
+    schema: StructType | str
+    max_changes: int = 16
 
     def next_batch(self) -> int:
         """The number that follows the last committed batch; 0 for a new table."""
@@ -37,7 +41,8 @@ class KeyedTable:
         full, *changes = (self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in folders)
         if not changes:
             return full
-        changed = reduce(DataFrame.union, (rows.selectExpr("*", f"{age} AS age") for age, rows in enumerate(reversed(changes))))
+        aged = [rows.selectExpr("*", f"{age} AS age") for age, rows in enumerate(reversed(changes))]
+        changed = reduce(DataFrame.union, aged)
         newest = changed.selectExpr("*", f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY age) AS rank")
         untouched = full.join(changed.select(*self.key).distinct(), self.key, "left_anti")
         return newest.where("rank = 1").select(*full.columns).unionByName(untouched)

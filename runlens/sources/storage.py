@@ -14,6 +14,15 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def require(self) -> "Location":
+        """Return this location, or raise ``FileNotFoundError``."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.uri()} does not exist")
+        return self
+
+    def uri(self) -> str:
+        return self._system.makeQualified(self._path).toString()
+
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
@@ -39,7 +48,7 @@ class Location:
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and remove it when the application ends."""
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.uri())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 

@@ -37,7 +37,7 @@ def read_files(spark: SparkSession, source: FileSource, suffix: str = RUN_SUFFIX
     """
     if isinstance(source, DataFrame):
         return source
-    if has_table(spark, source, "run_files") or Location(spark, source).has_subfolder():
+    if has_table(spark, source, "run_files") or Location(spark, source).require().has_subfolder():
         return read_tree(spark, source, suffix)
     return scan_folder(spark, source, suffix)
 
@@ -83,8 +83,9 @@ def read_table(
     of work. Only such a table is repartitioned, by the unique column ``spread_by``.
     """
     path = table_path(folder, name)
+    location = Location(spark, path).require()
     rows = (spark.read.schema(columns) if columns else spark.read).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread_by and Location(spark, path).holds_less_than(files=cores, size=cores * _SMALLEST_SPLIT):
+    if spread_by and location.holds_less_than(files=cores, size=cores * _SMALLEST_SPLIT):
         return rows.repartition(cores, spread_by)
     return rows

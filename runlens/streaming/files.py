@@ -41,7 +41,9 @@ def stream_run_summary(
     return accepted.union(read_batches(spark, f"{output}/quarantine", outcomes.schema))
 
 
-def stream_new_paths(spark: SparkSession, source: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_new_paths(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep ``path_registry``, every path and type seen so far, and return it.
 
     A pair is appended to ``new_paths`` by the batch that first meets it, which is the table to alert on.

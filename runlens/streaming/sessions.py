@@ -82,5 +82,10 @@ def sessionize(plays: DataFrame) -> DataFrame:
         .agg(*exprs("max(start_time) AS last_start", "count(*) AS uploads", "bool_or(win) AS won"))
     )
     return per_run.groupBy(*_KEY).agg(
-        *exprs("max(last_start) AS last_start", "sum(uploads) AS uploads", "count(*) AS runs", "count_if(won) AS runs_won")
+        *exprs(
+            "max(last_start) AS last_start",
+            "sum(uploads) AS uploads",
+            "count(*) AS runs",
+            "count_if(won) AS runs_won",
+        )
     )

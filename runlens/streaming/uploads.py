@@ -68,7 +68,9 @@ def stream_daily_outcomes(
     return table.read()
 
 
-def stream_win_rates(spark: SparkSession, source: str, output: str | None = None, every: str | None = None) -> DataFrame:
+def stream_win_rates(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep ``win_rates`` by character and ascension over the latest version of each run, and return it.
 
     ``run_versions`` remembers what each run contributes. When a later upload replaces or withdraws a run,

@@ -16,8 +16,12 @@ def spark(tmp_path_factory):
         # Not UTC, so that any result that depends on the session's zone shows up.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "3g",
+        # Hundreds of tiny jobs gain nothing from the optimizing compiler or from a growing heap.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
+        ),
     }
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "3g")
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -96,11 +96,13 @@ class Corpus:
 
     def run_local_time(self):
         known = zoneinfo.available_timezones()
-        zones = {row["profile_id"]: row["time_zone"] for row in stored(self.folder, "profiles") if row["time_zone"] in known}
+        profiles = stored(self.folder, "profiles")
+        zones = {row["profile_id"]: row["time_zone"] for row in profiles if row["time_zone"] in known}
         for path, file in self.files.items():
             if date := json_model.date_of(path):
                 zone = zones.get(file["profile_id"], "UTC")
-                yield path, file["profile_id"], date, zone, date.astimezone(zoneinfo.ZoneInfo(zone)).replace(tzinfo=None)
+                wall_clock = date.astimezone(zoneinfo.ZoneInfo(zone)).replace(tzinfo=None)
+                yield path, file["profile_id"], date, zone, wall_clock
 
     def extract_runs(self):
         copied = "killed_by_event build_id platform_type run_time schema_version seed start_time was_abandoned win"
@@ -118,6 +120,13 @@ class Corpus:
                 len(floors(run)),
             )
 
+    def archive_run_files(self):
+        return [(path, run_id, self.files[path]["profile_id"]) for run_id, path in enumerate(self.runs, 1)]
+
+    def extract_fields(self):
+        names = ("schema_version", "ascension", "game_mode", "modifiers", "win")
+        return [(path, *map(typed(document, schema.RUN).get, names)) for path, document in self.objects.items()]
+
     def extract_floor_state(self):
         for path, run in self.runs.items():
             for floor, (act, point) in enumerate(floors(run), 1):
@@ -129,7 +138,8 @@ class Corpus:
         for path, run in self.runs.items():
             points = [point for _, point in floors(run)]
             states = [state for point in points for state in items(point, "player_stats")]
-            offers, gains = (sum(len(items(state, name)) for state in states) for name in ("card_choices", "cards_gained"))
+            offers = sum(len(items(state, "card_choices")) for state in states)
+            gains = sum(len(items(state, "cards_gained")) for state in states)
             stateless = sum(not items(point, "player_stats") for point in points)
             relics = sum(len(items(player, "relics")) for player in items(run, "players"))
             rooms = sum(len(items(point, "rooms")) for point in points)
@@ -143,7 +153,8 @@ class Corpus:
         decided = ((items(run, "players")[0].get("character"), run) for run in solo if run["win"] is not None)
         for character, runs in grouped(decided).items():
             wins = sum(run["win"] for run in runs)
-            killers = Counter(r["killed_by"] for r in runs if not r["win"] and r["killed_by"] not in (None, "NONE.NONE"))
+            causes = [run["killed_by"] for run in runs if not run["win"]]
+            killers = Counter(cause for cause in causes if cause not in (None, "NONE.NONE"))
             yield (
                 character,
                 len(runs),
@@ -192,7 +203,8 @@ class Corpus:
                 yield key, n, "; ".join(values), round(sum(map(len, lists)) / len(lists), 2)
 
     def document_shapes(self):
-        shapes = ((tuple(sorted(f"{k}:{label(v)}" for k, v in doc.items())), file) for file, doc in self.objects.items())
+        entries = {file: sorted(f"{k}:{label(v)}" for k, v in doc.items()) for file, doc in self.objects.items()}
+        shapes = ((tuple(shape), file) for file, shape in entries.items())
         for shape, files in grouped(shapes).items():
             yield files[0], list(shape), len(files), len(files) / len(self.objects)
 
@@ -289,7 +301,8 @@ class Corpus:
         return [(file, path, value) for file, path, _, value in self.nodes if isinstance(value, str)]
 
     def identifier_catalog(self):
-        found = grouped((value, (file, path)) for file, path, value in self._strings() if re.match(r"(?s)[A-Z]+\..", value))
+        identifiers = [row for row in self._strings() if re.match(r"(?s)[A-Z]+\..", row[2])]
+        found = grouped((value, (file, path)) for file, path, value in identifiers)
         for value, seen in found.items():
             files, paths = map(set, zip(*seen, strict=True))
             yield *value.split(".", 1), len(seen), len(files), sorted(paths)

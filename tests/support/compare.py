@@ -46,12 +46,17 @@ def assert_same_rows(frame, expected) -> None:
     found, wanted = _in_order(records(frame)), _in_order(expected)
     for found_row, wanted_row in zip(found, wanted, strict=False):
         if found_row != wanted_row:
-            assert found_row == tuple(pytest.approx(v, rel=1e-9, abs=1e-12) if type(v) is float else v for v in wanted_row)
+            assert found_row == tuple(map(_approximately, wanted_row))
     assert len(found) == len(wanted)
 
 
+def _approximately(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-12) if type(value) is float else value
+
+
 def _in_order(rows) -> list[tuple]:
     def exact_part(row):
-        return repr([value.isoformat() if isinstance(value, datetime) else value for value in row if type(value) is not float])
+        exact = [value for value in row if type(value) is not float]
+        return repr([value.isoformat() if isinstance(value, datetime) else value for value in exact])
 
     return sorted((tuple(row.values()) if isinstance(row, dict) else tuple(row) for row in rows), key=exact_part)

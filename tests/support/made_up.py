@@ -74,6 +74,15 @@ def random_run(dice: random.Random, gaps: float = 0.05) -> dict:
     def held(identifier):
         return {"floor_added_to_deck": one_of(1, 2, 2, 3, 5, 9, 14, 0, -3, 2**40), "id": identifier}
 
+    def offer():
+        return {"card": maybe(held(card())), "was_picked": one_of(True, False, False)}
+
+    def encounter(others):
+        return dice.choice(["ENCOUNTER.RATS", "ENCOUNTER.OGRE", f"ENCOUNTER.{dice.randrange(others)}"])
+
+    def hour(within):
+        return START + 3600 * dice.randrange(within)
+
     def state():
         return {
             **{name: one_of(0, 0, 0, 5) for name in schema.STATE_FIELDS},
@@ -81,13 +90,13 @@ def random_run(dice: random.Random, gaps: float = 0.05) -> dict:
             "current_hp": one_of(-4, 0, 7, 35, 40, 63, 70, 99),
             "max_hp": one_of(70, 70, 70, 70, 75, 0),
             "damage_taken": one_of(0, 3, 5, 8, 21),
-            "card_choices": some(lambda: {"card": maybe(held(card())), "was_picked": one_of(True, False, False)}, 0, 3, 4),
+            "card_choices": some(offer, 0, 3, 4),
             "cards_gained": some(lambda: {"id": card()}, 0, 1, 2),
         }
 
     def room():
         return {
-            "model_id": one_of("ENCOUNTER.RATS", "ENCOUNTER.OGRE", f"ENCOUNTER.{dice.randrange(150)}", "EVENT.WELL"),
+            "model_id": one_of(encounter(150), encounter(150), "EVENT.WELL"),
             "monster_ids": some(lambda: "MONSTER.RAT", 0, 2),
             "room_type": one_of("monster", "event"),
             "turns_taken": one_of(0, 2, 9),
@@ -112,7 +121,7 @@ def random_run(dice: random.Random, gaps: float = 0.05) -> dict:
         "ascension": one_of(0, 0, 1, 10),
         "build_id": one_of("v1.9.2", "v1.10.0", "v01.10.0", "v2.0.0", "v2.0", "v2.0.0\n", "v1234567890.0.0"),
         "game_mode": one_of("standard", "standard", "Standard", "daily", ""),
-        "killed_by_encounter": one_of("NONE.NONE", "ENCOUNTER.RATS", "ENCOUNTER.OGRE", f"ENCOUNTER.{dice.randrange(9)}"),
+        "killed_by_encounter": one_of("NONE.NONE", encounter(9), encounter(9)),
         "killed_by_event": one_of("NONE.NONE", "EVENT.WELL"),
         "map_point_history": some(lambda: some(point, 0, 2, 6, 9), 0, 1, 2, 3, 3),
         "modifiers": some(lambda: "MODIFIER.FOG", 0, 2),
@@ -121,7 +130,7 @@ def random_run(dice: random.Random, gaps: float = 0.05) -> dict:
         "run_time": one_of(900, 1800, -1),
         "schema_version": one_of(9, 10, 12),
         "seed": one_of("S1", ' a,"b"\\ ', "two\r\nlines", "None", ""),
-        "start_time": one_of(*(START + 3600 * dice.randrange(hours) for hours in (24, 24, 400, 400)), 0, -1, START * 1000),
+        "start_time": one_of(hour(24), hour(24), hour(400), hour(400), 0, -1, START * 1000),
         "was_abandoned": one_of(False, False, True),
         "win": one_of(False, False, True),
     }
@@ -131,9 +140,11 @@ def odd_archive(size: int = 300) -> list[dict]:
     """The guest holds over a third of the rows, and one run is stored many times."""
     dice = random.Random(1)
     runs = [random_run(dice) for _ in range(size)]
-    runs += [runs[0]] * 20 + runs[1:6] + [{}, {}, {"acts": []}, {"acts": [None]}, {"players": [None]}, {"players": [{}]}]
+    runs += [runs[0]] * 20 + runs[1:6]
+    runs += [{}, {}, {"acts": []}, {"acts": [None]}, {"players": [None]}, {"players": [{}]}]
     ids = dice.sample(range(-50, 2 * len(runs)), len(runs))
-    return [{"run_id": i, "profile_id": dice.choice([GUEST, GUEST, 1, 2, None]), **run} for i, run in zip(ids, runs, strict=True)]
+    owners = [GUEST, GUEST, 1, 2, None]
+    return [{"run_id": run_id, "profile_id": dice.choice(owners), **run} for run_id, run in zip(ids, runs, strict=True)]
 
 
 def odd_uploads(size: int = 150) -> list[dict]:
@@ -206,7 +217,7 @@ ODD_CONTENTS = [
     (b'{"note": ["A.", "A.\\n", "a.B", "AB.C.D"], "n": [{"\\ud83c\\udfb2": 1, "\\uff21": "\\u001b\\\\u001B"}]}', None),
     (b'{"deep": [0, ' + b'{"x": [' * 12 + b"null, 1.5" + b"]}" * 12 + b'], "deep[].x[].x[].x[].x[].x": 1}', None),
 ]
-ODD_NAMES = ["notes.run", "1700000000000.run", "1_000.run", " 17.run", "+17.run", "-5.run", "1.run7.run", ".run", "١٧.run"]
+ODD_NAMES = [f"{stem}.run" for stem in ("notes", "1700000000000", "1_000", " 17", "+17", "-5", "1.run7", "", "١٧")]
 OTHER_PATHS = ["p0/1.RUN", "p0/1.run.backup", "p0/old/1.run", "1.run"]
 
 

@@ -31,6 +31,19 @@ def test_a_strict_failure_names_the_file_and_publishes_nothing(source, tmp_path,
     assert not (tmp_path / "out").exists()
 
 
+def test_one_folder_leaves_out_its_subfolders(source, tmp_path):
+    (tmp_path / "history" / "old").mkdir(parents=True)
+    for name in ("1.run", "2.run", "old/3.run"):
+        (tmp_path / "history" / name).write_text("{}")
+    assert cli.main(["mean_acts_completed", str(tmp_path / "history"), str(tmp_path), "--one-folder"]) == 0
+    assert stored(tmp_path, "mean_acts_completed") == [{"runs": 2, "mean_acts_completed": 0.0}]
+
+
+def test_a_missing_table_is_reported_plainly(source, capsys):
+    assert cli.main(["floor_survival", source]) == 1
+    assert "run_logs.parquet does not exist" in capsys.readouterr().err
+
+
 def test_help_lists_every_job():
     text = cli.build_parser().format_help()
     assert all(name in text for name in cli.JOBS)

@@ -24,7 +24,8 @@ def test_a_hot_group_is_split_and_numbered_through(spark):
 def test_form_and_streaks_carry_across_chunks(spark, tmp_path, size, win_share):
     dice = random.Random(size)
     runs = [
-        made_up.solo_run(n, dice.random() < win_share, profile_id=int(n % 9 == 0), start_time=dice.randrange(50), ascension=0)
+        made_up.solo_run(n, dice.random() < win_share, ascension=0)
+        | {"profile_id": int(n % 9 == 0), "start_time": dice.randrange(50)}
         for n in range(size)
     ]
     source = made_up.write_data_folder(tmp_path, run_logs=runs, run_uploads=[])

@@ -16,12 +16,14 @@ from runlens.sources.sinks import small_table
 from tests.support import json_model
 from tests.support.compare import assert_same_rows
 
+NUMBERS = st.integers(-(10**45), 10**45) | st.floats(allow_nan=False, allow_infinity=False)
 VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers(-(10**45), 10**45) | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
+    st.none() | st.booleans() | NUMBERS | st.text(),
     lambda inner: st.lists(inner, max_size=4) | st.dictionaries(st.text(max_size=3), inner, max_size=4),
     max_leaves=8,
 )
-FRAGMENTS = st.lists(st.sampled_from([*'[]{}",:.-+eE \\01', '"a"', "1.5", "25", "true", "null"]), max_size=7).map("".join)
+TOKENS = [*'[]{}",:.-+eE \\01', '"a"', "1.5", "25", "true", "null"]
+FRAGMENTS = st.lists(st.sampled_from(TOKENS), max_size=7).map("".join)
 few_large_examples = settings(max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate])
 
 
@@ -31,7 +33,8 @@ def assert_read_like_python(spark, texts):
             value = json_model.load(text.encode())
         except json_model.Unusable:
             return text, "bad_json", None, "None"
-        return text, None, json_model.label(value), str(value) if value in (math.inf, -math.inf) else json_model.text(value)
+        printed = str(value) if value in (math.inf, -math.inf) else json_model.text(value)
+        return text, None, json_model.label(value), printed
 
     parsed = parse_documents(small_table(spark, [(text,) for text in texts], "text string"), "text")
     assert_same_rows(parsed.selectExpr("text", "reason", type_label("doc"), value_text("doc")), map(expected, texts))
@@ -67,6 +70,7 @@ def test_unsupported_leaf_types_are_refused():
 
 def test_narrow_keeps_only_the_named_leaves(spark):
     narrowed = schema.narrow(schema.RUN, ["win", "players.deck.id", "players.character"])
-    assert narrowed == StructType.fromDDL("players array<struct<character string, deck array<struct<id string>>>>, win boolean")
+    players = "array<struct<character string, deck array<struct<id string>>>>"
+    assert narrowed == StructType.fromDDL(f"players {players}, win boolean")
     with pytest.raises(ValueError, match="hand"):
         schema.narrow(schema.RUN, ["players.hand"])

@@ -27,7 +27,7 @@ def solo_runs(folder, decided=True) -> list[dict]:
 
 
 def log_loss(outcomes, chances) -> float:
-    return -fmean(math.log(chance if outcome else 1 - chance) for outcome, chance in zip(outcomes, chances, strict=True))
+    return -np.log(np.where(outcomes, chances, 1 - np.array(chances))).mean()
 
 
 def offer_floor(cards, picked) -> dict:
@@ -44,7 +44,8 @@ def test_frequent_card_sets(spark, folder):
 
 def test_runs_without_cards_count_towards_support(spark, tmp_path):
     decks = ["A"] * 7 + ["B"] * 6 + [""] * 687
-    source = made_up.write_data_folder(tmp_path, run_logs=[made_up.solo_run(n, True, deck) for n, deck in enumerate(decks)])
+    runs = [made_up.solo_run(run_id, True, deck) for run_id, deck in enumerate(decks)]
+    source = made_up.write_data_folder(tmp_path, run_logs=runs)
     assert_same_rows(modelling.frequent_card_sets(spark, source), [(["A"], 1, 7, 0.01)])
 
 
@@ -83,11 +84,13 @@ def test_state_win_chance(spark, folder):
     for run in solo_runs(folder):
         states = [(act, first_state(point)) for act, point in floors(run)]
         known = [(act, s) for act, s in states if s.get("current_hp") is not None and (s.get("max_hp") or 0) > 0]
-        moves += pairwise([*((act, min(max(10 * s["current_hp"] // s["max_hp"], 0), 9)) for act, s in known), run["win"]])
+        situations = [(act, min(max(10 * s["current_hp"] // s["max_hp"], 0), 9)) for act, s in known]
+        moves += pairwise([*situations, run["win"]])
     targets = {situation: Counter(following) for situation, following in grouped(moves).items()}
     chance = dict.fromkeys(targets, 0.0) | {True: 1.0, False: 0.0}
     for _ in range(2000):
-        chance |= {here: sum(chance[to] * n for to, n in nexts.items()) / nexts.total() for here, nexts in targets.items()}
+        for here, nexts in targets.items():
+            chance[here] = sum(chance[target] * count for target, count in nexts.items()) / nexts.total()
     valued = modelling.state_win_chance(spark, folder)
     assert_same_rows(valued, [(*here, nexts.total(), chance[here]) for here, nexts in targets.items()])
     assert valued.where("win_chance = 0").count() == sum(chance[here] == 0 for here in targets)
@@ -111,7 +114,8 @@ def test_win_factors_minimize_the_penalized_loss(spark, folder):
         weights -= np.linalg.solve(hessian, features.T @ (chances - won[:, 0]) + penalty @ weights)
     names = ["intercept", "ascension", "hp_share", "gold_hundreds", "elites", "cards_gained"] if table else []
     rows = records(modelling.win_driver_model(spark, folder))
-    assert {row["feature"]: row["odds_ratio"] for row in rows} == pytest.approx(dict(zip(names, np.exp(weights))), rel=1e-9)
+    odds_ratios = dict(zip(names, np.exp(weights), strict=False))
+    assert {row["feature"]: row["odds_ratio"] for row in rows} == pytest.approx(odds_ratios, rel=1e-9)
     assert all(row["runs"] == len(table) for row in rows)
 
 
@@ -125,7 +129,7 @@ def test_win_prediction_beats_the_base_rate_without_peeking(spark, sample_folder
     runs = [run for run in solo_runs(sample_folder) if len(floors(run)) > 10]
     rows = records(modelling.early_win_prediction(spark, made_up.write_data_folder(tmp_path / "true", run_logs=runs)))
     outcomes, base_rate = [row["win"] for row in rows], fmean(run["win"] for run in runs if run["run_id"] % 5)
-    assert log_loss(outcomes, [row["win_probability"] for row in rows]) < 0.97 * log_loss(outcomes, [base_rate] * len(rows))
+    assert log_loss(outcomes, [row["win_probability"] for row in rows]) < 0.97 * log_loss(outcomes, base_rate)
 
     for run in runs:
         if run["run_id"] % 5 == 0:
@@ -146,7 +150,7 @@ def test_pick_prediction_covers_every_held_out_offer(spark, folder):
     assert sorted(row[:-1] for row in rows if 0 < row[-1] < 1) == sorted(offer for offer in offers if offer[0] % 5 == 0)
     if len(rows) >= 5000:
         outcomes, base_rate = [row[-2] for row in rows], fmean(offer[-1] for offer in offers if offer[0] % 5)
-        assert log_loss(outcomes, [row[-1] for row in rows]) < 0.93 * log_loss(outcomes, [base_rate] * len(rows))
+        assert log_loss(outcomes, [row[-1] for row in rows]) < 0.93 * log_loss(outcomes, base_rate)
 
 
 def test_advice_names_an_offered_card_or_the_skip(spark, folder):
@@ -183,7 +187,7 @@ def test_advice_follows_a_planted_synergy(spark, tmp_path):
 def assert_good_archetypes(clustered, folder):
     runs = {run["run_id"]: run for run in solo_runs(folder) if run["character"] is not None and len(run["cards"]) >= 8}
     rows = records(clustered)
-    assert sorted((row["run_id"], row["character"]) for row in rows) == sorted((i, r["character"]) for i, r in runs.items())
+    assert_same_rows(clustered.select("run_id", "character"), [(i, run["character"]) for i, run in runs.items()])
     for members in grouped((row["character"], runs[row["run_id"]] | row) for row in rows).values():
         decks, labels = [row["cards"] for row in members], np.array([row["archetype"] for row in members])
         vectors = np.array([[(card in deck) / math.sqrt(len(deck)) for card in set().union(*decks)] for deck in decks])
@@ -201,12 +205,14 @@ def test_deck_archetypes(spark, folder):
 
 
 def test_archetypes_cover_decks_beyond_the_starting_point(spark, sample_folder):
-    assert_good_archetypes(archetypes.deck_archetypes(read_archive(spark, sample_folder), starting_decks=30), sample_folder)
+    clustered = archetypes.deck_archetypes(read_archive(spark, sample_folder), starting_decks=30)
+    assert_good_archetypes(clustered, sample_folder)
 
 
 def test_archetypes_of_few_different_decks(spark, tmp_path):
     decks = [("ONE", "ABCDEFGH")] * 4 + [(name, "ABCDEFG" + last) for name in ("TWO", "THREE") for last in "HHHHHI"]
-    runs = [made_up.solo_run(n, n % 2 == 0, deck, name) for n, (name, deck) in enumerate([*decks, ("THREE", "ABCDEFGHI")])]
+    decks.append(("THREE", "ABCDEFGHI"))
+    runs = [made_up.solo_run(n, n % 2 == 0, deck, name) for n, (name, deck) in enumerate(decks)]
     source = made_up.write_data_folder(tmp_path, run_logs=runs)
     assert_good_archetypes(modelling.deck_archetypes(spark, source), source)
 
@@ -216,7 +222,8 @@ def shortfalls(matched, folder) -> list[float]:
     runs = {run["run_id"]: run for run in solo_runs(folder) if run["character"] is not None and run["cards"]}
     won = grouped((run["character"], run) for run in runs.values() if run["win"])
     rows, gaps = records(matched), []
-    assert sorted(row["run_id"] for row in rows) == sorted(i for i, r in runs.items() if not r["win"] and r["character"] in won)
+    matchable = [run_id for run_id, run in runs.items() if not run["win"] and run["character"] in won]
+    assert sorted(row["run_id"] for row in rows) == sorted(matchable)
     for row in rows:
         cards, character = runs[row["run_id"]]["cards"], runs[row["run_id"]]["character"]
         similarity = {run["run_id"]: len(cards & run["cards"]) / len(cards | run["cards"]) for run in won[character]}
@@ -241,7 +248,8 @@ def test_edited_runs_stand_out(spark, sample_folder, tmp_path):
     rich, endless = [run for run in runs if run["win"] and len(floors(run)) == 45][:2]
     first_state(floors(rich)[20][1])["current_gold"] = 1_000_000
     endless["map_point_history"] = endless["map_point_history"] * 10
-    rows = {r["run_id"]: r for r in records(modelling.unusual_runs(spark, made_up.write_data_folder(tmp_path, run_logs=runs)))}
+    scored = modelling.unusual_runs(spark, made_up.write_data_folder(tmp_path, run_logs=runs))
+    rows = {row["run_id"]: row for row in records(scored)}
     assert rows[rich["run_id"]]["is_unusual"] and "gold" in rows[rich["run_id"]]["signal"]
     assert rows[endless["run_id"]]["is_unusual"] and rows[endless["run_id"]]["signal"] == "floors"
     assert fmean(row["is_unusual"] for row in rows.values()) < 0.1

@@ -5,9 +5,11 @@ from functools import cache
 import pytest
 
 from runlens.cli import JOBS
-from runlens.plans import profiling
+from runlens.plans import extraction, profiling, report
+from runlens.sources.tables import read_archive
+from tests.support import made_up
 from tests.support.brute_force import Corpus
-from tests.support.compare import assert_same_rows, records
+from tests.support.compare import assert_same_rows, by_plain_sql, records
 
 corpus = cache(Corpus)
 
@@ -17,6 +19,20 @@ def test_job_matches_brute_force(spark, folder, name):
     assert_same_rows(JOBS[name](spark, folder), getattr(corpus(folder), name)())
 
 
+def test_archived_files_hold_every_typed_field(spark, odd_folder, tmp_path):
+    extraction.archive_run_files(spark, odd_folder, str(tmp_path))
+    archived = read_archive(spark, str(tmp_path)).drop("run_id", "profile_id")
+    assert_same_rows(archived, corpus(odd_folder).runs.values())
+
+
+def test_reports_from_files_equal_analyses_of_their_archive(spark, odd_folder, tmp_path):
+    runs = [{"run_id": run_id, **run} for run_id, run in enumerate(corpus(odd_folder).runs.values())]
+    archive = made_up.write_data_folder(tmp_path / "archive", run_logs=runs, run_uploads=[])
+    report.performance_report(spark, odd_folder, str(tmp_path))
+    for name in report.REPORT_TABLES.keys() - {"scorecard"}:
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}.parquet"), by_plain_sql(JOBS[name], archive))
+
+
 def test_estimated_cardinalities_are_close(spark, folder):
     exact = corpus(folder).scalar_counts(with_nulls=False)
     rows = records(profiling.approx_path_cardinality(spark, folder))
@@ -30,7 +46,8 @@ def test_estimated_cardinalities_are_close(spark, folder):
 def test_frequent_values_are_found_and_rare_ones_are_not(spark, folder):
     exact = corpus(folder).scalar_counts(with_nulls=True)
     rows = records(profiling.approx_frequent_values(spark, folder))
-    frequent = {(path, value) for path, counts in exact.items() for value, n in counts.items() if 20 * n >= counts.total()}
+    totals = {path: counts.total() for path, counts in exact.items()}
+    frequent = {(path, value) for path in exact for value, count in exact[path].items() if 20 * count >= totals[path]}
     assert frequent <= {(row["key_path"], row["value"]) for row in rows}
     for row in rows:
         counts = exact[row["key_path"]]

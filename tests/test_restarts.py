@@ -55,7 +55,8 @@ def test_model_build_checks_what_was_written(spark, tmp_path, file_path, flaw):
     source = made_up.write_data_folder(tmp_path / "source", run_files=made_up.file_rows({"p/1.run": content}))
     run_model.build_run_model(spark, source, str(tmp_path))
     relics = f"{tmp_path}/relics_held.parquet"
-    spark.read.parquet(relics).selectExpr(f"{file_path} AS file_path", "* EXCEPT (file_path)").write.parquet(relics, "append")
+    stray = spark.read.parquet(relics).selectExpr(f"{file_path} AS file_path", "* EXCEPT (file_path)")
+    stray.write.parquet(relics, mode="append")
     with pytest.raises(run_model.ModelIntegrityError, match=flaw):
         run_model.build_run_model(spark, source, str(tmp_path))
 
@@ -93,7 +94,8 @@ def test_upload_streams_resume_within_a_batch(spark, odd_folder, tmp_path, monke
 def test_a_repeat_after_a_restart_adds_no_floors(spark, odd_folder, tmp_path):
     delivered = made_up.odd_uploads()
     for part in (delivered[:120], delivered[60:]):
-        table = uploads.stream_floor_state(spark, made_up.deliver(tmp_path / "source", "run_uploads", part), str(tmp_path))
+        source = made_up.deliver(tmp_path / "source", "run_uploads", part)
+        table = uploads.stream_floor_state(spark, source, str(tmp_path))
     assert_same_rows(table, by_plain_sql(uploads.stream_floor_state, odd_folder))
 
 
@@ -115,7 +117,8 @@ def test_each_new_path_is_reported_once(spark, odd_folder, tmp_path, monkeypatch
         files.stream_new_paths(spark, odd_folder, str(tmp_path))
     expected = list(Corpus(odd_folder).stream_new_paths())
     assert_same_rows(files.stream_new_paths(spark, odd_folder, str(tmp_path)), expected)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/new_paths").select("key_path", "type"), [row[:2] for row in expected])
+    reported = spark.read.parquet(f"{tmp_path}/new_paths").select("key_path", "type")
+    assert_same_rows(reported, [row[:2] for row in expected])
 
 
 def test_a_late_upload_joins_two_sessions(spark, tmp_path):
@@ -125,7 +128,8 @@ def test_a_late_upload_joins_two_sessions(spark, tmp_path):
             | {"received_at": made_up.NEW_YEAR + timedelta(weeks=1)}
             for start in start_times
         ]
-        return sessions.stream_play_sessions(spark, made_up.deliver(tmp_path / "source", "run_uploads", rows), str(tmp_path))
+        source = made_up.deliver(tmp_path / "source", "run_uploads", rows)
+        return sessions.stream_play_sessions(spark, source, str(tmp_path))
 
     apart = (1, 21601, 21601, 1, 1, 0)
     assert_same_rows(arrive(0, 14400, 21601), [(1, 0, 0, 1, 1, 1), (1, 14400, 14400, 1, 1, 0), apart])

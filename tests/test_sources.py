@@ -54,6 +54,17 @@ def test_a_single_history_folder_is_a_source(spark, tmp_path):
     assert_same_rows(extraction.ingest_counts(spark, history), [(3, 1, 1, 1)])
 
 
+def test_a_landing_table_is_not_written_over_itself(spark, odd_folder):
+    with pytest.raises(ValueError, match="different folders"):
+        extraction.scan_documents(spark, odd_folder, f"file://{odd_folder}/")
+
+
+def test_deduplication_writes_the_kept_runs_whole(spark, odd_folder, tmp_path):
+    kept = {row.run_id for row in archive.deduplicate_runs(spark, odd_folder, str(tmp_path)).collect()}
+    expected = [run for run in stored(odd_folder, "run_logs") if run["run_id"] in kept]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/distinct_run_logs.parquet"), expected)
+
+
 def test_csv_keeps_any_text(spark, tmp_path):
     pieces = [*',"\\\t\n\r #\0\ufeff\u2028\x1a', "a", "é", "e\u0301", "🎲"]
     texts = ["".join(parts) for size in (1, 2, 3) for parts in product(pieces, repeat=size)]
@@ -70,7 +81,8 @@ def test_csv_export_quotes_only_what_needs_it_and_replaces_earlier_output(spark,
     for _ in range(2):
         assert archive.csv_round_trip(spark, source, str(tmp_path)).count() == 1
     lines = {line for file in (tmp_path / "runs_export").glob("*.csv") for line in file.read_text().splitlines()}
-    assert lines == {"run_id,character,ascension,game_mode,seed,killed_by,start_time,win", '1, padded ,,,"a,""b""\\",,17,true'}
+    header = "run_id,character,ascension,game_mode,seed,killed_by,start_time,win"
+    assert lines == {header, '1, padded ,,,"a,""b""\\",,17,true'}
 
 
 def test_keyed_table_replaces_all_rows_of_a_key_across_compactions(spark, tmp_path):

@@ -75,7 +75,8 @@ def test_run_summary_writes_the_table_and_its_reports(spark, four_runs, tmp_path
 def test_quarantine_keeps_bytes_and_passes_every_other_file_on(spark, corpus, tmp_path):
     cases = {f"p/{number}.run": case for number, case in enumerate(made_up.ODD_CONTENTS)}
     cases |= {"p/notes.run": (b"[]", "bad_name"), "p/1700000000000.run": (b"{}", "bad_name")}
-    extraction.quarantine_bad_files(spark, corpus({path: content for path, (content, _) in cases.items()}), str(tmp_path))
+    source = corpus({path: content for path, (content, _) in cases.items()})
+    extraction.quarantine_bad_files(spark, source, str(tmp_path))
     for verdict, has_reason in (("quarantined", True), ("accepted", False)):
         table = spark.read.parquet(f"{tmp_path}/files/verdict={verdict}").select("file_path", "raw_bytes", "reason")
         assert_same_rows(table, [(path, *case) for path, case in cases.items() if bool(case[1]) == has_reason])
@@ -87,6 +88,18 @@ def test_names_are_dates_from_year_1_to_9999(spark, corpus):
     assert_same_rows(dates, [(datetime(1, 1, 1, tzinfo=UTC),), (datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC),)])
 
 
+def test_previews_look_past_a_long_row_of_bad_files(spark, corpus):
+    source = corpus({f"a/{number}.run": "" for number in range(120)} | {"b/1.run": '{"a": 1}'})
+    assert_same_rows(extraction.run_preview(spark, source).select("file_path"), [("b/1.run",)])
+    assert_same_rows(profiling.first_file_structure(spark, source), [("b/1.run", "a", "int", 1, "1")])
+
+
+def test_any_declared_key_can_be_extracted(spark, corpus):
+    source = corpus({"p/1.run": """{"hud.scale": 2.0, "it's": [{"a b": 1}, {"a b": "1"}, 3]}""", "p/2.run": "[]"})
+    fields = extraction.extract_fields(spark, source, "`hud.scale` string, `it's` array<struct<`a b` bigint>>")
+    assert_same_rows(fields, [("p/1.run", "2.0", [{"a b": 1}, {"a b": None}, None])])
+
+
 def test_key_profiles(spark, four_runs, tmp_path):
     profiling.key_count_profile(spark, four_runs, str(tmp_path))
     profiling.key_avg_profile(spark, four_runs, str(tmp_path))
