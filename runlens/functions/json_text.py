@@ -7,6 +7,7 @@ wrapped in a list that must end in a known element, and those numbers travel as
 """
 
 import secrets
+import string
 
 from runlens.functions.sql import let
 
@@ -15,8 +16,11 @@ from runlens.functions.sql import let
 NUMBER_MARK = f"§{secrets.token_hex(8)}"
 _END_MARK = secrets.token_hex(8)
 
+# Java skips characters several times faster when they are listed than when they are ranges or ``\D``.
+_USUAL_NON_DIGITS = rf'(?>[{string.ascii_letters}_.,:"{{}}\[\] \r\n\t]*)'
+_SHORT_INTEGER = r"\d{1,38}+(?!\d|[.eE][-+]?\d++\s*+(?:[,\]}]|\z))"
 # The quantifiers are possessive so that Java matches long texts in a loop rather than by recursion.
-_ONLY_SHORT_INTEGERS = r"^(?:(?>\D*)\d{1,38}+(?!\d|[.eE][-+]?\d++\s*+(?:[,\]}]|\z)))*+(?>\D*)\z"
+_ONLY_SHORT_INTEGERS = rf"^{_USUAL_NON_DIGITS}(?:(?:{_SHORT_INTEGER}|\D){_USUAL_NON_DIGITS})*+\z"
 _NUMBER_OR_REST = (
     r'(?s)(?:[^"\d-]+|"(?:[^"\\]+|\\.)*+"?|-?\d{1,38}+(?![-+.\deE]))++'
     r"|[-\d][-+.\deE]*+(?:\s*+:)?"

@@ -42,35 +42,32 @@ def is_truthy(value: str) -> str:
 
 def type_label(value: str) -> str:
     """The label of the value's type, null if the value is missing."""
-    kind, text = f"schema_of_variant({value})", f"CAST({value} AS string)"
+    scalar = label_of_kind(f"schema_of_variant({value})", f"CAST({value} AS string)")
+    return f"CASE WHEN {is_dict(value)} THEN 'dict' WHEN {is_list(value)} THEN 'list' ELSE {scalar} END"
+
+
+def label_of_kind(kind: str, string: str) -> str:
+    """The label that goes with a ``schema_of_variant``. ``string`` is the value, if that says it is one."""
     return f"""
-        CASE WHEN {is_dict(value)} THEN 'dict'
-             WHEN {is_list(value)} THEN 'list'
-             WHEN {kind} = 'BIGINT' THEN 'int'
+        CASE WHEN {kind} = 'BIGINT' THEN 'int'
              WHEN {kind} = 'STRING' THEN
-                 CASE WHEN NOT startswith({text}, '{NUMBER_MARK}') THEN 'str'
-                      WHEN contains({text}, '.') OR endswith({text}, 'inf') THEN 'float'
+                 CASE WHEN NOT startswith({string}, '{NUMBER_MARK}') THEN 'str'
+                      WHEN contains({string}, '.') OR endswith({string}, 'inf') THEN 'float'
                       ELSE 'int' END
              WHEN {kind} = 'BOOLEAN' THEN 'bool'
-             WHEN is_variant_null({value}) THEN 'NoneType'
-             WHEN {value} IS NOT NULL THEN 'int' END"""
-
-
-def scalar_text(value: str, label: str) -> str:
-    """The text of a value that is no list or object, given the SQL of its type label."""
-    return f"""
-        CASE {label} WHEN 'str' THEN CAST({value} AS string)
-                     WHEN 'bool' THEN IF(to_json({value}) = 'true', 'True', 'False')
-                     WHEN 'NoneType' THEN 'None'
-                     ELSE replace(replace(to_json({value}), '"{NUMBER_MARK}', ''), '"', '') END"""
+             WHEN {kind} = 'VOID' THEN 'NoneType'
+             WHEN startswith({kind}, 'ARRAY') THEN 'list'
+             WHEN startswith({kind}, 'OBJECT') THEN 'dict'
+             WHEN startswith({kind}, 'DECIMAL') THEN 'int' END"""
 
 
-def example_text(value: str, label: str) -> str:
-    """A preview: ``{...}`` for an object, ``[N items]`` for a list, the whole text of anything else."""
+def scalar_text(value: str, label: str, string: str) -> str:
+    """The text of a value, null for a list or an object. ``string`` is as for ``label_of_kind``."""
     return f"""
-        CASE {label} WHEN 'dict' THEN '{{...}}'
-                     WHEN 'list' THEN concat('[', {list_size(value)}, ' items]')
-                     ELSE {scalar_text(value, label)} END"""
+        CASE WHEN {label} IN ('int', 'float') THEN coalesce(replace({string}, '{NUMBER_MARK}', ''), to_json({value}))
+             WHEN {label} = 'str' THEN {string}
+             WHEN {label} = 'bool' THEN IF(to_json({value}) = 'true', 'True', 'False')
+             WHEN {label} = 'NoneType' THEN 'None' END"""
 
 
 def value_text(value: str) -> str:

@@ -33,6 +33,11 @@ def flat_map(array: str, function: str) -> str:
     return f"coalesce(flatten(array_compact(transform({array}, {function}))), array())"
 
 
+def distinct_values(array: str) -> str:
+    """The elements of an array without repeats and without null."""
+    return f"array_except({array}, array(NULL))"
+
+
 def length(array: str) -> str:
     """The number of elements as a bigint, 0 for a null array."""
     return f"CAST(coalesce(array_size({array}), 0) AS bigint)"

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from runlens.functions.runs import FLOORS, cards_gained, first_state, named_offers
-from runlens.functions.sql import clamp, exprs
-from runlens.models.effects import IS_HELD_OUT, with_group_effect, with_member_effect
+from runlens.functions.runs import POINTS, cards_gained, first_state
+from runlens.functions.sql import clamp
+from runlens.models.effects import IS_HELD_OUT, category, with_effects
 from runlens.models.logistic import fit_logistic
 from runlens.operators.cohorts import solo_runs
 from runlens.sources.workspace import stage
@@ -15,25 +15,39 @@ _PICK_FEATURES = ("even_chance", "in_shop", "ln(floor)", "pick_habit", "is_held"
 def offer_contexts(runs: DataFrame) -> DataFrame:
     """One row per floor that offers cards, with what was known when they were shown.
 
-    ``cards`` are the ids on offer and ``picked`` those taken. ``deck`` holds the distinct cards gained on
-    earlier floors, and ``pick_habit`` is the smoothed share of the earlier offers that were picked.
+    ``cards``, their ``hashes``, their ``positions`` among the offers and the flags ``picked`` are arrays in
+    the same order. ``deck`` holds a hash for each distinct card gained on earlier floors, and
+    ``pick_habit`` is the smoothed share of the earlier offers that were picked.
     """
-    points = solo_runs(runs).selectExpr("run_id", "character", "ascension", "win", f"inline({FLOORS})")
-    steps = points.selectExpr(
-        "* EXCEPT (act, point)",
-        "point.map_point_type <=> 'shop' AS in_shop",
-        f"{first_state('point')}.card_choices AS card_choices",
-        f"{named_offers('point')}.card.id AS cards",
-        f"filter({named_offers('point')}, offer -> offer.was_picked).card.id AS picked",
-        f"{cards_gained('point')} AS gained",
+    offer = f"""struct(offer.card.id AS card, {category("offer.card.id")} AS hash, position,
+                       offer.was_picked IS TRUE AS picked)"""
+    offers = f"transform({first_state('point')}.card_choices, (offer, position) -> {offer})"
+    timelines = solo_runs(runs).selectExpr(
+        "*",
+        f"{POINTS}.map_point_type AS kinds",
+        f"transform({POINTS}, point -> coalesce(filter({offers}, o -> o.card IS NOT NULL), array())) AS screens",
+        f"transform({POINTS}, point -> transform({cards_gained('point')}, card -> xxhash64(card))) AS gains",
+    )
+    steps = (
+        timelines.selectExpr("*", "transform(screens, screen -> screen.picked) AS picks")
+        .selectExpr("*", "posexplode_outer(screens) AS (i, screen)")
+        .where("size(screen) > 0")
+        .selectExpr("*", "flatten(slice(picks, 1, i)) AS earlier")
     )
-    earlier = "OVER (PARTITION BY run_id ORDER BY floor ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    picks, offers = (f"coalesce(sum(size({name})) {earlier}, 0)" for name in ("picked", "cards"))
     return steps.selectExpr(
-        "* EXCEPT (gained)",
-        f"array_distinct(flatten(collect_set(gained) {earlier})) AS deck",
-        f"({picks} + 1) / ({offers} + 4) AS pick_habit",
-    ).where("size(cards) > 0")
+        "run_id",
+        "character",
+        "ascension",
+        "win",
+        "i + 1 AS floor",
+        "kinds[i] <=> 'shop' AS in_shop",
+        "screen.card AS cards",
+        "screen.hash AS hashes",
+        "screen.position AS positions",
+        "screen.picked AS picked",
+        "array_distinct(flatten(slice(gains, 1, i))) AS deck",
+        "(size(array_remove(earlier, false)) + 1) / (size(earlier) + 4) AS pick_habit",
+    )
 
 
 def card_pick_prediction(runs: DataFrame) -> DataFrame:
@@ -42,27 +56,26 @@ def card_pick_prediction(runs: DataFrame) -> DataFrame:
     The model weighs how well liked the card is, how it goes with each card gained so far, and how readily
     this run has picked cards until now.
     """
-    offers = (
-        stage(offer_contexts(runs))
-        .selectExpr("*", "posexplode(card_choices) AS (choice_idx, offer)")
-        .where("offer.card.id IS NOT NULL")
-        .selectExpr(
+    screens = stage(offer_contexts(runs)).selectExpr("*", "1 / (size(cards) + 1) AS even_chance")
+    residual = f"IF({IS_HELD_OUT}, NULL, CAST(picked[i] AS int)) - even_chance"
+    screens = with_effects(screens, "card_effects", residual, prior=20, subjects="hashes")
+    residual += " - card_effects[i]"
+    screens = with_effects(screens, "deck_effects", residual, prior=50, subjects="hashes", context="deck")
+    examples = stage(
+        screens.selectExpr("*", "posexplode(cards) AS (i, card_id)").selectExpr(
             "run_id",
             "floor",
-            "choice_idx",
-            "offer.card.id AS card_id",
-            "offer.was_picked IS TRUE AS was_picked",
-            "1 / (size(cards) + 1) AS even_chance",
+            "positions[i] AS choice_idx",
+            "card_id",
+            "picked[i] AS was_picked",
+            "even_chance",
             "in_shop",
             "pick_habit",
-            "array_contains(deck, offer.card.id) AS is_held",
-            "deck",
+            "array_contains(deck, xxhash64(card_id)) AS is_held",
+            "card_effects[i] AS card_effect",
+            "deck_effects[i] AS deck_effect",
         )
     )
-    residual = f"IF({IS_HELD_OUT}, NULL, CAST(was_picked AS int)) - even_chance"
-    offers = with_group_effect(offers, "card_effect", ["card_id"], residual, prior=20)
-    residual += " - card_effect"
-    examples = stage(with_member_effect(offers, "deck_effect", ["card_id"], "deck", residual, prior=50))
     model = fit_logistic(examples.where(f"NOT {IS_HELD_OUT}"), "was_picked", _PICK_FEATURES, tolerance=1)
     return examples.where(IS_HELD_OUT).selectExpr(
         "run_id", "floor", "choice_idx", "card_id", "was_picked", f"{model.probability()} AS pick_probability"
@@ -77,39 +90,34 @@ def card_pick_advice(runs: DataFrame) -> DataFrame:
     chose and how their runs ended, so they are associations and not proven effects. Each run is advised
     from other runs, or a winner's own choices would be handed back as advice.
     """
-    options = (
-        stage(offer_contexts(runs).drop("card_choices"))
-        .selectExpr("*", "explode(concat(array_distinct(cards), array(NULL))) AS card_id")
-        .selectExpr("*", "IF(card_id IS NULL, size(picked) = 0, array_contains(picked, card_id)) AS followed")
-        .select("run_id", "floor", "character", "ascension", "win", "deck", "card_id", "followed")
+    # Skipping is the option at index 0, ahead of the cards.
+    screens = stage(offer_contexts(runs).drop("positions", "in_shop", "pick_habit")).selectExpr(
+        "*",
+        f"array_prepend(hashes, {category('NULL')}) AS options",
+        "array_prepend(picked, NOT array_contains(picked, true)) AS chosen",
     )
     # First what getting this far and the setup explain, then the choice, then the choice given the deck.
     # All choices of a run share one outcome and carry less evidence than their number; hence high priors.
-    outcome, chance = "IF(followed, CAST(win AS int), NULL)", "0.5D"
-    for name, keys, prior in (
-        ("floor_effect", ["floor"], 5),
-        ("setup_effect", ["character", "ascension"], 200),
-        ("card_effect", ["card_id"], 200),
-    ):
-        options = with_group_effect(options, name, keys, f"{outcome} - ({chance})", prior)
-        chance += f" + {name}"
-    scored = with_member_effect(options, "deck_effect", ["card_id"], "deck", f"{outcome} - ({chance})", prior=200)
+    expected = "0.5D"
+    for name, columns, prior in (("floor_effect", ["floor"], 5), ("setup_effect", ["character", "ascension"], 200)):
+        screens = with_effects(screens, name, f"int(win) - ({expected})", prior, f"array({category(*columns)})")
+        expected += f" + {name}[0]"
+    residual = f"IF(chosen[i], int(win), NULL) - ({expected})"
+    screens = with_effects(screens, "card_effects", residual, prior=200, subjects="options")
+    residual += " - card_effects[i]"
+    screens = with_effects(screens, "deck_effects", residual, prior=200, subjects="options", context="deck")
+
+    best_chance, skip_chance = (clamp(f"{expected} + merits[{option}]", 0.001, 0.999) for option in ("best", "0"))
     return (
-        scored.selectExpr("*", f"{clamp(f'{chance} + deck_effect', 0.001, 0.999)} AS chance")
-        .groupBy("run_id", "floor")
-        .agg(
-            *exprs(
-                "max(struct(card_effect + deck_effect AS merit, card_id, chance, followed)) AS best",
-                "max(chance) FILTER (WHERE card_id IS NULL) AS after_skip",
-            )
-        )
+        screens.selectExpr("*", "zip_with(card_effects, deck_effects, (alone, in_deck) -> alone + in_deck) AS merits")
+        .selectExpr("*", "int(array_position(merits, array_max(merits))) - 1 AS best")
         .selectExpr(
             "run_id",
             "floor",
-            "IF(best.card_id IS NULL, 'skip', 'pick') AS advice",
-            "best.card_id",
-            "best.chance AS win_chance",
-            "best.chance - after_skip AS gain_over_skip",
-            "best.followed",
+            "IF(best = 0, 'skip', 'pick') AS advice",
+            "get(cards, best - 1) AS card_id",
+            f"{best_chance} AS win_chance",
+            f"{best_chance} - {skip_chance} AS gain_over_skip",
+            "chosen[best] AS followed",
         )
     )

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from runlens.functions.sql import clamp
+from runlens.operators.rows import compute_once
 
 _MAX_PASSES = 200
 _MAX_LOG_ODDS = 9
@@ -43,8 +44,8 @@ def fit_logistic(rows: DataFrame, label: str, features: Sequence[str], tolerance
     if positives in (0, size):
         return LogisticFit(base_log_odds, {}, size)
 
-    inputs = ", ".join(f"CAST({feature} AS double)" for feature in ("1", *features))
-    examples = rows.selectExpr(f"CAST({label} AS double) AS y", f"array({inputs}) AS x")
+    inputs = (f"CAST({feature} AS double) AS x{i}" for i, feature in enumerate(("1", *features)))
+    examples = rows.selectExpr(f"CAST({label} AS double) AS y", *inputs)
     weights = np.array([base_log_odds] + [0.0] * len(features))
     step, lowest_loss = np.zeros_like(weights), math.inf
     for _ in range(_MAX_PASSES):
@@ -62,14 +63,15 @@ def fit_logistic(rows: DataFrame, label: str, features: Sequence[str], tolerance
 
 def _penalized_loss(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The objective at ``weights``, with its gradient and Hessian."""
-    literal = f"array({', '.join(f'{weight!r}D' for weight in weights.tolist())})"
-    log_odds = f"aggregate(zip_with(x, {literal}, (value, weight) -> value * weight), 0D, (sum, term) -> sum + term)"
-    scored = examples.selectExpr("*", f"{log_odds} AS z").selectExpr("*", "1 / (1 + exp(-z)) AS p")
+    # As a column the weights are no constants of the generated code, so every step reuses that code.
+    weighted = compute_once(examples, w=f"array({', '.join(f'{weight!r}D' for weight in weights.tolist())})")
+    log_odds = " + ".join(f"w[{i}] * x{i}" for i in range(len(weights)))
+    scored = weighted.selectExpr("*", f"{log_odds} AS z").selectExpr("*", "1 / (1 + exp(-z)) AS p")
     upper = np.triu_indices(len(weights))
     loss, *sums = scored.selectExpr(
         "sum(greatest(z, 0) - y * z + log1p(exp(-abs(z))))",
-        *(f"sum((p - y) * x[{i}])" for i in range(len(weights))),
-        *(f"sum(p * (1 - p) * x[{i}] * x[{j}])" for i, j in zip(*upper, strict=True)),
+        *(f"sum((p - y) * x{i})" for i in range(len(weights))),
+        *(f"sum(p * (1 - p) * x{i} * x{j})" for i, j in zip(*upper, strict=True)),
     ).first()
 
     penalty = np.diag([0.0] + [1.0] * (len(weights) - 1))

@@ -3,36 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.runs import PLAYER_COUNT, POINTS
-from runlens.functions.sql import flat_map, length, let
-from runlens.operators.rows import compute_once
-from runlens.operators.timeline import expected_balance
+from runlens.functions.runs import PLAYER_COUNT
+from runlens.functions.sql import length
+from runlens.operators.timeline import expected_balance, floors
 from runlens.sources.workspace import stage
 
 
-def _largest(amount: str) -> str:
-    return f"array_max(transform(states, s -> {amount}))"
+def _floors_where(condition: str) -> str:
+    return f"count_if(floor IS NOT NULL AND coalesce(player_idx, 0) = 0 AND {condition})"
 
 
 def _unexplained(measure: str) -> str:
-    gap = f"abs(s.now.{measure} - {expected_balance(measure, 's.now', 's.before')})"
-    return f"coalesce({_largest(gap)}, 0)"
+    return f"coalesce(max(abs(state.{measure} - {expected_balance(measure, 'state', 'before', 'double')})), 0)"
 
 
-# What is measured of each run, over its `floors` and over its `states` paired with those a floor earlier.
+# What is measured of each run: aggregates over each `state` in it, paired with the one `before`.
 SIGNALS = {
-    "floors": "size(floors)",
-    "seconds_per_floor": "run_time / greatest(size(floors), 1)",
-    "peak_gold": _largest("s.now.current_gold"),
-    "peak_max_hp": _largest("s.now.max_hp"),
+    "floors": "coalesce(max(floor), 0)",
+    "seconds_per_floor": "max(run_time) / coalesce(max(floor), 1)",
+    "peak_gold": "max(state.current_gold)",
+    "peak_max_hp": "max(state.max_hp)",
     "unexplained_gold": _unexplained("current_gold"),
     "unexplained_hp": _unexplained("current_hp"),
     "unexplained_max_hp": _unexplained("max_hp"),
-    "impossible_states": """size(filter(states, s ->
-        s.now.current_hp NOT BETWEEN 0 AND s.now.max_hp OR s.now.current_gold < 0))""",
-    "repeated_fights": """size(filter(floors, f ->
-        f.point = f.previous AND exists(f.point.rooms, room -> room.turns_taken > 0)))""",
-    "floors_with_wrong_party": f"size(filter(floors, f -> {length('f.point.player_stats')} != {PLAYER_COUNT}))",
+    "impossible_states": "count_if(state.current_hp NOT BETWEEN 0 AND state.max_hp OR state.current_gold < 0)",
+    "repeated_fights": _floors_where("point = previous AND array_max(point.rooms.turns_taken) > 0"),
+    "floors_with_wrong_party": _floors_where(f"{length('point.player_stats')} != party"),
 }
 
 
@@ -43,13 +39,14 @@ def unusual_runs(runs: DataFrame, rare_share: float = 0.01) -> DataFrame:
     than the fullest one. ``signal`` and ``value`` name the rarest, and ``share`` is the share of runs in
     its bin. ``is_unusual`` marks runs where that is below ``rare_share``; keep those out of analyses.
     """
-    paired = "transform(f.point.player_stats, (now, i) -> struct(now, get(f.previous.player_stats, i) AS before))"
-    floors = "transform(points, (point, i) -> struct(point, get(points, i - 1) AS previous))"
-    timelines = compute_once(runs, floors=let("points", f"coalesce({POINTS}, array())", floors))
+    sized = runs.selectExpr("*", f"{PLAYER_COUNT} AS party")
+    amounts = ", ".join(f"CAST({signal} AS double)" for signal in SIGNALS.values())
     signals = stage(
-        timelines.selectExpr("*", f"{flat_map('floors', f'f -> {paired}')} AS states").selectExpr(
-            "run_id", f"array({', '.join(f'CAST({signal} AS double)' for signal in SIGNALS.values())}) AS amounts"
-        )
+        floors(sized, ["run_id", "run_time", "party"], keep_empty_runs=True)
+        .selectExpr("*", "posexplode_outer(point.player_stats) AS (player_idx, state)")
+        .selectExpr("*", "get(previous.player_stats, player_idx) AS before")
+        .groupBy("run_id")
+        .agg(F.expr(f"array({amounts}) AS amounts"))
     )
     binned = signals.selectExpr("run_id", "posexplode(amounts) AS (signal, value)").selectExpr(
         "*", "coalesce(CAST(signum(value) * ceil(log2(1 + abs(value))) AS int), -1000) AS bin"

@@ -7,11 +7,11 @@ Whatever concerns one run is worked out in its row, so only totals per card are
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.runs import DRAFTED_CARDS, FLOOR_COUNT, FLOORS, POINTS, first_state, named_offers
-from runlens.functions.sql import exprs, flat_map
+from runlens.functions.runs import DRAFTED_CARDS, FLOOR_COUNT, FLOORS, first_state
+from runlens.functions.sql import distinct_values, exprs, flat_map
 from runlens.operators.cohorts import decided_solo_runs, solo_runs
 from runlens.operators.outcomes import WIN_COUNTS
-from runlens.operators.rows import unnest_marking_first
+from runlens.operators.rows import compute_once, unnest_marking_first
 from runlens.operators.timeline import floors
 from runlens.sources.workspace import stage
 
@@ -131,16 +131,12 @@ def _pairs(rows: DataFrame, *keep: str) -> DataFrame:
 
 def offer_screens(runs: DataFrame) -> DataFrame:
     """One row per floor with offers: the sorted distinct ``cards`` shown, and those of them ``picked``."""
-    shown = f"transform({POINTS}, point -> {named_offers('point')})"
-    return (
-        solo_runs(runs)
-        .selectExpr(f"explode({shown}) AS offers")
-        .where("size(offers) > 0")
-        .selectExpr(
-            "sort_array(array_distinct(offers.card.id)) AS cards",
-            "array_distinct(filter(offers, offer -> offer.was_picked).card.id) AS picked",
-        )
-    )
+    screens = floors(solo_runs(runs), keep=[]).selectExpr(f"{first_state('point')}.card_choices AS offers")
+    return compute_once(
+        screens.where("array_size(offers) > 0"),
+        cards=f"sort_array({distinct_values('offers.card.id')})",
+        picked=distinct_values("transform(offers, offer -> IF(offer.was_picked, offer.card.id, NULL))"),
+    ).drop("offers")
 
 
 def card_head_to_head(runs: DataFrame) -> DataFrame:

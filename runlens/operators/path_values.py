@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.json_values import dict_size, list_size, scalar_text
+from runlens.functions.json_values import dict_size, list_size
 from runlens.functions.sql import exprs
-from runlens.operators.rows import compute_once
 from runlens.sources.workspace import stage
 
-_TEXT = scalar_text("value", "type")
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per path.
 _SKETCH_BITS = 14
 
@@ -19,10 +17,10 @@ def path_value_ranges(nodes: DataFrame) -> DataFrame:
         CASE type WHEN 'str' THEN 'text_length' WHEN 'list' THEN 'list_length' WHEN 'dict' THEN 'key_count'
                   ELSE 'number' END"""
     amount = f"""
-        CASE type WHEN 'str' THEN length(CAST(value AS string))
+        CASE type WHEN 'str' THEN length(text)
                   WHEN 'list' THEN {list_size("value")}
                   WHEN 'dict' THEN {dict_size("value")}
-                  ELSE CAST({_TEXT} AS double) END"""
+                  ELSE CAST(text AS double) END"""
     return (
         nodes.where("type NOT IN ('bool', 'NoneType')")
         .selectExpr("key_path", f"{measure} AS measure", f"{amount} AS amount")
@@ -39,13 +37,9 @@ def path_value_ranges(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _strings(nodes: DataFrame) -> DataFrame:
-    return compute_once(nodes.where("type = 'str'"), text="CAST(value AS string)")
-
-
 def identifier_catalog(nodes: DataFrame) -> DataFrame:
     """Every string shaped ``NAMESPACE.NAME``: how often it occurs, in how many files and at which paths."""
-    identifiers = _strings(nodes).where("text RLIKE '(?s)^[A-Z]+[.].'")
+    identifiers = nodes.where("type = 'str' AND text RLIKE '(?s)^[A-Z]+[.].'")
     per_file = identifiers.groupBy("file_path", "text").agg(
         *exprs("count(*) AS occurrences", "sort_array(collect_set(key_path)) AS key_paths")
     )
@@ -73,7 +67,7 @@ def path_relationships(nodes: DataFrame) -> DataFrame:
     A ``containment`` near 1 suggests a foreign key. Values found at the same set of paths are counted
     together before any pair is formed, so pairs are formed per such set and not per value.
     """
-    domains = _strings(nodes).where("text != ''").select("key_path", "text").distinct()
+    domains = nodes.where("type = 'str' AND text != ''").select("key_path", "text").distinct()
     per_value = domains.groupBy("text").agg(F.expr("sort_array(collect_list(key_path)) AS paths"))
     path_sets = stage(per_value.groupBy("paths").count())
 
@@ -99,7 +93,7 @@ def approx_path_cardinality(nodes: DataFrame) -> DataFrame:
     """
     scalars = nodes.where("type NOT IN ('dict', 'list', 'NoneType')")
     # Hashed first, because the sketch would skip the empty string.
-    hashes = scalars.selectExpr("key_path", f"xxhash64({_TEXT}) AS hash")
+    hashes = scalars.selectExpr("key_path", "xxhash64(text) AS hash")
     estimate = f"hll_sketch_estimate(hll_sketch_agg(hash, {_SKETCH_BITS})) AS approx_distinct"
     return hashes.groupBy("key_path").agg(*exprs("count(*) AS occurrences", estimate))
 
@@ -113,9 +107,9 @@ def approx_frequent_values(nodes: DataFrame, share: float = 0.05, tolerance: flo
     threshold = share - tolerance / 2
     # A sketch that tracks m items is off by less than 3.5 / m of the total.
     listed, tracked = int(1 / threshold) + 1, int(7 / tolerance) + 1
-    texts = nodes.where("type NOT IN ('dict', 'list')").selectExpr("key_path", f"{_TEXT} AS text")
     return (
-        texts.groupBy("key_path")
+        nodes.where("type NOT IN ('dict', 'list')")
+        .groupBy("key_path")
         .agg(*exprs("count(*) AS path_total", f"approx_top_k(text, {listed}, {tracked}) AS top"))
         .selectExpr("key_path", "path_total", "inline(top) AS (value, approx_count)")
         .where(f"approx_count >= {threshold} * path_total")

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.json_values import example_text, scalar_text
+from runlens.functions.json_values import list_size
 from runlens.functions.sql import exprs
 from runlens.operators.documents import parse_documents
 from runlens.operators.walk import DEFAULT_DEPTH, walk
@@ -14,8 +14,10 @@ PROFILE_COLUMNS = ("key_path", "type", "level")
 
 
 def with_examples(nodes: DataFrame) -> DataFrame:
-    """Replace each node's ``value`` by its printable ``example_value``."""
-    return nodes.selectExpr("*", f"{example_text('value', 'type')} AS example_value").drop("value")
+    """Add ``example_value``: ``{...}`` for an object, ``[N items]`` for a list, the whole text of anything else."""
+    items = f"concat('[', {list_size('value')}, ' items]')"
+    example = f"CASE type WHEN 'dict' THEN '{{...}}' WHEN 'list' THEN {items} ELSE text END"
+    return nodes.selectExpr("* EXCEPT (value, text)", f"{example} AS example_value")
 
 
 def path_profile(nodes: DataFrame) -> DataFrame:
@@ -31,8 +33,10 @@ def path_examples(examples: DataFrame) -> DataFrame:
     return earliest.select("key_path", "type", "example_value").distinct()
 
 
-def path_index(nodes: DataFrame) -> DataFrame:
+def path_index(documents: DataFrame, max_level: int = DEFAULT_DEPTH) -> DataFrame:
     """For each file, how often each path occurs in it and the smallest example found there."""
+    # Parsed documents are far smaller than their values as rows, so the one shuffle comes before the walk.
+    nodes = walk(documents.select("file_path", "doc").repartition("file_path"), max_level)
     place = ("file_path", *PROFILE_COLUMNS)
     # The minimum of a text needs a sort; counting equal examples first leaves it a third of the rows.
     counted = with_examples(nodes).groupBy(*place, "example_value").count()
@@ -63,16 +67,20 @@ def json_column_profile(table: DataFrame, column: str, max_level: int = DEFAULT_
     """Profile a column of JSON text in any table. Rows that hold no strict JSON value are skipped.
 
     Gives for each path, type and level the rows that have it, its occurrences, and its distinct values
-    unless it is a container.
+    unless it is a container. Equal texts are counted together and parsed once.
     """
-    texts = table.select(F.monotonically_increasing_id().alias("row"), F.col(column).alias("text"))
-    nodes = walk(parse_documents(texts, "text").select("row", "doc"), max_level)
-    is_container = "type IN ('dict', 'list')"
-    values = nodes.selectExpr("*", f"IF({is_container}, NULL, {scalar_text('value', 'type')}) AS text")
-    return values.groupBy(*PROFILE_COLUMNS).agg(
-        *exprs(
-            "count(DISTINCT row) AS n_rows",
-            "count(*) AS occurrences",
-            f"IF({is_container}, NULL, count(DISTINCT text)) AS distinct_values",
+    texts = table.groupBy(F.col(column).alias("json")).agg(F.expr("count(*) AS copies"))
+    documents = parse_documents(texts, "json").selectExpr("unhex(sha2(json, 256)) AS digest", "copies", "doc")
+    return (
+        walk(documents, max_level)
+        .groupingSets([[*PROFILE_COLUMNS, "digest"], [*PROFILE_COLUMNS, "text"]], *PROFILE_COLUMNS, "digest", "text")
+        .agg(*exprs("max(copies) AS copies", "sum(copies) AS occurrences"))
+        .groupBy(*PROFILE_COLUMNS)
+        .agg(
+            *exprs(
+                "sum(copies) FILTER (WHERE digest IS NOT NULL) AS n_rows",
+                "sum(occurrences) FILTER (WHERE digest IS NOT NULL) AS occurrences",
+                "nullif(count(text), 0) AS distinct_values",
+            )
         )
     )

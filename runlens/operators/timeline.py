@@ -136,12 +136,12 @@ def final_decks(runs: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
     )
 
 
-def expected_balance(measure: str, state: str, before: str) -> str:
+def expected_balance(measure: str, state: str, before: str, number_type: str = "decimal(25)") -> str:
     """SQL for what a ``LEDGER`` balance should be, given the state before. Null changes count 0."""
     gains, losses = LEDGER[measure]
     signed = [("+", name) for name in gains] + [("-", name) for name in losses]
     changes = " ".join(f"{sign} coalesce({state}.{name}, 0)" for sign, name in signed)
-    return f"CAST(CAST({before}.{measure} AS decimal(20)) {changes} AS decimal(25))"
+    return f"CAST(CAST({before}.{measure} AS {number_type}) {changes} AS {number_type})"
 
 
 def state_ledger_audit(runs: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from runlens.functions.json_values import element_path, member_path, type_label
+from runlens.functions.json_values import element_path, label_of_kind, member_path, scalar_text, type_label
 from runlens.functions.sql import flat_map
 from runlens.operators.documents import with_children
 
@@ -30,8 +30,9 @@ def walk(
 ) -> DataFrame:
     """Replace ``doc`` by one row for each value in it, down to ``max_level`` inclusive.
 
-    Adds ``key_path``, ``level``, ``type``, the VARIANT ``value``, and ``via_first``, which is true where
-    no step went past the first element of a list. ``arrays="first"`` visits only those values.
+    Adds ``key_path``, ``level``, ``type``, the VARIANT ``value``, its ``text`` unless it is a list or an
+    object, and ``via_first``, which is true where no step went past the first element of a list.
+    ``arrays="first"`` visits only those values.
 
     The root has level 0 and is left out unless ``with_root`` is set; then every input row gives at least
     one row, even without a document. ``enter(level)`` is an SQL condition on ``key_path`` and ``value``;
@@ -54,8 +55,13 @@ def walk(
             rows = rows.where(_IS_MEMBER_OR_FIRST)
         rows = rows.selectExpr(*kept, *_STEP_DOWN)
 
-    leaf = f"struct(key_path, level, {type_label('value')} AS type, value)"
-    nodes = rows.selectExpr(*kept, "via_first", f"inline(concat(containers, array({leaf})))")
+    leaves = rows.selectExpr("*", "schema_of_variant(value) AS kind").selectExpr(
+        "*", "IF(kind = 'STRING', CAST(value AS string), NULL) AS string"
+    )
+    leaf = f"struct(key_path, level, {label_of_kind('kind', 'string')} AS type, value)"
+    nodes = leaves.selectExpr(*kept, "via_first", "string", f"inline(concat(containers, array({leaf})))").selectExpr(
+        "* EXCEPT (string)", f"{scalar_text('value', 'type', 'string')} AS text"
+    )
     return nodes if with_root else nodes.where("level > 0")
 
 

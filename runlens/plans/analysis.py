@@ -6,7 +6,7 @@ Each job names the nested fields that it needs, and only those are read from the
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators import decisions, outcomes, players, progression
-from runlens.schema import CHARACTER_FIELD, OFFER_FIELDS, POINT_TYPE_FIELD, state_fields
+from runlens.schema import CHARACTER_FIELD, FIGHT_FIELDS, OFFER_FIELDS, POINT_TYPE_FIELD, state_fields
 from runlens.sources.tables import read_archive
 
 __all__ = [
@@ -68,8 +68,7 @@ def top_killers_by_act(spark: SparkSession, source: str, top: int = 5) -> DataFr
 
 def encounter_difficulty(spark: SparkSession, source: str) -> DataFrame:
     """Rate each encounter by the turns it takes, the damage it deals and the runs it ends."""
-    rooms = ("map_point_history.rooms.model_id", "map_point_history.rooms.turns_taken")
-    runs = read_outcomes(spark, source, "killed_by_encounter", *rooms, *state_fields("damage_taken"))
+    runs = read_outcomes(spark, source, "killed_by_encounter", *FIGHT_FIELDS, *state_fields("damage_taken"))
     return outcomes.encounter_difficulty(runs)
 
 

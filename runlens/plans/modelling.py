@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlens.models import archetypes, card_picks, card_sets, early_game, nearest_deck, ratings, unusual, win_chance
 from runlens.plans.analysis import read_outcomes
-from runlens.schema import OFFER_FIELDS, POINT_TYPE_FIELD, state_fields
+from runlens.schema import FIGHT_FIELDS, OFFER_FIELDS, POINT_TYPE_FIELD, STATE_FIELDS, state_fields
 
 __all__ = [
     "card_pick_advice",
@@ -75,4 +75,5 @@ def nearest_winning_deck(spark: SparkSession, source: str) -> DataFrame:
 
 def unusual_runs(spark: SparkSession, source: str) -> DataFrame:
     """Score runs by how unlike normal play they are, to keep modded or edited ones out of analyses."""
-    return unusual.unusual_runs(read_outcomes(spark, source, "run_time", "map_point_history"))
+    runs = read_outcomes(spark, source, "run_time", *FIGHT_FIELDS, *state_fields(*STATE_FIELDS))
+    return unusual.unusual_runs(runs)

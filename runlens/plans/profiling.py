@@ -212,7 +212,7 @@ def json_column_profile(spark: SparkSession, source: str, table: str = "events",
 
 def walk_paths(spark: SparkSession, source: FileSource, depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Index the paths of each file through all list elements, which also finds fields of later floors."""
-    return paths.path_index(walk(read_documents(spark, source), depth))
+    return paths.path_index(read_documents(spark, source), depth)
 
 
 def path_coverage(spark: SparkSession, source: FileSource) -> DataFrame:

@@ -96,6 +96,7 @@ def state_fields(*names: str) -> tuple[str, ...]:
 
 CHARACTER_FIELD = "players.character"
 POINT_TYPE_FIELD = "map_point_history.map_point_type"
+FIGHT_FIELDS = ("map_point_history.rooms.model_id", "map_point_history.rooms.turns_taken")
 OFFER_FIELDS = state_fields("card_choices.card.id", "card_choices.was_picked")
 
 
