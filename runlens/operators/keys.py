@@ -1,6 +1,6 @@
 """Profiles of the top-level keys of documents: their types, sizes and values."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from runlens.functions.json_values import list_size, type_label, value_text
@@ -12,6 +12,8 @@ from runlens.sources.workspace import stage
 
 PAGE_SIZE = 100
 
+_PAGE_OF_VALUES = "array_join(sort_array(collect_list(text) FILTER (WHERE NOT is_size)), '; ') AS `values`"
+
 
 def members(documents: DataFrame) -> DataFrame:
     """One row for each top-level key of each document; the input of everything else in this module.
@@ -77,10 +79,11 @@ def key_count_profile(members: DataFrame, page_size: int = PAGE_SIZE) -> DataFra
     Either list grows with the corpus, so it is spread over as many rows as it needs. ``members`` is read
     twice and should be a stored table.
     """
-    sizes = number_rows(_keyed(members).select("key", "file_path", "size"), ["key"], ["file_path"])
-    joined = "array_join(CAST(sort_array(collect_list(struct(position, size))).size AS array<string>), ', ')"
-    size_pages = sizes.groupBy("key", _page(page_size)).agg(F.expr(f"{joined} AS counts_per_run"))
-    return _value_pages(members, page_size).join(size_pages, ["key", "page"], "full").fillna("")
+    sizes = _keyed(members).selectExpr("key", "true AS is_size", "file_path AS text", "size")
+    entries = _distinct_values(members).unionByName(sizes, allowMissingColumns=True)
+    in_path_order = "sort_array(collect_list(struct(position, size)) FILTER (WHERE is_size)).size"
+    counts = f"array_join(CAST({in_path_order} AS array<string>), ', ') AS counts_per_run"
+    return _pages(entries, page_size).agg(*exprs(_PAGE_OF_VALUES, counts))
 
 
 def key_avg_profile(members: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -91,22 +94,25 @@ def key_avg_profile(members: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
     # format_number rounds the exact binary value, where round and bround go by its decimal spelling.
     mean = "CAST(format_number(sum(size) / count(*), '0.00') AS double) AS avg_count_per_run"
     means = stage(_keyed(members).groupBy("key").agg(F.expr(mean)))
-    return _value_pages(members, page_size).join(means, "key")
+    return _pages(_distinct_values(members), page_size).agg(F.expr(_PAGE_OF_VALUES)).join(means, "key")
 
 
-def _value_pages(members: DataFrame, page_size: int) -> DataFrame:
-    """Sorted distinct texts by key and page. A key without any has one empty page."""
-    distinct = _keyed(members).selectExpr("key", "explode_outer(texts) AS value").distinct()
-    numbered = number_rows(distinct, ["key"], [F.asc_nulls_last("value")])
-    return (
-        numbered.where("value IS NOT NULL OR position = 1")
-        .groupBy("key", _page(page_size))
-        .agg(F.expr("array_join(sort_array(collect_list(value)), '; ') AS `values`"))
-    )
+def _distinct_values(members: DataFrame) -> DataFrame:
+    """Each key's distinct texts, and a null one if the key ever holds an empty list."""
+    return _keyed(members).selectExpr("key", "false AS is_size", "explode_outer(texts) AS text").distinct()
+
 
+def _pages(entries: DataFrame, page_size: int) -> GroupedData:
+    """Group a key's values, and its sizes, into pages by the order of their ``text``.
 
-def _page(page_size: int) -> Column:
-    return F.expr(f"(position - 1) DIV {page_size} + 1 AS page")
+    A null text only stays where it is the key's single value, so that such a key has an empty page.
+    """
+    numbered = number_rows(entries, ["key", "is_size"], [F.asc_nulls_last("text")])
+    paged = numbered.where("text IS NOT NULL OR position = 1").selectExpr(
+        "*", f"(position - 1) DIV {page_size} + 1 AS page"
+    )
+    # Shuffled by range, the pages need no second shuffle to be written in order.
+    return paged.repartitionByRange("key", "page").groupBy("key", "page")
 
 
 def document_shapes(members: DataFrame) -> DataFrame:

@@ -82,4 +82,4 @@ def _maintain(
 def apply_uploads(table: KeyedTable, batches: Iterable[DataFrame], to_rows: Callable[[DataFrame], DataFrame]) -> None:
     """Replace, batch by batch, the rows of every run that has a later upload than the stored one."""
     for uploads in batches:
-        table.replace(to_rows(superseding_uploads(uploads, table.read())), table.next_batch())
+        table.replace(to_rows(superseding_uploads(uploads, table.read_all_versions())), table.next_batch())

@@ -1,14 +1,16 @@
 """A Parquet table that numbered batches update by key, safely across restarts."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runlens.sources.sinks import small_table
 from runlens.sources.storage import Location
 
+_BATCH_OF_ROW = "CAST(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1) AS bigint)"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -36,16 +38,16 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that stood before batch ``before``."""
         folders = self._live_folders(before)
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        full, *changes = (self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in folders)
-        if not changes:
-            return full
-        aged = [rows.selectExpr("*", f"{age} AS age") for age, rows in enumerate(reversed(changes))]
-        changed = reduce(DataFrame.union, aged)
-        newest = changed.selectExpr("*", f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY age) AS rank")
-        untouched = full.join(changed.select(*self.key).distinct(), self.key, "left_anti")
-        return newest.where("rank = 1").select(*full.columns).unionByName(untouched)
+        rows = self._scan(folders)
+        if len(folders) < 2:
+            return rows
+        newest = self._scan(folders[1:]).groupBy(*self.key).agg(F.expr(f"max({_BATCH_OF_ROW}) AS newest"))
+        numbered = rows.selectExpr("*", f"{_BATCH_OF_ROW} AS batch")
+        return numbered.join(newest, self.key, "left").where("batch = coalesce(newest, batch)").select(*rows.columns)
+
+    def read_all_versions(self, before: int | None = None) -> DataFrame:
+        """Like ``read``, but without its join: rows that were replaced lately are still among them."""
+        return self._scan(self._live_folders(before))
 
     def overwrite(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table as of ``batch``."""
@@ -62,6 +64,11 @@ class KeyedTable:
             untouched = self.read(before=batch).join(rows.select(*self.key), self.key, "left_anti")
             self.overwrite(rows.unionByName(untouched), batch)
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
     def _folders(self) -> dict[int, str]:
         names = Location(self.spark, self.path).finished_subfolders()
         return {int(name.partition("-")[0]): name for name in names}

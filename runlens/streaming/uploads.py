@@ -89,9 +89,8 @@ def stream_win_rates(
     rates = KeyedTable(spark, f"{output}/win_rates", _SETUP, _WIN_RATES)
 
     def adjust(arrived: DataFrame, batch: int) -> None:
-        held = versions.read(before=batch)
-        with cached(superseding_uploads(arrived, held)) as added:
-            taken_back = held.join(added, "run_id", "left_semi")
+        with cached(superseding_uploads(arrived, versions.read_all_versions(before=batch))) as added:
+            taken_back = versions.read(before=batch).join(added, "run_id", "left_semi")
             rates.overwrite(_adjusted_rates(rates.read(before=batch), added, taken_back), batch)
             versions.replace(added, batch)
 
