@@ -88,6 +88,11 @@ def as_bigint(value: str) -> str:
     return f"try_cast(to_json({value}) AS bigint)"
 
 
+def as_double(value: str) -> str:
+    """Any JSON number as the nearest double, else null."""
+    return f"IF({type_label(value)} IN ('int', 'float'), CAST({as_text(value)} AS double), NULL)"
+
+
 def as_boolean(value: str) -> str:
     """A JSON boolean, else null. A plain cast would also take ``1`` and ``"yes"``."""
     return f"IF(schema_of_variant({value}) = 'BOOLEAN', to_json({value}) = 'true', NULL)"

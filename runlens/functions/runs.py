@@ -19,6 +19,7 @@ CHARACTER = "get(players, 0).character"
 PLAYER_COUNT = length("players")
 ACT_COUNT = length("map_point_history")
 FLOOR_COUNT = f"coalesce(aggregate(map_point_history, 0L, (total, points) -> total + {length('points')}), 0)"
+LAST_ACT = "array_max(transform(map_point_history, (points, i) -> IF(array_size(points) > 0, i + 1, NULL)))"
 START_DAY = "date_from_unix_date(CAST(start_time DIV 86400 AS int))"
 
 # The map point and the act of every floor, and both together as an array of struct<act, floor, point>.

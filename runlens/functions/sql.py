@@ -46,3 +46,8 @@ def length(array: str) -> str:
 def clamp(value: str, low: float, high: float) -> str:
     """``value`` limited to the range from ``low`` to ``high``; a null becomes ``low``."""
     return f"least(greatest({value}, {low}), {high})"
+
+
+def weighted_mean(value: str, weight: str) -> str:
+    """An aggregate that skips null values, and is null if there are no others."""
+    return f"sum(CAST({value} AS double) * {weight}) / sum({weight}) FILTER (WHERE {value} IS NOT NULL)"

@@ -5,12 +5,12 @@
 and then each leaf is converted by itself.
 """
 
-from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
-from runlens.functions.json_values import as_bigint, as_boolean, as_text
+from runlens.functions.json_values import as_bigint, as_boolean, as_double, as_text
 from runlens.functions.sql import literal, quoted
 
-_LEAF_READERS = {StringType(): as_text, LongType(): as_bigint, BooleanType(): as_boolean}
+_LEAF_READERS = {StringType(): as_text, LongType(): as_bigint, DoubleType(): as_double, BooleanType(): as_boolean}
 
 
 def typed_field(document: str, path: str, data_type: DataType) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.runs import DRAFTED_CARDS
 from runlens.operators.cohorts import solo_runs
-from runlens.sources.workspace import stage
+from runlens.sources.workspace import spread, stage
 
 
 def frequent_card_sets(runs: DataFrame, max_size: int = 5, min_runs: int = 3, min_support: float = 0.01) -> DataFrame:
@@ -18,9 +18,7 @@ def frequent_card_sets(runs: DataFrame, max_size: int = 5, min_runs: int = 3, mi
     Sets grow one card per pass, and a deck only extends the sets that proved frequent (Apriori). MLlib's
     FP-growth has no size limit: one often copied deck of 40 cards would make it list 2^40 sets.
     """
-    counted = solo_runs(runs.where("win")).groupBy(F.expr(f"{DRAFTED_CARDS} AS deck")).count()
-    # A deck unfolds into thousands of sets, so adaptive sizing would leave too few tasks.
-    decks = stage(counted.repartition(runs.sparkSession.sparkContext.defaultParallelism, "deck"))
+    decks = stage(spread(solo_runs(runs.where("win")).groupBy(F.expr(f"{DRAFTED_CARDS} AS deck")).count(), "deck"))
     total = decks.selectExpr("coalesce(sum(count), 0)").first()[0]
     needed = max(min_runs, math.ceil(Fraction(str(min_support)) * total))
 

@@ -14,7 +14,7 @@ from runlens.models.deck_blocks import MATCHES, best_matches
 from runlens.operators.cohorts import drafted_decks
 from runlens.operators.ordering import earlier_chunks, split_in_order
 from runlens.sources.sinks import small_table
-from runlens.sources.workspace import stage
+from runlens.sources.workspace import spread, stage
 
 BLOCK_SIZE = 2048
 SIMILARITY_SLACK = 0.05
@@ -119,12 +119,10 @@ def _best(matches: DataFrame) -> DataFrame:
 def _match_blocks(lost: DataFrame, won: DataFrame, group: list[str]) -> DataFrame:
     """The best won deck for each lost deck within each pair of a ``lost_block`` and a ``won_block``."""
     keys = [*group, "lost_block", "won_block"]
-    # Scoring costs far more per byte than adaptive execution assumes, so it must not merge these tasks.
-    tasks = 2 * lost.sparkSession.sparkContext.defaultParallelism
 
     def in_blocks(decks: DataFrame) -> GroupedData:
         # Both sides come from one table; new aliases let the analyzer tell their columns apart.
         renamed = decks.select(*(F.col(name).alias(name) for name in (*keys, *_DECK)))
-        return renamed.repartition(tasks, *keys).groupBy(*keys)
+        return spread(renamed, *keys).groupBy(*keys)
 
     return in_blocks(lost).cogroup(in_blocks(won)).applyInArrow(best_matches, MATCHES)

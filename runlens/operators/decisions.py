@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.runs import DRAFTED_CARDS, FLOOR_COUNT, FLOORS, first_state
-from runlens.functions.sql import distinct_values, exprs, flat_map
+from runlens.functions.sql import distinct_values, exprs, flat_map, weighted_mean
 from runlens.operators.cohorts import decided_solo_runs, solo_runs
-from runlens.operators.outcomes import WIN_COUNTS
+from runlens.operators.outcomes import WIN_COUNTS, WIN_TOTALS
 from runlens.operators.rows import compute_once, unnest_marking_first
 from runlens.operators.timeline import floors
 from runlens.sources.workspace import stage
@@ -200,20 +200,14 @@ def relic_impact(runs: DataFrame) -> DataFrame:
         .agg(*exprs("count(*) AS runs", "count_if(win) AS wins"))
         .selectExpr("*", "IF(pickup < 0, 0, pickup) AS floor")
     )
-
-    def mean(value: str) -> str:
-        return f"sum(CAST({value} AS double) * runs) / sum(runs) FILTER (WHERE {value} IS NOT NULL)"
-
     return (
         holders.join(_win_rate_from_floor(decided), "floor", "left")
         .groupBy("relic_id")
         .agg(
             *exprs(
-                "sum(runs) AS runs",
-                "sum(wins) AS wins",
-                "sum(wins) / sum(runs) AS win_rate",
-                f"{mean('pickup')} AS mean_floor_added",
-                f"{mean('baseline')} AS expected_win_rate",
+                *WIN_TOTALS,
+                f"{weighted_mean('pickup', 'runs')} AS mean_floor_added",
+                f"{weighted_mean('baseline', 'runs')} AS expected_win_rate",
             )
         )
     )

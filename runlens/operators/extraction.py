@@ -18,6 +18,7 @@ from runlens.operators.documents import (
     read_typed,
 )
 from runlens.operators.rows import compute_once
+from runlens.sources.workspace import stage
 
 SUMMARY_COLUMNS = ("file", "date", "ascension", "game_mode", "killed_by", "acts_completed", "last_gold")
 
@@ -46,7 +47,7 @@ def run_timestamp(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", f"{FILE_NAME} AS file", f"{date} AS date")
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def check_files(files: DataFrame) -> DataFrame:
     """Parse the run files among ``files`` and decide for each whether a run can be read from it.
 
     Adds ``file``, ``date``, ``doc``, ``last_point`` and ``reason``. The reason is null for an accepted
@@ -63,7 +64,7 @@ def judge_files(files: DataFrame) -> DataFrame:
     history = f"variant_get(doc, '{_HISTORY}')"
     states = "variant_get(last_point, '$.player_stats')"
     has_first_state = is_dict("variant_get(last_point, '$.player_stats[0]')")
-    verdict = f"""
+    first_reason = f"""
         CASE WHEN reason IS NOT NULL THEN reason
              WHEN date IS NULL THEN 'bad_name'
              WHEN NOT {is_dict("doc")} THEN 'bad_root'
@@ -73,7 +74,7 @@ def judge_files(files: DataFrame) -> DataFrame:
                  THEN 'bad_history'
              WHEN {type_label("variant_get(doc, '$.acts')")} NOT IN ('list', 'str', 'dict') THEN 'bad_acts'
         END"""
-    return compute_once(documents, verdict=verdict).drop("reason").withColumnRenamed("verdict", "reason")
+    return compute_once(documents, found=first_reason).selectExpr("* EXCEPT (reason, found)", "found AS reason")
 
 
 def _with_last_point(documents: DataFrame) -> DataFrame:
@@ -86,21 +87,21 @@ def _with_last_point(documents: DataFrame) -> DataFrame:
     return compute_once(documents, last_point=f"variant_get(doc, {last_element(last_element(repr(_HISTORY)))})")
 
 
-def last_state(judged: DataFrame, field: str, name: str) -> DataFrame:
+def last_state(checked: DataFrame, field: str, name: str) -> DataFrame:
     """Add an integer ``field`` of the first player's final state; there is no falling back to earlier floors."""
     value = f"variant_get(last_point, '$.player_stats[0].{field}')"
-    return judged.selectExpr("*", f"{as_bigint(value)} AS `{name}`")
+    return checked.selectExpr("*", f"{as_bigint(value)} AS `{name}`")
 
 
-def read_runs(judged: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
-    """Give each judged file its summary columns and the given dotted run fields, and drop its content.
+def read_runs(checked: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
+    """Give each checked file its summary columns and the given dotted run fields, and drop its content.
 
     Rejected files stay, with their ``reason`` and nulls in everything read, so that one pass over the
     raw files yields both the runs and the failures. ``acts_completed`` counts the acts that a run lists,
     whether or not it reached them.
     """
     withheld = ("file", "date", "doc", "last_point")
-    accepted = judged.selectExpr(
+    accepted = checked.selectExpr(
         "file_path", "profile_id", "reason", *(f"IF(reason IS NULL, {name}, NULL) AS {name}" for name in withheld)
     )
     summary_fields = {
@@ -136,11 +137,24 @@ def run_table(typed_runs: DataFrame) -> DataFrame:
     )
 
 
+def with_run_ids(runs: DataFrame, hash_digits: int = 14) -> DataFrame:
+    """Add a unique ``run_id``: the first ``hash_digits`` of the SHA-256 of ``file_path``, as a number.
+
+    Among billions of paths a few hundred share those digits. Only they are joined back, with a rank that
+    becomes the id's leading digit, so the runs are not shuffled. ``runs`` should be a stored table.
+    """
+    hashed = runs.selectExpr("*", f"CAST(conv(left(sha2(file_path, 256), {hash_digits}), 16, 10) AS bigint) AS hash")
+    rank = "row_number() OVER (PARTITION BY hash ORDER BY file_path) - 1 AS rank"
+    colliding = stage(hashed.selectExpr("file_path", rank).where("rank > 0"))
+    run_id = f"hash + coalesce(rank, 0) * {16**hash_digits}L AS run_id"
+    return hashed.join(colliding, "file_path", "left").selectExpr("* EXCEPT (hash, rank)", run_id)
+
+
 def ingest_counts(files: DataFrame) -> DataFrame:
     """Account for every file: ignored for its place or suffix, processed, or failed."""
-    judged = judge_files(files).selectExpr("reason IS NULL AS accepted")
+    checked = check_files(files).selectExpr("reason IS NULL AS accepted")
     ignored = files.where(~is_run_file()).selectExpr("CAST(NULL AS boolean) AS accepted")
-    return judged.union(ignored).selectExpr(
+    return checked.union(ignored).selectExpr(
         "count(*) AS listed",
         "count_if(accepted IS NULL) AS ignored",
         "count_if(accepted) AS processed",

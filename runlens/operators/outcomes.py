@@ -3,8 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.runs import FLOOR_COUNT, IS_DATED, IS_DECIDED, PLAYER_COUNT, POINTS, START_DAY, first_state
-from runlens.functions.sql import exprs, flat_map
+from runlens.functions.runs import (
+    FLOOR_COUNT,
+    IS_DATED,
+    IS_DECIDED,
+    LAST_ACT,
+    PLAYER_COUNT,
+    POINTS,
+    START_DAY,
+    first_state,
+)
+from runlens.functions.sql import distinct_values, exprs, flat_map, weighted_mean
 from runlens.operators.cohorts import decided_solo_runs, solo_runs
 from runlens.operators.ordering import join_with_nulls
 from runlens.operators.rows import unnest_marking_first
@@ -12,6 +21,8 @@ from runlens.schema import NO_CAUSE
 from runlens.sources.workspace import stage
 
 WIN_COUNTS = ("count(*) AS runs", "count_if(win) AS wins", "count_if(win) / count(*) AS win_rate")
+# The same three columns over rows that already hold ``WIN_COUNTS``.
+WIN_TOTALS = ("sum(runs) AS runs", "sum(wins) AS wins", "sum(wins) / sum(runs) AS win_rate")
 
 _SETUP = ("character", "ascension", "game_mode")
 
@@ -31,8 +42,8 @@ def win_rate_by_setup(runs: DataFrame) -> DataFrame:
     return (
         win_rate_by(solo_runs(runs), *_SETUP)
         .cube(*_SETUP)
-        .agg(*exprs(f"concat_ws('+', {names}) AS subset", "sum(runs) AS runs", "sum(wins) AS wins"))
-        .selectExpr("IF(subset = '', 'all', subset) AS grouped_by", *_SETUP, "runs", "wins", "wins / runs AS win_rate")
+        .agg(*exprs(f"concat_ws('+', {names}) AS subset", *WIN_TOTALS))
+        .selectExpr("IF(subset = '', 'all', subset) AS grouped_by", *_SETUP, "runs", "wins", "win_rate")
     )
 
 
@@ -55,6 +66,23 @@ def party_outcomes(runs: DataFrame) -> DataFrame:
     )
 
 
+def modifier_impact(runs: DataFrame) -> DataFrame:
+    """Each special rule's solo win rate, against that of runs without any rule.
+
+    Rules attract certain characters and difficulties, so ``expected_win_rate`` weights the plain runs to
+    the same mix. A character and ascension that has no plain runs is left out of it.
+    """
+    rules = f"coalesce({distinct_values('modifiers')}, array())"
+    per_rule = solo_runs(runs).selectExpr("*", f"explode_outer({rules}) AS modifier")
+    setups = stage(win_rate_by(per_rule, "modifier", "character", "ascension"))
+    plain = setups.where("modifier IS NULL").selectExpr("character", "ascension", "win_rate AS baseline")
+    return (
+        join_with_nulls(setups.where("modifier IS NOT NULL"), plain, ["character", "ascension"], "left")
+        .groupBy("modifier")
+        .agg(*exprs(*WIN_TOTALS, f"{weighted_mean('baseline', 'runs')} AS expected_win_rate"))
+    )
+
+
 def daily_win_trend(runs: DataFrame) -> DataFrame:
     """Each character's solo win rate by UTC day, and over that day and the six before it.
 
@@ -87,10 +115,9 @@ def daily_win_trend(runs: DataFrame) -> DataFrame:
 def top_killers_by_act(runs: DataFrame, top: int = 5) -> DataFrame:
     """The most frequent causes of death, encounters and events alike, for each character and act."""
     cause = f"coalesce(nullif(killed_by_encounter, '{NO_CAUSE}'), nullif(killed_by_event, '{NO_CAUSE}'))"
-    last_act = "array_max(transform(map_point_history, (points, i) -> IF(array_size(points) > 0, i + 1, NULL)))"
     deaths = stage(
         solo_runs(runs.where("NOT win"))
-        .selectExpr("character", f"{last_act} AS act", f"{cause} AS cause")
+        .selectExpr("character", f"{LAST_ACT} AS act", f"{cause} AS cause")
         .where("act IS NOT NULL AND cause IS NOT NULL")
         .groupBy("character", "act", "cause")
         .agg(F.expr("count(*) AS deaths"))

@@ -1,12 +1,12 @@
 """How players fare from run to run.
 
-A shared profile can hold a large part of the archive, so no window here spans a whole profile.
+A shared profile can hold a large part of the archive, so no task here gets all runs of a profile.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.runs import IS_DATED, IS_DECIDED
+from runlens.functions.runs import FLOOR_COUNT, IS_DATED, IS_DECIDED, START_DAY
 from runlens.functions.sql import exprs
 from runlens.operators.cohorts import decided_solo_runs
 from runlens.operators.ordering import earlier_chunks, number_rows, split_in_order
@@ -95,3 +95,45 @@ def ascension_progress(runs: DataFrame) -> DataFrame:
             "max(needed) AS max_attempts",
         )
     )
+
+
+def player_retention(runs: DataFrame) -> DataFrame:
+    """Of the profiles that first played in a UTC week, how many played so many weeks later.
+
+    Weeks begin on Monday. The windows see one row per week, however many runs were played in it.
+    """
+    monday = f"date_sub({START_DAY}, weekday({START_DAY})) AS week"
+    active = runs.where(f"profile_id IS NOT NULL AND {IS_DATED}").groupBy("profile_id", F.expr(monday)).count()
+    return (
+        active.selectExpr("*", "min(week) OVER (PARTITION BY profile_id) AS first_week")
+        .groupBy("first_week", F.expr("datediff(week, first_week) DIV 7 AS weeks_later"))
+        .agg(*exprs("count(*) AS profiles", "sum(count) AS runs"))
+        .selectExpr("*", "profiles / max(profiles) OVER (PARTITION BY first_week) AS retention")
+    )
+
+
+def daily_leaderboard(runs: DataFrame, top: int = 10) -> DataFrame:
+    """The best ``top`` profiles on each daily seed: wins first, then more floors, then less time.
+
+    Only a profile's first decided solo attempt counts, since later ones know the map. A duration that is
+    not positive is unknown, and ranks behind all others.
+    """
+    attempts = decided_solo_runs(runs.where(f"game_mode = 'daily' AND {IS_DATED}")).selectExpr(
+        "seed",
+        "profile_id",
+        *_PLAY_ORDER,
+        "win",
+        f"{FLOOR_COUNT} AS floors_reached",
+        "IF(run_time > 0, run_time, NULL) AS run_time",
+    )
+    # Spark applies both filters on a row number in each task before the shuffle.
+    attempt = f"row_number() OVER (PARTITION BY seed, profile_id ORDER BY {', '.join(_PLAY_ORDER)}) AS attempt"
+    merit = "win DESC, floors_reached DESC, run_time NULLS LAST, run_id"
+    return (
+        attempts.dropna(subset=["seed", "profile_id"])
+        .selectExpr("*", attempt)
+        .where("attempt = 1")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY seed ORDER BY {merit}) AS position")
+        .where(f"position <= {top}")
+        .select("seed", "position", "profile_id", "run_id", "win", "floors_reached", "run_time")
+    )

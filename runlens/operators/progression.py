@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.runs import DIED, FLOOR_COUNT, first_state, hp_band
+from runlens.functions.runs import DIED, FLOOR_COUNT, LAST_ACT, first_state, hp_band
 from runlens.functions.sql import exprs, flat_map
 from runlens.operators.cohorts import decided_solo_runs
 from runlens.operators.rows import unnest_marking_first
@@ -80,6 +80,30 @@ def floor_survival(runs: DataFrame) -> DataFrame:
     return life_table.withColumn("survival", F.product(F.expr("1 - deaths / at_risk")).over(so_far))
 
 
+def act_funnel(runs: DataFrame) -> DataFrame:
+    """For each act and the map drawn for it: the runs that planned it, entered it, died in it and cleared it.
+
+    A run enters an act with its first floor there. It clears the act by going on to a later one or by
+    winning; the rest of those that entered were abandoned.
+    """
+    return (
+        decided_solo_runs(runs)
+        .selectExpr("*", f"{LAST_ACT} AS last_act", "transform(map_point_history, act -> array_size(act)) AS sizes")
+        .selectExpr("*", "posexplode(acts) AS (i, act_id)")
+        .selectExpr("*", "get(sizes, i) > 0 AS entered")
+        .groupBy(F.expr("i + 1 AS act"), "act_id")
+        .agg(
+            *exprs(
+                "count(*) AS planned",
+                "count_if(entered) AS entered",
+                f"count_if(entered AND i + 1 = last_act AND {DIED}) AS deaths",
+                "count_if(entered AND (i + 1 < last_act OR win)) AS cleared",
+            )
+        )
+        .selectExpr("*", "try_divide(cleared, entered) AS clear_rate")
+    )
+
+
 def resource_flows(runs: DataFrame) -> DataFrame:
     """Where gold and health are gained and lost, by outcome, act and kind of floor. Nulls count 0."""
     amounts = ", ".join(f"coalesce({_STATE}.{name}, 0) AS {name}" for name in FLOWS)

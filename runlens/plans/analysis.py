@@ -10,6 +10,7 @@ from runlens.schema import CHARACTER_FIELD, FIGHT_FIELDS, OFFER_FIELDS, POINT_TY
 from runlens.sources.tables import read_archive
 
 __all__ = [
+    "act_funnel",
     "adjusted_card_impact",
     "approx_floor_quantiles",
     "ascension_progress",
@@ -18,12 +19,15 @@ __all__ = [
     "card_pair_synergy",
     "card_shift_by_build",
     "card_skip_impact",
+    "daily_leaderboard",
     "daily_win_trend",
     "decision_impact",
     "encounter_difficulty",
     "floor_progression",
     "floor_survival",
+    "modifier_impact",
     "party_outcomes",
+    "player_retention",
     "relic_impact",
     "resource_flows",
     "rolling_profile_form",
@@ -55,6 +59,11 @@ def party_outcomes(spark: SparkSession, source: str) -> DataFrame:
     return outcomes.party_outcomes(read_outcomes(spark, source, POINT_TYPE_FIELD))
 
 
+def modifier_impact(spark: SparkSession, source: str) -> DataFrame:
+    """Compare each special rule's win rate with that of like runs without any."""
+    return outcomes.modifier_impact(read_outcomes(spark, source, "ascension", "modifiers"))
+
+
 def daily_win_trend(spark: SparkSession, source: str) -> DataFrame:
     """Track each character's win rate by day and over a rolling week."""
     return outcomes.daily_win_trend(read_outcomes(spark, source, "profile_id", "start_time"))
@@ -88,6 +97,11 @@ def floor_survival(spark: SparkSession, source: str) -> DataFrame:
     return progression.floor_survival(read_outcomes(spark, source, "ascension", "was_abandoned", POINT_TYPE_FIELD))
 
 
+def act_funnel(spark: SparkSession, source: str) -> DataFrame:
+    """Show how many runs plan, enter and clear each act, for each map that the act can be played on."""
+    return progression.act_funnel(read_outcomes(spark, source, "acts", "was_abandoned", POINT_TYPE_FIELD))
+
+
 def resource_flows(spark: SparkSession, source: str) -> DataFrame:
     """Show where winners and losers gain and lose gold and health."""
     runs = read_outcomes(spark, source, POINT_TYPE_FIELD, *state_fields(*progression.FLOWS))
@@ -115,6 +129,17 @@ def ascension_progress(spark: SparkSession, source: str) -> DataFrame:
     return players.ascension_progress(read_outcomes(spark, source, "profile_id", "ascension", "start_time"))
 
 
+def player_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Show how many of each week's new players come back in the weeks after."""
+    return players.player_retention(read_archive(spark, source, "profile_id", "start_time"))
+
+
+def daily_leaderboard(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
+    """Rank the players' first attempts on each daily seed, where all face the same map."""
+    runs = read_outcomes(spark, source, "profile_id", "game_mode", "seed", "start_time", "run_time", POINT_TYPE_FIELD)
+    return players.daily_leaderboard(runs, top)
+
+
 def decision_impact(spark: SparkSession, source: str) -> DataFrame:
     """Compare for each card the runs that took it with the runs that always passed it."""
     return decisions.decision_impact(read_outcomes(spark, source, *OFFER_FIELDS))

@@ -18,9 +18,8 @@ from runlens.operators.documents import (
     unusable,
     usable,
 )
-from runlens.operators.ordering import number_rows
 from runlens.plans.profiling import read_documents
-from runlens.sources.sinks import side_by_side, write_csv, write_table
+from runlens.sources.sinks import read_stored, side_by_side, write_csv, write_table
 from runlens.sources.storage import Location
 from runlens.sources.tables import FileSource, read_files, read_profiles, read_tree, table_path
 from runlens.sources.workspace import scratch_folder, stage
@@ -47,22 +46,25 @@ _DEFAULT_COLUMNS = "schema_version bigint, ascension bigint, game_mode string, m
 
 def read_run_files(spark: SparkSession, source: FileSource, fields: Iterable[str] = ()) -> DataFrame:
     """Every run file of ``source`` with its summary and the given run fields, or with its ``reason``."""
-    return extraction.read_runs(extraction.judge_files(read_files(spark, source)), fields)
+    return extraction.read_runs(extraction.check_files(read_files(spark, source)), fields)
 
 
 def scan_documents(
-    spark: SparkSession, source: str, output: str | None = None, suffix: str = RUN_SUFFIX
+    spark: SparkSession, source: str, output: str | None = None, suffix: str = RUN_SUFFIX, only_new: bool = False
 ) -> DataFrame:
     """Land the files of players' folders in one table, byte for byte, and return its manifest.
 
     Opening many small files costs more than parsing them, so do it once: ``output`` becomes a data
-    folder that every other job can take as its source.
+    folder that every other job can take as its source. With ``only_new`` the table is kept, and only the
+    paths it lacks are opened and added, which is how to feed the streams.
     """
     path = table_path(output or scratch_folder(spark), "run_files")
     if Location(spark, path).uri() == Location(spark, table_path(source, "run_files")).uri():
         raise ValueError("source and output must be different folders")
-    landed = write_table(read_tree(spark, source, suffix).where(is_run_file(suffix)), path)
-    return landed.selectExpr(
+    known = read_stored(spark, path, schema.RUN_FILES) if only_new else None
+    files = read_tree(spark, source, suffix, known).where(is_run_file(suffix))
+    files.write.parquet(path, mode="append" if only_new else "overwrite")
+    return read_stored(spark, path, schema.RUN_FILES).selectExpr(
         "file_path",
         f"{FILE_NAME} AS file",
         "CAST(octet_length(raw_bytes) AS bigint) AS n_bytes",
@@ -113,11 +115,10 @@ def extract_floor_state(spark: SparkSession, source: FileSource, output: str | N
 def archive_run_files(spark: SparkSession, source: FileSource, output: str | None = None) -> DataFrame:
     """Write the accepted files as ``run_logs``, which makes ``output`` a source for all analyses and models.
 
-    Runs are numbered in path order. Returns the ``run_id`` that each file was given.
+    A run's id follows from its path, so it stays the same when more files arrive. Returns each file's id.
     """
     output = output or scratch_folder(spark)
-    runs = accepted_runs(spark, source, output, schema.RUN.names).select("file_path", "profile_id", *schema.RUN.names)
-    numbered = number_rows(runs, group=[], order=["file_path"]).withColumnRenamed("position", "run_id")
+    numbered = extraction.with_run_ids(accepted_runs(spark, source, output, schema.RUN.names))
     archive = write_table(numbered.select(*schema.RUN_LOGS.names, "file_path"), table_path(output, "run_logs"))
     return archive.select("file_path", "run_id", "profile_id")
 
@@ -125,7 +126,8 @@ def archive_run_files(spark: SparkSession, source: FileSource, output: str | Non
 def extract_fields(spark: SparkSession, source: FileSource, columns: str = _DEFAULT_COLUMNS) -> DataFrame:
     """Read any root keys of all object documents as typed columns, such as those a mod adds.
 
-    ``columns`` declares them in Spark's DDL, with strings, bigints, booleans, arrays and structs.
+    ``columns`` declares them in Spark's DDL, with strings, bigints, doubles, booleans, arrays and structs.
+    ``suggest_schema`` proposes such declarations.
     """
     declared = StructType.fromDDL(columns)
     objects = usable(require_objects(read_documents(spark, source)))
@@ -143,13 +145,13 @@ def quarantine_bad_files(spark: SparkSession, source: FileSource, output: str |
     """Sort the run files into those that extraction can use and the rest; return the rest with reasons.
 
     One write puts every run file, with its unchanged bytes, in exactly one of the tables
-    ``files/verdict=accepted`` and ``files/verdict=quarantined``.
+    ``files/status=accepted`` and ``files/status=quarantined``.
     """
     path = f"{output or scratch_folder(spark)}/files"
     files = read_files(spark, source)
-    verdict = "IF(reason IS NULL, 'accepted', 'quarantined') AS verdict"
-    judged = extraction.judge_files(files).selectExpr(*files.columns, "reason", verdict)
-    return unusable(write_table(judged, path, partition_by="verdict").where("verdict = 'quarantined'"))
+    status = "IF(reason IS NULL, 'accepted', 'quarantined') AS status"
+    checked = extraction.check_files(files).selectExpr(*files.columns, "reason", status)
+    return unusable(write_table(checked, path, partition_by="status").where("status = 'quarantined'"))
 
 
 def ingest_counts(spark: SparkSession, source: FileSource) -> DataFrame:

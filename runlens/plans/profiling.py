@@ -1,7 +1,7 @@
 """Jobs that describe the structure of raw files. ``source`` is anything that ``read_files`` takes.
 
 The jobs with a ``strict`` option publish a CSV report and list the files they could not use in
-``unusable_files``. With ``strict`` they raise ``UnusableFileError`` instead and publish nothing.
+``unusable_files/<job>``. With ``strict`` they raise ``UnusableFileError`` instead and publish nothing.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
 from runlens import schema
-from runlens.operators import documents, keys, path_quality, path_values, paths, summaries
+from runlens.operators import documents, inference, keys, path_quality, path_values, paths, summaries
 from runlens.operators.walk import DEFAULT_DEPTH, walk
 from runlens.sources.sinks import side_by_side, write_csv, write_table
 from runlens.sources.tables import FileSource, read_files, read_table
@@ -41,6 +41,7 @@ __all__ = [
     "schema_drift",
     "schema_violations",
     "strict_parse_gate",
+    "suggest_schema",
     "walk_paths",
 ]
 
@@ -71,7 +72,7 @@ def _publish(
     side_by_side(
         spark,
         lambda: write_csv(report, f"{output}/{name}", order_by),
-        lambda: write_csv(documents.unusable(rows), f"{output}/unusable_files", ["file_path"]),
+        lambda: write_csv(documents.unusable(rows), f"{output}/unusable_files/{name}", ["file_path"]),
     )
     return report
 
@@ -123,11 +124,11 @@ def document_shapes(spark: SparkSession, source: FileSource) -> DataFrame:
 
 def strict_parse_gate(spark: SparkSession, source: FileSource, strict: bool = False) -> DataFrame:
     """Tell which folders would stop a strict profile, and at which file. With ``strict``, fail on that file."""
-    verdicts = documents.require_objects(read_documents(spark, source)).select("file_path", "reason")
+    outcomes = documents.require_objects(read_documents(spark, source)).select("file_path", "reason")
     if strict:
-        verdicts = stage(verdicts)
-        documents.fail_on_unusable(verdicts)
-    return documents.folder_gate(verdicts)
+        outcomes = stage(outcomes)
+        documents.fail_on_unusable(outcomes)
+    return documents.folder_gate(outcomes)
 
 
 def path_outline(spark: SparkSession, source: FileSource, output: str | None = None, strict: bool = False) -> DataFrame:
@@ -235,6 +236,11 @@ def schema_violations(spark: SparkSession, source: FileSource) -> DataFrame:
     return path_quality.schema_violations(read_documents(spark, source), schema.RUN)
 
 
+def suggest_schema(spark: SparkSession, source: FileSource, min_share: float = 0.02) -> DataFrame:
+    """Propose a column for each common top-level key, in the form that ``extract_fields`` takes."""
+    return inference.suggest_schema(read_documents(spark, source), min_share)
+
+
 def path_value_ranges(spark: SparkSession, source: FileSource) -> DataFrame:
     """Give the range and mean of the numbers and sizes at every path."""
     return path_values.path_value_ranges(walk(read_documents(spark, source)))

@@ -3,26 +3,35 @@
 Spark's own file sources do not fit: they skip empty files and names that start with ``_`` or ``.``,
 which must be accounted for, and they hold the whole listing in one process. Here tasks list the folders,
 and the names are shuffled before they are opened, so one crowded folder is still read by all executors.
+
+The content is a function of the path. So Catalyst opens no file that a later filter on the path leaves out,
+and none at all for a job that only needs names.
 """
 
 import os
 import re
+from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlens.operators.documents import RUN_SUFFIX
+from runlens.sources.sinks import small_table
+from runlens.sources.workspace import spread
 
 _LISTING = "file_path string, landed_at timestamp"
 _FILES_PER_BATCH = 256
 
 
-def scan_tree(spark: SparkSession, root: str, suffix: str = RUN_SUFFIX) -> DataFrame:
+def scan_tree(spark: SparkSession, root: str, suffix: str = RUN_SUFFIX, known: DataFrame | None = None) -> DataFrame:
     """Read the files that end in ``suffix`` and lie directly in a first-level folder of ``root``.
 
     Returns the columns of the ``run_files`` table. ``file_path`` is relative to ``root``, ``landed_at``
     is the time of the last change, and ``profile_id`` is the number that ends the folder's name, if any.
+    Files whose path is in ``known`` are left out without being opened.
     """
     system, base = _open_file_system(root)
 
@@ -33,14 +42,19 @@ def scan_tree(spark: SparkSession, root: str, suffix: str = RUN_SUFFIX) -> DataF
             yield pa.record_batch({"folder": pa.array(names, pa.string())})
 
     folders = spark.range(1, numPartitions=1).mapInArrow(list_folders, "folder string")
-    return _read_folders(folders, system, base, suffix)
+    return _read(without_paths(_list(folders, system, base, suffix), known), system, base)
 
 
 def scan_folder(spark: SparkSession, folder: str, suffix: str = RUN_SUFFIX) -> DataFrame:
     """Read one player's history folder, as ``scan_tree`` would if it were the only one in its parent."""
     system, path = _open_file_system(folder)
     base, _, name = path.rpartition("/")
-    return _read_folders(spark.createDataFrame([(name,)], "folder string"), system, base, suffix)
+    return _read(_list(small_table(spark, [(name,)], "folder string"), system, base, suffix), system, base)
+
+
+def without_paths(files: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The files whose ``file_path`` is not in ``known``."""
+    return files if known is None else files.join(known.select("file_path"), "file_path", "left_anti")
 
 
 def _open_file_system(location: str) -> tuple[fs.FileSystem, str]:
@@ -50,7 +64,7 @@ def _open_file_system(location: str) -> tuple[fs.FileSystem, str]:
     return system, path.rstrip("/")
 
 
-def _read_folders(folders: DataFrame, system: fs.FileSystem, base: str, suffix: str) -> DataFrame:
+def _list(folders: DataFrame, system: fs.FileSystem, base: str, suffix: str) -> DataFrame:
     def list_files(batches):
         for batch in batches:
             for folder in batch["folder"].to_pylist():
@@ -60,20 +74,21 @@ def _read_folders(folders: DataFrame, system: fs.FileSystem, base: str, suffix:
                 times = pa.array([entry.mtime for entry in kept], pa.timestamp("us", "UTC"))
                 yield pa.record_batch({"file_path": paths, "landed_at": times})
 
+    return spread(folders, "folder").mapInArrow(list_files, _LISTING)
+
+
+def _read(listing: DataFrame, system: fs.FileSystem, base: str) -> DataFrame:
     def content(file_path):
         with system.open_input_stream(f"{base}/{file_path}", compression=None) as stream:
             return stream.read()
 
-    def read_files(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                part = batch.slice(start, _FILES_PER_BATCH)
-                contents = [content(file_path) for file_path in part["file_path"].to_pylist()]
-                yield part.append_column("raw_bytes", pa.array(contents, pa.binary()))
-
-    # A listing is tiny next to the files behind it, so adaptive sizing would leave too few tasks.
-    tasks = 2 * folders.sparkSession.sparkContext.defaultParallelism
-    listing = folders.repartition(tasks, "folder").mapInArrow(list_files, _LISTING)
-    files = listing.repartition(tasks, "file_path").mapInArrow(read_files, f"{_LISTING}, raw_bytes binary")
-    owner = "try_cast(regexp_extract(file_path, '([0-9]+)/') AS bigint)"
-    return files.selectExpr("file_path", f"{owner} AS profile_id", "landed_at", "raw_bytes")
+    @F.arrow_udf("binary")
+    def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for file_paths in batches:
+            for part in batched(file_paths.to_pylist(), _FILES_PER_BATCH):
+                yield pa.array(map(content, part), pa.binary())
+
+    owner = F.expr("try_cast(regexp_extract(file_path, '([0-9]+)/') AS bigint)")
+    return spread(listing, "file_path").select(
+        "file_path", owner.alias("profile_id"), "landed_at", contents("file_path").alias("raw_bytes")
+    )

@@ -41,8 +41,8 @@ def append_batch(rows: DataFrame, path: str, batch: int) -> DataFrame:
     return write_table(rows, f"{path}/batch={batch}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read all that ``append_batch`` stored, which may be nothing."""
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table that grows by appending; it is empty before the first write."""
     if not Location(spark, path).exists():
         return small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)

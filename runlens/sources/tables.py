@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from runlens import schema
 from runlens.operators.documents import RUN_SUFFIX
-from runlens.sources.folders import scan_folder, scan_tree
+from runlens.sources.folders import scan_folder, scan_tree, without_paths
 from runlens.sources.storage import Location
 
 type FileSource = str | DataFrame
@@ -42,11 +42,11 @@ def read_files(spark: SparkSession, source: FileSource, suffix: str = RUN_SUFFIX
     return scan_folder(spark, source, suffix)
 
 
-def read_tree(spark: SparkSession, source: str, suffix: str = RUN_SUFFIX) -> DataFrame:
-    """Return the files of a tree with one folder per player, or of the data folder it was landed in."""
+def read_tree(spark: SparkSession, source: str, suffix: str = RUN_SUFFIX, known: DataFrame | None = None) -> DataFrame:
+    """Return the files of a tree, or of the data folder it was landed in, apart from the ``known`` paths."""
     if has_table(spark, source, "run_files"):
-        return read_table(spark, source, "run_files", schema.RUN_FILES, spread_by="file_path")
-    return scan_tree(spark, source, suffix)
+        return without_paths(read_table(spark, source, "run_files", schema.RUN_FILES, spread_by="file_path"), known)
+    return scan_tree(spark, source, suffix, known)
 
 
 def read_archive(spark: SparkSession, folder: str, *fields: str) -> DataFrame:

@@ -41,6 +41,14 @@ def stage(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of rows that are small but cause much work, such as file names.
+
+    Adaptive execution sizes tasks by their bytes and would merge them into too few.
+    """
+    return rows.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of the block. Their lineage stays, so a lost part is computed again."""

@@ -12,7 +12,7 @@ from runlens.operators import extraction
 from runlens.operators.documents import is_run_file, parse_documents, unusable, usable
 from runlens.operators.walk import walk
 from runlens.sources.keyed_table import KeyedTable
-from runlens.sources.sinks import append_batch, read_batches
+from runlens.sources.sinks import append_batch, read_stored
 from runlens.sources.workspace import cached, scratch_folder
 from runlens.streaming.feed import read_feed, run_stream
 
@@ -29,7 +29,7 @@ def stream_run_summary(
     """Append new files to ``run_summary`` or, with their reason, to ``quarantine``; return both tables."""
     output = output or scratch_folder(spark)
     files = read_feed(spark, source, "run_files", schema.RUN_FILES, output, spread_by="file_path")
-    outcomes = extraction.read_runs(extraction.judge_files(files)).drop("profile_id")
+    outcomes = extraction.read_runs(extraction.check_files(files)).drop("profile_id")
 
     def sort_out(rows: DataFrame, batch: int) -> None:
         with cached(rows):
@@ -37,8 +37,8 @@ def stream_run_summary(
             append_batch(unusable(rows), f"{output}/quarantine", batch)
 
     run_stream(spark, outcomes.writeStream.foreachBatch(sort_out), output, every)
-    accepted = read_batches(spark, f"{output}/run_summary", outcomes.schema)
-    return accepted.union(read_batches(spark, f"{output}/quarantine", outcomes.schema))
+    accepted = read_stored(spark, f"{output}/run_summary", outcomes.schema)
+    return accepted.union(read_stored(spark, f"{output}/quarantine", outcomes.schema))
 
 
 def stream_new_paths(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runlens.functions.runs import IS_DATED
 from runlens.functions.sql import exprs
 from runlens.sources.keyed_table import KeyedTable
-from runlens.sources.sinks import append_batch, read_batches
+from runlens.sources.sinks import append_batch, read_stored
 from runlens.sources.tables import upload_schema
 from runlens.sources.workspace import cached, scratch_folder
 from runlens.streaming.feed import read_feed, run_stream
@@ -44,7 +44,7 @@ def stream_play_sessions(
         new_slots = append_batch(arrived, history, batch).select(*_SLOT).distinct()
         with cached(_touched(_current(table.read(before=batch)), new_slots)) as touched:
             slots = _slots(touched, margin=0).select(*_SLOT).union(new_slots)
-            members = read_batches(spark, history, plays.schema).join(slots, _SLOT, "left_semi")
+            members = read_stored(spark, history, plays.schema).join(slots, _SLOT, "left_semi")
             table.replace(sessionize(members).join(touched.select(*_KEY), _KEY, "full"), batch)
 
     run_stream(spark, plays.writeStream.foreachBatch(merge), output, every)

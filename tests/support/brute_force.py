@@ -121,7 +121,8 @@ class Corpus:
             )
 
     def archive_run_files(self):
-        return [(path, run_id, self.files[path]["profile_id"]) for run_id, path in enumerate(self.runs, 1)]
+        for path in self.runs:
+            yield path, int.from_bytes(hashlib.sha256(path.encode()).digest()[:7]), self.files[path]["profile_id"]
 
     def extract_fields(self):
         names = ("schema_version", "ascension", "game_mode", "modifiers", "win")

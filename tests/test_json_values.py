@@ -6,7 +6,7 @@ import math
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DateType, DoubleType, StructType
 
 from runlens import schema
 from runlens.functions.json_values import type_label, value_text
@@ -64,8 +64,14 @@ def test_long_texts_are_read_whole(spark):
 
 
 def test_unsupported_leaf_types_are_refused():
-    with pytest.raises(TypeError, match="double"):
-        typed_field("doc", "$.a", ArrayType(DoubleType()))
+    with pytest.raises(TypeError, match="date"):
+        typed_field("doc", "$.a", ArrayType(DateType()))
+
+
+def test_only_numbers_are_read_as_doubles(spark):
+    parsed = parse_documents(small_table(spark, [('[1, 2.5, 1e400, "3", true, null, [4]]',)], "text string"), "text")
+    doubles = parsed.selectExpr(typed_field("doc", "$", ArrayType(DoubleType())))
+    assert_same_rows(doubles, [([1.0, 2.5, math.inf, None, None, None, None],)])
 
 
 def test_narrow_keeps_only_the_named_leaves(spark):

@@ -10,10 +10,7 @@ from runlens.operators.walk import walk
 from runlens.plans import analysis, extraction, profiling
 from runlens.sources.tables import read_archive
 from tests.support import made_up
-
-
-def plan(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+from tests.support.compare import plan
 
 
 @pytest.fixture(scope="module")

@@ -5,6 +5,7 @@ from functools import cache
 import pytest
 
 from runlens.cli import JOBS
+from runlens.operators.extraction import with_run_ids
 from runlens.plans import extraction, profiling, report
 from runlens.sources.tables import read_archive
 from tests.support import made_up
@@ -25,6 +26,11 @@ def test_archived_files_hold_every_typed_field(spark, odd_folder, tmp_path):
     assert_same_rows(archived, corpus(odd_folder).runs.values())
 
 
+def test_paths_with_equal_hashes_get_different_ids(spark):
+    files = spark.range(200).selectExpr("concat('p/', id, '.run') AS file_path")
+    assert with_run_ids(files, hash_digits=1).select("run_id").distinct().count() == 200
+
+
 def test_reports_from_files_equal_analyses_of_their_archive(spark, odd_folder, tmp_path):
     runs = [{"run_id": run_id, **run} for run_id, run in enumerate(corpus(odd_folder).runs.values())]
     archive = made_up.write_data_folder(tmp_path / "archive", run_logs=runs, run_uploads=[])

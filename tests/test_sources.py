@@ -10,11 +10,13 @@ import pytest
 from runlens.plans import archive, extraction
 from runlens.session import preferring
 from runlens.sources import workspace
+from runlens.sources.folders import scan_tree
 from runlens.sources.keyed_table import KeyedTable
 from runlens.sources.sinks import read_csv, small_table, write_csv
+from runlens.streaming.files import stream_run_summary
 from tests.support import made_up
 from tests.support.brute_force import Corpus
-from tests.support.compare import assert_same_rows, stored
+from tests.support.compare import assert_same_rows, plan, stored
 
 
 def lay_out(root: Path, contents: dict[str, bytes]) -> str:
@@ -43,12 +45,35 @@ def test_scan_lands_every_kept_file_byte_for_byte(spark, tmp_path):
     assert_same_rows(backups.select("file_path"), [("p0/1.run.backup",)])
 
 
+def test_only_new_files_are_landed_and_streamed(spark, tmp_path):
+    lake, live = str(tmp_path / "lake"), str(tmp_path / "live")
+    for arrivals in ({"p/1.run": b"{}"}, {"p/1.run": b"rewritten", "p/2.run": b""}, {}):
+        extraction.scan_documents(spark, lay_out(tmp_path / "tree", arrivals), lake, only_new=True)
+        streamed = stream_run_summary(spark, lake, live)
+    assert_same_rows(streamed.select("file_path", "reason"), [("p/1.run", None), ("p/2.run", "bad_json")])
+
+
+def test_files_are_opened_only_where_their_content_is_used(spark, tmp_path):
+    files = scan_tree(spark, str(tmp_path))
+    assert "contents(" not in plan(files.select("file_path", "landed_at"))
+    new = plan(scan_tree(spark, str(tmp_path), known=small_table(spark, [("p/1.run",)], "file_path string")))
+    assert new.index("contents(") < new.index("LeftAnti")
+    assert plan(extraction.mean_acts_completed(spark, files)).count("contents(") == 1
+
+
 def test_a_real_tree_gives_what_its_table_gives(spark, odd_folder, tmp_path):
     expected = Corpus(odd_folder)
     tree = lay_out(tmp_path, {row["file_path"]: row["raw_bytes"] for row in expected.listed})
     assert_same_rows(extraction.run_summary(spark, tree), expected.run_summary())
 
 
+def test_a_crowded_folder_is_read_by_many_tasks(spark, tmp_path):
+    contents = {f"p/{number}.run": str(number).encode() for number in range(3000)}
+    files = scan_tree(spark, lay_out(tmp_path, contents))
+    assert_same_rows(files.select("file_path", "raw_bytes"), contents.items())
+    assert files.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 def test_a_single_history_folder_is_a_source(spark, tmp_path):
     history = lay_out(tmp_path / "history", {"1.run": b"{}", "2.run": b"", "prefs.json": b"{}"})
     assert_same_rows(extraction.ingest_counts(spark, history), [(3, 1, 1, 1)])

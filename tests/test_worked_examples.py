@@ -77,8 +77,8 @@ def test_quarantine_keeps_bytes_and_passes_every_other_file_on(spark, corpus, tm
     cases |= {"p/notes.run": (b"[]", "bad_name"), "p/1700000000000.run": (b"{}", "bad_name")}
     source = corpus({path: content for path, (content, _) in cases.items()})
     extraction.quarantine_bad_files(spark, source, str(tmp_path))
-    for verdict, has_reason in (("quarantined", True), ("accepted", False)):
-        table = spark.read.parquet(f"{tmp_path}/files/verdict={verdict}").select("file_path", "raw_bytes", "reason")
+    for status, has_reason in (("quarantined", True), ("accepted", False)):
+        table = spark.read.parquet(f"{tmp_path}/files/status={status}").select("file_path", "raw_bytes", "reason")
         assert_same_rows(table, [(path, *case) for path, case in cases.items() if bool(case[1]) == has_reason])
 
 
@@ -116,7 +116,8 @@ def test_key_profiles(spark, four_runs, tmp_path):
     ]
     assert csv_lines(tmp_path / "key_count_profile") == [row[:4] for row in expected]
     assert csv_lines(tmp_path / "key_avg_profile") == [row[:3] + row[4:] for row in expected]
-    assert csv_lines(tmp_path / "unusable_files")[1:] == [["p/1700000240.run", "bad_json"]]
+    for report in ("key_count_profile", "key_avg_profile"):
+        assert csv_lines(tmp_path / "unusable_files" / report)[1:] == [["p/1700000240.run", "bad_json"]]
 
 
 def test_mean_sizes_are_rounded_by_their_binary_value(spark, corpus):
