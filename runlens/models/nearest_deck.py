@@ -10,9 +10,11 @@ for some of the lost runs confirms the result.
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from runlens.functions.sql import exprs
 from runlens.models.deck_blocks import MATCHES, best_matches
 from runlens.operators.cohorts import drafted_decks
 from runlens.operators.ordering import earlier_chunks, split_in_order
+from runlens.operators.salting import SALTS_IN_USE, join_back
 from runlens.sources.sinks import small_table
 from runlens.sources.workspace import spread, stage
 
@@ -23,6 +25,7 @@ TARGET_RECALL = 0.95
 _FIRST_ORDERINGS = 3
 _AUDITED_RUNS = 1000
 _DECK = ["deck_id", "cards"]
+_SAME_DECK = ["character", "cards", "win"]
 
 
 def nearest_winning_deck(runs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -32,25 +35,24 @@ def nearest_winning_deck(runs: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     ``SIMILARITY_SLACK`` of the best that any won run gives.
     """
     members = stage(drafted_decks(runs, min_cards=1))
-    decks = stage(members.groupBy("character", "cards", "win").agg(F.expr("min(run_id) AS deck_id")))
-    lost_runs = members.join(decks, ["character", "cards", "win"]).where("NOT win")
-    matches = _approximate_search(decks, lost_runs, block_size)
+    decks = stage(members.groupBy(*_SAME_DECK).agg(*exprs("min(run_id) AS deck_id", SALTS_IN_USE)))
+    matches = _approximate_search(decks, members.where("NOT win"), block_size)
     if matches is None:
-        matches = _exhaustive_search(decks.where("NOT win"), decks.where("win"), block_size)
-    return lost_runs.join(matches, "deck_id").select("run_id", "character", "match_run_id", "similarity")
+        matches = _exhaustive_search(decks, block_size)
+    matched = join_back(members, decks.join(matches, "deck_id"), _SAME_DECK)
+    return matched.select("run_id", "character", "match_run_id", "similarity")
 
 
 def _approximate_search(decks: DataFrame, lost_runs: DataFrame, block_size: int) -> DataFrame | None:
     """Double the orderings until the audit passes. Returns None once visiting every block would cost no more."""
-    won = decks.where("win")
-    most_blocks = _block_counts(won, block_size).selectExpr("coalesce(max(blocks), 0)").first()[0]
+    most_blocks = _block_counts(decks, block_size).selectExpr("coalesce(max(won_blocks), 0)").first()[0]
     if most_blocks <= _FIRST_ORDERINGS:
         return None
 
     drawn = lost_runs.orderBy(F.xxhash64("run_id")).limit(_AUDITED_RUNS)
-    audited = stage(drawn.groupBy("character", *_DECK).count())
-    exact = _exhaustive_search(audited, won, block_size).selectExpr("deck_id", "similarity AS best")
-    audit = stage(audited.join(exact, "deck_id"))
+    audited = stage(decks.join(drawn.groupBy(*_SAME_DECK).count(), _SAME_DECK))
+    exact = _exhaustive_search(decks.where("win").unionByName(audited.drop("count")), block_size)
+    audit = stage(audited.join(exact, "deck_id").selectExpr("deck_id", "count", "similarity AS best"))
     recall = f"coalesce(sum(IF(similarity >= best - {SIMILARITY_SLACK}, count, 0)) / sum(count), 1)"
 
     matches, orderings = small_table(decks.sparkSession, [], MATCHES), range(_FIRST_ORDERINGS)
@@ -63,25 +65,25 @@ def _approximate_search(decks: DataFrame, lost_runs: DataFrame, block_size: int)
 
 
 def _block_counts(decks: DataFrame, block_size: int) -> DataFrame:
-    return decks.groupBy("character").agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks"))
+    """How many blocks the lost and the won decks fill, for each character that has both."""
+    lost, won = (f"ceil(count_if({side}) / {block_size})" for side in ("NOT win", "win"))
+    counts = decks.groupBy("character").agg(*exprs(f"{lost} AS lost_blocks", f"{won} AS won_blocks"))
+    return counts.where("lost_blocks > 0 AND won_blocks > 0")
 
 
-def _exhaustive_search(lost: DataFrame, won: DataFrame, block_size: int) -> DataFrame:
+def _exhaustive_search(decks: DataFrame, block_size: int) -> DataFrame:
     """Send each block of a character's lost decks to each block of its won decks."""
-    grid = (
-        _block_counts(lost, block_size)
-        .toDF("character", "lost_blocks")
-        .join(_block_counts(won, block_size).toDF("character", "won_blocks"), "character")
-    )
+    sized = decks.join(stage(_block_counts(decks, block_size)), "character")
 
-    def place(decks: DataFrame, own: str, other: str) -> DataFrame:
-        return decks.join(grid, "character").selectExpr(
+    def place(side: DataFrame, own: str, other: str) -> DataFrame:
+        return side.selectExpr(
             "*",
             f"pmod(xxhash64(deck_id), {own}_blocks) AS {own}_block",
             f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
         )
 
-    return _best(_match_blocks(place(lost, "lost", "won"), place(won, "won", "lost"), ["character"]))
+    lost, won = place(sized.where("NOT win"), "lost", "won"), place(sized.where("win"), "won", "lost")
+    return _best(_match_blocks(lost, won, ["character"]))
 
 
 def _forest_search(decks: DataFrame, orderings: range, block_size: int) -> DataFrame:

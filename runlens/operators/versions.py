@@ -44,10 +44,11 @@ def superseding_uploads(uploads: DataFrame, stored: DataFrame) -> DataFrame:
     """The latest upload of each run, unless ``stored`` holds that version or a later one.
 
     Both sides have the ``VERSION_COLUMNS``. Stored rows without an upload come from the archive, and any
-    upload supersedes them.
+    upload supersedes them. Only the stored rows of the uploaded runs are shuffled.
     """
     version = "struct(received_at, upload_id)"
-    held = stored.where("upload_id IS NOT NULL").selectExpr("run_id AS held_run", f"{version} AS held")
+    touched = stored.where("upload_id IS NOT NULL").join(uploads.select("run_id").distinct(), "run_id", "left_semi")
+    held = touched.selectExpr("run_id AS held_run", f"{version} AS held")
     is_stale = F.expr(f"run_id = held_run AND {version} <= held")
     return latest_uploads(uploads).join(held.distinct(), is_stale, "left_anti")
 

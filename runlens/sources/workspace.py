@@ -51,9 +51,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of the block. Their lineage stays, so a lost part is computed again."""
+    """Like ``stage`` for the length of the block, for a stream, whose working storage must not grow.
+
+    The rows are computed at once, so the planner sees their size. A lost part is computed again.
+    """
     rows.persist()
     try:
+        rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

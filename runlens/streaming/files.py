@@ -12,7 +12,7 @@ from runlens.operators import extraction
 from runlens.operators.documents import is_run_file, parse_documents, unusable, usable
 from runlens.operators.walk import walk
 from runlens.sources.keyed_table import KeyedTable
-from runlens.sources.sinks import append_batch, read_stored
+from runlens.sources.sinks import append_batch, read_stored, side_by_side
 from runlens.sources.workspace import cached, scratch_folder
 from runlens.streaming.feed import read_feed, run_stream
 
@@ -33,8 +33,11 @@ def stream_run_summary(
 
     def sort_out(rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            append_batch(extraction.run_summary(usable(rows)), f"{output}/run_summary", batch)
-            append_batch(unusable(rows), f"{output}/quarantine", batch)
+            side_by_side(
+                spark,
+                lambda: append_batch(extraction.run_summary(usable(rows)), f"{output}/run_summary", batch),
+                lambda: append_batch(unusable(rows), f"{output}/quarantine", batch),
+            )
 
     run_stream(spark, outcomes.writeStream.foreachBatch(sort_out), output, every)
     accepted = read_stored(spark, f"{output}/run_summary", outcomes.schema)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlens.functions.runs import IS_DATED
 from runlens.functions.sql import exprs
+from runlens.operators.salting import SALTS_IN_USE, join_back
 from runlens.sources.keyed_table import KeyedTable
 from runlens.sources.sinks import append_batch, read_stored
 from runlens.sources.tables import upload_schema
@@ -71,13 +72,12 @@ def sessionize(plays: DataFrame) -> DataFrame:
     continues = f"earliest - lag(latest) {in_order} <= {SESSION_GAP_SECONDS}"
     session_of_slot = (
         plays.groupBy(*_SLOT)
-        .agg(*exprs("min(start_time) AS earliest", "max(start_time) AS latest"))
-        .selectExpr(*_SLOT, f"IF({continues}, NULL, earliest) AS opening")
-        .selectExpr(*_SLOT, f"max(opening) {in_order} AS first_start")
+        .agg(*exprs("min(start_time) AS earliest", "max(start_time) AS latest", SALTS_IN_USE))
+        .selectExpr(*_SLOT, "salts", f"IF({continues}, NULL, earliest) AS opening")
+        .selectExpr(*_SLOT, "salts", f"max(opening) {in_order} AS first_start")
     )
     per_run = (
-        plays.distinct()
-        .join(session_of_slot, _SLOT)
+        join_back(plays.distinct(), session_of_slot, _SLOT)
         .groupBy(*_KEY, "run_id")
         .agg(*exprs("max(start_time) AS last_start", "count(*) AS uploads", "bool_or(win) AS won"))
     )

@@ -12,6 +12,7 @@ from runlens.operators import timeline
 from runlens.operators.versions import VERSION_COLUMNS, superseding_uploads
 from runlens.schema import CHARACTER_FIELD, POINT_TYPE_FIELD, state_fields
 from runlens.sources.keyed_table import KeyedTable
+from runlens.sources.sinks import side_by_side
 from runlens.sources.tables import upload_schema
 from runlens.sources.workspace import cached, scratch_folder
 from runlens.streaming.feed import read_feed, run_stream
@@ -91,8 +92,8 @@ def stream_win_rates(
     def adjust(arrived: DataFrame, batch: int) -> None:
         with cached(superseding_uploads(arrived, versions.read_all_versions(before=batch))) as added:
             taken_back = versions.read(before=batch).join(added, "run_id", "left_semi")
-            rates.overwrite(_adjusted_rates(rates.read(before=batch), added, taken_back), batch)
-            versions.replace(added, batch)
+            adjusted = _adjusted_rates(rates.read(before=batch), added, taken_back)
+            side_by_side(spark, lambda: rates.overwrite(adjusted, batch), lambda: versions.replace(added, batch))
 
     run_stream(spark, contributions.writeStream.foreachBatch(adjust), output, every)
     return rates.read()
