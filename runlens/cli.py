@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from runlens.operators.documents import UnusableFileError
+from runlens.functions.sql import quoted
 from runlens.plans import analysis, archive, extraction, modelling, profiling, report, run_model, upkeep
 from runlens.session import build_session
 from runlens.sources.folders import scan_folder
@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("source", help="a data folder or, for jobs on raw files, a folder of run files")
         command.add_argument("output", nargs="?", help="folder to write to; without it the result is only shown")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
+        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print, or 0 (default: 20)")
         command.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
         parameters = inspect.signature(job).parameters
         if parameters["source"].annotation is FileSource:
@@ -66,10 +66,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     publishes_itself = "output" in inspect.signature(job).parameters
     try:
         result = job(spark, source, output, **options) if publishes_itself else job(spark, source, **options)
-    except (FileNotFoundError, UnusableFileError, run_model.ModelIntegrityError) as error:
+    except (FileNotFoundError, ValueError, run_model.ModelIntegrityError) as error:
         print(f"runlens: {error}", file=sys.stderr)
         return 1
     if output and not publishes_itself:
         result = write_table(result, table_path(output, name))
-    result.show(rows, truncate=60)
+    if rows:
+        result.orderBy(*map(quoted, result.columns)).show(rows, truncate=60)
     return 0

@@ -44,6 +44,11 @@ def test_a_missing_table_is_reported_plainly(source, capsys):
     assert "run_logs.parquet does not exist" in capsys.readouterr().err
 
 
+def test_an_unknown_field_is_reported_plainly(source, capsys):
+    assert cli.main(["win_rate_by", source, "--by", "colour"]) == 1
+    assert "unknown fields ['colour']" in capsys.readouterr().err
+
+
 def test_help_lists_every_job():
     text = cli.build_parser().format_help()
     assert all(name in text for name in cli.JOBS)
