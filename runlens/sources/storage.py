@@ -1,5 +1,7 @@
 """Paths on whatever file system the session can reach: local, HDFS or an object store."""
 
+from itertools import islice
+
 from pyspark.sql import SparkSession
 
 
@@ -29,13 +31,13 @@ class Location:
     def has_subfolder(self) -> bool:
         return any(entry.isDirectory() for entry in _drain(self._system.listStatusIterator(self._path)))
 
-    def holds_less_than(self, files: int, size: int) -> bool:
-        """Whether there are fewer files and fewer bytes here than given. Stops listing once it knows."""
-        for entry in _drain(self._system.listFiles(self._path, True)):
-            files, size = files - 1, size - entry.getLen()
-            if files <= 0 or size <= 0:
-                return False
-        return True
+    def file_sizes(self, at_most: int) -> list[int]:
+        """The sizes of the files here and below. The listing stops after ``at_most`` of them."""
+        return [entry.getLen() for entry in islice(_drain(self._system.listFiles(self._path, True)), at_most)]
+
+    def file_count(self) -> int:
+        """The number of files here and below, counted without sending their names to Python."""
+        return self._system.getContentSummary(self._path).getFileCount()
 
     def finished_subfolders(self) -> list[str]:
         """The names of the subfolders whose Spark write was committed."""

@@ -79,13 +79,21 @@ def read_table(
 ) -> DataFrame:
     """Read a table of a data folder.
 
-    Runs compress more than tenfold, so a table too small to give each core a split can still be a lot
-    of work. Only such a table is repartitioned, by the unique column ``spread_by``.
+    Runs compress more than tenfold, so a table that gives only a few tasks can still be a lot of work.
+    Only such a table is repartitioned, by the unique column ``spread_by``.
     """
     path = table_path(folder, name)
     location = Location(spark, path).require()
     rows = (spark.read.schema(columns) if columns else spark.read).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread_by and location.holds_less_than(files=cores, size=cores * _SMALLEST_SPLIT):
-        return rows.repartition(cores, spread_by)
-    return rows
+    return rows.repartition(cores, spread_by) if spread_by and _leaves_cores_idle(rows, location, cores) else rows
+
+
+def _leaves_cores_idle(rows: DataFrame, location: Location, cores: int) -> bool:
+    sizes = location.file_sizes(at_most=cores)
+    if len(sizes) == cores:
+        return False
+    if sum(sizes) < cores * _SMALLEST_SPLIT:
+        return True
+    # A large file still goes to one task if it is one row group. This count reads no column.
+    return 2 * rows.selectExpr("spark_partition_id()").distinct().count() <= cores

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from runlens.session import preferring
 from runlens.sources.storage import Location
 from runlens.sources.tables import table_path
+from runlens.sources.workspace import scratch_folder
 
 _LEAST_BATCHES = 3
 _MAX_FILES_PER_CORE = 8
@@ -22,41 +23,50 @@ _STATE_SETTINGS = {
 }
 
 
-def read_feed(
-    spark: SparkSession, source: str, name: str, schema: StructType, output: str, spread_by: str | None = None
-) -> DataFrame:
-    """Stream the table ``name`` in several micro-batches, so that a stop loses only part of the work.
+class Feed:
+    """One start of a stream from the data folder ``source``, with its progress and tables in ``output``.
 
-    A table that is a folder is followed as it grows, and a large backlog takes as many batches as it
-    needs to keep each one to a few files per core. Spark cannot stream a table that is one file in
-    parts, so that is first cut up, once, into ``output``. Batches with fewer files than cores are
-    repartitioned by ``spread_by``, if it is given.
+    It processes what has arrived since the last start with the same ``output`` and then ends. With
+    ``every``, such as ``"1 minute"``, it keeps looking for more at that interval until it is stopped.
     """
-    path = table_path(source, name)
-    if not Location(spark, path).is_folder():
-        whole, path = spark.read.schema(schema).parquet(path), f"{output}/feed"
-        if not Location(spark, f"{path}/_SUCCESS").exists():
-            rows_per_file = max(1, math.ceil(whole.count() / _LEAST_BATCHES))
-            whole.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
 
-    cores = spark.sparkContext.defaultParallelism
-    backlog = len(spark.read.schema(schema).parquet(path).inputFiles())
-    files_per_batch = min(math.ceil(backlog / _LEAST_BATCHES) or cores, _MAX_FILES_PER_CORE * cores)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return stream.repartition(cores, spread_by) if spread_by and files_per_batch < cores else stream
+    def __init__(self, spark: SparkSession, source: str, output: str | None = None, every: str | None = None):
+        self._spark, self._source, self._every = spark, source, every
+        self._cores = spark.sparkContext.defaultParallelism
+        self.output = output or scratch_folder(spark)
 
+    def read(self, name: str, schema: StructType, spread_by: str | None = None) -> DataFrame:
+        """Stream the table ``name``. Batches with fewer files than cores are repartitioned by ``spread_by``."""
+        path = self._as_folder(table_path(self._source, name), schema)
+        files = self._files_per_batch(path)
+        stream = self._spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(path)
+        return stream.repartition(self._cores, spread_by) if spread_by and files < self._cores else stream
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None = None) -> None:
-    """Process what has arrived since the last start with the same ``output``, then return.
+    def run(self, writer: DataStreamWriter) -> None:
+        """Start the stream and wait for its end."""
+        trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
+        # The first start fixes the number of state partitions, and adaptive execution cannot correct it.
+        with preferring(self._spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(self._cores)}):
+            query = writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
-    With ``every``, such as ``"1 minute"``, keep looking for more at that interval until stopped.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    # The first start fixes the number of state partitions, and adaptive execution cannot correct it.
-    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with preferring(spark, _STATE_SETTINGS | state_partitions):
-        query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    def _as_folder(self, path: str, schema: StructType) -> str:
+        """Spark cannot stream a table that is a single file, so that is cut into parts, once."""
+        if Location(self._spark, path).require().is_folder():
+            return path
+        parts = f"{self.output}/feed"
+        if not Location(self._spark, f"{parts}/_SUCCESS").exists():
+            whole = self._spark.read.schema(schema).parquet(path)
+            rows_per_file = max(1, math.ceil(whole.count() / _LEAST_BATCHES))
+            whole.write.option("maxRecordsPerFile", rows_per_file).parquet(parts, mode="overwrite")
+        return parts
+
+    def _files_per_batch(self, path: str) -> int:
+        """A few files per core. A backlog takes several batches in any case, so a stop loses only a part."""
+        most = _MAX_FILES_PER_CORE * self._cores
+        if self._every:
+            return most
+        return min(max(Location(self._spark, path).file_count() // _LEAST_BATCHES, 1), most)

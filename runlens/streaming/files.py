@@ -13,8 +13,8 @@ from runlens.operators.documents import is_run_file, parse_documents, unusable,
 from runlens.operators.walk import walk
 from runlens.sources.keyed_table import KeyedTable
 from runlens.sources.sinks import append_batch, read_stored, side_by_side
-from runlens.sources.workspace import cached, scratch_folder
-from runlens.streaming.feed import read_feed, run_stream
+from runlens.sources.workspace import cached
+from runlens.streaming.feed import Feed
 
 __all__ = ["stream_new_paths", "stream_run_summary"]
 
@@ -27,21 +27,21 @@ def stream_run_summary(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append new files to ``run_summary`` or, with their reason, to ``quarantine``; return both tables."""
-    output = output or scratch_folder(spark)
-    files = read_feed(spark, source, "run_files", schema.RUN_FILES, output, spread_by="file_path")
+    feed = Feed(spark, source, output, every)
+    files = feed.read("run_files", schema.RUN_FILES, spread_by="file_path")
     outcomes = extraction.read_runs(extraction.check_files(files)).drop("profile_id")
 
     def sort_out(rows: DataFrame, batch: int) -> None:
         with cached(rows):
             side_by_side(
                 spark,
-                lambda: append_batch(extraction.run_summary(usable(rows)), f"{output}/run_summary", batch),
-                lambda: append_batch(unusable(rows), f"{output}/quarantine", batch),
+                lambda: append_batch(extraction.run_summary(usable(rows)), f"{feed.output}/run_summary", batch),
+                lambda: append_batch(unusable(rows), f"{feed.output}/quarantine", batch),
             )
 
-    run_stream(spark, outcomes.writeStream.foreachBatch(sort_out), output, every)
-    accepted = read_stored(spark, f"{output}/run_summary", outcomes.schema)
-    return accepted.union(read_stored(spark, f"{output}/quarantine", outcomes.schema))
+    feed.run(outcomes.writeStream.foreachBatch(sort_out))
+    accepted = read_stored(spark, f"{feed.output}/run_summary", outcomes.schema)
+    return accepted.union(read_stored(spark, f"{feed.output}/quarantine", outcomes.schema))
 
 
 def stream_new_paths(
@@ -51,9 +51,9 @@ def stream_new_paths(
 
     A pair is appended to ``new_paths`` by the batch that first meets it, which is the table to alert on.
     """
-    output = output or scratch_folder(spark)
-    registry = KeyedTable(spark, f"{output}/path_registry", _PAIR, _REGISTRY)
-    files = read_feed(spark, source, "run_files", schema.RUN_FILES, output, spread_by="file_path")
+    feed = Feed(spark, source, output, every)
+    registry = KeyedTable(spark, f"{feed.output}/path_registry", _PAIR, _REGISTRY)
+    files = feed.read("run_files", schema.RUN_FILES, spread_by="file_path")
     nodes = walk(parse_documents(files.where(is_run_file())).select("file_path", "landed_at", "doc"))
 
     def register(sightings: DataFrame, batch: int) -> None:
@@ -66,9 +66,9 @@ def stream_new_paths(
             "file_path AS first_file_path",
         )
         registry.overwrite(_combine(per_file.unionByName(known)), batch)
-        append_batch(registry.read(before=batch + 1).join(known, _PAIR, "left_anti"), f"{output}/new_paths", batch)
+        append_batch(registry.read(before=batch + 1).join(known, _PAIR, "left_anti"), f"{feed.output}/new_paths", batch)
 
-    run_stream(spark, nodes.select("file_path", "landed_at", *_PAIR).writeStream.foreachBatch(register), output, every)
+    feed.run(nodes.select("file_path", "landed_at", *_PAIR).writeStream.foreachBatch(register))
     return registry.read()
 
 

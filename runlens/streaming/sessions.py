@@ -13,8 +13,8 @@ from runlens.operators.salting import SALTS_IN_USE, join_back
 from runlens.sources.keyed_table import KeyedTable
 from runlens.sources.sinks import append_batch, read_stored
 from runlens.sources.tables import upload_schema
-from runlens.sources.workspace import cached, scratch_folder
-from runlens.streaming.feed import read_feed, run_stream
+from runlens.sources.workspace import cached
+from runlens.streaming.feed import Feed
 
 __all__ = ["stream_play_sessions"]
 
@@ -33,10 +33,10 @@ def stream_play_sessions(
     A batch recomputes only the sessions next to its uploads, from the few columns kept in
     ``session_uploads``. A session that was merged into another keeps its key with nulls in all else.
     """
-    output = output or scratch_folder(spark)
-    history = f"{output}/session_uploads"
-    table = KeyedTable(spark, f"{output}/play_sessions", _KEY, _SESSIONS)
-    uploads = read_feed(spark, source, "run_uploads", upload_schema("profile_id", "start_time", "win"), output)
+    feed = Feed(spark, source, output, every)
+    history = f"{feed.output}/session_uploads"
+    table = KeyedTable(spark, f"{feed.output}/play_sessions", _KEY, _SESSIONS)
+    uploads = feed.read("run_uploads", upload_schema("profile_id", "start_time", "win"))
     plays = uploads.where(f"NOT is_delete AND profile_id IS NOT NULL AND {IS_DATED}").selectExpr(
         "upload_id", "run_id", "profile_id", "start_time", "win", f"start_time DIV {SESSION_GAP_SECONDS} AS slot"
     )
@@ -48,7 +48,7 @@ def stream_play_sessions(
             members = read_stored(spark, history, plays.schema).join(slots, _SLOT, "left_semi")
             table.replace(sessionize(members).join(touched.select(*_KEY), _KEY, "full"), batch)
 
-    run_stream(spark, plays.writeStream.foreachBatch(merge), output, every)
+    feed.run(plays.writeStream.foreachBatch(merge))
     return _current(table.read())
 
 

@@ -14,8 +14,8 @@ from runlens.schema import CHARACTER_FIELD, POINT_TYPE_FIELD, state_fields
 from runlens.sources.keyed_table import KeyedTable
 from runlens.sources.sinks import side_by_side
 from runlens.sources.tables import upload_schema
-from runlens.sources.workspace import cached, scratch_folder
-from runlens.streaming.feed import read_feed, run_stream
+from runlens.sources.workspace import cached
+from runlens.streaming.feed import Feed
 
 __all__ = ["stream_daily_outcomes", "stream_floor_state", "stream_win_rates"]
 
@@ -33,13 +33,13 @@ def stream_floor_state(
 
     Every version of a run is kept under its ``upload_id``; deletes neither add nor remove rows.
     """
-    output = output or scratch_folder(spark)
-    path = f"{output}/upload_floor_state"
+    feed = Feed(spark, source, output, every)
+    path = f"{feed.output}/upload_floor_state"
     columns = upload_schema(POINT_TYPE_FIELD, *state_fields(*_STREAMED_STATE))
-    uploads = read_feed(spark, source, "run_uploads", columns, output)
+    uploads = feed.read("run_uploads", columns)
     first_deliveries = uploads.where("NOT is_delete").dropDuplicates(["upload_id"])
     states = timeline.floor_state(first_deliveries, ["upload_id", "run_id"], _STREAMED_STATE)
-    run_stream(spark, states.writeStream.format("parquet").option("path", path), output, every)
+    feed.run(states.writeStream.format("parquet").option("path", path))
     return spark.read.schema(states.schema).parquet(path)
 
 
@@ -47,8 +47,8 @@ def stream_daily_outcomes(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep ``daily_outcomes``, the uploads counted by the UTC day of their run, and return it."""
-    output = output or scratch_folder(spark)
-    uploads = read_feed(spark, source, "run_uploads", upload_schema("start_time", "was_abandoned", "win"), output)
+    feed = Feed(spark, source, output, every)
+    uploads = feed.read("run_uploads", upload_schema("start_time", "was_abandoned", "win"))
     days = (
         uploads.where(f"NOT is_delete AND {IS_DATED}")
         .dropDuplicates(["upload_id"])
@@ -64,8 +64,8 @@ def stream_daily_outcomes(
             )
         )
     )
-    table = KeyedTable(spark, f"{output}/daily_outcomes", ["day"], days.schema)
-    run_stream(spark, days.writeStream.outputMode("complete").foreachBatch(table.overwrite), output, every)
+    table = KeyedTable(spark, f"{feed.output}/daily_outcomes", ["day"], days.schema)
+    feed.run(days.writeStream.outputMode("complete").foreachBatch(table.overwrite))
     return table.read()
 
 
@@ -77,8 +77,8 @@ def stream_win_rates(
     ``run_versions`` remembers what each run contributes. When a later upload replaces or withdraws a run,
     that contribution is taken back, so a batch adjusts the totals instead of counting everything again.
     """
-    output = output or scratch_folder(spark)
-    uploads = read_feed(spark, source, "run_uploads", upload_schema("ascension", "win", CHARACTER_FIELD), output)
+    feed = Feed(spark, source, output, every)
+    uploads = feed.read("run_uploads", upload_schema("ascension", "win", CHARACTER_FIELD))
     contributions = uploads.selectExpr(
         *VERSION_COLUMNS,
         f"{CHARACTER} AS character",
@@ -86,8 +86,8 @@ def stream_win_rates(
         "win",
         f"NOT is_delete AND {IS_SOLO} AND {IS_DECIDED} AS counts",
     )
-    versions = KeyedTable(spark, f"{output}/run_versions", ["run_id"], contributions.schema)
-    rates = KeyedTable(spark, f"{output}/win_rates", _SETUP, _WIN_RATES)
+    versions = KeyedTable(spark, f"{feed.output}/run_versions", ["run_id"], contributions.schema)
+    rates = KeyedTable(spark, f"{feed.output}/win_rates", _SETUP, _WIN_RATES)
 
     def adjust(arrived: DataFrame, batch: int) -> None:
         with cached(superseding_uploads(arrived, versions.read_all_versions(before=batch))) as added:
@@ -95,7 +95,7 @@ def stream_win_rates(
             adjusted = _adjusted_rates(rates.read(before=batch), added, taken_back)
             side_by_side(spark, lambda: rates.overwrite(adjusted, batch), lambda: versions.replace(added, batch))
 
-    run_stream(spark, contributions.writeStream.foreachBatch(adjust), output, every)
+    feed.run(contributions.writeStream.foreachBatch(adjust))
     return rates.read()
 
 

@@ -55,6 +55,16 @@ def test_only_small_tables_are_repartitioned(spark, many_files, odd_folder):
     assert "Exchange" not in plan(read_archive(spark, many_files))
 
 
+def test_a_large_table_in_one_row_group_is_repartitioned(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr("runlens.sources.tables._SMALLEST_SPLIT", 1)
+    assert "Exchange" in plan(read_archive(spark, odd_folder))
+
+
+def test_the_path_index_shuffles_documents_and_not_their_values(spark, many_files):
+    exchanges = re.findall("Exchange.*", plan(profiling.walk_paths(spark, many_files)))
+    assert len(exchanges) == 1 and "key_path" not in exchanges[0]
+
+
 def test_scans_read_only_the_fields_in_use(spark, many_files, capsys):
     assert "raw_bytes" not in plan(extraction.run_local_time(spark, many_files))
     analysis.floor_progression(spark, many_files).explain("formatted")

@@ -111,6 +111,25 @@ def test_run_stream_resumes_and_reads_only_new_files(spark, odd_folder, tmp_path
     assert part_files(tmp_path / "run_summary" / "batch=0") == first_batch
 
 
+def test_a_running_stream_takes_up_files_that_land_later(spark, tmp_path, monkeypatch):
+    first, *later = made_up.file_rows({f"p/{number}.run": "{}" for number in range(3)})
+    source = made_up.deliver(tmp_path / "source", "run_files", [first])
+    append_batch = files.append_batch
+
+    def append_and_deliver(rows, path, batch):
+        append_batch(rows, path, batch)
+        if path.endswith("run_summary"):
+            if batch == 1:
+                raise Stopped(path)
+            for file in later:
+                made_up.deliver(tmp_path / "source", "run_files", [file])
+
+    monkeypatch.setattr(files, "append_batch", append_and_deliver)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        files.stream_run_summary(spark, source, str(tmp_path), every="1 second")
+    assert spark.read.parquet(f"{tmp_path}/run_summary").count() == 3
+
+
 def test_each_new_path_is_reported_once(spark, odd_folder, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         stop_after_writing(patch, "new_paths/batch=1")
