@@ -46,8 +46,14 @@ def type_label(value: str) -> str:
     return f"CASE WHEN {is_dict(value)} THEN 'dict' WHEN {is_list(value)} THEN 'list' ELSE {scalar} END"
 
 
+def kind_of(value: str) -> str:
+    """Like ``schema_of_variant``, which can overflow the stack on a deep container, but without its inside."""
+    kind = f"schema_of_variant({value})"
+    return f"CASE WHEN {is_dict(value)} THEN 'OBJECT' WHEN {is_list(value)} THEN 'ARRAY' ELSE {kind} END"
+
+
 def label_of_kind(kind: str, string: str) -> str:
-    """The label that goes with a ``schema_of_variant``. ``string`` is the value, if that says it is one."""
+    """The label that goes with a value's ``kind_of``. ``string`` is the value, if that says it is one."""
     return f"""
         CASE WHEN {kind} = 'BIGINT' THEN 'int'
              WHEN {kind} = 'STRING' THEN
@@ -95,7 +101,7 @@ def as_double(value: str) -> str:
 
 def as_boolean(value: str) -> str:
     """A JSON boolean, else null. A plain cast would also take ``1`` and ``"yes"``."""
-    return f"IF(schema_of_variant({value}) = 'BOOLEAN', to_json({value}) = 'true', NULL)"
+    return f"CASE to_json({value}) WHEN 'false' THEN false WHEN 'true' THEN true END"
 
 
 def member_path(parent: str, key: str) -> str:

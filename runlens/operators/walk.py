@@ -10,7 +10,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from runlens.functions.json_values import element_path, label_of_kind, member_path, scalar_text, type_label
+from runlens.functions.json_values import element_path, kind_of, label_of_kind, member_path, scalar_text, type_label
 from runlens.functions.sql import flat_map
 from runlens.operators.documents import with_children
 
@@ -55,7 +55,10 @@ def walk(
             rows = rows.where(_IS_MEMBER_OR_FIRST)
         rows = rows.selectExpr(*kept, *_STEP_DOWN)
 
-    leaves = rows.selectExpr("*", "schema_of_variant(value) AS kind").selectExpr(
+    # Unless the walk stopped short of it, a leaf has nothing inside, and its schema is the quickest test.
+    may_be_cut_off = "true" if enter else f"level = {max_level}"
+    kind = f"IF({may_be_cut_off}, {kind_of('value')}, schema_of_variant(value)) AS kind"
+    leaves = rows.selectExpr("*", kind).selectExpr(
         "*", "IF(kind = 'STRING', CAST(value AS string), NULL) AS string"
     )
     leaf = f"struct(key_path, level, {label_of_kind('kind', 'string')} AS type, value)"

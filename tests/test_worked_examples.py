@@ -151,6 +151,20 @@ def test_coverage_has_no_depth_limit(spark, corpus):
     assert_same_rows(coverage.select("max_level"), [(level,) for level in range(1, 400)])
 
 
+def test_the_deepest_readable_document_stops_no_job(spark, corpus):
+    def nested(depth):
+        return '{"a":' * depth + "1" + "}" * depth
+
+    keys = ("win", "ascension", "game_mode", "acts", "players")
+    deepest = "{" + ",".join(f'"{key}":{nested(998)}' for key in keys) + "}"
+    source = corpus({"p/1.run": deepest, "p/2.run": nested(1000)})
+    runs = extraction.extract_runs(spark, source).select("file_path", "win", "ascension", "game_mode")
+    assert_same_rows(runs, [("p/1.run", None, None, nested(998))])
+    assert_same_rows(profiling.key_values(spark, source).select("key", "value"), [(key, nested(998)) for key in keys])
+    assert_same_rows(profiling.schema_violations(spark, source).select("key_path"), [(key,) for key in keys])
+    assert profiling.path_coverage(spark, source).count() == len(keys) * 999
+
+
 def test_walk_refuses_an_unknown_list_mode(spark):
     with pytest.raises(ValueError, match="last"):
         walk(spark.range(1), arrays="last")
