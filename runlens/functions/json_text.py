@@ -9,31 +9,45 @@ wrapped in a list that must end in a known element, and those numbers travel as
 import secrets
 import string
 
-from runlens.functions.sql import let
+from runlens.functions.float_text import plain_decimal
 
 # Random, like a MIME boundary, so that no document holds them. They differ from one application to the
 # next, so store the text of documents and not their VARIANT.
 NUMBER_MARK = f"§{secrets.token_hex(8)}"
 _END_MARK = secrets.token_hex(8)
 
-# Java skips characters several times faster when they are listed than when they are ranges or ``\D``.
+# The patterns below use possessive quantifiers, so that Java matches long texts in a loop and not by recursion.
+
+# Java skips characters several times faster when they are listed than when they are given as ranges.
 _USUAL_NON_DIGITS = rf'(?>[{string.ascii_letters}_.,:"{{}}\[\] \r\n\t]*)'
-_SHORT_INTEGER = r"\d{1,38}+(?!\d|[.eE][-+]?\d++\s*+(?:[,\]}]|\z))"
-# The quantifiers are possessive so that Java matches long texts in a loop rather than by recursion.
-_ONLY_SHORT_INTEGERS = rf"^{_USUAL_NON_DIGITS}(?:(?:{_SHORT_INTEGER}|\D){_USUAL_NON_DIGITS})*+\z"
-_NUMBER_OR_REST = (
-    r'(?s)(?:[^"\d-]+|"(?:[^"\\]+|\\.)*+"?|-?\d{1,38}+(?![-+.\deE]))++'
-    r"|[-\d][-+.\deE]*+(?:\s*+:)?"
-)
-_INTEGER = r"^-?[1-9]\d{38,}+\z"
+_OTHER_NON_DIGIT = r"[^\d\x{FFFD}]"
+# A fraction or exponent counts only where a JSON value can end, which spares strings such as "v1.10.0".
+_END_OF_FLOAT = r"[.eE][-+]?\d++\s*+(?:[,\]}]|\z)"
+_HARMLESS_DIGITS = rf"\d{{1,38}}+(?!\d|{_END_OF_FLOAT})"
+_ORDINARY = rf"^{_USUAL_NON_DIGITS}(?:(?:{_HARMLESS_DIGITS}|{_OTHER_NON_DIGIT}){_USUAL_NON_DIGITS})*+\z"
+
+# These cut a text into pieces: stretches that stay as they are, and single numbers that may need a mark.
+_STRING = r'"(?:[^"\\]+|\\.)*+"?'
+_SHORT_INTEGER = r"-?\d{1,38}+(?![-+.\deE])"
+_STRETCH = rf'(?:[^"\d-]+|{_STRING}|{_SHORT_INTEGER})++'
+# A colon after a number joins its piece, or quoting the number would turn it into a valid key.
+_NUMBER = r"[-\d][-+.\deE]*+(?:\s*+:)?"
+_PIECE = f"(?s){_STRETCH}|{_NUMBER}"
+
+_LONG_INTEGER = r"^-?[1-9]\d{38,}+\z"
 _FLOAT = r"^-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?\z"
 # Up to 15 digits always survive the trip through a double, so such a text is already the shortest.
 _SHORT_PLAIN_FLOAT = r"^-?(?=.{3,16}\z)(?:0|[1-9]\d*)\.(?:0|\d*[1-9])\z"
 
 
+def is_ordinary(text: str) -> str:
+    """True only if ``text`` has no number to mark and no invalid UTF-8, which reads as U+FFFD. Most texts pass."""
+    return f"{text} RLIKE r'{_ORDINARY}'"
+
+
 def parse_wrapped(text: str) -> str:
     """Parse ``text`` as the first element of a list; see ``holds_one_value``."""
-    return f"""try_parse_json(concat('[', {_mark_numbers(text)}, ',"{_END_MARK}"]'))"""
+    return f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
 
 
 def holds_one_value(wrapped: str) -> str:
@@ -41,41 +55,10 @@ def holds_one_value(wrapped: str) -> str:
     return f"try_variant_get({wrapped}, '$[1]', 'string') = '{_END_MARK}'"
 
 
-def _mark_numbers(text: str) -> str:
+def mark_numbers(text: str) -> str:
     """Quote and mark floats and very long integers. Malformed numbers stay, and fail the parse."""
     piece = f"""
-        CASE WHEN piece RLIKE r'{_SHORT_PLAIN_FLOAT}|{_INTEGER}' THEN concat('"{NUMBER_MARK}', piece, '"')
-             WHEN piece RLIKE r'{_FLOAT}' THEN concat('"{NUMBER_MARK}', {_plain_decimal("piece")}, '"')
+        CASE WHEN piece RLIKE r'{_SHORT_PLAIN_FLOAT}|{_LONG_INTEGER}' THEN concat('"{NUMBER_MARK}', piece, '"')
+             WHEN piece RLIKE r'{_FLOAT}' THEN concat('"{NUMBER_MARK}', {plain_decimal("piece")}, '"')
              ELSE piece END"""
-    marked = f"array_join(transform(regexp_extract_all({text}, r'{_NUMBER_OR_REST}', 0), piece -> {piece}), '')"
-    return f"IF({text} RLIKE r'{_ONLY_SHORT_INTEGERS}', {text}, {marked})"
-
-
-def _plain_decimal(number: str) -> str:
-    """The shortest decimal, with a fraction and no exponent, that gives the same double as ``number``."""
-    padded = """
-        IF(best.point > 0,
-           concat(rpad(best.digits, best.point, '0'), '.', substr(best.digits, best.point + 1)),
-           concat('0.', repeat('0', -best.point), best.digits))"""
-    plain = rf"regexp_replace({let('best', _shortest_digits(number), padded)}, r'\.\z', '.0')"
-    size = f"CASE abs(CAST({number} AS double)) WHEN 0 THEN '0.0' WHEN double('inf') THEN 'inf' ELSE {plain} END"
-    return f"concat(IF(startswith({number}, '-'), '-', ''), {size})"
-
-
-def _shortest_digits(number: str) -> str:
-    """The fewest significant ``digits`` that identify a double, and the place of the ``point`` among them."""
-    size = f"abs(CAST({number} AS double))"
-    # Of 15 digits the spare ones are zeros, except in the tiniest doubles, which hold fewer.
-    precisions = f"sequence(IF({size} < 1e-307, 0, 14), 16)"
-    printed = f"transform({precisions}, places -> format_string(concat('%.', places, 'e'), {size}))"
-    # Java 17 can misround the last digit of large doubles, so there the digits as written win a tie.
-    written = f"array(lower(trim(LEADING '-' FROM {number})))"
-    spellings = f"IF({size} < 1e17, concat({printed}, {written}), concat({written}, {printed}))"
-    faithful = f"filter({spellings}, spelling -> CAST(spelling AS double) = {size})"
-
-    digits = "trim(LEADING '0' FROM replace(substring_index(spelling, 'e', 1), '.', ''))"
-    significant = f"trim(TRAILING '0' FROM {digits})"
-    exponent = "coalesce(try_cast(split_part(spelling, 'e', 2) AS int), 0)"
-    point = rf"{exponent} + length({digits}) - length(regexp_extract(spelling, r'\.(\d+)'))"
-    ranked = f"struct(length({significant}), rank, {significant} AS digits, {point} AS point)"
-    return f"array_min(transform({faithful}, (spelling, rank) -> {ranked}))"
+    return f"array_join(transform(regexp_extract_all({text}, r'{_PIECE}', 0), piece -> {piece}), '')"

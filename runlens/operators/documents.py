@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from runlens.functions import json_values
-from runlens.functions.json_text import holds_one_value, parse_wrapped
+from runlens.functions.json_text import holds_one_value, is_ordinary, mark_numbers, parse_wrapped
 from runlens.functions.sql import exprs, literal, quoted
 from runlens.functions.typed import typed_field
 from runlens.operators.rows import compute_once
+from runlens.schema import RUN_SUFFIX
 
-RUN_SUFFIX = ".run"
 FILE_NAME = "substring_index(file_path, '/', -1)"
 
 
@@ -34,8 +34,11 @@ def parse_documents(rows: DataFrame, column: str = "raw_bytes") -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = f"CAST({quoted(column)} AS string)"
-    checked = rows.selectExpr("*", f"is_valid_utf8({text}) AS is_utf8")
-    wrapped = checked.selectExpr("*", f"IF(is_utf8, {parse_wrapped(text)}, NULL) AS wrapped")
+    checked = rows.selectExpr("*", f"{is_ordinary(text)} AS is_ordinary").selectExpr(
+        "*", f"is_ordinary OR is_valid_utf8({text}) AS is_utf8"
+    )
+    prepared = f"CASE WHEN is_ordinary THEN {text} WHEN is_utf8 THEN {mark_numbers(text)} END"
+    wrapped = checked.selectExpr("*", f"{parse_wrapped(prepared)} AS wrapped")
     unwrapped = with_children(wrapped, f"IF({holds_one_value('wrapped')}, wrapped, NULL)")
     return unwrapped.where("coalesce(child_index, 0) = 0").selectExpr(
         *map(quoted, rows.columns),

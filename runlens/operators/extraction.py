@@ -10,7 +10,6 @@ from runlens.functions import runs
 from runlens.functions.json_values import OPAQUE_LIST, as_bigint, is_dict, is_truthy, type_label
 from runlens.operators.documents import (
     FILE_NAME,
-    RUN_SUFFIX,
     array_length,
     is_run_file,
     parse_documents,
@@ -40,7 +39,7 @@ _HISTORY = "$.map_point_history"
 
 def run_timestamp(files: DataFrame) -> DataFrame:
     """Add ``file``, the name, and ``date``, which is null unless the name is an epoch second."""
-    stem = f"replace({FILE_NAME}, '{RUN_SUFFIX}', '')"
+    stem = f"replace({FILE_NAME}, '{schema.RUN_SUFFIX}', '')"
     seconds = f"try_cast({stem} AS bigint)"
     in_range = f"{seconds} BETWEEN {runs.FIRST_EPOCH_SECOND} AND {runs.LAST_EPOCH_SECOND}"
     date = rf"timestamp_seconds(IF({stem} RLIKE r'^[-+]?[0-9]+\z' AND {in_range}, {seconds}, NULL))"

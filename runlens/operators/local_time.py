@@ -21,7 +21,8 @@ def run_local_time(files: DataFrame, profiles: DataFrame) -> DataFrame:
     """Give each run file whose name is an epoch second that instant in its owner's time zone.
 
     The zone is UTC where the profile is missing or its zone is not exactly an IANA name. Such profiles
-    are filtered out ahead of the join; the contents of the files are never read.
+    are filtered out ahead of the join, and the contents of the files are never read. The join is the last
+    shuffle, so where the zones are too many to broadcast, adaptive execution splits a hot profile.
     """
     zones = profiles.where(F.array_contains(_zone_names(profiles.sparkSession), F.col("time_zone")))
     dated = run_timestamp(files.where(is_run_file())).where("date IS NOT NULL")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from runlens.functions.runs import FLOOR_COUNT, POINTS, named_offers
 from runlens.functions.sql import exprs, flat_map
 from runlens.operators.cohorts import decided_solo_runs
+from runlens.operators.outcomes import WIN_TOTALS
 from runlens.schema import NO_CAUSE
 
 
@@ -30,9 +31,7 @@ def character_scorecard(runs: DataFrame) -> DataFrame:
     )
     return per_killer.groupBy("character").agg(
         *exprs(
-            "sum(runs) AS runs",
-            "sum(wins) AS wins",
-            "sum(wins) / sum(runs) AS win_rate",
+            *WIN_TOTALS,
             "sum(floors) / sum(runs) AS mean_floors",
             "try_divide(sum(gold), sum(runs_with_gold)) AS mean_last_gold",
             "try_divide(sum(picked), sum(offered)) AS pick_rate",

@@ -9,16 +9,9 @@ from pyspark.sql.types import StructType
 from runlens import schema
 from runlens.functions.sql import quoted
 from runlens.operators import extraction, local_time, summaries, timeline
-from runlens.operators.documents import (
-    FILE_NAME,
-    RUN_SUFFIX,
-    is_run_file,
-    read_typed,
-    require_objects,
-    unusable,
-    usable,
-)
+from runlens.operators.documents import FILE_NAME, is_run_file, read_typed, require_objects, unusable, usable
 from runlens.plans.profiling import read_documents
+from runlens.schema import RUN_SUFFIX
 from runlens.sources.sinks import read_stored, side_by_side, write_csv, write_table
 from runlens.sources.storage import Location
 from runlens.sources.tables import FileSource, read_files, read_profiles, read_tree, table_path

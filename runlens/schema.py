@@ -37,6 +37,9 @@ STATE_FIELDS = (
     "max_hp_lost",
 )
 
+# The ending of the files in which the game saves runs.
+RUN_SUFFIX = ".run"
+
 # The identifier the game writes where nothing ended a run.
 NO_CAUSE = "NONE.NONE"
 

@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.operators.documents import RUN_SUFFIX
+from runlens.schema import RUN_SUFFIX
 from runlens.sources.sinks import small_table
 from runlens.sources.workspace import spread
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runlens.sources.sinks import small_table
+from runlens.sources.sinks import small_table, write_marked
 from runlens.sources.storage import Location
 
 _BATCH_OF_ROW = "CAST(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1) AS bigint)"
@@ -14,21 +14,22 @@ _BATCH_OF_ROW = "CAST(substring_index(substring_index(_metadata.file_path, '/',
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows that a batch replaces by key, at a cost that follows the batch and not the table.
+    """Rows that a batch replaces by key without rewriting the others.
 
     Each batch writes a folder of its own, either ``<batch>-full`` with the whole table or
     ``<batch>-changes``, and never touches an earlier one. A folder counts once Spark has committed it, so
     a batch that stops halfway is invisible, and running it again just rewrites its folder. Folders before
     the latest full one are no longer read and can be left to a retention policy.
 
-    A key may have many rows. Keys are never null and never removed: mark a withdrawn key in a column.
-    There must be one writer at a time.
+    A key may have many rows, and a key that is replaced is never null. To remove a key, replace it by a row
+    that fails the condition ``exists``. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     key: list[str]
     schema: StructType | str
+    exists: str = "true"
     max_changes: int = 16
 
     def next_batch(self) -> int:
@@ -38,7 +39,7 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that stood before batch ``before``."""
         folders = self._live_folders(before)
-        rows = self._scan(folders)
+        rows = self._scan(folders).where(self.exists)
         if len(folders) < 2:
             return rows
         newest = self._scan(folders[1:]).groupBy(*self.key).agg(F.expr(f"max({_BATCH_OF_ROW}) AS newest"))
@@ -51,7 +52,7 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table as of ``batch``."""
-        rows.write.parquet(f"{self.path}/{batch:08d}-full", mode="overwrite")
+        write_marked(rows, f"{self.path}/{batch:08d}-full")
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Put ``rows`` in place of all stored rows with the same keys.
@@ -59,7 +60,7 @@ class KeyedTable:
         After ``max_changes`` such batches the table is written in full again, which keeps reading cheap.
         """
         if 0 < len(self._live_folders(batch)) <= self.max_changes:
-            rows.write.parquet(f"{self.path}/{batch:08d}-changes", mode="overwrite")
+            write_marked(rows, f"{self.path}/{batch:08d}-changes")
         else:
             untouched = self.read(before=batch).join(rows.select(*self.key), self.key, "left_anti")
             self.overwrite(rows.unionByName(untouched), batch)

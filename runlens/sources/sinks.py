@@ -36,6 +36,12 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_marked(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
+    """Store ``rows`` with the ``_SUCCESS`` file that shows a finished write, even if the cluster omits it."""
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "maxRecordsPerFile": rows_per_file}
+    rows.write.options(**options).parquet(path, mode="overwrite")
+
+
 def append_batch(rows: DataFrame, path: str, batch: int) -> DataFrame:
     """Add a numbered batch to a table and return its stored rows. The same number again replaces them."""
     return write_table(rows, f"{path}/batch={batch}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from runlens import schema
-from runlens.operators.documents import RUN_SUFFIX
+from runlens.schema import RUN_SUFFIX
 from runlens.sources.folders import scan_folder, scan_tree, without_paths
 from runlens.sources.storage import Location
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from runlens.session import preferring
+from runlens.sources.sinks import write_marked
 from runlens.sources.storage import Location
 from runlens.sources.tables import table_path
 from runlens.sources.workspace import scratch_folder
@@ -60,8 +61,7 @@ class Feed:
         parts = f"{self.output}/feed"
         if not Location(self._spark, f"{parts}/_SUCCESS").exists():
             whole = self._spark.read.schema(schema).parquet(path)
-            rows_per_file = max(1, math.ceil(whole.count() / _LEAST_BATCHES))
-            whole.write.option("maxRecordsPerFile", rows_per_file).parquet(parts, mode="overwrite")
+            write_marked(whole, parts, rows_per_file=math.ceil(whole.count() / _LEAST_BATCHES))
         return parts
 
     def _files_per_batch(self, path: str) -> int:

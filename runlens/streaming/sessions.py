@@ -31,11 +31,11 @@ def stream_play_sessions(
     """Keep ``play_sessions`` current and return it. However late an upload is, it can join two sessions.
 
     A batch recomputes only the sessions next to its uploads, from the few columns kept in
-    ``session_uploads``. A session that was merged into another keeps its key with nulls in all else.
+    ``session_uploads``. A session that is merged into another is removed from the table.
     """
     feed = Feed(spark, source, output, every)
     history = f"{feed.output}/session_uploads"
-    table = KeyedTable(spark, f"{feed.output}/play_sessions", _KEY, _SESSIONS)
+    table = KeyedTable(spark, f"{feed.output}/play_sessions", _KEY, _SESSIONS, exists="uploads IS NOT NULL")
     uploads = feed.read("run_uploads", upload_schema("profile_id", "start_time", "win"))
     plays = uploads.where(f"NOT is_delete AND profile_id IS NOT NULL AND {IS_DATED}").selectExpr(
         "upload_id", "run_id", "profile_id", "start_time", "win", f"start_time DIV {SESSION_GAP_SECONDS} AS slot"
@@ -43,17 +43,13 @@ def stream_play_sessions(
 
     def merge(arrived: DataFrame, batch: int) -> None:
         new_slots = append_batch(arrived, history, batch).select(*_SLOT).distinct()
-        with cached(_touched(_current(table.read(before=batch)), new_slots)) as touched:
+        with cached(_touched(table.read(before=batch), new_slots)) as touched:
             slots = _slots(touched, margin=0).select(*_SLOT).union(new_slots)
             members = read_stored(spark, history, plays.schema).join(slots, _SLOT, "left_semi")
             table.replace(sessionize(members).join(touched.select(*_KEY), _KEY, "full"), batch)
 
     feed.run(plays.writeStream.foreachBatch(merge))
-    return _current(table.read())
-
-
-def _current(sessions: DataFrame) -> DataFrame:
-    return sessions.where("uploads IS NOT NULL")
+    return table.read()
 
 
 def _slots(sessions: DataFrame, margin: int) -> DataFrame:

@@ -172,6 +172,8 @@ def odd_uploads(size: int = 150) -> list[dict]:
 ODD_CONTENTS = [
     (b'{"seed": "\xff"}', "bad_encoding"),
     (b'"\xed\xa0\x80"', "bad_encoding"),
+    (b'"\xc0\xaf"', "bad_encoding"),
+    (b"{}\xe2\x82", "bad_encoding"),
     (b"", "bad_json"),
     (b" \n", "bad_json"),
     (b'{"a":', "bad_json"),
@@ -200,6 +202,7 @@ ODD_CONTENTS = [
     (b'{"acts": 1.5}', "bad_acts"),
     (b'{"acts": false}', "bad_acts"),
     (b" {}\r\n", None),
+    ('{"seed": "\ufffd"}'.encode(), None),
     ('{"acts": "a🎲c", "map_point_history": "text"}'.encode(), None),
     (b'{"acts": {"a": 1, "a": 2, "b": 3}, "map_point_history": -0.0}', None),
     (b'{"map_point_history": {}, "never": []}', None),

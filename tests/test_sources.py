@@ -125,6 +125,16 @@ def test_keyed_table_replaces_all_rows_of_a_key_across_compactions(spark, tmp_pa
     assert sorted(path.name for path in (tmp_path / "table").glob("*-full")) == ["00000000-full", "00000003-full"]
 
 
+def test_keyed_table_forgets_removed_keys_and_needs_no_default_marker(spark, tmp_path):
+    columns = "id int, note string"
+    table = KeyedTable(spark, str(tmp_path), ["id"], columns, exists="note IS NOT NULL", max_changes=1)
+    with preferring(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        for batch, rows in enumerate([[(1, "a"), (2, "b")], [(1, None)], [(3, "c")]]):
+            table.replace(small_table(spark, rows, columns), batch)
+    assert_same_rows(table.read(before=2), [(2, "b")])
+    assert_same_rows(table.read_all_versions(), [(2, "b"), (3, "c")])
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark):
     files = workspace.stage(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
