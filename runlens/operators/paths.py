@@ -20,9 +20,9 @@ def with_examples(nodes: DataFrame) -> DataFrame:
     return nodes.selectExpr("* EXCEPT (value, text)", f"{example} AS example_value")
 
 
-def path_profile(nodes: DataFrame) -> DataFrame:
-    """The distinct paths with their type and level. A path with two types has two rows."""
-    return nodes.select(*PROFILE_COLUMNS).distinct()
+def path_profile(nodes: DataFrame, *by: str) -> DataFrame:
+    """The distinct paths with their type and level, for each value of the SQL expressions ``by``."""
+    return nodes.selectExpr(*PROFILE_COLUMNS, *by).distinct()
 
 
 def path_examples(examples: DataFrame) -> DataFrame:
@@ -51,9 +51,8 @@ def merge_profiles(*profiles: DataFrame) -> DataFrame:
 def monthly_profiles(nodes: DataFrame) -> DataFrame:
     """One path profile for each UTC ``month`` of ``landed_at``."""
     day = "date_from_unix_date(CAST(floor(unix_seconds(landed_at) / 86400) AS int))"
-    return nodes.selectExpr(*PROFILE_COLUMNS, f"trunc({day}, 'month') AS start").distinct().selectExpr(
-        *PROFILE_COLUMNS, "date_format(start, 'yyyy-MM') AS month"
-    )
+    profiles = path_profile(nodes, f"trunc({day}, 'month') AS start")
+    return profiles.selectExpr(*PROFILE_COLUMNS, "date_format(start, 'yyyy-MM') AS month")
 
 
 def path_catalog(monthly: DataFrame) -> DataFrame:

@@ -150,12 +150,12 @@ def path_profile(
 def _publish_paths(name: str, parsed: DataFrame, depth: int, output: str | None, strict: bool) -> DataFrame:
     nodes = walk(parsed, depth, "first", with_root=True)
     # Only unusable files need their path, so the rows of all others collapse before they are stored.
-    found = nodes.selectExpr("IF(reason IS NULL, NULL, file_path) AS file_path", "reason", *paths.PROFILE_COLUMNS)
+    found = paths.path_profile(nodes, "IF(reason IS NULL, NULL, file_path) AS file_path", "reason")
 
     def summarize(rows: DataFrame) -> DataFrame:
-        return paths.path_profile(rows.where("level > 0"))
+        return rows.where("level > 0").select(*paths.PROFILE_COLUMNS)
 
-    return _publish(name, found.distinct(), summarize, paths.PROFILE_COLUMNS, output, strict)
+    return _publish(name, found, summarize, paths.PROFILE_COLUMNS, output, strict)
 
 
 def path_examples(

@@ -20,11 +20,20 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_TASKS_PER_CORE = 4
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("runlens").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Spark's 200 shuffle partitions would leave a large cluster idle. Adaptive execution merges any excess.
+    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    if tasks > 200 and all(spark.conf.get(name, None) is None for name in (SHUFFLE_PARTITIONS, _INITIAL_PARTITIONS)):
+        spark.conf.set(_INITIAL_PARTITIONS, str(tasks))
+    return spark
 
 
 @contextmanager

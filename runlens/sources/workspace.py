@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +27,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create a folder of its own under the shared one; it is removed when the application ends."""
-    path = f"{shared_folder(spark)}/runlens-{uuid.uuid4().hex}"
+    """An unused path under the shared folder. What is written there is removed when the application ends."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+@cache
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    path = f"{parent}/runlens-{uuid.uuid4().hex}"
     Location(spark, path).make_temporary_folder()
     return path
 
@@ -38,7 +44,7 @@ def stage(rows: DataFrame) -> DataFrame:
     For a result that is read several times. Unlike a cache it survives lost executors, and the planner
     sees its real size when it chooses between a broadcast and a shuffle.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return write_table(rows, scratch_folder(rows.sparkSession))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

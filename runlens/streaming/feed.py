@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from runlens.session import preferring
+from runlens.session import SHUFFLE_PARTITIONS, preferring
 from runlens.sources.sinks import write_marked
 from runlens.sources.storage import Location
 from runlens.sources.tables import table_path
@@ -47,7 +47,7 @@ class Feed:
         """Start the stream and wait for its end."""
         trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
         # The first start fixes the number of state partitions, and adaptive execution cannot correct it.
-        with preferring(self._spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(self._cores)}):
+        with preferring(self._spark, _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(self._cores)}):
             query = writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
         try:
             query.awaitTermination()

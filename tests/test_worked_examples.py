@@ -1,10 +1,13 @@
 """Small corpora whose results were worked out by hand. All file contents are made up."""
 
 import json
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql.types import ArrayType, StructType
 
+from runlens import schema
 from runlens.operators.documents import UnusableFileError
 from runlens.operators.paths import merge_profiles
 from runlens.operators.walk import walk
@@ -140,6 +143,26 @@ def test_path_reports_follow_first_elements_and_sort_by_code_point(spark, corpus
     assert [row["key_path"] for row in records(missed)] == ["l[].late"]
 
 
+def filled(data_type):
+    """A value of the type in which every field is set and every list has one element."""
+    if isinstance(data_type, StructType):
+        return {field.name: filled(field.dataType) for field in data_type}
+    if isinstance(data_type, ArrayType):
+        return [filled(data_type.elementType)]
+    return {"string": "A.B", "long": 1, "boolean": False}[data_type.typeName()]
+
+
+def test_a_plain_run_without_modifiers_or_potions_has_63_paths(spark, corpus):
+    run = filled(schema.RUN) | {"modifiers": []}
+    run["players"][0]["potions"] = []
+    source = corpus({"p/1.run": json.dumps(run)})
+    paths = records(profiling.path_profile(spark, source))
+    assert Counter(path["level"] for path in paths) == dict(enumerate([16, 3, 7, 5, 6, 18, 3, 3, 2], 1))
+    assert Counter(path["type"] for path in paths) == {"int": 22, "str": 16, "list": 13, "dict": 9, "bool": 3}
+    assert profiling.path_outline(spark, source).count() == 26
+    assert profiling.first_file_structure(spark, source).count() == 63
+
+
 @pytest.mark.parametrize("depth", [1, 14])
 def test_depth_is_inclusive(spark, corpus, depth):
     profile = profiling.path_profile(spark, corpus({"p/1.run": "[" * 20 + "]" * 20}), depth=depth)
