@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runlens.functions.sql import exprs
 from runlens.models.deck_blocks import CLUSTERS, cluster
 from runlens.operators.cohorts import drafted_decks
-from runlens.operators.salting import SALTS_IN_USE, join_back
+from runlens.operators.salting import join_back, salts_in_use
 from runlens.sources.workspace import stage
 
 _MAX_PASSES = 10
@@ -25,7 +25,7 @@ def deck_archetypes(runs: DataFrame, styles: int = 3, min_cards: int = 8, starti
     """
     members = stage(drafted_decks(runs, min_cards))
     decks = members.groupBy("character", "cards").agg(
-        *exprs("min(run_id) AS deck_id", "count(*) AS runs", "count_if(win) AS wins", SALTS_IN_USE)
+        *exprs("min(run_id) AS deck_id", "count(*) AS runs", "count_if(win) AS wins", salts_in_use())
     )
     assigned = stage(decks.join(_starting_point(decks, styles, starting_decks), "deck_id", "left"))
     nearest = "IF(is_anchor, archetype, CAST(array_position(distances, array_min(distances)) - 1 AS int))"

@@ -14,7 +14,7 @@ from runlens.functions.sql import exprs
 from runlens.models.deck_blocks import MATCHES, best_matches
 from runlens.operators.cohorts import drafted_decks
 from runlens.operators.ordering import earlier_chunks, split_in_order
-from runlens.operators.salting import SALTS_IN_USE, join_back
+from runlens.operators.salting import join_back, salts_in_use
 from runlens.sources.sinks import small_table
 from runlens.sources.workspace import spread, stage
 
@@ -35,7 +35,7 @@ def nearest_winning_deck(runs: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     ``SIMILARITY_SLACK`` of the best that any won run gives.
     """
     members = stage(drafted_decks(runs, min_cards=1))
-    decks = stage(members.groupBy(*_SAME_DECK).agg(*exprs("min(run_id) AS deck_id", SALTS_IN_USE)))
+    decks = stage(members.groupBy(*_SAME_DECK).agg(*exprs("min(run_id) AS deck_id", salts_in_use())))
     matches = _approximate_search(decks, members.where("NOT win"), block_size)
     if matches is None:
         matches = _exhaustive_search(decks, block_size)

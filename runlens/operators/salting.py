@@ -1,6 +1,6 @@
 """Give every row the result of its group, although one group may hold a large part of all rows.
 
-Each row has a salt that follows from its ``run_id``. The aggregate that forms the groups also notes the
+Each row has a salt that follows from its identity. The aggregate that forms the groups also notes the
 salts in use, and a group's result is repeated once for each of them. So a hot group meets its rows in many
 tasks, a group of one is not repeated at all, and no extra pass is needed to tell the two apart.
 """
@@ -9,12 +9,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-_SALT = "CAST(pmod(xxhash64(run_id), 1024) AS int)"
+SALTS = 1024
 
-SALTS_IN_USE = f"collect_set({_SALT}) AS salts"
 
+def salts_in_use(identity: str = "run_id") -> str:
+    """SQL for the aggregate that ``join_back`` needs in its groups."""
+    return f"collect_set({_salt(identity)}) AS salts"
 
-def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join ``rows`` to ``groups``, which has one row per ``keys`` with the aggregate ``SALTS_IN_USE``."""
+
+def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], identity: str = "run_id") -> DataFrame:
+    """Join ``rows`` to ``groups``, which has one row per ``keys`` with its ``salts_in_use``."""
     repeated = groups.selectExpr("* EXCEPT (salts)", "explode(salts) AS salt")
-    return rows.selectExpr("*", f"{_SALT} AS salt").join(repeated, [*keys, "salt"]).drop("salt")
+    return rows.selectExpr("*", f"{_salt(identity)} AS salt").join(repeated, [*keys, "salt"]).drop("salt")
+
+
+def _salt(identity: str) -> str:
+    return f"CAST(pmod(xxhash64({identity}), {SALTS}) AS int)"

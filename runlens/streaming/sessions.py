@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlens.functions.runs import IS_DATED
 from runlens.functions.sql import exprs
-from runlens.operators.salting import SALTS_IN_USE, join_back
+from runlens.operators.salting import join_back, salts_in_use
 from runlens.sources.keyed_table import KeyedTable
 from runlens.sources.sinks import append_batch, read_stored
 from runlens.sources.tables import upload_schema
@@ -35,18 +35,20 @@ def stream_play_sessions(
     """
     feed = Feed(spark, source, output, every)
     history = f"{feed.output}/session_uploads"
-    table = KeyedTable(spark, f"{feed.output}/play_sessions", _KEY, _SESSIONS, exists="uploads IS NOT NULL")
+    table = KeyedTable(spark, f"{feed.output}/play_sessions", _KEY, _SESSIONS, exists="uploads > 0")
     uploads = feed.read("run_uploads", upload_schema("profile_id", "start_time", "win"))
     plays = uploads.where(f"NOT is_delete AND profile_id IS NOT NULL AND {IS_DATED}").selectExpr(
         "upload_id", "run_id", "profile_id", "start_time", "win", f"start_time DIV {SESSION_GAP_SECONDS} AS slot"
     )
 
     def merge(arrived: DataFrame, batch: int) -> None:
-        new_slots = append_batch(arrived, history, batch).select(*_SLOT).distinct()
+        new_slots = append_batch(arrived.distinct(), history, batch).select(*_SLOT).distinct()
         with cached(_touched(table.read(before=batch), new_slots)) as touched:
             slots = _slots(touched, margin=0).select(*_SLOT).union(new_slots)
             members = read_stored(spark, history, plays.schema).join(slots, _SLOT, "left_semi")
-            table.replace(sessionize(members).join(touched.select(*_KEY), _KEY, "full"), batch)
+            # A touched session that no longer starts where it did ends up with a count of 0.
+            rows = _with_first_start(members).unionByName(touched.select(*_KEY), allowMissingColumns=True)
+            table.replace(_session_totals(rows), batch)
 
     feed.run(plays.writeStream.foreachBatch(merge))
     return table.read()
@@ -62,26 +64,25 @@ def _touched(sessions: DataFrame, new_slots: DataFrame) -> DataFrame:
     return _slots(sessions, margin=1).join(new_slots, _SLOT, "left_semi").drop("slot").distinct()
 
 
-def sessionize(plays: DataFrame) -> DataFrame:
-    """The sessions that ``plays`` form. The window sees one row per slot, not one per upload."""
+def _with_first_start(plays: DataFrame) -> DataFrame:
+    """Give each play the start of its session. The window sees one row per slot, not one per upload."""
     in_order = "OVER (PARTITION BY profile_id ORDER BY slot)"
     continues = f"earliest - lag(latest) {in_order} <= {SESSION_GAP_SECONDS}"
     session_of_slot = (
         plays.groupBy(*_SLOT)
-        .agg(*exprs("min(start_time) AS earliest", "max(start_time) AS latest", SALTS_IN_USE))
+        .agg(*exprs("min(start_time) AS earliest", "max(start_time) AS latest", salts_in_use("upload_id")))
         .selectExpr(*_SLOT, "salts", f"IF({continues}, NULL, earliest) AS opening")
         .selectExpr(*_SLOT, "salts", f"max(opening) {in_order} AS first_start")
     )
-    per_run = (
-        join_back(plays.distinct(), session_of_slot, _SLOT)
-        .groupBy(*_KEY, "run_id")
-        .agg(*exprs("max(start_time) AS last_start", "count(*) AS uploads", "bool_or(win) AS won"))
-    )
-    return per_run.groupBy(*_KEY).agg(
+    return join_back(plays, session_of_slot, _SLOT, identity="upload_id")
+
+
+def _session_totals(plays: DataFrame) -> DataFrame:
+    return plays.groupBy(*_KEY).agg(
         *exprs(
-            "max(last_start) AS last_start",
-            "sum(uploads) AS uploads",
-            "count(*) AS runs",
-            "count_if(won) AS runs_won",
+            "max(start_time) AS last_start",
+            "count(DISTINCT upload_id) AS uploads",
+            "count(DISTINCT run_id) AS runs",
+            "count(DISTINCT IF(win, run_id, NULL)) AS runs_won",
         )
     )

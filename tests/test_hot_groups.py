@@ -6,7 +6,7 @@ import pytest
 
 from runlens.functions.sql import exprs
 from runlens.operators.ordering import number_rows, split_in_order
-from runlens.operators.salting import SALTS_IN_USE, join_back
+from runlens.operators.salting import join_back, salts_in_use
 from runlens.plans import analysis, profiling
 from tests.support import made_up
 from tests.support.brute_force import Corpus
@@ -24,7 +24,7 @@ def test_a_hot_group_is_split_and_numbered_through(spark):
 
 def test_a_hot_group_gets_its_result_in_many_tasks(spark):
     rows = spark.range(900).selectExpr("IF(id < 600, -1, id) AS deck", "id AS run_id")
-    groups = rows.groupBy("deck").agg(*exprs("count(*) AS copies", SALTS_IN_USE))
+    groups = rows.groupBy("deck").agg(*exprs("count(*) AS copies", salts_in_use()))
     joined = join_back(rows.hint("merge"), groups, ["deck"])
     assert_same_rows(joined, [(-1, n, 600) for n in range(600)] + [(n, n, 1) for n in range(600, 900)])
     assert joined.where("copies > 1").selectExpr("spark_partition_id()").distinct().count() == 8
