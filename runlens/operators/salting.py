@@ -1,15 +1,18 @@
 """Give every row the result of its group, although one group may hold a large part of all rows.
 
-Each row has a salt that follows from its identity. The aggregate that forms the groups also notes the
-salts in use, and a group's result is repeated once for each of them. So a hot group meets its rows in many
-tasks, a group of one is not repeated at all, and no extra pass is needed to tell the two apart.
+Each row has a salt that follows from its identity, and a group's result is repeated once for each salt that
+its rows use. So a hot group meets its rows in many tasks, while a group of one is not repeated at all.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SALTS = 1024
+# The largest stored table, in Parquet bytes, that is sent to every executor.
+BROADCAST_BYTES_SETTING = "spark.runlens.broadcastBytes"
+_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 def salts_in_use(identity: str = "run_id") -> str:
@@ -23,5 +26,28 @@ def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], identity:
     return rows.selectExpr("*", f"{_salt(identity)} AS salt").join(repeated, [*keys, "salt"]).drop("salt")
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], identity: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a stored ``table`` on ``keys``, however many rows share a key.
+
+    A small table is broadcast. A larger one is joined by key and salt, for which the keys of ``rows`` are
+    read a second time. ``identity`` is SQL for columns that vary among the rows of a key.
+    """
+    if _is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    salted = rows.selectExpr("*", f"{_salt(identity)} AS lookup_salt")
+    repeated = salted.select(*keys, "lookup_salt").distinct().join(table, list(keys))
+    return salted.join(repeated, [*keys, "lookup_salt"], how).drop("lookup_salt")
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcasting if its files are small; a join shuffles a larger one."""
+    return F.broadcast(table) if _is_small(table) else table
+
+
+def _is_small(table: DataFrame) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+
+
 def _salt(identity: str) -> str:
     return f"CAST(pmod(xxhash64({identity}), {SALTS}) AS int)"
