@@ -1,7 +1,8 @@
 """Cut texts into the short, normalized spans in which an insult is looked for.
 
 A span is a word without its punctuation, in lower case, with digits and signs read as the letters they imitate.
-Letters that are spaced out, as in ``i d i o t``, form one span, and a long word gives several that overlap.
+Letters that are spaced out, as in ``i d i o t``, form one span, a letter that is drawn out counts twice at most,
+and a long word gives several spans that overlap.
 """
 
 import numpy as np
@@ -47,6 +48,9 @@ def normalized(written: pa.Array) -> pa.Array:
 def spans_of(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The spans of ``normalized`` words, at least one for each, and the bounds of each word's spans."""
     data, byte_bounds = from_binary(words, np.uint8)
+    runs = run_bounds(data, np.repeat(np.arange(len(words)), np.diff(byte_bounds)))
+    kept = np.flatnonzero((ranges(0, np.diff(runs)) < 2) | (data > 0x7F))
+    data, byte_bounds = data[kept], np.searchsorted(kept, byte_bounds)
     characters = np.append(np.flatnonzero(data >> 6 != 0b10), len(data))
     bounds, step = np.searchsorted(characters, byte_bounds), MAX_SPAN // 2
     counts = np.maximum(-(-np.diff(bounds) // step) - 1, 1)

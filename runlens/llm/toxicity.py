@@ -1,14 +1,17 @@
 """Score toxicity with a support vector machine on a subsequence string kernel, through Nyström landmarks.
 
-One insult makes a sentence toxic, however long it is. So a sentence's margin is that of its worst span, and a
-text's margin that of its worst sentence. Training alternates between choosing each labelled sentence's worst span
-and fitting the machine to these spans, as in the multiple-instance SVM of Andrews, Tsochantaridis and Hofmann.
+One insult makes a sentence toxic, so a sentence's margin is that of its worst span. Training alternates between
+choosing each labelled sentence's worst span and fitting the machine to these spans, as in the multiple-instance
+SVM of Andrews, Tsochantaridis and Hofmann. A whole text has many more chances to resemble an insult by accident,
+so its margin also weighs a second suspicious span and its length.
 
 The model has a bounded size. Scoring is one pass without a shuffle that evaluates each distinct word of a task once.
 """
 
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,36 +21,41 @@ from pyspark.sql import functions as F
 
 from runlens.llm.arrays import SLICE_BYTES, Memo, ranges, run_bounds, slices
 from runlens.llm.labelled import labelled_sample
-from runlens.llm.spans import ends_sentence, normalized, raw_words, spans_of
+from runlens.llm.spans import MAX_SPAN, ends_sentence, normalized, raw_words, spans_of
 from runlens.llm.string_kernel import KernelSum, Landmarks, SubsequenceKernel
 from runlens.llm.words import decodable
 
-_ALTERNATIONS = 4
+# With this bias, a span that resembles no landmark lies on the clean side of the margin.
+_BIAS = -1.0
+_ALTERNATIONS = 3
 # In each alternation, so many of the clean sentences' worst spans join the examples.
 _NEW_CLEAN_SPANS = 2000
-_STEM_LENGTHS = (4, 5, 6, 7, 8, 10, 20)
+_MISSPELT_SPANS = 100
+_STEM_LENGTHS = (4, 5, 6, 8, MAX_SPAN)
 _NEWTON_STEPS = 30
+_WORDS_OF_A_SHORT_TEXT = 50
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A span's margin is ``support(span) + bias``, and a text's log-odds are ``slope`` times its margin."""
+    """``support`` gives the margins of spans, and ``weights`` turn a text's ``_evidence`` into log-odds."""
 
     support: KernelSum | None
-    bias: float
-    slope: float = 1.0
+    weights: np.ndarray
+    intercept: float = 0.0
 
     def scores(self, texts: pa.Array, known_words: Memo) -> np.ndarray:
         """The score of each text."""
         written, bounds = raw_words(texts)
         words = written.dictionary_encode()
         margins = known_words.apply(self._word_margins, normalized(words.dictionary)).take(words.indices)
-        return _sigmoid(self.slope * _group_maxima(margins.to_numpy(), bounds, self.bias))
+        log_odds = _evidence(margins.to_numpy(), bounds) @ self.weights + self.intercept
+        return np.exp(-np.logaddexp(0.0, -log_odds))
 
     def _word_margins(self, words: pa.Array) -> pa.Array:
         spans, bounds = spans_of(words)
         values = self.support(spans) if self.support else np.zeros(len(spans))
-        return pa.array(_group_maxima(values, bounds, 0.0) + self.bias)
+        return pa.array(_group_maxima(values, bounds, 0.0) + _BIAS)
 
 
 def train_toxicity_model(
@@ -56,7 +64,7 @@ def train_toxicity_model(
     label: str = "toxic",
     rows_per_class: int = 2000,
     max_chars: int = 10_000,
-    landmarks: int = 768,
+    landmarks: int = 512,
     cost: float = 10.0,
     kernel: SubsequenceKernel = SubsequenceKernel(),
 ) -> ToxicityModel:
@@ -88,26 +96,41 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", score(decodable("text")))
 
 
-def _fit(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float, kernel: SubsequenceKernel) -> ToxicityModel:
+def _fit(
+    texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float, kernel: SubsequenceKernel
+) -> ToxicityModel:
     sentences = _Sentences(texts, is_toxic)
     if len(np.unique(sentences.from_toxic)) < 2:
-        return ToxicityModel(None, float(np.log((is_toxic.sum() + 1) / ((~is_toxic).sum() + 2))))
+        return ToxicityModel(None, np.zeros(3), float(np.log((is_toxic.sum() + 1) / ((~is_toxic).sum() + 2))))
 
     margins = sentences.suspicion()
     toxic, repeats = sentences.toxic_spans(margins)
+    misspelt, misspelt_repeats = _with_inserted_letters(sentences.spans.take(toxic).to_pylist(), repeats)
+    insults = pa.concat_arrays([sentences.spans.take(toxic), misspelt])
     clean = np.empty(0, np.int64)
     for _ in range(_ALTERNATIONS):
         hardest = sentences.clean_spans(margins)
         clean = np.union1d(clean, hardest[~np.isin(hardest, clean)][:_NEW_CLEAN_SPANS])
-        chosen = toxic[np.argsort(-repeats, kind="stable")[: landmarks // 2]]
+        chosen = toxic[: max(landmarks // 2, 1)]
         basis = Landmarks(kernel, sentences.spans.take(np.union1d(chosen, hardest[: landmarks - len(chosen)])))
-        examples = basis.embed(sentences.spans.take(np.append(toxic, clean)))
-        signs = np.append(np.ones(len(toxic)), -np.ones(len(clean)))
-        weights, bias = _fit_svm(examples, signs, cost * np.append(np.sqrt(repeats), np.ones(len(clean))))
-        support = basis.linear_function(weights)
-        margins = support(sentences.spans) + bias
-    slope, shift = _calibrate(sentences.text_margins(margins, bias), is_toxic)
-    return ToxicityModel(support, bias + shift / slope, slope)
+        examples = basis.embed(pa.concat_arrays([insults, sentences.spans.take(clean)]))
+        signs = np.append(np.ones(len(insults)), -np.ones(len(clean)))
+        costs = cost * np.sqrt(np.concatenate([repeats, misspelt_repeats, sentences.clean_texts[clean]]))
+        support = basis.linear_function(_fit_svm(examples, signs, costs))
+        margins = support(sentences.spans) + _BIAS
+    return ToxicityModel(support, _calibrate(_evidence(*sentences.by_text(margins)), is_toxic))
+
+
+def _with_inserted_letters(spans: list[str], repeats: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Virtual examples: the commonest toxic spans with a stray or a doubled letter, and the weight of each."""
+    dice, variants, weights = random.Random(0), [], []
+    letters = sorted(set("".join(spans)))
+    for span, count in zip(spans[:_MISSPELT_SPANS], repeats.tolist(), strict=False):
+        gaps = range(1, len(span)) if count > 1 and len(span) > 3 else ()
+        for gap in gaps:
+            variants += (span[:gap] + letter + span[gap:] for letter in (dice.choice(letters), span[gap]))
+            weights += [count / len(span) ** 2] * 2
+    return pa.array(variants, pa.string()), np.array(weights)
 
 
 class _Sentences:
@@ -129,33 +152,44 @@ class _Sentences:
         self._texts = np.repeat(np.repeat(np.arange(len(is_toxic)), np.diff(bounds)), counts)
         self._bounds = run_bounds(np.repeat(np.cumsum(ends) - ends, counts))
         self.from_toxic = is_toxic[self._texts[self._bounds[:-1]]]
+        self._holders, self._held = _distinct_pairs(self._texts, self._members, len(self.spans))
+        self.clean_texts = np.bincount(self._held, ~is_toxic[self._holders], len(self.spans))
 
     def suspicion(self) -> np.ndarray:
-        """For each span, the smoothed odds of a toxic text among those with a span that begins like it."""
-        texts, spans = _distinct_pairs(self._texts, self._members, len(self.spans))
-        odds = np.zeros(len(self.spans))
+        """For each span, the log-likelihood ratio by which texts with a span that begins like it lean toxic."""
+        usual, evidence = self._is_toxic.mean(), np.zeros(len(self.spans))
         for length in _STEM_LENGTHS:
             stems = pc.utf8_slice_codeunits(self.spans, 0, length).dictionary_encode().indices.to_numpy()
-            holders, held = _distinct_pairs(texts, stems[spans], len(stems))
-            toxic = np.bincount(held, self._is_toxic[holders], len(stems))
-            odds = np.maximum(odds, (toxic / (np.bincount(held, minlength=len(stems)) - toxic + 1))[stems])
-        return odds
-
-    def toxic_spans(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The worst spans of the sentences that come close to the worst of their toxic text, and their counts."""
-        worst = self._worst_spans(scores)
-        text_worst = self.text_margins(scores, 0.0)[self._texts[self._bounds[:-1]]]
-        return np.unique(worst[self.from_toxic & (scores[worst] >= 0.8 * text_worst)], return_counts=True)
+            holders, held = _distinct_pairs(self._holders, stems[self._held], len(stems))
+            toxic, total = np.bincount(held, self._is_toxic[holders], len(stems)), np.bincount(held, None, len(stems))
+            share = (toxic + usual) / (total + 1)
+            ratio = toxic * np.log(share / usual) + (total - toxic) * np.log((1 - share) / (1 - usual))
+            # A common word may lean toxic beyond doubt, and yet too little to be the cause.
+            evidence = np.maximum(evidence, np.where(2 * toxic > (1 + usual) * total, ratio, 0)[stems])
+        return evidence
+
+    def toxic_spans(self, suspicion: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The worst spans of the sentences that take a toxic text's label, and their counts, the commonest first.
+
+        These are the text's most suspicious sentence, and others that are too suspicious to be so by chance.
+        """
+        worst, texts = self._worst_spans(suspicion), self._texts[self._bounds[:-1]]
+        text_worst = _group_maxima(*self.by_text(suspicion), 0.0)[texts]
+        is_labelled = suspicion[worst] >= np.maximum(np.log(len(self.spans)), text_worst / 4)
+        tied = np.flatnonzero(suspicion[worst] == text_worst)
+        is_labelled[tied[np.unique(texts[tied], return_index=True)[1]]] = True
+        spans, counts = np.unique(worst[self.from_toxic & is_labelled], return_counts=True)
+        order = np.argsort(-counts, kind="stable")
+        return spans[order], counts[order]
 
     def clean_spans(self, scores: np.ndarray) -> np.ndarray:
         """The worst spans of the clean sentences, from the highest score down."""
         worst = np.unique(self._worst_spans(scores)[~self.from_toxic])
         return worst[np.argsort(-scores[worst], kind="stable")]
 
-    def text_margins(self, scores: np.ndarray, default: float) -> np.ndarray:
-        """The score of each text's worst span."""
-        bounds = np.searchsorted(self._texts, np.arange(len(self._is_toxic) + 1))
-        return _group_maxima(scores[self._members], bounds, default)
+    def by_text(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The scores of the spans of all texts in one array, and the bounds of each text's."""
+        return scores[self._members], np.searchsorted(self._texts, np.arange(len(self._is_toxic) + 1))
 
     def _worst_spans(self, scores: np.ndarray) -> np.ndarray:
         order = np.argsort(scores, kind="stable")
@@ -167,40 +201,37 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray, limit: int) -> tuple[
     return np.divmod(pairs[run_bounds(pairs)[:-1]], limit)
 
 
-def _fit_svm(examples: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
-    """Minimize the squared hinge loss plus the squared weights, by Newton steps on the examples within the margin.
-
-    The bias is fixed at -1, so a span that resembles no landmark lies on the clean side of the margin.
-    """
-    bias, active = -1.0, np.ones(len(signs), bool)
+def _fit_svm(examples: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Minimize the squared hinge loss plus the squared weights, by Newton steps on the examples within the margin."""
+    active = np.ones(len(signs), bool)
     for _ in range(_NEWTON_STEPS):
         scaled = examples[active] * np.sqrt(costs[active, None])
-        targets = (signs[active] - bias) * np.sqrt(costs[active])
+        targets = (signs[active] - _BIAS) * np.sqrt(costs[active])
         weights = np.linalg.solve(scaled.T @ scaled + np.eye(examples.shape[1]), scaled.T @ targets)
-        within_margin = signs * (examples @ weights + bias) < 1
+        within_margin = signs * (examples @ weights + _BIAS) < 1
         if np.array_equal(within_margin, active):
             break
         active = within_margin
-    return weights, bias
+    return weights
 
 
-def _calibrate(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: the slope and intercept that turn margins into log-odds."""
-    inputs = np.column_stack([margins, np.ones_like(margins)])
-    prior = np.array([2.0, 0.0])
-    line = np.zeros(2)
-    for _ in range(_NEWTON_STEPS):
-        chances = _sigmoid(inputs @ line)
-        curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None]) + np.eye(2)
-        line -= np.linalg.solve(curvature, inputs.T @ (chances - is_toxic) + line - prior)
-    return float(line[0]), float(line[1])
+def _evidence(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text: its highest margin, how far the next one is above a neutral word, and its length from 0 to 1."""
+    highest = _group_maxima(margins, bounds, _BIAS)
+    lower = np.where(margins < np.repeat(highest, np.diff(bounds)), margins, _BIAS)
+    length = np.diff(bounds) / (np.diff(bounds) + _WORDS_OF_A_SHORT_TEXT)
+    return np.column_stack([highest, _group_maxima(lower, bounds, _BIAS) - _BIAS, length])
+
+
+def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """The weights with the least log loss. Length may not outweigh a span that lies well beyond the margin."""
+    signed = np.where(is_toxic[:, None], -evidence, evidence)
+    choices = product(np.geomspace(1, 8, 7), np.linspace(0, 1, 5), np.linspace(0, 1.5, 7))
+    weights = (slope * np.array([1, second, -length]) for slope, second, length in choices)
+    return min(weights, key=lambda tried: np.logaddexp(0.0, signed @ tried).sum())
 
 
 def _group_maxima(values: np.ndarray, bounds: np.ndarray, default: float) -> np.ndarray:
     maxima, filled = np.full(len(bounds) - 1, default), np.diff(bounds) > 0
     maxima[filled] = np.maximum.reduceat(values, bounds[:-1][filled])
     return maxima
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0.0, -log_odds))
