@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from runlens.session import build_session
+from runlens.operators.salting import BROADCAST_BYTES_SETTING
+from runlens.session import build_session, preferring
 from tests.support import made_up
 
 
@@ -35,11 +36,26 @@ def many_chunks(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Join as if every table were too large to broadcast."""
+    with preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_SETTING: "-1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the data folders sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_folder(sample_folder) -> str:
+    """Enough held-out rows to measure a model by."""
+    return str(Path(sample_folder).with_name("sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd_folder(tmp_path_factory) -> str:
     return made_up.write_data_folder(
