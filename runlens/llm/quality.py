@@ -27,7 +27,9 @@ STATISTICS = {
     "n_capitals": "letters from A to Z",
     "n_digits": "digits from 0 to 9",
 }
-# What a rule may test, as SQL over the struct ``statistics``.
+# Rejects what needs no learning: fewer than 50 words, or more than half of them in repeated windows.
+BASE_RULE = "statistics.n_words < 50 OR 2 * statistics.n_repeat_words > statistics.n_words"
+# What a learned rule may test, as SQL over the struct ``statistics``.
 FEATURES = {
     "n_words": "double(statistics.n_words)",
     **{
@@ -64,34 +66,36 @@ def text_statistics(text: str | Column) -> Column:
 
 
 def learn_quality_rules(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", rows_per_class: int = 10_000
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    rows_per_class: int = 10_000,
+    base_rule: str = BASE_RULE,
 ) -> DecisionList:
     """Learn rules for rejecting from ``labels``, where ``label`` is 1 for a good ``doc_id`` and 0 for a bad one.
 
-    At most ``rows_per_class`` documents of each class are used, and only their statistics are collected.
-    Without examples of both classes the list is empty.
+    At most ``rows_per_class`` documents of each class are used, and only their statistics are collected. The
+    ``base_rule`` comes before all learned ones, so the documents that it covers are set aside first. Without
+    other examples of both classes the list is empty.
     """
     sample = labelled_sample(docs, labels, label, rows_per_class)
-    measured = sample.select("doc_id", "label", text_statistics("text").alias("statistics"))
+    measured = sample.select("doc_id", "label", text_statistics("text").alias("statistics")).where(f"NOT ({base_rule})")
     table = measured.selectExpr("doc_id", "label", *(f"{sql} AS {name}" for name, sql in FEATURES.items())).toArrow()
     table = table.sort_by("doc_id")
     is_bad = ~table["label"].to_numpy().astype(bool)
     return learn_decision_list({name: table[name].to_numpy() for name in FEATURES}, is_bad)
 
 
-def apply_quality_rules(
-    docs: DataFrame, rules: DecisionList, min_words: int = 50, max_repeat_percent: int = 50
-) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, rules: DecisionList, base_rule: str = BASE_RULE) -> DataFrame:
     """Add ``statistics``, ``base_failed``, ``rule`` and ``kept`` to every row, replacing columns of these names.
 
-    ``base_failed`` marks fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them in repeated
-    windows. ``rule`` is the first of ``rules`` that rejects the text, or null. A row is kept if neither applies.
-    A null text has no words. Each row is judged alone, so repeated rows get the same verdict.
+    ``base_failed`` tells whether the ``base_rule`` rejects the text, and ``rule`` is the first of ``rules`` that
+    does, or null. A row is kept if neither applies. A null text has no words. Each row is judged alone, so
+    repeated rows get the same verdict.
     """
-    too_repetitive = f"100 * statistics.n_repeat_words > {max_repeat_percent} * statistics.n_words"
     return (
         docs.withColumn("statistics", text_statistics("text"))
-        .withColumn("base_failed", F.expr(f"statistics.n_words < {min_words} OR {too_repetitive}"))
+        .withColumn("base_failed", F.expr(base_rule))
         .withColumn("rule", rules.first_match(FEATURES))
         .withColumn("kept", F.expr("NOT base_failed AND rule IS NULL"))
     )
