@@ -248,6 +248,8 @@ def _link_components(cell: pa.Table, threshold: Fraction) -> pa.Table:
     sets = np.split(pc.list_flatten(cell["shingles"]).to_numpy(), np.cumsum(sizes)[:-1])
     components = cell["component"].to_numpy()
     merged, hosts = components.copy(), slice(len(cell) - np.count_nonzero(cell["is_visitor"].to_numpy()))
+    if not hosts.stop:
+        return pa.table({"a": components[:0], "b": components[:0]})
     index = InvertedIndex(sets[hosts])
     for query, shingles in enumerate(sets):
         total = (sizes[hosts] + sizes[query]) * threshold.numerator
