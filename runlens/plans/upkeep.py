@@ -14,7 +14,7 @@ from runlens.operators.versions import VERSION_COLUMNS, split_uploads, supersedi
 from runlens.schema import CHARACTER_FIELD, POINT_TYPE_FIELD, state_fields
 from runlens.sources.keyed_table import KeyedTable
 from runlens.sources.tables import read_archive, read_uploads
-from runlens.sources.workspace import scratch_folder
+from runlens.sources.workspace import cached, scratch_folder
 
 __all__ = ["refresh_floor_state", "upsert_runs"]
 
@@ -82,4 +82,6 @@ def _maintain(
 def apply_uploads(table: KeyedTable, batches: Iterable[DataFrame], to_rows: Callable[[DataFrame], DataFrame]) -> None:
     """Replace, batch by batch, the rows of every run that has a later upload than the stored one."""
     for uploads in batches:
-        table.replace(to_rows(superseding_uploads(uploads, table.read_all_versions())), table.next_batch())
+        stored = table.read_all_versions(buckets=table.buckets_of(uploads))
+        with cached(to_rows(superseding_uploads(uploads, stored))) as rows:
+            table.replace(rows, table.next_batch())

@@ -1,28 +1,37 @@
 """A Parquet table that numbered batches update by key, safely across restarts."""
 
+import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runlens.sources.sinks import small_table, write_marked
 from runlens.sources.storage import Location
 
-_BATCH_OF_ROW = "CAST(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1) AS bigint)"
+_MIN_BUCKETS = 8
+_BATCH_OF_ROW = "CAST(substring_index(substring_index(_metadata.file_path, '/', -3), '-', 1) AS bigint)"
+_ENTRY = re.compile(
+    r"(?P<folder>(?P<batch>\d+)-(?P<kind>full|changes)-(?P<buckets>\d+))"
+    r"/(?P<name>_SUCCESS|part=(?P<bucket>\d+)-(?P<state>full|changes))"
+)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows that a batch replaces by key without rewriting the others.
+    """Rows that a batch replaces by key, reading and writing only the buckets that its keys fall into.
 
-    Each batch writes a folder of its own, either ``<batch>-full`` with the whole table or
-    ``<batch>-changes``, and never touches an earlier one. A folder counts once Spark has committed it, so
-    a batch that stops halfway is invisible, and running it again just rewrites its folder. Folders before
-    the latest full one are no longer read and can be left to a retention policy.
+    Each batch writes a folder ``<batch>-<full or changes>-<buckets>`` of its own and never touches an earlier
+    one. In it, a bucket has a part ``<bucket>-changes``, or ``<bucket>-full`` with all its rows. A folder counts
+    once Spark has committed it, so a batch that stops halfway is invisible, and running it again just rewrites
+    its folder. Parts before a bucket's latest full one are no longer read and can be left to a retention policy.
 
-    A key may have many rows, and a key that is replaced is never null. To remove a key, replace it by a row
-    that fails the condition ``exists``. There must be one writer at a time.
+    Rows are hashed by ``bucket_by``, which defaults to the key and must follow from it. The first batch fixes
+    the number of ``buckets``, by default one per core. A key may have many rows, and a key that is replaced is
+    never null. To remove a key, replace it by a row that fails the condition ``exists``. There must be one
+    writer at a time.
     """
 
     spark: SparkSession
@@ -31,53 +40,81 @@ class KeyedTable:
     schema: StructType | str
     exists: str = "true"
     max_changes: int = 16
+    bucket_by: list[str] | None = None
+    buckets: int | None = None
 
     def next_batch(self) -> int:
         """The number that follows the last committed batch; 0 for a new table."""
-        return max(self._folders(), default=-1) + 1
+        return max((int(entry["batch"]) for entry in self._entries("_SUCCESS")), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that stood before batch ``before``."""
-        folders = self._live_folders(before)
-        rows = self._scan(folders).where(self.exists)
-        if len(folders) < 2:
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that ``rows`` fall into."""
+        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those that stood before batch ``before``; of all buckets or only the given ones."""
+        parts = [part for live in self._live_parts(before, buckets).values() for part in live]
+        rows, changes = self._scan(parts).where(self.exists), [part for part in parts if part.endswith("changes")]
+        if not changes:
             return rows
-        newest = self._scan(folders[1:]).groupBy(*self.key).agg(F.expr(f"max({_BATCH_OF_ROW}) AS newest"))
+        newest = self._scan(changes).groupBy(*self.key).agg(F.expr(f"max({_BATCH_OF_ROW}) AS newest"))
         numbered = rows.selectExpr("*", f"{_BATCH_OF_ROW} AS batch")
         return numbered.join(newest, self.key, "left").where("batch = coalesce(newest, batch)").select(*rows.columns)
 
-    def read_all_versions(self, before: int | None = None) -> DataFrame:
+    def read_all_versions(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
         """Like ``read``, but without its join: rows that were replaced lately are still among them."""
-        return self._scan(self._live_folders(before))
+        return self._scan([part for live in self._live_parts(before, buckets).values() for part in live])
 
     def overwrite(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table as of ``batch``."""
-        write_marked(rows, f"{self.path}/{batch:08d}-full")
+        self._write(rows, batch, "full", changed=set())
 
     def replace(self, rows: DataFrame, batch: int) -> None:
-        """Put ``rows`` in place of all stored rows with the same keys.
+        """Put ``rows``, which should be cached, in place of all stored rows with the same keys.
 
-        After ``max_changes`` such batches the table is written in full again, which keeps reading cheap.
+        Without rows nothing is written. A bucket that has had ``max_changes`` is written in full again, which
+        keeps reading cheap.
         """
-        if 0 < len(self._live_folders(batch)) <= self.max_changes:
-            write_marked(rows, f"{self.path}/{batch:08d}-changes")
-        else:
-            untouched = self.read(before=batch).join(rows.select(*self.key), self.key, "left_anti")
-            self.overwrite(rows.unionByName(untouched), batch)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+        touched = self.buckets_of(rows)
+        if not touched:
+            return
+        live = self._live_parts(batch, touched)
+        if due := {bucket for bucket, parts in live.items() if len(parts) > self.max_changes}:
+            rows = rows.unionByName(self.read(batch, due).join(rows.select(*self.key), self.key, "left_anti"))
+        self._write(rows, batch, "changes", changed=live.keys() - due)
+
+    def _write(self, rows: DataFrame, batch: int, kind: str, changed: set[int]) -> None:
+        """Write the ``changed`` buckets as changes and all others that have rows in full."""
+        count, bucket = self._bucket_count(), self._bucket()
+        state = F.when(bucket.isin(sorted(changed)), "changes").otherwise("full")
+        parts = rows.withColumn("part", F.concat_ws("-", bucket, state))
+        folder = f"{self.path}/{batch:08d}-{kind}-{count}"
+        write_marked(parts.hint("rebalance", "part") if count > 1 else parts, folder, partition_by="part")
+
+    def _bucket_count(self) -> int:
+        default = self.buckets or max(_MIN_BUCKETS, self.spark.sparkContext.defaultParallelism)
+        return next((int(entry["buckets"]) for entry in self._entries("_SUCCESS")), default)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*(self.bucket_by or self.key)), self._bucket_count())
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        if not parts:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _folders(self) -> dict[int, str]:
-        names = Location(self.spark, self.path).finished_subfolders()
-        return {int(name.partition("-")[0]): name for name in names}
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        """The latest full folder and the changes after it, oldest first."""
-        live: list[str] = []
-        for batch, name in sorted(self._folders().items()):
-            if before is None or batch < before:
-                live = [name] if name.endswith("-full") else [*live, name]
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{part}" for part in parts))
+
+    def _entries(self, pattern: str) -> list[re.Match]:
+        paths = sorted(Location(self.spark, self.path).matching(f"*/{pattern}"))
+        return list(filter(None, map(_ENTRY.fullmatch, paths)))
+
+    def _live_parts(self, before: int | None, buckets: Collection[int] | None) -> dict[int, list[str]]:
+        """For each bucket, its latest full part and the changes after it."""
+        folders = [entry for entry in self._entries("_SUCCESS") if before is None or int(entry["batch"]) < before]
+        start = max((entry["folder"] for entry in folders if entry["kind"] == "full"), default="")
+        counted, live = {entry["folder"] for entry in folders if entry["folder"] >= start}, {}
+        for part in self._entries("part=*"):
+            bucket = int(part["bucket"])
+            if part["folder"] in counted and (buckets is None or bucket in buckets):
+                earlier = live[bucket] if part["state"] == "changes" else []
+                live[bucket] = [*earlier, f"{part['folder']}/{part['name']}"]
         return live

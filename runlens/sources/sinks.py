@@ -21,6 +21,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "timeZone": "UTC",
 }
 # A CSV file with line breaks in its fields cannot be split, so its size bounds the task that reads it.
@@ -36,10 +37,11 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_marked(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
+def write_marked(rows: DataFrame, path: str, rows_per_file: int = 0, partition_by: str | None = None) -> None:
     """Store ``rows`` with the ``_SUCCESS`` file that shows a finished write, even if the cluster omits it."""
     options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "maxRecordsPerFile": rows_per_file}
-    rows.write.options(**options).parquet(path, mode="overwrite")
+    writer = rows.write.options(**options, partitionOverwriteMode="static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
 def append_batch(rows: DataFrame, path: str, batch: int) -> DataFrame:

@@ -9,7 +9,8 @@ class Location:
     """A file or folder, seen through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = spark._jvm
+        self._make_path = getattr(self._java, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -39,10 +40,12 @@ class Location:
         """The number of files here and below, counted without sending their names to Python."""
         return self._system.getContentSummary(self._path).getFileCount()
 
-    def finished_subfolders(self) -> list[str]:
-        """The names of the subfolders whose Spark write was committed."""
-        markers = self._system.globStatus(self._make_path(self._path, "*/_SUCCESS"))
-        return [marker.getPath().getParent().getName() for marker in markers or ()]
+    def matching(self, pattern: str) -> list[str]:
+        """The relative paths below this folder that match a glob ``pattern``, fetched from the JVM in one piece."""
+        found = self._system.globStatus(self._make_path(self._path, pattern))
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listed[1:-1]}".split(f",{self.uri()}/")[1:]
 
     def touch(self) -> None:
         self._system.create(self._path, True).close()

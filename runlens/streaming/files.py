@@ -52,7 +52,7 @@ def stream_new_paths(
     A pair is appended to ``new_paths`` by the batch that first meets it, which is the table to alert on.
     """
     feed = Feed(spark, source, output, every)
-    registry = KeyedTable(spark, f"{feed.output}/path_registry", _PAIR, _REGISTRY)
+    registry = KeyedTable(spark, f"{feed.output}/path_registry", _PAIR, _REGISTRY, buckets=1)
     files = feed.read("run_files", schema.RUN_FILES, spread_by="file_path")
     nodes = walk(parse_documents(files.where(is_run_file())).select("file_path", "landed_at", "doc"))
 

@@ -5,13 +5,14 @@ and a session covers an unbroken range of slots. That turns "which sessions does
 an equi-join on profile and slot, which spreads a busy profile over many tasks.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.functions.runs import IS_DATED
 from runlens.functions.sql import exprs
-from runlens.operators.salting import join_back, salts_in_use
+from runlens.operators.salting import look_up
 from runlens.sources.keyed_table import KeyedTable
-from runlens.sources.sinks import append_batch, read_stored
 from runlens.sources.tables import upload_schema
 from runlens.sources.workspace import cached
 from runlens.streaming.feed import Feed
@@ -31,24 +32,30 @@ def stream_play_sessions(
     """Keep ``play_sessions`` current and return it. However late an upload is, it can join two sessions.
 
     A batch recomputes only the sessions next to its uploads, from the few columns kept in
-    ``session_uploads``. A session that is merged into another is removed from the table.
+    ``session_uploads``. It reads only the buckets of its own profiles and of those sessions' slots. A session
+    that is merged into another is removed from the table.
     """
     feed = Feed(spark, source, output, every)
-    history = f"{feed.output}/session_uploads"
-    table = KeyedTable(spark, f"{feed.output}/play_sessions", _KEY, _SESSIONS, exists="uploads > 0")
     uploads = feed.read("run_uploads", upload_schema("profile_id", "start_time", "win"))
     plays = uploads.where(f"NOT is_delete AND profile_id IS NOT NULL AND {IS_DATED}").selectExpr(
         "upload_id", "run_id", "profile_id", "start_time", "win", f"start_time DIV {SESSION_GAP_SECONDS} AS slot"
     )
+    history = KeyedTable(spark, f"{feed.output}/session_uploads", ["upload_id"], plays.schema, bucket_by=_SLOT)
+    table = KeyedTable(spark, f"{feed.output}/play_sessions", _KEY, _SESSIONS, "uploads > 0", bucket_by=["profile_id"])
 
     def merge(arrived: DataFrame, batch: int) -> None:
-        new_slots = append_batch(arrived.distinct(), history, batch).select(*_SLOT).distinct()
-        with cached(_touched(table.read(before=batch), new_slots)) as touched:
-            slots = _slots(touched, margin=0).select(*_SLOT).union(new_slots)
-            members = read_stored(spark, history, plays.schema).join(slots, _SLOT, "left_semi")
+        with ExitStack() as held:
+            new = held.enter_context(cached(arrived.distinct()))
+            history.replace(new, batch)
+            new_slots = new.select(*_SLOT).distinct()
+            touched = held.enter_context(cached(_touched(table.read(batch, table.buckets_of(new)), new_slots)))
+            slots = held.enter_context(cached(_slots(touched, margin=0).select(*_SLOT).union(new_slots).distinct()))
+            stored = history.read_all_versions(batch + 1, history.buckets_of(slots))
+            members = look_up(stored, slots, _SLOT, "upload_id")
+            starts = held.enter_context(cached(_session_starts(members)))
             # A touched session that no longer starts where it did ends up with a count of 0.
-            rows = _with_first_start(members).unionByName(touched.select(*_KEY), allowMissingColumns=True)
-            table.replace(_session_totals(rows), batch)
+            rows = look_up(members, starts, _SLOT, "upload_id").unionByName(touched.select(*_KEY), True)
+            table.replace(held.enter_context(cached(_session_totals(rows))), batch)
 
     feed.run(plays.writeStream.foreachBatch(merge))
     return table.read()
@@ -64,17 +71,16 @@ def _touched(sessions: DataFrame, new_slots: DataFrame) -> DataFrame:
     return _slots(sessions, margin=1).join(new_slots, _SLOT, "left_semi").drop("slot").distinct()
 
 
-def _with_first_start(plays: DataFrame) -> DataFrame:
-    """Give each play the start of its session. The window sees one row per slot, not one per upload."""
+def _session_starts(plays: DataFrame) -> DataFrame:
+    """The start of the session of each slot. The window sees two numbers per slot, twelve slots to a day."""
     in_order = "OVER (PARTITION BY profile_id ORDER BY slot)"
     continues = f"earliest - lag(latest) {in_order} <= {SESSION_GAP_SECONDS}"
-    session_of_slot = (
+    return (
         plays.groupBy(*_SLOT)
-        .agg(*exprs("min(start_time) AS earliest", "max(start_time) AS latest", salts_in_use("upload_id")))
-        .selectExpr(*_SLOT, "salts", f"IF({continues}, NULL, earliest) AS opening")
-        .selectExpr(*_SLOT, "salts", f"max(opening) {in_order} AS first_start")
+        .agg(*exprs("min(start_time) AS earliest", "max(start_time) AS latest"))
+        .selectExpr(*_SLOT, f"IF({continues}, NULL, earliest) AS opening")
+        .selectExpr(*_SLOT, f"max(opening) {in_order} AS first_start")
     )
-    return join_back(plays, session_of_slot, _SLOT, identity="upload_id")
 
 
 def _session_totals(plays: DataFrame) -> DataFrame:

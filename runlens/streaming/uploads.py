@@ -64,7 +64,7 @@ def stream_daily_outcomes(
             )
         )
     )
-    table = KeyedTable(spark, f"{feed.output}/daily_outcomes", ["day"], days.schema)
+    table = KeyedTable(spark, f"{feed.output}/daily_outcomes", ["day"], days.schema, buckets=1)
     feed.run(days.writeStream.outputMode("complete").foreachBatch(table.overwrite))
     return table.read()
 
@@ -87,11 +87,12 @@ def stream_win_rates(
         f"NOT is_delete AND {IS_SOLO} AND {IS_DECIDED} AS counts",
     )
     versions = KeyedTable(spark, f"{feed.output}/run_versions", ["run_id"], contributions.schema)
-    rates = KeyedTable(spark, f"{feed.output}/win_rates", _SETUP, _WIN_RATES)
+    rates = KeyedTable(spark, f"{feed.output}/win_rates", _SETUP, _WIN_RATES, buckets=1)
 
     def adjust(arrived: DataFrame, batch: int) -> None:
-        with cached(superseding_uploads(arrived, versions.read_all_versions(before=batch))) as added:
-            taken_back = versions.read(before=batch).join(added, "run_id", "left_semi")
+        buckets = versions.buckets_of(arrived)
+        with cached(superseding_uploads(arrived, versions.read_all_versions(batch, buckets))) as added:
+            taken_back = versions.read(batch, buckets).join(added, "run_id", "left_semi")
             adjusted = _adjusted_rates(rates.read(before=batch), added, taken_back)
             side_by_side(spark, lambda: rates.overwrite(adjusted, batch), lambda: versions.replace(added, batch))
 
