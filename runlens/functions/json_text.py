@@ -20,7 +20,8 @@ _END_MARK = secrets.token_hex(8)
 
 # Java skips characters several times faster when they are listed than when they are given as ranges.
 _USUAL_NON_DIGITS = rf'(?>[{string.ascii_letters}_.,:"{{}}\[\] \r\n\t]*)'
-_OTHER_NON_DIGIT = r"[^\d\x{FFFD}]"
+_SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+_OTHER_NON_DIGIT = rf"(?!{_SURROGATE})[^\d\x{{FFFD}}]"
 # A fraction or exponent counts only where a JSON value can end, which spares strings such as "v1.10.0".
 _END_OF_FLOAT = r"[.eE][-+]?\d++\s*+(?:[,\]}]|\z)"
 _HARMLESS_DIGITS = rf"\d{{1,38}}+(?!\d|{_END_OF_FLOAT})"
@@ -34,6 +35,9 @@ _STRETCH = rf'(?:[^"\d-]+|{_STRING}|{_SHORT_INTEGER})++'
 _NUMBER = r"[-\d][-+.\deE]*+(?:\s*+:)?"
 _PIECE = f"(?s){_STRETCH}|{_NUMBER}"
 
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_UP_TO_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+
 _LONG_INTEGER = r"^-?[1-9]\d{38,}+\z"
 _FLOAT = r"^-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?\z"
 # Up to 15 digits always survive the trip through a double, so such a text is already the shortest.
@@ -41,20 +45,25 @@ _SHORT_PLAIN_FLOAT = r"^-?(?=.{3,16}\z)(?:0|[1-9]\d*)\.(?:0|\d*[1-9])\z"
 
 
 def is_ordinary(text: str) -> str:
-    """True only if ``text`` has no number to mark and no invalid UTF-8, which reads as U+FFFD. Most texts pass."""
+    """True only if ``text`` has no number to mark, no surrogate escape and no invalid UTF-8. Most texts pass."""
     return f"{text} RLIKE r'{_ORDINARY}'"
 
 
-def parse_wrapped(text: str) -> str:
-    """Parse ``text`` as the first element of a list; see ``holds_one_value``."""
-    return f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+def wrap(text: str) -> str:
+    """``text`` as the first element of a list; see ``holds_one_value``."""
+    return f"""concat('[', {text}, ',"{_END_MARK}"]')"""
 
 
 def holds_one_value(wrapped: str) -> str:
-    """Whether the text given to ``parse_wrapped`` was exactly one JSON value."""
+    """Whether the text given to ``wrap``, now parsed, was exactly one JSON value."""
     return f"try_variant_get({wrapped}, '$[1]', 'string') = '{_END_MARK}'"
 
 
+def without_lone_surrogates(text: str) -> str:
+    """Write ``?`` for each escaped half of a surrogate pair, as UTF-8 will, so that equal keys show as equal."""
+    return f"regexp_replace({text}, r'{_UP_TO_LONE_SURROGATE}', '$1?')"
+
+
 def mark_numbers(text: str) -> str:
     """Quote and mark floats and very long integers. Malformed numbers stay, and fail the parse."""
     piece = f"""

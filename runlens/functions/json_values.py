@@ -118,8 +118,9 @@ def _compact_json(value: str) -> str:
     """JSON without spaces, with keys in code point order and hex escapes in lower case."""
     # VARIANT sorts keys by UTF-16 unit, which puts U+E000 to U+FFFF behind emoji. Parsing again with U+D7FF
     # before each of those moves them ahead. ASCII text needs neither that nor its number marks removed.
+    # What the parser refuses came from ``json_scan``, which has already sorted it by code point.
     prefixed = "regexp_replace(printed, '[\ud7ff\ue000-\uffff]', '\ud7ff$0')"
-    in_order = f"regexp_replace(to_json(parse_json({prefixed})), '\ud7ff(.)', '$1')"
+    in_order = f"coalesce(regexp_replace(to_json(try_parse_json({prefixed})), '\ud7ff(.)', '$1'), printed)"
     unmarked = f"""regexp_replace({in_order}, '"{NUMBER_MARK}([^"]*)"', '$1')"""
     is_ascii = "octet_length(printed) = length(printed)"
     json = let("printed", f"CAST({value} AS string)", f"IF({is_ascii}, printed, {unmarked})")

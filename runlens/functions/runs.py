@@ -15,6 +15,10 @@ IS_DECIDED = "win IS NOT NULL"
 IS_DATED = f"start_time BETWEEN 0 AND {LAST_EPOCH_SECOND}"
 DIED = "(NOT win AND was_abandoned IS NOT TRUE)"
 
+# Releases are builds named like v1.10.0, and follow each other by those three numbers.
+IS_RELEASE = r"build_id RLIKE r'^v[0-9]{1,9}([.][0-9]{1,9}){2}\z'"
+RELEASE_ORDER = "CAST(split(substr(build_id, 2), '[.]') AS array<int>), build_id"
+
 CHARACTER = "get(players, 0).character"
 PLAYER_COUNT = length("players")
 ACT_COUNT = length("map_point_history")

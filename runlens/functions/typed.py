@@ -5,7 +5,16 @@
 and then each leaf is converted by itself.
 """
 
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from runlens.functions.json_values import as_bigint, as_boolean, as_double, as_text
 from runlens.functions.sql import literal, quoted
@@ -23,6 +32,12 @@ def typed_field(document: str, path: str, data_type: DataType) -> str:
     return _convert(containers, data_type, depth=0)
 
 
+def typed_member(document: str, field: StructField) -> str:
+    """Like ``typed_field`` for the root key that ``field`` names, whatever characters it has."""
+    holder = f"try_cast({document} AS {_containers(StructType([field]))})"
+    return _convert(f"{holder}.{quoted(field.name)}", field.dataType, depth=0)
+
+
 def _containers(data_type: DataType) -> str:
     if isinstance(data_type, ArrayType):
         return f"array<{_containers(data_type.elementType)}>"
@@ -32,13 +47,21 @@ def _containers(data_type: DataType) -> str:
     return "variant"
 
 
+def _fields(value: str, struct: StructType) -> list[str]:
+    """SQL for each field. Spark cannot tell names apart that differ only in case, so those go by position."""
+    if len({name.lower() for name in struct.names}) < len(struct):
+        struct = StructType([StructField(f"field_{i}", field.dataType) for i, field in enumerate(struct)])
+        value = f"CAST({value} AS {_containers(struct)})"
+    return [f"{value}.{quoted(name)}" for name in struct.names]
+
+
 def _convert(value: str, data_type: DataType, depth: int) -> str:
     if isinstance(data_type, ArrayType):
         element = f"element_{depth}"
         return f"transform({value}, {element} -> {_convert(element, data_type.elementType, depth + 1)})"
     if isinstance(data_type, StructType):
-        members = {quoted(field.name): field.dataType for field in data_type}
-        fields = (f"{_convert(f'{value}.{name}', member, depth)} AS {name}" for name, member in members.items())
+        members = zip(_fields(value, data_type), data_type, strict=True)
+        fields = (f"{_convert(member, field.dataType, depth)} AS {quoted(field.name)}" for member, field in members)
         return f"IF({value} IS NULL, NULL, struct({', '.join(fields)}))"
     if data_type not in _LEAF_READERS:
         raise TypeError(f"cannot read JSON values as {data_type.simpleString()}")

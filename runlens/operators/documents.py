@@ -1,15 +1,16 @@
 """Turn rows of JSON text into parsed documents, and read typed fields from them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructType, VariantType
 
-from runlens.functions import json_values
-from runlens.functions.json_text import holds_one_value, is_ordinary, mark_numbers, parse_wrapped
+from runlens.functions import json_scan, json_text, json_values
 from runlens.functions.sql import exprs, literal, quoted
-from runlens.functions.typed import typed_field
+from runlens.functions.typed import typed_field, typed_member
 from runlens.operators.rows import compute_once
 from runlens.schema import RUN_SUFFIX
 
@@ -29,24 +30,55 @@ def parse_documents(rows: DataFrame, column: str = "raw_bytes") -> DataFrame:
     """Parse a text or binary column into the VARIANT ``doc``, keeping every row.
 
     Where the content is not exactly one strict JSON value in UTF-8, ``doc`` is null and ``reason`` is
-    ``bad_encoding`` or ``bad_json``. Of repeated keys the last counts; Spark offers that only as a
-    session setting, which this turns on.
+    ``bad_encoding`` or ``bad_json``. Of repeated keys the last counts. The few texts that Spark's parser refuses
+    get a second attempt in Python, so valid JSON is set aside only if no VARIANT can hold it, as ``too_large``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = f"CAST({quoted(column)} AS string)"
-    checked = rows.selectExpr("*", f"{is_ordinary(text)} AS is_ordinary").selectExpr(
+    checked = rows.selectExpr("*", f"{json_text.is_ordinary(text)} AS is_ordinary").selectExpr(
         "*", f"is_ordinary OR is_valid_utf8({text}) AS is_utf8"
     )
-    prepared = f"CASE WHEN is_ordinary THEN {text} WHEN is_utf8 THEN {mark_numbers(text)} END"
-    wrapped = checked.selectExpr("*", f"{parse_wrapped(prepared)} AS wrapped")
-    unwrapped = with_children(wrapped, f"IF({holds_one_value('wrapped')}, wrapped, NULL)")
+    marked = json_text.mark_numbers(json_text.without_lone_surrogates(text))
+    prepared = f"CASE WHEN is_ordinary THEN {text} WHEN is_utf8 THEN {marked} END"
+    attempted = checked.selectExpr("*", f"try_parse_json({json_text.wrap(prepared)}) AS wrapped")
+    refused = attempted.selectExpr("*", f"IF(wrapped IS NULL, binary({json_text.wrap(prepared)}), NULL) AS refused")
+    # Used twice, ``refused`` stays a column. Spark cannot plan a Python function whose argument holds lambdas.
+    second_attempt = _where_not_null(json_scan.to_variant, F.col("refused"), VariantType())
+    wrapped = refused.withColumn("wrapped", F.when(F.isnull("refused"), F.col("wrapped")).otherwise(second_attempt))
+    unwrapped = with_children(wrapped, f"IF({json_text.holds_one_value('wrapped')}, wrapped, NULL)")
     return unwrapped.where("coalesce(child_index, 0) = 0").selectExpr(
         *map(quoted, rows.columns),
         "child AS doc",
-        "CASE WHEN NOT is_utf8 THEN 'bad_encoding' WHEN child IS NULL THEN 'bad_json' END AS reason",
+        """CASE WHEN NOT is_utf8 THEN 'bad_encoding'
+                WHEN child IS NULL THEN IF(is_variant_null(wrapped), 'too_large', 'bad_json') END AS reason""",
     )
 
 
+def with_diagnosis(parsed: DataFrame) -> DataFrame:
+    """Add why and where the ``raw_bytes`` of a file that is no document stop being JSON; nulls for other files.
+
+    ``detail`` is ``empty``, ``byte_order_mark``, ``cut``, ``trailing_content``, ``bad_encoding`` or ``malformed``,
+    the first that applies. ``byte_offset`` counts the leading bytes with which a document could start, and
+    ``line`` is the line on which they end.
+    """
+    broken = F.expr("IF(reason IN ('bad_encoding', 'bad_json'), raw_bytes, NULL)")
+    columns = StructType.fromDDL("detail string, byte_offset bigint, line bigint")
+    diagnosed = parsed.withColumn("diagnosis", _where_not_null(json_scan.diagnose, broken, columns))
+    return diagnosed.select(*map(quoted, parsed.columns), "diagnosis.*")
+
+
+def _where_not_null(function: Callable[[bytes], object], contents: Column, result: DataType) -> Column:
+    """Apply a Python function to the few ``contents`` that are not null. The other rows send nothing but a bit."""
+    arrow_type = to_arrow_type(result)
+
+    @F.arrow_udf(result)
+    def second_look(batch: pa.Array) -> pa.Array:
+        is_given = batch.is_valid().to_numpy(zero_copy_only=False)
+        results = pa.array([function(content.as_py()) for content in batch.drop_null()], arrow_type)
+        return results.take(pa.array(is_given.cumsum() - 1, mask=~is_given))
+
+    return second_look(contents)
+
+
 def with_children(rows: DataFrame, value: str) -> DataFrame:
     """Repeat each row for every member or element of the VARIANT ``value``.
 
@@ -105,7 +137,19 @@ def project_fields(documents: DataFrame, fields: Mapping[str, tuple[str, DataTyp
 
 def read_typed(documents: DataFrame, schema: StructType) -> DataFrame:
     """Add the root keys that ``schema`` declares as columns of those types."""
-    return project_fields(documents, {field.name: (f'$["{field.name}"]', field.dataType) for field in schema})
+    return compute_once(documents, **{field.name: typed_member("doc", field) for field in schema})
+
+
+def select_typed(documents: DataFrame, schema: StructType) -> DataFrame:
+    """Return ``file_path`` and the root keys that ``schema`` declares, whatever their names.
+
+    If a key is itself called ``file_path``, the file's own column gets leading underscores.
+    """
+    own = "file_path"
+    while own in map(str.lower, schema.names):
+        own = f"_{own}"
+    members = (f"{typed_member('doc', field)} AS member_{i}" for i, field in enumerate(schema))
+    return documents.selectExpr("file_path", *members).toDF(own, *schema.names)
 
 
 def array_length(documents: DataFrame, path: str, name: str) -> DataFrame:

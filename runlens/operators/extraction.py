@@ -53,6 +53,7 @@ def check_files(files: DataFrame) -> DataFrame:
     file, and else the first of these that applies:
 
     - ``bad_encoding``, ``bad_json``: the content is no document.
+    - ``too_large``: the document is deeper or larger than a VARIANT can be.
     - ``bad_name``: the name is no epoch second within the years 1 to 9999.
     - ``bad_root``: the document is no object.
     - ``bad_history``: the way to the final state leads through a value of the wrong type. Missing and
@@ -92,17 +93,15 @@ def last_state(checked: DataFrame, field: str, name: str) -> DataFrame:
     return checked.selectExpr("*", f"{as_bigint(value)} AS `{name}`")
 
 
-def read_runs(checked: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
+def read_runs(checked: DataFrame, fields: Iterable[str] = (), keep: Iterable[str] = ()) -> DataFrame:
     """Give each checked file its summary columns and the given dotted run fields, and drop its content.
 
     Rejected files stay, with their ``reason`` and nulls in everything read, so that one pass over the
     raw files yields both the runs and the failures. ``acts_completed`` counts the acts that a run lists,
-    whether or not it reached them.
+    whether or not it reached them. The columns ``keep`` stay as they are.
     """
-    withheld = ("file", "date", "doc", "last_point")
-    accepted = checked.selectExpr(
-        "file_path", "profile_id", "reason", *(f"IF(reason IS NULL, {name}, NULL) AS {name}" for name in withheld)
-    )
+    kept, withheld = ("file_path", "profile_id", *keep, "reason"), ("file", "date", "doc", "last_point")
+    accepted = checked.selectExpr(*kept, *(f"IF(reason IS NULL, {name}, NULL) AS {name}" for name in withheld))
     summary_fields = {
         "ascension": ("$.ascension", LongType()),
         "game_mode": ("$.game_mode", StringType()),
@@ -113,7 +112,7 @@ def read_runs(checked: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     others = schema.narrow(schema.RUN, [field for field in fields if field not in summary_fields])
     if others.names:
         rows = read_typed(rows, others)
-    return rows.select("file_path", "profile_id", "reason", *SUMMARY_COLUMNS, *others.names)
+    return rows.select(*kept, *SUMMARY_COLUMNS, *others.names)
 
 
 def run_summary(typed_runs: DataFrame) -> DataFrame:

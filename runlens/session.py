@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Keep a sketch per path in memory. Beyond this many groups Spark sorts the task's whole input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Parse files with repeated keys in the JVM too, rather than in the slower second attempt.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
