@@ -4,66 +4,77 @@ Spark's own inference lets a single odd document turn a number or a whole struct
 a column of every key that any document has. Here the majority decides and rare keys are left out.
 """
 
+import json
+import sys
 from collections import defaultdict
-from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.sql import quoted
 from runlens.operators.documents import require_objects, usable
-from runlens.operators.walk import walk
-from runlens.sources.sinks import small_table
+from runlens.operators.walk import PathStyle, walk_to_the_bottom
 from runlens.sources.workspace import stage
 
-MAX_FIELDS = 10_000
+# Send these functions along with the tasks, so that executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SCALAR_TYPES = {"str": "string", "int": "bigint", "float": "double", "bool": "boolean"}
-
-# By level and then by path, the number of documents in which each type stands there.
-type _Layout = Mapping[int, Mapping[str, Mapping[str, int]]]
+_SCALAR_TYPES = {"int": "bigint", "float": "double", "bool": "boolean"}
+# Each step is a JSON list, with a key or empty for a list's elements, so no key can pass for two steps.
+_STEPS = PathStyle(
+    member=lambda parent, key: f"concat({parent}, ',', to_json(array({key})))",
+    element=lambda parent: f"concat({parent}, ',[]')",
+)
 
 
 def suggest_schema(documents: DataFrame, min_share: float) -> DataFrame:
     """One row per common top-level key: its ``column`` in Spark's DDL, and the ``share`` of its commonest type.
 
-    A path and type counts if at least ``min_share`` of the object documents have it; nulls never count.
-    A path with both ints and floats is a double. Text stands in for a type that remains unknown.
+    A path and type, at any depth, counts if at least ``min_share`` of the object documents have it; nulls never
+    count. A path with both ints and floats is a double. Text stands in for a type that remains unknown. A task
+    holds the common paths of one key at a time, which are what that key's declaration consists of.
     """
-    nodes = walk(usable(require_objects(documents)).select("file_path", "doc"), with_root=True)
+    objects = usable(require_objects(documents)).select("file_path", "doc")
     counts = stage(
-        nodes.where("type != 'NoneType'")
-        .groupBy("level", "key_path", "type")
+        walk_to_the_bottom(objects, with_root=True, style=_STEPS)
+        .where("type != 'NoneType'")
+        .groupBy("key_path", "type")
         .agg(F.expr("count(DISTINCT file_path) AS documents"))
     )
-    total = counts.where("level = 0").select("documents").scalar()
-    common = counts.where(F.col("documents") >= min_share * total).head(MAX_FIELDS + 1)
-    if len(common) > MAX_FIELDS:
-        raise ValueError(f"more than {MAX_FIELDS} paths are that common; raise min_share")
+    total = counts.where("key_path = ''").select("documents").scalar()
+    common = counts.where((F.col("key_path") != "") & (F.col("documents") >= min_share * total))
+    steps = common.select(F.expr("concat('[', substr(key_path, 2), ']') AS steps"), "type", F.col("documents") / total)
+    keyed = steps.toDF("steps", "type", "share").selectExpr("*", "from_json(steps, 'array<array<string>>')[0][0] AS key")
+    return keyed.groupBy("key").applyInArrow(_declare, "key string, column string, share double")
 
-    layout = _layout(common)
-    columns = [
-        (key, f"{quoted(key)} {_data_type(layout, 1, key)}", max(types.values()) / layout[0][""]["dict"])
-        for key, types in sorted(layout[1].items())
-    ]
-    return small_table(documents.sparkSession, columns, "key string, column string, share double")
 
+def _declare(paths: pa.Table) -> pa.Table:
+    """Write the declaration of one top-level key, from the outside in."""
+    shares, members = defaultdict(dict), defaultdict(set)
+    for row in paths.sort_by("type").to_pylist():
+        path = tuple(map(tuple, json.loads(row["steps"])))
+        shares[path][row["type"]] = row["share"]
+        members[path[:-1]].update(path[-1])
 
-def _layout(counts: list[Row]) -> _Layout:
-    layout = defaultdict(lambda: defaultdict(dict))
-    for level, path, label, documents in sorted(counts):
-        layout[level][path][label] = documents
-    return layout
+    def name(key: str) -> str:
+        return "`" + key.replace("`", "``") + "`"
 
+    def parts(path: tuple) -> list:
+        """The texts that make up a path's type, with the paths inside it still to be filled in."""
+        label = max(shares[path], key=shares[path].get, default="str")
+        if label == "list":
+            return ["array<", (*path, ()), ">"]
+        if label == "dict" and members[path]:
+            fields = [part for key in sorted(members[path]) for part in (", ", f"{name(key)}: ", (*path, (key,)))]
+            return ["struct<", *fields[1:], ">"]
+        return [_SCALAR_TYPES.get("float" if label == "int" and "float" in shares[path] else label, "string")]
 
-def _data_type(layout: _Layout, level: int, path: str) -> str:
-    types = layout[level].get(path, {})
-    label = max(types, key=types.get, default="str")
-    if label == "list":
-        return f"array<{_data_type(layout, level + 1, f'{path}[]')}>"
-    if label == "dict":
-        prefix = f"{path}." if path else ""
-        members = [member for member in layout[level + 1] if member.startswith(prefix)]
-        fields = [f"{quoted(name.removeprefix(prefix))}: {_data_type(layout, level + 1, name)}" for name in members]
-        return f"struct<{', '.join(fields)}>" if fields else "string"
-    return _SCALAR_TYPES["float" if label == "int" and "float" in types else label]
+    key = paths["key"][0].as_py()
+    written, pending = [name(key), " "], [((key,),)]
+    while pending:
+        if isinstance(part := pending.pop(), str):
+            written.append(part)
+        else:
+            pending += reversed(parts(part))
+    return pa.table({"key": [key], "column": ["".join(written)], "share": [max(shares[(key,),].values())]})

@@ -6,7 +6,7 @@ first child, and the leaf at the end of that line reports them, so every value i
 """
 
 from collections.abc import Callable
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +20,16 @@ _NODES = "array<struct<key_path: string, level: int, type: string, value: varian
 _IS_MEMBER_OR_FIRST = "(child_key IS NOT NULL OR coalesce(child_index, 0) = 0)"
 
 
+class PathStyle(NamedTuple):
+    """How paths are written: SQL for the path of a parent's member with a key, and for that of its elements."""
+
+    member: Callable[[str, str], str]
+    element: Callable[[str], str]
+
+
+DOTTED = PathStyle(member_path, element_path)
+
+
 def walk(
     documents: DataFrame,
     max_level: int = DEFAULT_DEPTH,
@@ -27,6 +37,7 @@ def walk(
     *,
     with_root: bool = False,
     enter: Callable[[int], str] | None = None,
+    style: PathStyle = DOTTED,
 ) -> DataFrame:
     """Replace ``doc`` by one row for each value in it, down to ``max_level`` inclusive.
 
@@ -49,11 +60,15 @@ def walk(
         "true AS via_first",
         f"CAST(array() AS {_NODES}) AS containers",
     )
+    child_path = f"""
+        CASE WHEN child IS NULL THEN key_path
+             WHEN child_key IS NULL THEN {style.element("key_path")}
+             ELSE {style.member("key_path", "child_key")} END AS key_path"""
     for level in range(max_level):
         rows = with_children(rows, f"IF(level = {level} AND {enter(level) if enter else 'true'}, value, NULL)")
         if arrays == "first":
             rows = rows.where(_IS_MEMBER_OR_FIRST)
-        rows = rows.selectExpr(*kept, *_STEP_DOWN)
+        rows = rows.selectExpr(*kept, child_path, *_STEP_DOWN)
 
     # Unless the walk stopped short of it, a leaf has nothing inside, and its schema is the quickest test.
     may_be_cut_off = "true" if enter else f"level = {max_level}"
@@ -69,9 +84,6 @@ def walk(
 
 
 _STEP_DOWN = (
-    f"""CASE WHEN child IS NULL THEN key_path
-             WHEN child_key IS NULL THEN {element_path("key_path")}
-             ELSE {member_path("key_path", "child_key")} END AS key_path""",
     "IF(child IS NULL, level, level + 1) AS level",
     "coalesce(child, value) AS value",
     f"via_first AND {_IS_MEMBER_OR_FIRST} AS via_first",
@@ -82,7 +94,7 @@ _STEP_DOWN = (
 )
 
 
-def walk_to_the_bottom(documents: DataFrame, *, with_root: bool = False) -> DataFrame:
+def walk_to_the_bottom(documents: DataFrame, *, with_root: bool = False, style: PathStyle = DOTTED) -> DataFrame:
     """Like ``walk`` over all elements, but without a depth limit and without the ``value`` column.
 
     A plan cannot hold a generator for every possible level, so what lies below the usual depth is
@@ -91,19 +103,19 @@ def walk_to_the_bottom(documents: DataFrame, *, with_root: bool = False) -> Data
     """
     kept = [name for name in documents.columns if name != "doc"]
     is_cut_off = f"level = {DEFAULT_DEPTH} AND type IN ('dict', 'list')"
-    nodes = walk(documents, with_root=with_root).selectExpr(
+    nodes = walk(documents, with_root=with_root, style=style).selectExpr(
         *kept, "key_path", "level", "type", "via_first", f"IF({is_cut_off}, value, NULL) AS rest"
     )
     itself = "array(struct(key_path, level, type, via_first))"
-    return nodes.selectExpr(*kept, f"inline(IF(rest IS NULL, {itself}, concat({itself}, {_descendants()})))")
+    return nodes.selectExpr(*kept, f"inline(IF(rest IS NULL, {itself}, concat({itself}, {_descendants(style)})))")
 
 
-def _descendants() -> str:
+def _descendants(style: PathStyle) -> str:
     """All values inside ``rest``, found one generation at a time."""
     members = f"""transform(map_entries(try_cast(node.value AS map<string, variant>)), member ->
-        struct({member_path("node.path", "member.key")} AS path, member.value AS value))"""
+        struct({style.member("node.path", "member.key")} AS path, member.value AS value))"""
     elements = f"""transform(try_cast(node.value AS array<variant>), element ->
-        struct({element_path("node.path")} AS path, element AS value))"""
+        struct({style.element("node.path")} AS path, element AS value))"""
     children = flat_map("element_at(generations, -1)", f"node -> coalesce({members}, {elements})")
     # Each level opens with a bracket, so their number bounds the depth.
     generations = rf"""

@@ -3,11 +3,9 @@
 import json
 from collections import Counter
 
-import pytest
 from pyspark.sql.types import ArrayType, StructType
 
 from runlens import schema
-from runlens.operators import inference
 from runlens.plans import extraction, profiling
 from tests.support import made_up
 from tests.support.brute_force import Corpus
@@ -58,7 +56,9 @@ def test_no_documents_give_no_columns(spark, empty_folder):
     assert profiling.suggest_schema(spark, empty_folder).isEmpty()
 
 
-def test_too_many_fields_are_refused(spark, odd_folder, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_FIELDS", 5)
-    with pytest.raises(ValueError, match="min_share"):
-        profiling.suggest_schema(spark, odd_folder)
+def test_dotted_keys_stay_apart_and_depth_has_no_limit(spark, tmp_path):
+    content = '{"a": {"x": 1}, "a.b": {"y": 2}, "": {"`": [[true]]}, "deep": ' + '{"k": ' * 12 + "1" + "}" * 13
+    source = made_up.write_data_folder(tmp_path, run_files=made_up.file_rows({"p/1.run": content}))
+    expected = ["`` struct<````: array<array<boolean>>>", "`a` struct<`x`: bigint>", "`a.b` struct<`y`: bigint>"]
+    expected.append("`deep` " + "struct<`k`: " * 12 + "bigint" + ">" * 12)
+    assert declarations(profiling.suggest_schema(spark, source)) == ", ".join(expected)
