@@ -11,11 +11,11 @@ from runlens import schema
 from runlens.functions.sql import exprs
 from runlens.operators import extraction, timeline
 from runlens.operators.documents import unusable, usable
-from runlens.plans.extraction import read_run_files
+from runlens.operators.salting import broadcast_if_small
 from runlens.sources.sinks import side_by_side, write_table
 from runlens.sources.storage import Location
 from runlens.sources.tables import FileSource, read_files, table_path
-from runlens.sources.workspace import scratch_folder
+from runlens.sources.workspace import scratch_folder, stage
 
 __all__ = ["build_run_model"]
 
@@ -47,6 +47,9 @@ MODEL_TABLES = (
     ModelTable("run_events", _by_file(timeline.run_events), (*_STATE_KEY, "kind", "seq"), "event_rows"),
 )
 
+# A file that is written anew lands anew, so these tell its versions apart without opening it.
+_VERSION = "xxhash64(file_path, profile_id, landed_at)"
+
 _MODEL_FIELDS = (
     *extraction.RUN_TABLE_FIELDS,
     *schema.OFFER_FIELDS,
@@ -61,9 +64,10 @@ def build_run_model(
 ) -> DataFrame:
     """Write the run, floor, offer, relic and event tables, and account for every run file.
 
-    The files are parsed once, into ``parsed_files``. Each table is marked with the input it was built
-    from, so a second start skips what is finished and redoes the rest; changed input or ``rebuild`` redoes
-    everything. Returns ``manifest``: each file's reason for rejection, or its rows in the written tables.
+    Each file is read and parsed once, into ``parsed_files``; a later build parses only the files that have landed
+    since. Each table is marked with the input it was built from, so a second start skips what is finished and
+    redoes the rest, and ``rebuild`` redoes everything. Returns ``manifest``: each file's reason for rejection, or
+    its rows in the written tables.
     """
     output = output or scratch_folder(spark)
     files = read_files(spark, source)
@@ -78,7 +82,9 @@ def build_run_model(
         marker.touch()
         return written
 
-    parsed = ensure("parsed_files", lambda rows: read_run_files(spark, rows, _MODEL_FIELDS), files)
+    earlier = table_path(output, "parsed_files")
+    is_reusable = not rebuild and Location(spark, earlier).matching("_BUILT_FROM_*")
+    parsed = ensure("parsed_files", partial(_parse_new, earlier) if is_reusable else _parse, files)
     _, *tables = side_by_side(
         spark,
         partial(ensure, "rejected_files", unusable, parsed),
@@ -92,27 +98,43 @@ def build_run_model(
 
 
 def _fingerprint(files: DataFrame) -> str:
-    """Identify the input by its content, whatever its order and partitioning."""
-    digest = "coalesce(hex(bit_xor(xxhash64(file_path, profile_id, raw_bytes))), '0')"
-    return files.selectExpr(f"concat(count(*), '_', {digest})").first()[0]
+    """Identify the input by the versions of its files, whatever their order and partitioning."""
+    return files.selectExpr(f"concat(count(*), '_', coalesce(hex(bit_xor({_VERSION})), '0'))").first()[0]
+
+
+def _parse(files: DataFrame) -> DataFrame:
+    return extraction.read_runs(extraction.check_files(files), _MODEL_FIELDS, keep=["landed_at"])
+
+
+def _parse_new(earlier: str, files: DataFrame) -> DataFrame:
+    """Take over the rows at ``earlier`` whose files are unchanged, and parse only the other files."""
+    version, same_file = F.expr(_VERSION), ["file_path", "version"]
+    listed = files.withColumn("version", version)
+    stored = files.sparkSession.read.parquet(earlier).withColumn("version", version)
+    unchanged = stage(stored.join(listed, same_file, "left_semi"))
+    new = stage(listed.join(unchanged, same_file, "left_anti").select("file_path"))
+    return _parse(files.join(broadcast_if_small(new), "file_path", "left_semi")).unionByName(unchanged.drop("version"))
 
 
 def _audit(parsed: DataFrame, tables: list[DataFrame]) -> DataFrame:
     """Count each file's rows in the written tables, and name the ``flaw`` if they break a rule."""
     counts = [
-        rows.groupBy("file_path", *table.key_within_file)
-        .count()
-        .selectExpr("file_path", f"count AS {table.count_column}", "count AS rows_per_key")
+        rows.groupBy("file_path").agg(
+            *exprs(
+                f"count(*) AS {table.count_column}",
+                f"count(*) > size(collect_set(struct({', '.join(table.key_within_file) or 0}))) AS repeats_key",
+            )
+        )
         for table, rows in zip(MODEL_TABLES, tables, strict=True)
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
     columns = [table.count_column for table in MODEL_TABLES]
     totals = stacked.groupBy("file_path").agg(
-        *exprs(*(f"sum({name}) AS {name}" for name in columns), "max(rows_per_key) AS rows_per_key")
+        *exprs(*(f"sum({name}) AS {name}" for name in columns), "bool_or(repeats_key) AS repeats_key")
     )
     flaw = """
-        CASE WHEN rows_per_key > 1 THEN 'a key is repeated'
-             WHEN rows_per_key IS NOT NULL AND run_rows = 0 THEN 'rows without their run'
+        CASE WHEN repeats_key THEN 'a key is repeated'
+             WHEN repeats_key IS NOT NULL AND run_rows = 0 THEN 'rows without their run'
              WHEN run_rows != IF(accepted, 1, 0) THEN 'not exactly the accepted files have a run' END"""
     return (
         parsed.selectExpr("file_path", "reason", "reason IS NULL AS accepted")

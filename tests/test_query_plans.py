@@ -1,14 +1,15 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from runlens import schema
 from runlens.operators import timeline
 from runlens.operators.walk import walk
-from runlens.plans import analysis, extraction, profiling
-from runlens.sources.tables import read_archive
+from runlens.plans import analysis, extraction, profiling, run_model
+from runlens.sources.tables import read_archive, read_files
 from tests.support import made_up
 from tests.support.compare import plan
 
@@ -23,13 +24,14 @@ def many_files(tmp_path_factory) -> str:
     return made_up.write_data_folder(folder, profiles=[])
 
 
-def test_files_are_scanned_and_parsed_once_without_python_or_shuffle(spark, many_files):
+def test_files_are_scanned_and_parsed_once_and_only_refused_ones_reach_python(spark, many_files):
     typed = extraction.read_run_files(spark, many_files, schema.RUN.names).where("reason IS NULL AND win")
     nodes = walk(profiling.read_documents(spark, many_files)).where("type = 'str'")
     for frame in (timeline.floor_state(typed, ["file_path"]), nodes, profiling.key_values(spark, many_files)):
         text = plan(frame)
         assert text.count("FileScan") == text.count("parseJson(concat") == 1
-        assert not re.search("Exchange|Python|Arrow", text)
+        assert "Exchange" not in text
+        assert text.count("EvalPython") == text.count("ArrowEvalPython [second_look(refused#") == 1
 
 
 @pytest.mark.parametrize(
@@ -71,3 +73,17 @@ def test_scans_read_only_the_fields_in_use(spark, many_files, capsys):
     text = capsys.readouterr().out
     assert "player_stats:array<struct<current_gold:bigint,current_hp:bigint>>" in text
     assert "IsNotNull(win)" in text and "card_choices" not in text
+
+
+def test_a_model_build_reads_the_bytes_once_and_audits_by_file(spark, many_files, monkeypatch):
+    plans, write_table = {}, run_model.write_table
+
+    def noting(rows, path):
+        plans[Path(path).stem] = plan(rows)
+        return write_table(rows, path)
+
+    monkeypatch.setattr(run_model, "write_table", noting)
+    run_model.build_run_model(spark, many_files)
+    assert [name for name, text in plans.items() for _ in re.findall("FileScan.*raw_bytes", text)] == ["parsed_files"]
+    assert not re.search("Exchange.*(floor|idx)", plans["manifest"])
+    assert run_model._fingerprint(read_files(spark, many_files).drop("raw_bytes"))

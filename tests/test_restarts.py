@@ -1,12 +1,14 @@
 """Jobs that are stopped, repeated or fed in another order must end with the same rows."""
 
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.readwriter import DataFrameWriter
+from pyspark.sql.readwriter import DataFrameReader, DataFrameWriter
 
 from runlens.plans import run_model, upkeep
+from runlens.sources.keyed_table import KeyedTable
 from runlens.streaming import files, sessions, uploads
 from tests.support import made_up
 from tests.support.brute_force import Corpus
@@ -49,6 +51,17 @@ def test_model_build_resumes_and_notices_new_input(spark, odd_folder, tmp_path,
     assert_same_rows(run_model.build_run_model(spark, fewer, str(output)), Corpus(fewer).build_run_model())
 
 
+def test_model_build_parses_only_the_files_that_landed_since(spark, tmp_path):
+    def build(name, rows):
+        source = made_up.write_data_folder(tmp_path / name, run_files=rows)
+        return run_model.build_run_model(spark, source, str(tmp_path)).select("file_path", "reason")
+
+    build("earlier", made_up.file_rows({"p/1.run": "{}", "p/2.run": "{}"}))
+    same, again, new = made_up.file_rows(dict.fromkeys(["p/1.run", "p/2.run", "p/3.run"], "[]"))
+    manifest = build("later", [same, again | {"landed_at": again["landed_at"] + timedelta(days=1)}, new])
+    assert_same_rows(manifest, [("p/1.run", None), ("p/2.run", "bad_root"), ("p/3.run", "bad_root")])
+
+
 @pytest.mark.parametrize(("file_path", "flaw"), [("file_path", "key is repeated"), ("'p/0.run'", "without their run")])
 def test_model_build_checks_what_was_written(spark, tmp_path, file_path, flaw):
     content = '{"players": [{"relics": [{"id": "RELIC.URN"}]}]}'
@@ -91,6 +104,39 @@ def test_upload_streams_resume_within_a_batch(spark, odd_folder, tmp_path, monke
     assert_same_rows(job(spark, odd_folder, str(tmp_path)), by_plain_sql(job, odd_folder))
 
 
+@pytest.mark.parametrize(
+    "job", [upkeep.upsert_runs, upkeep.refresh_floor_state, uploads.stream_win_rates, sessions.stream_play_sessions]
+)
+def test_one_upload_touches_one_bucket_of_each_table_and_a_repeat_none(spark, tmp_path, monkeypatch, job):
+    def upload(number):
+        fields = {"upload_id": number, "profile_id": number, "start_time": number, "received_at": made_up.NEW_YEAR}
+        return made_up.solo_run(number % 100, True, is_delete=False, **fields)
+
+    def written():
+        return {str(path) for path in output.glob("*/*/part=*")}
+
+    def noting(reader, *paths):
+        read.update(path for path in paths if "/part=" in path)
+        return parquet(reader, *paths)
+
+    source, output, read, parquet = tmp_path / "source", tmp_path / "output", set(), DataFrameReader.parquet
+    made_up.write_data_folder(source, run_logs=[])
+    job(spark, made_up.deliver(source, "run_uploads", [upload(number) for number in range(100)]), str(output))
+    before = written()
+    job(spark, str(source), str(output))
+    assert written() == before
+
+    if job in (upkeep.upsert_runs, upkeep.refresh_floor_state):
+        made_up.write_data_folder(source := tmp_path / "later", run_logs=[])
+    # The whole table that a job returns in the end is no part of its batch.
+    read_part = KeyedTable.read
+    monkeypatch.setattr(KeyedTable, "read", lambda table, *part: read_part(table, *part) if part else None)
+    monkeypatch.setattr(DataFrameReader, "parquet", noting)
+    job(spark, made_up.deliver(source, "run_uploads", [upload(107)]), str(output))
+    buckets = {re.search(r"(\w+)/[^/]+/part=(\d+)", path).groups() for path in read | (written() - before)}
+    assert written() > before and len(buckets) == len(dict(buckets))
+
+
 def test_a_repeat_after_a_restart_adds_no_floors(spark, odd_folder, tmp_path):
     delivered = made_up.odd_uploads()
     for part in (delivered[:120], delivered[60:]):
