@@ -8,6 +8,7 @@ from runlens.functions.sql import exprs
 from runlens.operators.documents import require_objects, usable, with_children
 from runlens.operators.ordering import number_rows
 from runlens.operators.rows import unnest_marking_first
+from runlens.operators.salting import look_up
 from runlens.sources.workspace import stage
 
 PAGE_SIZE = 100
@@ -94,7 +95,7 @@ def key_avg_profile(members: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
     # format_number rounds the exact binary value, where round and bround go by its decimal spelling.
     mean = "CAST(format_number(sum(size) / count(*), '0.00') AS double) AS avg_count_per_run"
     means = stage(_keyed(members).groupBy("key").agg(F.expr(mean)))
-    return _pages(_distinct_values(members), page_size).agg(F.expr(_PAGE_OF_VALUES)).join(means, "key")
+    return look_up(_pages(_distinct_values(members), page_size).agg(F.expr(_PAGE_OF_VALUES)), means, ["key"], "page")
 
 
 def _distinct_values(members: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Date run files on the wall clock of the player's own machine."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.functions.sql import exprs
 from runlens.operators.documents import is_run_file
 from runlens.operators.extraction import run_timestamp
+from runlens.operators.salting import look_up
 
 # IANA names that Java leaves out of its zone list, with a listed zone that has the same rules.
 _UNLISTED_ZONES = {
@@ -20,22 +22,51 @@ _UNLISTED_ZONES = {
 def run_local_time(files: DataFrame, profiles: DataFrame) -> DataFrame:
     """Give each run file whose name is an epoch second that instant in its owner's time zone.
 
-    The zone is UTC where the profile is missing or its zone is not exactly an IANA name. Such profiles
-    are filtered out ahead of the join, and the contents of the files are never read. The join is the last
-    shuffle, so where the zones are too many to broadcast, adaptive execution splits a hot profile.
+    The zone is UTC where the owner has none, and the contents of the files are never read.
     """
-    zones = profiles.where(F.array_contains(_zone_names(profiles.sparkSession), F.col("time_zone")))
     dated = run_timestamp(files.where(is_run_file())).where("date IS NOT NULL")
-    located = dated.join(zones.select("profile_id", "time_zone"), "profile_id", "left").fillna({"time_zone": "UTC"})
+    return with_local_date(dated, profiles).select("file_path", "profile_id", "date", "time_zone", "local_date")
+
+
+def with_local_date(dated: DataFrame, profiles: DataFrame | None, default_zone: str = "UTC") -> DataFrame:
+    """Add the ``time_zone`` of each row's profile, and ``local_date``, the wall clock time of its ``date`` there.
+
+    ``default_zone`` stands in without ``profiles``, and where the profile is missing or its zone is not exactly
+    an IANA name.
+    """
+    names = _zone_names(dated.sparkSession)
+    if default_zone not in names:
+        raise ValueError(f"{default_zone!r} is not the IANA name of a time zone")
+    located = dated.withColumn("time_zone", F.lit(default_zone))
+    if profiles is not None:
+        is_named = F.array_contains(F.split(F.lit(" ".join(names)), " "), F.col("time_zone"))
+        zones = profiles.where(is_named).select("profile_id", "time_zone")
+        located = look_up(dated, zones, ["profile_id"], "file_path", "left").fillna({"time_zone": default_zone})
     stand_ins = " ".join(f"WHEN '{name}' THEN '{listed}'" for name, listed in _UNLISTED_ZONES.items())
     utc_clock = "timestampadd(SECOND, unix_seconds(date), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
     local_clock = f"convert_timezone('UTC', CASE time_zone {stand_ins} ELSE time_zone END, {utc_clock})"
-    return located.selectExpr("file_path", "profile_id", "date", "time_zone", f"{local_clock} AS local_date")
+    return located.selectExpr("*", f"{local_clock} AS local_date")
+
+
+def play_diary(runs: DataFrame) -> DataFrame:
+    """Sum up a run table ``with_local_date`` by folder, time zone and the player's own calendar day."""
+    seconds = "sum(CAST(greatest(run_time, 0) AS decimal(28)))"
+    days = exprs("substring_index(file_path, '/', 1) AS folder", "time_zone", "CAST(local_date AS date) AS day")
+    return runs.groupBy(*days).agg(
+        *exprs(
+            "count(*) AS runs",
+            "count(win) AS decided",
+            "count_if(win) AS wins",
+            "min(local_date) AS first_start",
+            "max(local_date) AS last_start",
+            f"double({seconds}) / 3600 AS hours_played",
+            "max(floors_reached) AS best_floor",
+        )
+    )
 
 
-def _zone_names(spark: SparkSession) -> Column:
+def _zone_names(spark: SparkSession) -> list[str]:
     """The IANA names that this JVM can convert. Spark by itself would also take offsets and abbreviations."""
     java = spark._jvm.java
     listed = java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds()).split()
-    names = [name for name in listed if not name.startswith("SystemV/")]
-    return F.split(F.lit(" ".join([*names, *_UNLISTED_ZONES])), " ")
+    return [*(name for name in listed if not name.startswith("SystemV/")), *_UNLISTED_ZONES]

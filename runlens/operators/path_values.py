@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from runlens.functions.json_values import dict_size, list_size
 from runlens.functions.sql import exprs
-from runlens.sources.workspace import stage
+from runlens.operators.salting import look_up
+from runlens.sources.workspace import spread, stage
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per path.
 _SKETCH_BITS = 14
+_PATHS_PER_BLOCK = 128
 
 
 def path_value_ranges(nodes: DataFrame) -> DataFrame:
@@ -40,20 +42,15 @@ def path_value_ranges(nodes: DataFrame) -> DataFrame:
 def identifier_catalog(nodes: DataFrame) -> DataFrame:
     """Every string shaped ``NAMESPACE.NAME``: how often it occurs, in how many files and at which paths."""
     identifiers = nodes.where("type = 'str' AND text RLIKE '(?s)^[A-Z]+[.].'")
-    per_file = identifiers.groupBy("file_path", "text").agg(
-        *exprs("count(*) AS occurrences", "sort_array(collect_set(key_path)) AS key_paths")
-    )
-    # Files repeat the same few combinations of paths, so a common identifier shrinks to a few rows here.
-    per_usage = per_file.groupBy("text", "key_paths").agg(
-        *exprs("sum(occurrences) AS occurrences", "count(*) AS files")
-    )
     return (
-        per_usage.groupBy("text")
+        identifiers.groupingSets([["text", "file_path"], ["text", "key_path"]], "text", "file_path", "key_path")
+        .count()
+        .groupBy("text")
         .agg(
             *exprs(
-                "sum(occurrences) AS occurrences",
-                "sum(files) AS documents",
-                "sort_array(array_distinct(flatten(collect_list(key_paths)))) AS key_paths",
+                "sum(count) FILTER (WHERE file_path IS NOT NULL) AS occurrences",
+                "count(file_path) AS documents",
+                "sort_array(collect_list(key_path)) AS key_paths",
             )
         )
         .selectExpr("substring_index(text, '.', 1) AS namespace", "substr(text, instr(text, '.') + 1) AS name", "*")
@@ -65,22 +62,38 @@ def path_relationships(nodes: DataFrame) -> DataFrame:
     """The ordered pairs of paths that share non-empty strings, and how far one's are among the other's.
 
     A ``containment`` near 1 suggests a foreign key. Values found at the same set of paths are counted
-    together before any pair is formed, so pairs are formed per such set and not per value.
+    together before any pair is formed, so pairs are formed per such set and not per value. A large set is cut
+    into blocks, and each pair of blocks can go to a task of its own.
     """
-    domains = nodes.where("type = 'str' AND text != ''").select("key_path", "text").distinct()
-    per_value = domains.groupBy("text").agg(F.expr("sort_array(collect_list(key_path)) AS paths"))
-    path_sets = stage(per_value.groupBy("paths").count())
+    strings = nodes.where("type = 'str' AND text != ''")
+    domains = stage(strings.selectExpr("key_path", "text").distinct().selectExpr("key_path", "md5(text) AS value"))
+    # Two sums of hashes identify a set of paths without collecting it.
+    digests = (f"sum(CAST(xxhash64({seed}, key_path) AS decimal(28))) AS digest_{seed}" for seed in (1, 2))
+    path_sets = (
+        domains.groupBy("value")
+        .agg(*exprs(*digests, f"ceil(count(*) / {_PATHS_PER_BLOCK}) AS blocks"))
+        .groupBy("digest_1", "digest_2", "blocks")
+        .agg(*exprs("min(value) AS value", "count(*) AS count"))
+    )
+    blocks = stage(
+        look_up(domains, stage(path_sets), ["value"], "key_path")
+        .groupBy("value", "count", "blocks", F.expr("pmod(xxhash64(key_path), blocks) AS block"))
+        .agg(F.expr("collect_list(key_path) AS paths"))
+    )
+    sizes = stage(blocks.selectExpr("explode(paths) AS path", "count").groupBy("path").sum("count"))
 
-    from_paths = path_sets.selectExpr("explode(paths) AS from_path", "paths", "count")
-    sizes = from_paths.groupBy("from_path").agg(F.expr("sum(count) AS from_values"))
+    sent = blocks.selectExpr("value", "count", "paths AS from_paths", "explode(sequence(0L, blocks - 1)) AS block")
     shared = (
-        from_paths.selectExpr("from_path", "explode(array_remove(paths, from_path)) AS to_path", "count")
+        spread(sent, "value", "block")
+        .join(blocks.select("value", "block", "paths"), ["value", "block"])
+        .selectExpr("explode(from_paths) AS from_path", "paths", "count")
+        .selectExpr("from_path", "explode(array_remove(paths, from_path)) AS to_path", "count")
         .groupBy("from_path", "to_path")
         .agg(F.expr("sum(count) AS shared_values"))
     )
+    with_own_size = look_up(shared, sizes.toDF("from_path", "from_values"), ["from_path"], "to_path")
     return (
-        shared.join(sizes, "from_path")
-        .join(sizes.toDF("to_path", "to_values"), "to_path")
+        look_up(with_own_size, sizes.toDF("to_path", "to_values"), ["to_path"], "from_path")
         .select("from_path", "to_path", "from_values", "to_values", "shared_values")
         .selectExpr("*", "shared_values / from_values AS containment")
     )

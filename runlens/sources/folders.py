@@ -10,7 +10,7 @@ and none at all for a job that only needs names.
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pyarrow as pa
@@ -24,6 +24,7 @@ from runlens.sources.workspace import spread
 
 _LISTING = "file_path string, landed_at timestamp"
 _FILES_PER_BATCH = 256
+_NAMES_PER_BATCH = 10_000
 
 
 def scan_tree(spark: SparkSession, root: str, suffix: str = RUN_SUFFIX, known: DataFrame | None = None) -> DataFrame:
@@ -34,10 +35,10 @@ def scan_tree(spark: SparkSession, root: str, suffix: str = RUN_SUFFIX, known: D
     Files whose path is in ``known`` are left out without being opened.
     """
     system, base = _open_file_system(root)
+    listing = _lister(system)
 
     def list_folders(batches):
-        for _ in batches:
-            entries = system.get_file_info(fs.FileSelector(base))
+        for entries in (entries for _ in batches for entries in listing(base)):
             names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
             yield pa.record_batch({"folder": pa.array(names, pa.string())})
 
@@ -64,11 +65,29 @@ def _open_file_system(location: str) -> tuple[fs.FileSystem, str]:
     return system, path.rstrip("/")
 
 
+def _lister(system: fs.FileSystem) -> Callable[[str], Iterator[list[fs.FileInfo]]]:
+    """A function that lists a folder in batches of bounded size.
+
+    A mounted folder is read as a stream. Other stores give PyArrow a folder's names only all at once.
+    """
+
+    def listing(folder: str) -> Iterator[list[fs.FileInfo]]:
+        if isinstance(system, fs.LocalFileSystem):
+            with os.scandir(folder) as entries:
+                for part in batched(entries, _NAMES_PER_BATCH):
+                    yield system.get_file_info([entry.path for entry in part])
+        else:
+            yield from map(list, batched(system.get_file_info(fs.FileSelector(folder)), _NAMES_PER_BATCH))
+
+    return listing
+
+
 def _list(folders: DataFrame, system: fs.FileSystem, base: str, suffix: str) -> DataFrame:
+    listing = _lister(system)
+
     def list_files(batches):
-        for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                entries = system.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+            for entries in listing(f"{base}/{folder}"):
                 kept = [entry for entry in entries if entry.is_file and entry.base_name.endswith(suffix)]
                 paths = pa.array([f"{folder}/{entry.base_name}" for entry in kept], pa.string())
                 times = pa.array([entry.mtime for entry in kept], pa.timestamp("us", "UTC"))

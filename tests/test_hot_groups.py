@@ -1,16 +1,18 @@
 """Groups that span several tasks must give what a single sorted pass gives."""
 
+import json
 import random
+import re
 
 import pytest
 
 from runlens.functions.sql import exprs
 from runlens.operators.ordering import number_rows, split_in_order
 from runlens.operators.salting import join_back, salts_in_use
-from runlens.plans import analysis, profiling
+from runlens.plans import analysis, extraction, profiling
 from tests.support import made_up
 from tests.support.brute_force import Corpus
-from tests.support.compare import assert_same_rows, by_plain_sql
+from tests.support.compare import assert_same_rows, by_plain_sql, plan
 
 pytestmark = pytest.mark.usefixtures("many_chunks")
 
@@ -46,3 +48,22 @@ def test_form_and_streaks_carry_across_chunks(spark, tmp_path, size, win_share):
 @pytest.mark.parametrize("job", [profiling.key_count_profile, profiling.key_domains])
 def test_pages_and_positions_carry_across_chunks(spark, odd_folder, job):
     assert_same_rows(job(spark, odd_folder), getattr(Corpus(odd_folder), job.__name__)())
+
+
+def test_the_guest_meets_the_time_zones_in_many_tasks(spark, tmp_path, no_broadcasts):
+    files = [file | {"profile_id": made_up.GUEST} for file in made_up.file_rows({f"p/{n}.run": "" for n in range(300)})]
+    source = made_up.write_data_folder(tmp_path, run_files=files, profiles=made_up.ODD_PROFILES)
+    dated = extraction.run_local_time(spark, source)
+    assert_same_rows(dated, Corpus(source).run_local_time())
+    assert len(set(dated.selectExpr("time_zone", "spark_partition_id()").collect())) == 8
+
+
+def test_a_value_at_two_thousand_paths_is_paired_in_blocks(spark, tmp_path):
+    files = made_up.file_rows({"p/1.run": json.dumps({f"key{n}": "same" for n in range(2000)})})
+    pairs = profiling.path_relationships(spark, made_up.write_data_folder(tmp_path, run_files=files))
+    assert re.search(r"Exchange hashpartitioning\(value#\d+, block#", plan(pairs))
+    assert pairs.where("from_path != to_path AND containment = 1").count() == 2000 * 1999
+
+
+def test_path_relationships_need_no_broadcast(spark, odd_folder, no_broadcasts):
+    assert_same_rows(profiling.path_relationships(spark, odd_folder), Corpus(odd_folder).path_relationships())

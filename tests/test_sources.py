@@ -67,7 +67,8 @@ def test_a_real_tree_gives_what_its_table_gives(spark, odd_folder, tmp_path):
     assert_same_rows(extraction.run_summary(spark, tree), expected.run_summary())
 
 
-def test_a_crowded_folder_is_read_by_many_tasks(spark, tmp_path):
+def test_a_crowded_folder_is_listed_in_batches_and_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("runlens.sources.folders._NAMES_PER_BATCH", 700)
     contents = {f"p/{number}.run": str(number).encode() for number in range(3000)}
     files = scan_tree(spark, lay_out(tmp_path, contents))
     assert_same_rows(files.select("file_path", "raw_bytes"), contents.items())
@@ -112,7 +113,7 @@ def test_csv_export_quotes_only_what_needs_it_and_replaces_earlier_output(spark,
 
 def test_keyed_table_replaces_all_rows_of_a_key_across_compactions(spark, tmp_path):
     columns = "id int, note string"
-    table = KeyedTable(spark, str(tmp_path / "table"), ["id"], columns, max_changes=2)
+    table = KeyedTable(spark, str(tmp_path / "table"), ["id"], columns, max_changes=2, buckets=1)
     assert table.read().isEmpty()
     batches = [[(1, "a"), (1, "b"), (2, "c")], [(1, "d"), (3, "e")], [(3, "f"), (3, "g")], [(2, "h")], [], [(1, "i")]]
     expected = []
@@ -122,12 +123,22 @@ def test_keyed_table_replaces_all_rows_of_a_key_across_compactions(spark, tmp_pa
         table.replace(small_table(spark, rows, columns), batch)
         assert_same_rows(table.read(), expected)
         assert_same_rows(table.read(before=batch), before)
-    assert sorted(path.name for path in (tmp_path / "table").glob("*-full")) == ["00000000-full", "00000003-full"]
+    assert sorted(int(path.parent.name[:8]) for path in (tmp_path / "table").glob("*/*-full")) == [0, 3]
+
+
+def test_keyed_table_compacts_only_the_buckets_that_change(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, note int", max_changes=1)
+    table.overwrite(spark.range(100).selectExpr("id", "0 AS note"), batch=0)
+    for batch in (1, 2):
+        table.replace(spark.range(7, 8).selectExpr("id", f"{batch} AS note"), batch)
+    (bucket,) = table.buckets_of(spark.range(7, 8))
+    assert [path.name for path in tmp_path.glob("00000002-*/part=*")] == [f"part={bucket}-full"]
+    assert_same_rows(table.read(), [(n, 2 * (n == 7)) for n in range(100)])
 
 
 def test_keyed_table_forgets_removed_keys_and_needs_no_default_marker(spark, tmp_path):
     columns = "id int, note string"
-    table = KeyedTable(spark, str(tmp_path), ["id"], columns, exists="note IS NOT NULL", max_changes=1)
+    table = KeyedTable(spark, str(tmp_path), ["id"], columns, exists="note IS NOT NULL", max_changes=1, buckets=1)
     with preferring(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
         for batch, rows in enumerate([[(1, "a"), (2, "b")], [(1, None)], [(3, "c")]]):
             table.replace(small_table(spark, rows, columns), batch)
