@@ -7,23 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from runlens import schema
-from runlens.functions.sql import quoted
-from runlens.operators import extraction, local_time, summaries, timeline
-from runlens.operators.documents import FILE_NAME, is_run_file, read_typed, require_objects, unusable, usable
+from runlens.operators import documents, extraction, local_time, summaries, timeline
+from runlens.operators.documents import FILE_NAME, is_run_file, require_objects, unusable, usable
 from runlens.plans.profiling import read_documents
 from runlens.schema import RUN_SUFFIX
 from runlens.sources.sinks import read_stored, side_by_side, write_csv, write_table
 from runlens.sources.storage import Location
-from runlens.sources.tables import FileSource, read_files, read_profiles, read_tree, table_path
+from runlens.sources.tables import FileSource, has_table, read_files, read_profiles, read_tree, table_path
 from runlens.sources.workspace import scratch_folder, stage
 
 __all__ = [
     "archive_run_files",
     "cause_of_death_counts",
+    "diagnose_broken_files",
     "extract_fields",
     "extract_floor_state",
     "extract_runs",
     "ingest_counts",
+    "local_play_diary",
     "mean_acts_completed",
     "quarantine_bad_files",
     "run_local_time",
@@ -65,15 +66,19 @@ def scan_documents(
     )
 
 
-def run_summary(spark: SparkSession, source: FileSource, output: str | None = None) -> DataFrame:
+def run_summary(
+    spark: SparkSession, source: FileSource, output: str | None = None, time_zone: str = "UTC"
+) -> DataFrame:
     """Build the short run table as CSV, set failed files aside and report totals.
 
     Writes ``run_summary`` and ``failed_files``, and the reports ``totals``, ``preview`` and
-    ``causes_of_death``. The raw files are read and parsed once for all of them.
+    ``causes_of_death``. The raw files are read and parsed once for all of them. The CSV files give dates
+    on the wall clock of ``time_zone``.
     """
     output = output or scratch_folder(spark)
     outcomes = stage(read_run_files(spark, source))
     runs = extraction.run_summary(usable(outcomes))
+    printed = extraction.run_summary(_on_the_wall_clock(local_time.with_local_date(runs, None, time_zone)))
     totals = outcomes.selectExpr(
         "count_if(reason IS NULL) AS processed",
         "count(reason) AS failed",
@@ -81,10 +86,10 @@ def run_summary(spark: SparkSession, source: FileSource, output: str | None = No
     )
     side_by_side(
         spark,
-        lambda: write_csv(runs, f"{output}/run_summary"),
+        lambda: write_csv(printed, f"{output}/run_summary"),
         lambda: write_csv(unusable(outcomes), f"{output}/failed_files", order_by=["file_path"]),
         lambda: write_csv(totals, f"{output}/totals"),
-        lambda: write_csv(summaries.preview(runs), f"{output}/preview"),
+        lambda: write_csv(summaries.preview(printed), f"{output}/preview"),
         lambda: write_csv(summaries.value_counts(runs, "killed_by"), f"{output}/causes_of_death"),
         lambda: log.info("%d runs processed, %d files failed, mean acts %s", *totals.first()),
     )
@@ -122,9 +127,7 @@ def extract_fields(spark: SparkSession, source: FileSource, columns: str = _DEFA
     ``columns`` declares them in Spark's DDL, with strings, bigints, doubles, booleans, arrays and structs.
     ``suggest_schema`` proposes such declarations.
     """
-    declared = StructType.fromDDL(columns)
-    objects = usable(require_objects(read_documents(spark, source)))
-    return read_typed(objects.select("file_path", "doc"), declared).select("file_path", *map(quoted, declared.names))
+    return documents.select_typed(usable(require_objects(read_documents(spark, source))), StructType.fromDDL(columns))
 
 
 def accepted_runs(spark: SparkSession, source: FileSource, output: str, fields: Iterable[str]) -> DataFrame:
@@ -138,13 +141,26 @@ def quarantine_bad_files(spark: SparkSession, source: FileSource, output: str |
     """Sort the run files into those that extraction can use and the rest; return the rest with reasons.
 
     One write puts every run file, with its unchanged bytes, in exactly one of the tables
-    ``files/status=accepted`` and ``files/status=quarantined``.
+    ``files/status=accepted`` and ``files/status=quarantined``, with the diagnosis of those that are no JSON.
     """
-    path = f"{output or scratch_folder(spark)}/files"
+    return unusable(_quarantine(spark, source, output))
+
+
+def diagnose_broken_files(spark: SparkSession, source: FileSource, output: str | None = None) -> DataFrame:
+    """Tell why each run file that is no JSON fails to parse, and at which byte and line.
+
+    Writes the same tables as ``quarantine_bad_files``.
+    """
+    broken = _quarantine(spark, source, output).where("detail IS NOT NULL")
+    return broken.selectExpr("file_path", "detail", "byte_offset", "line", "bigint(octet_length(raw_bytes)) AS n_bytes")
+
+
+def _quarantine(spark: SparkSession, source: FileSource, output: str | None) -> DataFrame:
     files = read_files(spark, source)
-    status = "IF(reason IS NULL, 'accepted', 'quarantined') AS status"
-    checked = extraction.check_files(files).selectExpr(*files.columns, "reason", status)
-    return unusable(write_table(checked, path, partition_by="status").where("status = 'quarantined'"))
+    checked = documents.with_diagnosis(extraction.check_files(files).select(*files.columns, "reason"))
+    sorted_out = checked.selectExpr("*", "IF(reason IS NULL, 'accepted', 'quarantined') AS status")
+    path = f"{output or scratch_folder(spark)}/files"
+    return write_table(sorted_out, path, partition_by="status").where("status = 'quarantined'")
 
 
 def ingest_counts(spark: SparkSession, source: FileSource) -> DataFrame:
@@ -171,3 +187,27 @@ def run_preview(spark: SparkSession, source: FileSource, rows: int = 5) -> DataF
 def run_local_time(spark: SparkSession, source: str) -> DataFrame:
     """Date each run file of a data folder on the wall clock of its player."""
     return local_time.run_local_time(read_files(spark, source), read_profiles(spark, source))
+
+
+def local_play_diary(
+    spark: SparkSession, source: FileSource, output: str | None = None, default_zone: str = "America/New_York"
+) -> DataFrame:
+    """Write ``play_diary``: each folder's runs, wins and hours by the player's own calendar day.
+
+    A player's zone comes from the ``profiles`` of a data folder. Without one, as in a plain history folder, it
+    is ``default_zone``. Also writes ``rejected_files``, and ``local_runs``, the run table as CSV in local time.
+    """
+    output = output or scratch_folder(spark)
+    has_profiles = isinstance(source, str) and has_table(spark, source, "profiles")
+    runs = extraction.run_table(accepted_runs(spark, source, output, extraction.RUN_TABLE_FIELDS))
+    located = local_time.with_local_date(runs, read_profiles(spark, source) if has_profiles else None, default_zone)
+    _, diary = side_by_side(
+        spark,
+        lambda: write_csv(_on_the_wall_clock(located).select(*runs.columns, "time_zone"), f"{output}/local_runs"),
+        lambda: write_table(local_time.play_diary(located), table_path(output, "play_diary")),
+    )
+    return diary
+
+
+def _on_the_wall_clock(located: DataFrame) -> DataFrame:
+    return located.withColumn("date", located["local_date"])
