@@ -1,83 +1,109 @@
 """Group each character's final decks into play styles with k-means, all characters in the same passes.
 
-A deck of n drafted cards is the vector with 1/sqrt(n) for each of them. A bounded number of decks per
-character only chooses the starting point; the passes that follow assign every deck and move the means.
+A deck of n drafted cards is the vector with 1/sqrt(n) for each of them. The starting centres are drawn from all
+decks, one pass for each (k-means++). A character leaves the passes that follow once its own decks have settled.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.sql import exprs
-from runlens.models.deck_blocks import CLUSTERS, cluster
 from runlens.operators.cohorts import drafted_decks
-from runlens.operators.salting import join_back, salts_in_use
+from runlens.operators.salting import join_back, look_up, salts_in_use
 from runlens.sources.workspace import stage
 
-_MAX_PASSES = 10
-_SETTLED_SHARE = 0.005
+_MAX_PASSES = 200
+_SETTLED_SHARE = 0.01
+_DECK = ["character", "deck_id", "cards", "runs"]
+_NEAREST = "CAST(array_position(distances, array_min(distances)) - 1 AS int)"
 
 
-def deck_archetypes(runs: DataFrame, styles: int = 3, min_cards: int = 8, starting_decks: int = 1000) -> DataFrame:
+def deck_archetypes(runs: DataFrame, styles: int = 3, min_cards: int = 8) -> DataFrame:
     """Give each decided solo run with a character and at least ``min_cards`` drafted cards an ``archetype``.
 
     ``distance`` is the squared distance to the mean deck of that archetype, and ``archetype_win_rate`` its
     share of wins. Equal decks share an archetype, and none is empty if there are enough different decks.
     """
     members = stage(drafted_decks(runs, min_cards))
-    decks = members.groupBy("character", "cards").agg(
-        *exprs("min(run_id) AS deck_id", "count(*) AS runs", "count_if(win) AS wins", salts_in_use())
+    totals = exprs("min(run_id) AS deck_id", "count(*) AS runs", "count_if(win) AS wins", salts_in_use())
+    decks = stage(members.groupBy("character", "cards").agg(*totals))
+    settled = settle(_starting_point(decks.select(*_DECK), styles), styles)
+    grouped = decks.join(settled.select("deck_id", "archetype", "distances"), "deck_id")
+
+    group = ["character", "archetype"]
+    win_rates = stage(grouped.groupBy(*group).agg(F.expr("sum(wins) / sum(runs) AS archetype_win_rate")))
+    return join_back(members, look_up(grouped, win_rates, group, "deck_id"), ["character", "cards"]).selectExpr(
+        "run_id", *group, "greatest(distances[archetype], 0) AS distance", "archetype_win_rate"
     )
-    assigned = stage(decks.join(_starting_point(decks, styles, starting_decks), "deck_id", "left"))
-    nearest = "IF(is_anchor, archetype, CAST(array_position(distances, array_min(distances)) - 1 AS int))"
+
+
+def settle(assigned: DataFrame, styles: int) -> DataFrame:
+    """Move decks to their nearest mean until few would move, and add their ``distances`` to the final means."""
+    finished = []
     for _ in range(_MAX_PASSES):
-        measured = stage(assigned.join(_distances(assigned, styles), "deck_id"))
-        moving = f"count(archetype) < count(*) OR count_if(archetype != {nearest}) > {_SETTLED_SHARE} * count(*)"
-        if not measured.selectExpr(moving).first()[0]:
-            break
-        assigned = measured.selectExpr("* EXCEPT (archetype, distances)", f"{nearest} AS archetype")
-
-    win_rates = measured.groupBy("character", "archetype").agg(F.expr("sum(wins) / sum(runs) AS archetype_win_rate"))
-    distance = "greatest(distances[archetype], 0) AS distance"
-    return (
-        join_back(members, measured, ["character", "cards"])
-        .join(stage(win_rates), ["character", "archetype"])
-        .selectExpr("run_id", "character", "archetype", distance, "archetype_win_rate")
-    )
+        measured = stage(_with_distances(assigned, styles))
+        progress = stage(_progress(measured, styles))
+        judged = look_up(measured, progress, ["character"], "deck_id")
+        finished.append(judged.where("NOT is_moving"))
+        if progress.where("is_moving").isEmpty():
+            return reduce(DataFrame.union, finished).select(*measured.columns)
+        moved = f"IF(array_contains(held_back, deck_id), archetype, {_NEAREST}) AS archetype"
+        assigned = judged.where("is_moving").selectExpr(*_DECK, moved)
+    raise ArithmeticError(f"the archetypes did not settle in {_MAX_PASSES} passes")
 
 
-def _distances(assigned: DataFrame, styles: int) -> DataFrame:
-    """Each deck's squared ``distances`` to the means of its character's archetypes, null for an empty one.
+def _per_style(template: str, styles: int) -> str:
+    return f"array({', '.join(template.format(k=style) for style in range(styles))})"
 
-    For a unit vector x and a mean S / N that is 1 - 2 (x . S) / N + (S . S) / N^2.
+
+def _starting_point(decks: DataFrame, styles: int) -> DataFrame:
+    """Draw centres one by one, each deck by its runs times its squared distance to the earlier ones.
+
+    Of exponential waiting times with such rates, the shortest is that draw, so one aggregate makes it.
     """
+    distance = "2 - 2 * size(array_intersect(cards, centre)) / sqrt(double(size(cards)) * size(centre))"
+    measured = decks.selectExpr("*", "CAST(array() AS array<array<string>>) AS centres", "array(1D) AS distances")
+    for style in range(styles):
+        chance = f"(shiftrightunsigned(xxhash64({style}, cards), 12) + 0.5D) / {2**52}"
+        waiting_time = f"try_divide(-ln({chance}), runs * array_min(distances))"
+        drawn = f"array_compact(array_append(first(centres), min_by(cards, {waiting_time}))) AS centres"
+        centres = stage(measured.groupBy("character").agg(F.expr(drawn)))
+        measured = look_up(decks, centres, ["character"], "deck_id").selectExpr(
+            "*", f"transform(centres, centre -> {distance}) AS distances"
+        )
+    return measured.selectExpr(*_DECK, f"{_NEAREST} AS archetype")
+
 
-    def per_style(template: str) -> str:
-        return f"array({', '.join(template.format(k=style) for style in range(styles))})"
+def _with_distances(assigned: DataFrame, styles: int) -> DataFrame:
+    """Add each deck's squared ``distances`` to the means of its character's archetypes, null for an empty one.
 
-    entries = assigned.selectExpr("* EXCEPT (cards)", "size(cards) AS n", "explode(cards) AS card")
-    sums = stage(
-        entries.groupBy("character", "card").agg(
-            *exprs(
-                per_style("sum(IF(archetype = {k}, runs / sqrt(n), 0))") + " AS sums",
-                per_style("sum(IF(archetype = {k}, runs / n, 0))") + " AS run_shares",
-            )
+    For a unit vector x and a mean S / N that is 1 - 2 (x . S) / N + (S . S) / N^2.
+    """
+    entries = assigned.selectExpr("*", "size(cards) AS n", "explode(cards) AS card").drop("cards")
+    sums = entries.groupBy("character", "card").agg(
+        *exprs(
+            _per_style("sum(IF(archetype = {k}, runs / sqrt(n), 0))", styles) + " AS sums",
+            _per_style("sum(IF(archetype = {k}, runs / n, 0))", styles) + " AS run_shares",
         )
     )
-    means = sums.groupBy("character").agg(
-        *exprs(per_style("sum(run_shares[{k}])") + " AS sizes", per_style("sum(sums[{k}] * sums[{k}])") + " AS squares")
-    )
-    products = (
-        entries.join(sums, ["character", "card"])
-        .groupBy("deck_id", "character")
-        .agg(*exprs(per_style("sum(sums[{k}] / sqrt(n))") + " AS products"))
-    )
-    distance = "1 + try_divide(squares[{k}] - 2 * products[{k}] * sizes[{k}], sizes[{k}] * sizes[{k}])"
-    return products.join(means, "character").selectExpr("deck_id", f"{per_style(distance)} AS distances")
+    mean = "try_divide(sums[{k}], sum(run_shares[{k}]) OVER (PARTITION BY character))"
+    square = "sum(means[{k}] * means[{k}]) OVER (PARTITION BY character)"
+    means = sums.selectExpr("character", "card", _per_style(mean, styles) + " AS means")
+    means = stage(means.selectExpr("*", _per_style(square, styles) + " AS squares"))
+    distances = _per_style("1 - 2 * sum(means[{k}] / sqrt(n)) + max(squares[{k}])", styles) + " AS distances"
+    measured = look_up(entries, means, ["character", "card"], "deck_id").groupBy("deck_id").agg(F.expr(distances))
+    return assigned.join(measured, "deck_id")
 
 
-def _starting_point(decks: DataFrame, styles: int, starting_decks: int) -> DataFrame:
-    """Cluster some decks of each character. An anchor never moves later on, so no archetype can run empty."""
-    # Up to 1000, Spark applies a filter on the row number in each task before the shuffle.
-    draw = "row_number() OVER (PARTITION BY character ORDER BY xxhash64(cards), deck_id) AS draw"
-    drawn = decks.selectExpr("*", draw).where(f"draw <= {starting_decks}")
-    return drawn.groupBy("character").applyInArrow(lambda block: cluster(block, styles), CLUSTERS)
+def _progress(measured: DataFrame, styles: int) -> DataFrame:
+    """Whether a character's decks still move, and a deck to hold back in each archetype that all would leave."""
+    leaves = "distances[archetype] > array_min(distances) + 1e-9"
+    stays = f"archetype = {{k}} AND {_NEAREST} = {{k}}"
+    last_deck = f"IF(count_if({stays}) = 0, min(IF(archetype = {{k}}, deck_id, NULL)), NULL)"
+    counts = measured.groupBy("character").agg(
+        *exprs(f"count_if({leaves}) AS leaving", "count(*) AS decks", _per_style(last_deck, styles) + " AS held_back")
+    )
+    is_moving = f"leaving - size(array_compact(held_back)) > {_SETTLED_SHARE} * decks AS is_moving"
+    return counts.selectExpr("character", "held_back", is_moving)

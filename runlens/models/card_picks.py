@@ -3,50 +3,49 @@
 from pyspark.sql import DataFrame
 
 from runlens.functions.runs import POINTS, cards_gained, first_state
-from runlens.functions.sql import clamp
-from runlens.models.effects import IS_HELD_OUT, category, with_effects
+from runlens.functions.sql import clamp, exprs
+from runlens.models.effects import IS_HELD_OUT, category, with_context_effect, with_effect
 from runlens.models.logistic import fit_logistic
 from runlens.operators.cohorts import solo_runs
 from runlens.sources.workspace import stage
 
 _PICK_FEATURES = ("even_chance", "in_shop", "ln(floor)", "pick_habit", "is_held", "card_effect", "deck_effect")
+_ADVICE_FEATURES = ("ln(expected / (1 - expected))", "is_skip", "10 * IF(is_skip, 0, card_effect)", "10 * deck_effect")
 
 
 def offer_contexts(runs: DataFrame) -> DataFrame:
     """One row per floor that offers cards, with what was known when they were shown.
 
-    ``cards``, their ``hashes``, their ``positions`` among the offers and the flags ``picked`` are arrays in
-    the same order. ``deck`` holds a hash for each distinct card gained on earlier floors, and
-    ``pick_habit`` is the smoothed share of the earlier offers that were picked.
+    Each of the ``offers`` has a ``card_id``, its ``choice_idx`` and ``was_picked``. ``deck`` holds the distinct
+    cards gained on earlier floors, and ``pick_habit`` is the smoothed share of the earlier offers that were picked.
     """
-    offer = f"""struct(offer.card.id AS card, {category("offer.card.id")} AS hash, position,
-                       offer.was_picked IS TRUE AS picked)"""
-    offers = f"transform({first_state('point')}.card_choices, (offer, position) -> {offer})"
-    timelines = solo_runs(runs).selectExpr(
-        "*",
-        f"{POINTS}.map_point_type AS kinds",
-        f"transform({POINTS}, point -> coalesce(filter({offers}, o -> o.card IS NOT NULL), array())) AS screens",
-        f"transform({POINTS}, point -> transform({cards_gained('point')}, card -> xxhash64(card))) AS gains",
-    )
-    steps = (
-        timelines.selectExpr("*", "transform(screens, screen -> screen.picked) AS picks")
-        .selectExpr("*", "posexplode_outer(screens) AS (i, screen)")
-        .where("size(screen) > 0")
-        .selectExpr("*", "flatten(slice(picks, 1, i)) AS earlier")
-    )
-    return steps.selectExpr(
-        "run_id",
-        "character",
-        "ascension",
-        "win",
-        "i + 1 AS floor",
-        "kinds[i] <=> 'shop' AS in_shop",
-        "screen.card AS cards",
-        "screen.hash AS hashes",
-        "screen.position AS positions",
-        "screen.picked AS picked",
-        "array_distinct(flatten(slice(gains, 1, i))) AS deck",
-        "(size(array_remove(earlier, false)) + 1) / (size(earlier) + 4) AS pick_habit",
+    offer = "struct(offer.card.id AS card_id, choice_idx, offer.was_picked IS TRUE AS was_picked)"
+    shown = f"transform({first_state('point')}.card_choices, (offer, choice_idx) -> {offer})"
+    step = f"""struct(coalesce(filter({shown}, offer -> offer.card_id IS NOT NULL), array()) AS offers,
+                      {cards_gained("point")} AS gains, point.map_point_type <=> 'shop' AS in_shop)"""
+    # For each floor, how many cards were gained, offered and picked before it.
+    last = "element_at(totals, -1)"
+    so_far = f"""
+        aggregate(steps, array(struct(0 AS gained, 0 AS offered, 0 AS picked)), (totals, step) ->
+            array_append(totals, struct(
+                {last}.gained + size(step.gains) AS gained,
+                {last}.offered + size(step.offers) AS offered,
+                {last}.picked + size(array_remove(step.offers.was_picked, false)) AS picked)))"""
+    run = "run_id", "character", "ascension", "win"
+    return (
+        solo_runs(runs)
+        .selectExpr(*run, f"transform({POINTS}, point -> {step}) AS steps")
+        .selectExpr("*", f"{so_far} AS totals", "flatten(steps.gains) AS gains")
+        .selectExpr(*run, "totals", "gains", "posexplode_outer(steps) AS (i, step)")
+        .where("size(step.offers) > 0")
+        .selectExpr(
+            *run,
+            "i + 1 AS floor",
+            "step.in_shop",
+            "step.offers",
+            "array_distinct(slice(gains, 1, totals[i].gained)) AS deck",
+            "(totals[i].picked + 1) / (totals[i].offered + 4) AS pick_habit",
+        )
     )
 
 
@@ -56,26 +55,12 @@ def card_pick_prediction(runs: DataFrame) -> DataFrame:
     The model weighs how well liked the card is, how it goes with each card gained so far, and how readily
     this run has picked cards until now.
     """
-    screens = stage(offer_contexts(runs)).selectExpr("*", "1 / (size(cards) + 1) AS even_chance")
-    residual = f"IF({IS_HELD_OUT}, NULL, CAST(picked[i] AS int)) - even_chance"
-    screens = with_effects(screens, "card_effects", residual, prior=20, subjects="hashes")
-    residual += " - card_effects[i]"
-    screens = with_effects(screens, "deck_effects", residual, prior=50, subjects="hashes", context="deck")
-    examples = stage(
-        screens.selectExpr("*", "posexplode(cards) AS (i, card_id)").selectExpr(
-            "run_id",
-            "floor",
-            "positions[i] AS choice_idx",
-            "card_id",
-            "picked[i] AS was_picked",
-            "even_chance",
-            "in_shop",
-            "pick_habit",
-            "array_contains(deck, xxhash64(card_id)) AS is_held",
-            "card_effects[i] AS card_effect",
-            "deck_effects[i] AS deck_effect",
-        )
-    )
+    screens = stage(offer_contexts(runs).drop("character", "ascension", "win"))
+    offers = screens.selectExpr("* EXCEPT (offers)", "1 / (size(offers) + 1) AS even_chance", "inline(offers)")
+    offers = offers.selectExpr("*", "array_contains(deck, card_id) AS is_held")
+    residual = f"IF({IS_HELD_OUT}, NULL, int(was_picked)) - even_chance"
+    offers = with_effect(offers, "card_effect", residual, 20, ["card_id"])
+    examples = stage(with_context_effect(offers, "deck_effect", f"{residual} - card_effect", 50, ["card_id"], "deck"))
     model = fit_logistic(examples.where(f"NOT {IS_HELD_OUT}"), "was_picked", _PICK_FEATURES, tolerance=1)
     return examples.where(IS_HELD_OUT).selectExpr(
         "run_id", "floor", "choice_idx", "card_id", "was_picked", f"{model.probability()} AS pick_probability"
@@ -88,36 +73,51 @@ def card_pick_advice(runs: DataFrame) -> DataFrame:
     ``advice`` is ``pick`` with a ``card_id``, or ``skip``. ``gain_over_skip`` is what that choice adds to
     the chance, and ``followed`` tells whether the player made it. The chances are learnt from what players
     chose and how their runs ended, so they are associations and not proven effects. Each run is advised
-    from other runs, or a winner's own choices would be handed back as advice.
+    from other runs, or a winner's own choices would be handed back as advice. Nothing at all is learnt from
+    the runs that are ``held_out``, so they show how well the chances come true.
     """
-    # Skipping is the option at index 0, ahead of the cards.
-    screens = stage(offer_contexts(runs).drop("positions", "in_shop", "pick_habit")).selectExpr(
-        "*",
-        f"array_prepend(hashes, {category('NULL')}) AS options",
-        "array_prepend(picked, NOT array_contains(picked, true)) AS chosen",
+    screens = stage(
+        offer_contexts(runs).selectExpr(
+            "run_id", "floor", "win", "offers", "deck", f"{category('character', 'ascension')} AS setup"
+        )
     )
     # First what getting this far and the setup explain, then the choice, then the choice given the deck.
     # All choices of a run share one outcome and carry less evidence than their number; hence high priors.
-    expected = "0.5D"
-    for name, columns, prior in (("floor_effect", ["floor"], 5), ("setup_effect", ["character", "ascension"], 200)):
-        screens = with_effects(screens, name, f"int(win) - ({expected})", prior, f"array({category(*columns)})")
-        expected += f" + {name}[0]"
-    residual = f"IF(chosen[i], int(win), NULL) - ({expected})"
-    screens = with_effects(screens, "card_effects", residual, prior=200, subjects="options")
-    residual += " - card_effects[i]"
-    screens = with_effects(screens, "deck_effects", residual, prior=200, subjects="options", context="deck")
+    outcome = f"IF({IS_HELD_OUT}, NULL, int(win))"
+    screens = with_effect(screens, "floor_effect", f"{outcome} - 0.5D", 5, ["floor"])
+    screens = with_effect(screens, "setup_effect", f"{outcome} - 0.5D - floor_effect", 200, ["setup"])
+    skip = "struct('' AS card_id, -1 AS choice_idx, NOT array_contains(offers.was_picked, true) AS was_picked)"
+    options = screens.selectExpr(
+        "run_id",
+        "floor",
+        "win",
+        "deck",
+        f"{clamp('0.5D + floor_effect + setup_effect', 0.02, 0.98)} AS expected",
+        f"inline(concat(array({skip}), offers)) AS (card_id, choice_idx, chosen)",
+    ).selectExpr("*", "choice_idx < 0 AS is_skip")
+    option, residual = ["is_skip", "card_id"], f"IF(chosen, {outcome}, NULL) - expected"
+    options = with_effect(options, "card_effect", residual, 200, option)
+    options = stage(with_context_effect(options, "deck_effect", f"{residual} - card_effect", 200, option, "deck"))
 
-    best_chance, skip_chance = (clamp(f"{expected} + merits[{option}]", 0.001, 0.999) for option in ("best", "0"))
+    # The regression finds how much of each effect carries over to runs that it was not learnt from.
+    model = fit_logistic(options.where(f"chosen AND {outcome} IS NOT NULL"), "win", _ADVICE_FEATURES, tolerance=1)
     return (
-        screens.selectExpr("*", "zip_with(card_effects, deck_effects, (alone, in_deck) -> alone + in_deck) AS merits")
-        .selectExpr("*", "int(array_position(merits, array_max(merits))) - 1 AS best")
+        options.selectExpr("*", f"{model.probability()} AS chance")
+        .groupBy("run_id", "floor")
+        .agg(
+            *exprs(
+                "max(struct(chance, -choice_idx, is_skip, card_id, chosen)) AS best",
+                "max(IF(is_skip, chance, NULL)) AS skip_chance",
+            )
+        )
         .selectExpr(
             "run_id",
             "floor",
-            "IF(best = 0, 'skip', 'pick') AS advice",
-            "get(cards, best - 1) AS card_id",
-            f"{best_chance} AS win_chance",
-            f"{best_chance} - {skip_chance} AS gain_over_skip",
-            "chosen[best] AS followed",
+            "IF(best.is_skip, 'skip', 'pick') AS advice",
+            "IF(best.is_skip, NULL, best.card_id) AS card_id",
+            "best.chance AS win_chance",
+            "best.chance - skip_chance AS gain_over_skip",
+            "best.chosen AS followed",
+            f"{IS_HELD_OUT} AS held_out",
         )
     )

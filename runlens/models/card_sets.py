@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from runlens.functions.runs import DRAFTED_CARDS
 from runlens.operators.cohorts import solo_runs
+from runlens.operators.salting import look_up
 from runlens.sources.workspace import spread, stage
 
+_RUNS = "sum(count) AS runs"
+_NUMBERED = "monotonically_increasing_id() AS set_id"
+
 
 def frequent_card_sets(runs: DataFrame, max_size: int = 5, min_runs: int = 3, min_support: float = 0.01) -> DataFrame:
     """The sets of drafted cards that at least ``min_runs`` and ``min_support`` of the won solo runs hold.
@@ -18,31 +22,36 @@ def frequent_card_sets(runs: DataFrame, max_size: int = 5, min_runs: int = 3, mi
     Sets grow one card per pass, and a deck only extends the sets that proved frequent (Apriori). MLlib's
     FP-growth has no size limit: one often copied deck of 40 cards would make it list 2^40 sets.
     """
-    decks = stage(spread(solo_runs(runs.where("win")).groupBy(F.expr(f"{DRAFTED_CARDS} AS deck")).count(), "deck"))
+    decks = solo_runs(runs.where("win")).groupBy(F.expr(f"{DRAFTED_CARDS} AS deck")).count()
+    decks = stage(decks.selectExpr("*", _NUMBERED))
     total = decks.selectExpr("coalesce(sum(count), 0)").first()[0]
-    needed = max(min_runs, math.ceil(Fraction(str(min_support)) * total))
-
-    # A row is a frequent set within a deck. It holds the set's number, which is cheaper to group by than
-    # its cards, and the position in the sorted deck from which it can be extended.
-    holdings = decks.selectExpr("deck", "count", "0L AS prefix", "0 AS start")
-    frequent = runs.sparkSession.sql("SELECT 0L AS set_id, CAST(array() AS array<string>) AS cards")
-    found = []
-    for _ in range(max_size):
-        extended = (
-            holdings.where("start < size(deck)")
-            .selectExpr("*", "explode(sequence(start, size(deck) - 1)) AS i")
-            .selectExpr("deck", "count", "prefix", "deck[i] AS card", "i + 1 AS start")
-        )
-        counts = extended.groupBy("prefix", "card").agg(F.expr("sum(count) AS runs")).where(f"runs >= {needed}")
-        frequent = stage(
-            counts.join(frequent.selectExpr("set_id AS prefix", "cards"), "prefix").selectExpr(
-                "* EXCEPT (cards)", "array_append(cards, card) AS cards", "monotonically_increasing_id() AS set_id"
-            )
-        )
-        found.append(frequent)
-        if frequent.isEmpty():
-            break
-        holdings = extended.join(frequent, ["prefix", "card"]).selectExpr("deck", "count", "set_id AS prefix", "start")
+    is_frequent = f"runs >= {max(min_runs, math.ceil(Fraction(str(min_support)) * total))}"
+
+    entries = decks.selectExpr("set_id AS deck_id", "count", "explode(deck) AS name")
+    singles = stage(entries.groupBy("name").agg(F.expr(_RUNS)).where(is_frequent).selectExpr("*", _NUMBERED))
+    cards = singles.selectExpr("set_id AS card", "name")
+    found = [singles.selectExpr("set_id", "array(name) AS cards", "runs")]
+
+    # A row is a frequent set within a deck, with the deck's later cards, which may extend it. Sets and cards go
+    # by their numbers, and decks that differ only in infrequent cards are one.
+    numbered = look_up(entries, cards, ["name"], "deck_id").groupBy("deck_id", "count")
+    merged = numbered.agg(F.expr("sort_array(collect_list(card)) AS rest")).groupBy("rest").agg(F.expr(_RUNS))
+    holdings = _extended(spread(merged, "rest").selectExpr("0L AS set_id", "rest", "runs AS count"))
+    holdings = holdings.withColumnRenamed("card", "set_id")
+    while len(found) < max_size and not found[-1].isEmpty():
+        extended = _extended(stage(holdings.where("size(rest) > 0").select("set_id", "rest", "count")))
+        counts = extended.groupBy("prefix", "card").agg(F.expr(_RUNS)).where(is_frequent)
+        named = look_up(counts, cards, ["card"], "prefix").join(found[-1].toDF("prefix", "cards", "before"), "prefix")
+        frequent = stage(named.selectExpr("prefix", "card", _NUMBERED, "array_append(cards, name) AS cards", "runs"))
+        found.append(frequent.select("set_id", "cards", "runs"))
+        holdings = look_up(extended, frequent.select("prefix", "card", "set_id"), ["prefix", "card"], "rest")
     return reduce(DataFrame.union, found).selectExpr(
-        "cards", "size(cards) AS size", "runs", f"try_divide(runs, {total}) AS support"
+        "sort_array(cards) AS cards", "size(cards) AS size", "runs", f"try_divide(runs, {total}) AS support"
+    )
+
+
+def _extended(holdings: DataFrame) -> DataFrame:
+    """Each held set as the ``prefix`` of each ``card`` that may follow, with the ``rest`` after that card."""
+    return holdings.selectExpr("*", "posexplode(rest) AS (i, card)").selectExpr(
+        "set_id AS prefix", "card", "slice(rest, i + 2, size(rest)) AS rest", "count"
     )

@@ -11,11 +11,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MATCHES = "deck_id bigint, match_run_id bigint, similarity double"
-CLUSTERS = "deck_id bigint, archetype int, is_anchor boolean"
 
 _CARDS_PER_PRODUCT = 1024
-_RESTARTS = 8
-_MAX_PASSES = 50
 
 
 def best_matches(lost: pa.Table, won: pa.Table) -> pa.Table:
@@ -43,51 +40,3 @@ def _incidence(decks: pa.ChunkedArray, cards: pa.Array) -> np.ndarray:
     matrix = np.zeros((len(decks), len(cards)), np.float32)
     matrix[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
     return matrix
-
-
-class _DeckVectors:
-    """Distinct decks as sparse unit vectors, each weighted by its ``runs``."""
-
-    def __init__(self, decks: pa.Table):
-        self.weights = decks["runs"].to_numpy()
-        self._deck = pc.list_parent_indices(decks["cards"]).to_numpy()
-        self._card = pc.list_flatten(decks["cards"]).combine_chunks().dictionary_encode().indices.to_numpy()
-        self._value = 1 / np.sqrt(np.bincount(self._deck)[self._deck])
-
-    def distances_to_mean(self, is_member: np.ndarray) -> np.ndarray:
-        """Every deck's squared distance to the mean of the member decks."""
-        shares = is_member * self.weights / self.weights[is_member].sum()
-        mean = np.bincount(self._card, self._value * shares[self._deck])
-        return 1 - 2 * np.bincount(self._deck, self._value * mean[self._card]) + mean @ mean
-
-
-def cluster(decks: pa.Table, styles: int) -> pa.Table:
-    """The best of several k-means runs over distinct decks, as ``CLUSTERS``.
-
-    The anchor of an archetype is its most typical deck.
-    """
-    decks = decks.sort_by("deck_id")
-    vectors = _DeckVectors(decks)
-    attempts = (_k_means(vectors, min(styles, decks.num_rows), seed) for seed in range(_RESTARTS))
-    labels, distances = min(attempts, key=lambda attempt: attempt[1] @ vectors.weights)
-    anchors = [np.where(labels == style, distances, np.inf).argmin() for style in np.unique(labels)]
-    is_anchor = np.isin(np.arange(decks.num_rows), anchors)
-    return pa.table({"deck_id": decks["deck_id"], "archetype": labels.astype(np.int32), "is_anchor": is_anchor})
-
-
-def _k_means(vectors: _DeckVectors, styles: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each deck's label and its distance to that label's mean, from a k-means++ start. No label is unused."""
-    dice, decks = np.random.default_rng(seed), np.arange(len(vectors.weights))
-    distances, odds = [], vectors.weights
-    for _ in range(styles):
-        distances.append(vectors.distances_to_mean(decks == dice.choice(decks, p=odds / odds.sum())))
-        odds = np.min(distances, axis=0).round(9).clip(0) * vectors.weights
-
-    labels = np.argmin(distances, axis=0)
-    for _ in range(_MAX_PASSES):
-        distances = [vectors.distances_to_mean(labels == style) for style in range(styles)]
-        nearest = np.argmin(distances, axis=0)
-        if (nearest == labels).all() or len(np.unique(nearest)) < styles:
-            break
-        labels = nearest
-    return labels, np.array(distances)[labels, decks]

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from runlens.functions.runs import FLOOR_COUNT, FLOORS, first_state
 from runlens.functions.sql import clamp, length
-from runlens.models.effects import IS_HELD_OUT, with_effects
+from runlens.models.effects import IS_HELD_OUT, with_context_effect
 from runlens.models.logistic import fit_logistic
 from runlens.operators.cohorts import decided_solo_runs
 from runlens.sources.sinks import small_table
@@ -23,7 +23,7 @@ _PREDICTORS = (
     clamp("gold_hundreds", 0, 10),
     "elites",
     clamp("cards_gained", 0, 2 * EARLY_FLOORS),
-    "10 * setup_effect[0]",
+    "10 * setup_effect",
 )
 
 
@@ -68,10 +68,10 @@ def win_factors(runs: DataFrame) -> DataFrame:
 def early_win_prediction(runs: DataFrame) -> DataFrame:
     """Train on four fifths of the runs and give each of the others its chance of being won."""
     named = ", ".join(f"concat_ws('=', '{name}', {name})" for name in ("character", "game_mode", "build_id"))
-    setup = f"transform(array_union(array({named}), coalesce(modifiers, array())), part -> xxhash64(part)) AS setup"
+    setup = f"array_union(array({named}), coalesce(modifiers, array())) AS setup"
     examples = stage(_early_game(runs, setup))
     base_rate = examples.where(f"NOT {IS_HELD_OUT}").selectExpr("coalesce(avg(CAST(win AS int)), 0)").first()[0]
     residual = f"IF({IS_HELD_OUT}, NULL, CAST(win AS int)) - {base_rate!r}D"
-    examples = stage(with_effects(examples, "setup_effect", residual, prior=50, context="setup"))
+    examples = stage(with_context_effect(examples, "setup_effect", residual, prior=50, by=[], context="setup"))
     model = fit_logistic(examples.where(f"NOT {IS_HELD_OUT}"), "win", _PREDICTORS, tolerance=0.1)
     return examples.where(IS_HELD_OUT).selectExpr("run_id", "win", f"{model.probability()} AS win_probability")

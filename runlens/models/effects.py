@@ -1,76 +1,60 @@
 """Turn categories into numbers: how far the outcome of a category lies above what was expected.
 
 Runs fall into folds by their id, and a row's effect is learnt from the other folds only, so it never
-contains that run's own outcome. Categories are hashed into a fixed number of slots. Spark aggregates the
-outcomes by slot, and that table is small enough to broadcast however many categories there are, so
-effects are looked up within each row and a common category is no hot join key.
+contains that run's own outcome. Effects are kept in a table under the categories themselves, however many
+there are, and a common category is no hot key when they are looked up.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.sql import exprs
+from runlens.operators.salting import look_up
+from runlens.sources.workspace import stage
 
 FOLDS = 5
-# Bounds the broadcast at 46 MB. A few hundred cards give some 50,000 pairs, so few pairs share a slot.
-SLOTS = 2**20
 
 _FOLD = f"CAST(pmod(run_id, {FOLDS}) AS int)"
-_SAME_FOR_ALL = "array(0L)"
 
 # One fold is kept from training, so that predictions for it show how good a model is.
 IS_HELD_OUT = f"({_FOLD} = 0)"
 
 
-def category(*values: str) -> str:
-    """SQL for the hash of a combination of values. A hash skips nulls, so their places are hashed too."""
-    return f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)})"
-
+def category(*columns: str) -> str:
+    """SQL for a text that names a combination of values, nulls among them."""
+    return f"to_json(struct({', '.join(columns)}))"
 
-def with_effects(
-    rows: DataFrame, name: str, residual: str, prior: int, subjects: str = _SAME_FOR_ALL, context: str = _SAME_FOR_ALL
-) -> DataFrame:
-    """Add the array ``name``, with the effect of each of a row's ``subjects`` in the row's ``context``.
 
-    Both are SQL for arrays of hashes. A subject has one effect with each element of the context. Those
-    tell partly the same story, so their sum is divided by the root of their number.
+def with_effect(rows: DataFrame, name: str, residual: str, prior: int, by: Sequence[str]) -> DataFrame:
+    """Add ``name``, the effect of a row's values in the columns ``by``; 0 if one of them is null.
 
-    ``residual`` is SQL for outcome minus expectation of the subject at index ``i``, null where it must not
-    be learnt from. Every category counts ``prior`` more residuals of 0, which keeps rare ones near 0.
+    ``residual`` is SQL for outcome minus expectation, null where it must not be learnt from. Every category
+    counts ``prior`` more residuals of 0, which keeps rare ones near 0.
     """
     per_fold = (
-        rows.selectExpr("*", f"posexplode({subjects}) AS (i, subject)")
-        .selectExpr(f"{_FOLD} AS fold", "subject", f"{context} AS context", f"{residual} AS residual")
+        rows.selectExpr(*by, f"{_FOLD} AS fold", f"{residual} AS residual")
         .where("residual IS NOT NULL")
-        .selectExpr("*", "explode(context) AS element")
-        .groupBy(F.expr(f"pmod(subject ^ element, {SLOTS}) AS slot"), "fold")
+        .groupBy(*by, "fold")
         .agg(*exprs("sum(residual) AS total", "count(*) AS size"))
     )
     means = (f"sum(IF(fold = {own}, 0, total)) / (sum(IF(fold = {own}, 0, size)) + {prior})" for own in range(FOLDS))
-    learnt = per_fold.groupBy("slot").agg(*exprs(*means)).toArrow()
-    return rows.withColumn(name, _look_up(rows.sparkSession, learnt, subjects, context))
-
+    effects = stage(per_fold.groupBy(*by).agg(F.expr(f"array({', '.join(means)}) AS by_fold")))
+    return look_up(rows, effects, by, "run_id", "left").selectExpr(
+        *rows.columns, f"coalesce(by_fold[{_FOLD}], 0) AS {name}"
+    )
 
-def _look_up(spark: SparkSession, learnt: pa.Table, subjects: str, context: str) -> Column:
-    """``learnt`` has a slot and then its effect as seen from each fold. Other slots have no effect."""
-    slots, *by_fold = (column.to_numpy() for column in learnt.columns)
-    row_of_slot = np.zeros(SLOTS, np.int32)
-    row_of_slot[slots] = np.arange(1, len(slots) + 1)
-    shared = spark.sparkContext.broadcast((row_of_slot, np.vstack([np.zeros(FOLDS), np.column_stack(by_fold)])))
 
-    @F.arrow_udf("array<double>")
-    def effects(folds: pa.Array, subjects: pa.Array, contexts: pa.Array) -> pa.Array:
-        row_of_slot, table = shared.value
-        owner = pc.list_parent_indices(subjects).to_numpy()
-        elements = contexts.take(owner)
-        subject = pc.list_parent_indices(elements).to_numpy()
-        slots = (subjects.flatten().to_numpy()[subject] ^ elements.flatten().to_numpy()) % SLOTS
-        sums = np.bincount(subject, table[row_of_slot[slots], folds.to_numpy()[owner[subject]]], len(owner))
-        sizes = np.bincount(subject, minlength=len(owner)).clip(1)
-        offsets = np.searchsorted(owner, np.arange(len(subjects) + 1))
-        return pa.ListArray.from_arrays(offsets, sums / np.sqrt(sizes))
+def with_context_effect(
+    rows: DataFrame, name: str, residual: str, prior: int, by: Sequence[str], context: str
+) -> DataFrame:
+    """Replace the array ``context`` by ``name``, the effect of the columns ``by`` in it. No two rows are equal.
 
-    return effects(*exprs(_FOLD, subjects, context))
+    There is one effect with each element of the context. Those tell partly the same story, so their sum is
+    divided by the root of their number.
+    """
+    others = [column for column in rows.columns if column != context]
+    pairs = rows.selectExpr(*others, f"explode_outer({context}) AS element")
+    combined = F.expr(f"sum(effect) / sqrt(count(*)) AS {name}")
+    return with_effect(pairs, "effect", residual, prior, [*by, "element"]).groupBy(*others).agg(combined)

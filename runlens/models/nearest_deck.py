@@ -1,10 +1,8 @@
 """Find for each lost run the won run of the same character with the most similar deck (Jaccard).
 
-Decks only ever meet in blocks of bounded size, where one matrix product scores them and a single best
-match per lost deck comes out. While a character's won decks fill few blocks, each lost deck visits them
-all. Beyond that the decks are sorted by min-hash signature (an LSH forest), which puts similar decks
-near each other, and a lost deck visits one block per ordering. Orderings are added until an exact search
-for some of the lost runs confirms the result.
+The decks are sorted by min-hash signature (an LSH forest), which puts similar decks near each other, and the
+won ones are cut into blocks of bounded size. In each of a few such orderings a lost deck visits the block that it
+falls into. There one matrix product scores the decks, and a single best match per lost deck comes out.
 """
 
 from pyspark.sql import DataFrame, GroupedData, Window
@@ -15,81 +13,29 @@ from runlens.models.deck_blocks import MATCHES, best_matches
 from runlens.operators.cohorts import drafted_decks
 from runlens.operators.ordering import earlier_chunks, split_in_order
 from runlens.operators.salting import join_back, salts_in_use
-from runlens.sources.sinks import small_table
 from runlens.sources.workspace import spread, stage
 
-BLOCK_SIZE = 2048
-SIMILARITY_SLACK = 0.05
-TARGET_RECALL = 0.95
-
-_FIRST_ORDERINGS = 3
-_AUDITED_RUNS = 1000
 _DECK = ["deck_id", "cards"]
 _SAME_DECK = ["character", "cards", "win"]
 
 
-def nearest_winning_deck(runs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def nearest_winning_deck(runs: DataFrame, orderings: int = 6, block_size: int = 2048) -> DataFrame:
     """Match each lost solo run that has drafted cards with a won run of its character, if there is one.
 
-    ``similarity`` is exact for the pair. For about ``TARGET_RECALL`` of the runs or more, it is within
-    ``SIMILARITY_SLACK`` of the best that any won run gives.
+    ``similarity`` is exact for the pair. The work is linear in the runs and in the ``orderings``, and each further
+    ordering makes it likelier that no won run is more similar.
     """
     members = stage(drafted_decks(runs, min_cards=1))
     decks = stage(members.groupBy(*_SAME_DECK).agg(*exprs("min(run_id) AS deck_id", salts_in_use())))
-    matches = _approximate_search(decks, members.where("NOT win"), block_size)
-    if matches is None:
-        matches = _exhaustive_search(decks, block_size)
+    matches = _best(_forest_search(decks, orderings, block_size))
     matched = join_back(members, decks.join(matches, "deck_id"), _SAME_DECK)
     return matched.select("run_id", "character", "match_run_id", "similarity")
 
 
-def _approximate_search(decks: DataFrame, lost_runs: DataFrame, block_size: int) -> DataFrame | None:
-    """Double the orderings until the audit passes. Returns None once visiting every block would cost no more."""
-    most_blocks = _block_counts(decks, block_size).selectExpr("coalesce(max(won_blocks), 0)").first()[0]
-    if most_blocks <= _FIRST_ORDERINGS:
-        return None
-
-    drawn = lost_runs.orderBy(F.xxhash64("run_id")).limit(_AUDITED_RUNS)
-    audited = stage(decks.join(drawn.groupBy(*_SAME_DECK).count(), _SAME_DECK))
-    exact = _exhaustive_search(decks.where("win").unionByName(audited.drop("count")), block_size)
-    audit = stage(audited.join(exact, "deck_id").selectExpr("deck_id", "count", "similarity AS best"))
-    recall = f"coalesce(sum(IF(similarity >= best - {SIMILARITY_SLACK}, count, 0)) / sum(count), 1)"
-
-    matches, orderings = small_table(decks.sparkSession, [], MATCHES), range(_FIRST_ORDERINGS)
-    while orderings.stop < most_blocks:
-        matches = stage(_best(matches.union(_forest_search(decks, orderings, block_size))))
-        if audit.join(matches, "deck_id").selectExpr(recall).first()[0] >= TARGET_RECALL:
-            return matches
-        orderings = range(orderings.stop, 2 * orderings.stop)
-    return None
-
-
-def _block_counts(decks: DataFrame, block_size: int) -> DataFrame:
-    """How many blocks the lost and the won decks fill, for each character that has both."""
-    lost, won = (f"ceil(count_if({side}) / {block_size})" for side in ("NOT win", "win"))
-    counts = decks.groupBy("character").agg(*exprs(f"{lost} AS lost_blocks", f"{won} AS won_blocks"))
-    return counts.where("lost_blocks > 0 AND won_blocks > 0")
-
-
-def _exhaustive_search(decks: DataFrame, block_size: int) -> DataFrame:
-    """Send each block of a character's lost decks to each block of its won decks."""
-    sized = decks.join(stage(_block_counts(decks, block_size)), "character")
-
-    def place(side: DataFrame, own: str, other: str) -> DataFrame:
-        return side.selectExpr(
-            "*",
-            f"pmod(xxhash64(deck_id), {own}_blocks) AS {own}_block",
-            f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
-        )
-
-    lost, won = place(sized.where("NOT win"), "lost", "won"), place(sized.where("win"), "won", "lost")
-    return _best(_match_blocks(lost, won, ["character"]))
-
-
-def _forest_search(decks: DataFrame, orderings: range, block_size: int) -> DataFrame:
+def _forest_search(decks: DataFrame, orderings: int, block_size: int) -> DataFrame:
     """In each ordering, send a lost deck to the block of won decks that it falls among."""
     group = ["ordering", "character"]
-    repeated = decks.selectExpr("*", f"explode(sequence({orderings.start}, {orderings.stop - 1})) AS ordering")
+    repeated = decks.selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering")
     signature = F.expr("sort_array(transform(cards, card -> xxhash64(ordering, card)))")
     ordered = split_in_order(repeated.withColumn("signature", signature), group, ["signature"])
 

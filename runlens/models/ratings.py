@@ -1,11 +1,12 @@
 """Rate cards on one scale from which card solo players pick over which (the Bradley-Terry model).
 
-Spark reduces all offers to one count per winner and loser. The fit is Newton's method with conjugate
-gradients, which needs nothing but sums over those counts. Few counts are summed in memory; many stay
-distributed and only the vector of ratings travels, as in MLlib.
+Spark reduces all offers to one count per winner and loser. The fit is L-BFGS, and each of its steps is one
+aggregation over those counts. Only a few numbers per card travel to and from the tasks, as in MLlib.
 """
 
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +17,21 @@ from runlens.functions.sql import exprs
 from runlens.operators.decisions import offer_screens
 from runlens.sources.workspace import stage
 
-MAX_LOCAL_DUELS = 1_000_000
-MAX_CARDS = 10_000_000
-
 _TOLERANCE = 1e-10
-_MAX_NEWTON_STEPS = 200
+_MAX_STEPS = 1000
+_REMEMBERED_STEPS = 30
+
+
+class _Estimate(NamedTuple):
+    """Log strengths, with the loss there and its first and second derivative by each of them."""
 
-# Maps arrays of winners, losers and counts to the amounts to add to each winner and to each loser.
-type _Term = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-type _Summer = Callable[[_Term], np.ndarray]
+    ratings: np.ndarray
+    loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
 
 
-def card_preference_ratings(runs: DataFrame, max_local_duels: int = MAX_LOCAL_DUELS) -> DataFrame:
+def card_preference_ratings(runs: DataFrame) -> DataFrame:
     """Each card's ``strength``: it is preferred to another with the chance of its share of both strengths.
 
     On each floor every picked card beats every unpicked one once. Each card also has one win and one loss
@@ -40,96 +44,71 @@ def card_preference_ratings(runs: DataFrame, max_local_duels: int = MAX_LOCAL_DU
         .groupBy("winner", "loser")
         .count()
     )
-    records = (
+    cards = (
         duels.selectExpr("stack(2, winner, count, 0L, loser, 0L, count) AS (card_id, won, lost)")
         .groupBy("card_id")
         .agg(*exprs("sum(won) AS times_preferred", "sum(lost) AS times_passed"))
+        .toArrow()
     )
-    is_small = duels.count() <= max_local_duels
-    if not is_small and records.count() > MAX_CARDS:
-        raise ValueError(f"more than {MAX_CARDS} distinct card ids; the ratings would not fit in one vector")
-    cards = records.toArrow()
-    sum_by_card = (_sum_in_memory if is_small else _sum_on_cluster)(duels, cards["card_id"])
-    strengths = np.exp(_fit_log_strengths(sum_by_card, cards.num_rows))
-    return runs.sparkSession.createDataFrame(cards.append_column("strength", pa.array(strengths)))
-
-
-def _sum_in_memory(duels: DataFrame, card_ids: pa.ChunkedArray) -> _Summer:
-    table = duels.toArrow()
-    winners, losers = (pc.index_in(table[side], value_set=card_ids).to_numpy() for side in ("winner", "loser"))
-    counts, sides = table["count"].to_numpy(), np.concatenate([winners, losers])
-    return lambda term: np.bincount(sides, np.concatenate(term(winners, losers, counts)), len(card_ids))
-
-
-def _sum_on_cluster(duels: DataFrame, card_ids: pa.ChunkedArray) -> _Summer:
-    index = duels.sparkSession.createDataFrame(pa.table({"id": card_ids, "index": np.arange(len(card_ids))}))
-    indexed = stage(
-        duels.join(index.toDF("winner", "winner_index"), "winner")
-        .join(index.toDF("loser", "loser_index"), "loser")
-        .select("winner_index", "loser_index", "count")
-    )
-
-    def sum_by_card(term: _Term) -> np.ndarray:
-        def amounts(batches):
-            for batch in batches:
-                winners, losers, counts = (column.to_numpy() for column in batch.columns)
-                sides = np.concatenate([winners, losers])
-                yield pa.record_batch({"card": sides, "amount": np.concatenate(term(winners, losers, counts))})
-
-        sums = indexed.mapInArrow(amounts, "card bigint, amount double").groupBy("card").sum("amount").toArrow()
-        return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(card_ids))
-
-    return sum_by_card
-
-
-def _fit_log_strengths(sum_by_card: _Summer, cards: int) -> np.ndarray:
-    ratings = np.zeros(cards)
-    for _ in range(_MAX_NEWTON_STEPS):
-        step = _newton_step(sum_by_card, ratings)
-        reach = 2 * np.abs(step).max(initial=0)
-        # Shortened by this factor, a Newton step on a logistic loss never overshoots.
-        ratings = ratings + step * (np.log1p(reach) / reach if reach else 1)
-        if reach**2 < _TOLERANCE:
-            return ratings
-    raise ArithmeticError(f"the ratings did not settle in {_MAX_NEWTON_STEPS} steps")
-
-
-def _newton_step(sum_by_card: _Summer, ratings: np.ndarray) -> np.ndarray:
-    def upset_chance(winners, losers):
-        return 1 / (1 + np.exp(ratings[winners] - ratings[losers]))
-
-    def surprise(winners, losers, counts):
-        amount = counts * upset_chance(winners, losers)
-        return amount, -amount
-
-    def curvature(winners, losers, counts):
-        chance = upset_chance(winners, losers)
-        return (counts * chance * (1 - chance),) * 2
-
-    def hessian_times(vector: np.ndarray) -> np.ndarray:
-        def pull(winners, losers, counts):
-            amount = curvature(winners, losers, counts)[0] * (vector[winners] - vector[losers])
-            return amount, -amount
-
-        return sum_by_card(pull) + prior_curvature * vector
-
-    beats_imaginary = 1 / (1 + np.exp(-ratings))
-    prior_curvature = 2 * beats_imaginary * (1 - beats_imaginary)
-    gradient = sum_by_card(surprise) + 1 - 2 * beats_imaginary
-    return _conjugate_gradients(hessian_times, gradient, diagonal=sum_by_card(curvature) + prior_curvature)
-
-
-def _conjugate_gradients(
-    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve ``times(x) = target`` for a positive definite matrix with the given diagonal."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    error = first_error = residual @ direction
-    while error > _TOLERANCE * first_error:
-        image = times(direction)
-        distance = error / (direction @ image)
-        solution, residual = solution + distance * direction, residual - distance * image
-        error, previous_error = residual @ (residual / diagonal), error
-        direction = residual / diagonal + error / previous_error * direction
-    return solution
+    ratings = _minimize(lambda tried: _evaluate(duels, cards["card_id"], _levelled(tried)), cards.num_rows)
+    return runs.sparkSession.createDataFrame(cards.append_column("strength", pa.array(np.exp(ratings))))
+
+
+def _levelled(ratings: np.ndarray) -> np.ndarray:
+    """Shift all ratings to where they suit the imaginary card best. Real duels see only their differences."""
+    low, high = -ratings.max(initial=0), -ratings.min(initial=0)
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (low, middle) if np.tanh((ratings + middle) / 2).sum() > 0 else (middle, high)
+    return ratings + low
+
+
+def _evaluate(duels: DataFrame, card_ids: pa.ChunkedArray, ratings: np.ndarray) -> _Estimate:
+    shared = duels.sparkSession.sparkContext.broadcast((card_ids, ratings))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, current = shared.value
+        for batch in batches:
+            winners, losers = (pc.index_in(batch[side], value_set=ids).to_numpy() for side in ("winner", "loser"))
+            lead, counts = current[winners] - current[losers], batch["count"].to_numpy()
+            upset = np.exp(-np.logaddexp(0, lead))
+            common = {"loss": counts * np.logaddexp(0, -lead) / 2, "curvature": counts * upset * (1 - upset)}
+            yield pa.record_batch({"card": winners, "gradient": -counts * upset, **common})
+            yield pa.record_batch({"card": losers, "gradient": counts * upset, **common})
+
+    terms = duels.mapInArrow(add_up, "card int, gradient double, loss double, curvature double")
+    sums = terms.groupBy("card").sum("loss", "gradient", "curvature").toArrow().sort_by("card")
+    shared.destroy()
+    loss, gradient, curvature = (column.to_numpy() for column in sums.columns[1:])
+    lean = np.tanh(ratings / 2)
+    loss = loss + np.logaddexp(0, ratings) + np.logaddexp(0, -ratings)
+    return _Estimate(ratings, loss.sum(), gradient + lean, curvature + (1 - lean**2) / 2)
+
+
+def _minimize(evaluate: Callable[[np.ndarray], _Estimate], size: int) -> np.ndarray:
+    best, history, stride = evaluate(np.zeros(size)), deque(maxlen=_REMEMBERED_STEPS), 1.0
+    for _ in range(_MAX_STEPS):
+        if np.all(np.abs(best.gradient) <= _TOLERANCE * (best.curvature + 1)):
+            return best.ratings
+        tried = evaluate(best.ratings - stride * _newton_like_step(best, history))
+        # Near the optimum the loss changes by less than its rounding.
+        if tried.loss > best.loss * (1 + 1e-13):
+            stride /= 2
+            continue
+        move, change = tried.ratings - best.ratings, tried.gradient - best.gradient
+        if move @ change > 0:
+            history.append((move, change))
+        best, stride = tried, 1.0
+    raise ArithmeticError(f"the ratings did not settle in {_MAX_STEPS} steps")
+
+
+def _newton_like_step(at: _Estimate, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The gradient divided by the curvature, corrected by how the gradient changed along earlier moves."""
+    step, shares = at.gradient, []
+    for move, change in reversed(history):
+        shares.append(move @ step / (move @ change))
+        step = step - shares[-1] * change
+    step = step / np.maximum(at.curvature, 1e-3)
+    for move, change in history:
+        step = step + (shares.pop() - change @ step / (move @ change)) * move
+    return step

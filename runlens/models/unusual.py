@@ -1,4 +1,4 @@
-"""Score runs by how unlike normal play their timelines are (histogram-based outlier scores)."""
+"""Score runs by how unlike normal play their timelines are: a robust distance from the bulk of all runs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,30 +17,32 @@ def _unexplained(measure: str) -> str:
     return f"coalesce(max(abs(state.{measure} - {expected_balance(measure, 'state', 'before', 'double')})), 0)"
 
 
-# What is measured of each run: aggregates over each `state` in it, paired with the one `before`.
+# What is measured of each run, as aggregates over each `state` in it paired with the one `before`, and the least
+# spread of each signal, which applies where nearly all runs agree.
 SIGNALS = {
-    "floors": "coalesce(max(floor), 0)",
-    "seconds_per_floor": "max(run_time) / coalesce(max(floor), 1)",
-    "peak_gold": "max(state.current_gold)",
-    "peak_max_hp": "max(state.max_hp)",
-    "unexplained_gold": _unexplained("current_gold"),
-    "unexplained_hp": _unexplained("current_hp"),
-    "unexplained_max_hp": _unexplained("max_hp"),
-    "impossible_states": "count_if(state.current_hp NOT BETWEEN 0 AND state.max_hp OR state.current_gold < 0)",
-    "repeated_fights": _floors_where("point = previous AND array_max(point.rooms.turns_taken) > 0"),
-    "floors_with_wrong_party": _floors_where(f"{length('point.player_stats')} != party"),
+    "floors": ("coalesce(max(floor), 0)", 10),
+    "seconds_per_floor": ("max(run_time) / coalesce(max(floor), 1)", 10),
+    "peak_gold": ("max(state.current_gold)", 100),
+    "peak_max_hp": ("max(state.max_hp)", 10),
+    "unexplained_gold": (_unexplained("current_gold"), 1),
+    "unexplained_hp": (_unexplained("current_hp"), 1),
+    "unexplained_max_hp": (_unexplained("max_hp"), 1),
+    "impossible_states": ("count_if(state.current_hp NOT BETWEEN 0 AND state.max_hp OR state.current_gold < 0)", 0.1),
+    "repeated_fights": (_floors_where("point = previous AND array_max(point.rooms.turns_taken) > 0"), 0.25),
+    "floors_with_wrong_party": (_floors_where(f"{length('point.player_stats')} != party"), 0.5),
 }
 
 
-def unusual_runs(runs: DataFrame, rare_share: float = 0.01) -> DataFrame:
-    """Give every run a ``score``: 0 where all ``SIGNALS`` are as usual as can be, higher the rarer they are.
+def unusual_runs(runs: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Give every run a ``score``: how many spreads the farthest of its ``SIGNALS`` lies from that signal's median.
 
-    Each signal is binned by its order of magnitude, and adds the log of how much emptier the run's bin is
-    than the fullest one. ``signal`` and ``value`` name the rarest, and ``share`` is the share of runs in
-    its bin. ``is_unusual`` marks runs where that is below ``rare_share``; keep those out of analyses.
+    A signal's spread reaches from its median to its 90th percentile, or its 10th for a low value. So an edit that
+    up to a tenth of the runs share does not pass as normal, and a larger deviation never scores lower. ``signal``
+    and ``value`` name the farthest, and ``signals`` all beyond the ``threshold``. ``is_unusual`` marks the runs
+    that have any; keep those out of analyses.
     """
     sized = runs.selectExpr("*", f"{PLAYER_COUNT} AS party")
-    amounts = ", ".join(f"CAST({signal} AS double)" for signal in SIGNALS.values())
+    amounts = ", ".join(f"CAST({signal} AS double)" for signal, _ in SIGNALS.values())
     signals = stage(
         floors(sized, ["run_id", "run_time", "party"], keep_empty_runs=True)
         .selectExpr("*", "posexplode_outer(point.player_stats) AS (player_idx, state)")
@@ -48,27 +50,23 @@ def unusual_runs(runs: DataFrame, rare_share: float = 0.01) -> DataFrame:
         .groupBy("run_id")
         .agg(F.expr(f"array({amounts}) AS amounts"))
     )
-    binned = signals.selectExpr("run_id", "posexplode(amounts) AS (signal, value)").selectExpr(
-        "*", "coalesce(CAST(signum(value) * ceil(log2(1 + abs(value))) AS int), -1000) AS bin"
-    )
-    # 64-bit amounts fall into about 130 bins per signal, which bounds the broadcast.
-    histograms = binned.groupBy("signal", "bin").count().selectExpr(
-        "signal",
-        "bin",
-        "count / sum(count) OVER (PARTITION BY signal) AS share",
-        "ln(max(count) OVER (PARTITION BY signal) / count) AS surprise",
-    )
-    names = ", ".join(f"'{name}'" for name in SIGNALS)
-    return (
-        binned.join(F.broadcast(histograms), ["signal", "bin"])
-        .groupBy("run_id")
-        .agg(F.expr("sum(surprise) AS score"), F.expr("min(struct(share, signal, value)) AS rarest"))
-        .selectExpr(
-            "run_id",
-            "score",
-            f"rarest.share < {rare_share} AS is_unusual",
-            f"array({names})[rarest.signal] AS signal",
-            "rarest.value",
-            "rarest.share",
-        )
+    quantiles = (f"percentile({_two_digits(f'amounts[{i}]')}, array(0.1, 0.5, 0.9))" for i in range(len(SIGNALS)))
+    deviations = []
+    for i, (name, bulk) in enumerate(zip(SIGNALS, signals.selectExpr(*quantiles).first(), strict=True)):
+        (low, median, high), least = bulk or (0, 0, 0), SIGNALS[name][1]
+        above, below = (f"(amounts[{i}] - ({median}D)) / {max(gap, least)}D" for gap in (high - median, median - low))
+        deviations.append(f"struct(greatest({above}, -{below}, 0) AS score, '{name}' AS signal, amounts[{i}] AS value)")
+    return signals.selectExpr("run_id", f"sort_array(array({', '.join(deviations)}), false) AS deviations").selectExpr(
+        "run_id",
+        "deviations[0].score AS score",
+        f"deviations[0].score > {threshold} AS is_unusual",
+        "deviations[0].signal AS signal",
+        "deviations[0].value AS value",
+        f"filter(deviations, deviation -> deviation.score > {threshold}).signal AS signals",
     )
+
+
+def _two_digits(amount: str) -> str:
+    """Rounded so, 64-bit amounts take a few thousand values, which bounds the memory of an exact percentile."""
+    unit = f"pow(10, floor(log10(greatest(abs({amount}), 1))) - 1)"
+    return f"rint({amount} / {unit}) * {unit}"

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.models import archetypes, card_picks, card_sets, early_game, nearest_deck, ratings, unusual, win_chance
+from runlens.models import (
+    archetypes,
+    card_picks,
+    card_sets,
+    early_game,
+    nearest_deck,
+    ratings,
+    skill,
+    unusual,
+    win_chance,
+)
 from runlens.plans.analysis import read_outcomes
 from runlens.schema import FIGHT_FIELDS, OFFER_FIELDS, POINT_TYPE_FIELD, STATE_FIELDS, state_fields
 
@@ -14,6 +24,7 @@ __all__ = [
     "early_win_prediction",
     "frequent_card_sets",
     "nearest_winning_deck",
+    "player_skill_ratings",
     "state_win_chance",
     "unusual_runs",
     "win_driver_model",
@@ -38,6 +49,11 @@ def early_win_prediction(spark: SparkSession, source: str) -> DataFrame:
     return early_game.early_win_prediction(runs)
 
 
+def player_skill_ratings(spark: SparkSession, source: str) -> DataFrame:
+    """Separate each player's skill from the strength of the character and the difficulty chosen."""
+    return skill.player_skill_ratings(read_outcomes(spark, source, "profile_id", "ascension"))
+
+
 def state_win_chance(spark: SparkSession, source: str) -> DataFrame:
     """Value each combination of act and health by the chance that play from there ends in a win."""
     return win_chance.state_win_chance(read_outcomes(spark, source, *state_fields("current_hp", "max_hp")))
@@ -68,9 +84,9 @@ def deck_archetypes(spark: SparkSession, source: str) -> DataFrame:
     return archetypes.deck_archetypes(read_outcomes(spark, source, "players.deck"))
 
 
-def nearest_winning_deck(spark: SparkSession, source: str) -> DataFrame:
-    """Find for each lost run a won run with a similar deck to learn from."""
-    return nearest_deck.nearest_winning_deck(read_outcomes(spark, source, "players.deck"))
+def nearest_winning_deck(spark: SparkSession, source: str, orderings: int = 6) -> DataFrame:
+    """Find for each lost run a won run with a similar deck to learn from. More ``orderings`` search harder."""
+    return nearest_deck.nearest_winning_deck(read_outcomes(spark, source, "players.deck"), orderings)
 
 
 def unusual_runs(spark: SparkSession, source: str) -> DataFrame:

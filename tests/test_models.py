@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from runlens.models import archetypes, nearest_deck, ratings
+from runlens.models.effects import with_effect
 from runlens.plans import modelling
 from runlens.sources.tables import read_archive
 from tests.support import made_up
@@ -73,10 +74,32 @@ def test_card_ratings_solve_the_likelihood_equations(spark, folder):
     assert_maximum_likelihood(modelling.card_preference_ratings(spark, folder), folder)
 
 
-def test_card_ratings_can_stay_distributed(spark, tmp_path):
-    timeline = [offer_floor("AB", "A")] * 2 + [offer_floor("AB", "B")]
-    source = made_up.write_data_folder(tmp_path, run_logs=[made_up.solo_run(1, None, map_point_history=[timeline])])
-    assert_maximum_likelihood(ratings.card_preference_ratings(read_archive(spark, source), max_local_duels=0), source)
+def test_ratings_that_do_not_settle_raise(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(ratings, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        modelling.card_preference_ratings(spark, odd_folder)
+
+
+def test_skills_solve_the_penalized_likelihood_equations(spark, folder):
+    rows = {(row["factor"], row["value"]): row for row in records(modelling.player_skill_ratings(spark, folder))}
+    played, won, expected_wins = Counter(), Counter(), Counter()
+    for run in solo_runs(folder):
+        values = {"base": "all", "profile": run["profile_id"]} | {key: run[key] for key in ("character", "ascension")}
+        if None not in values.values():
+            effects = [(factor, str(value)) for factor, value in values.items()]
+            odds = math.prod(rows[effect]["odds_ratio"] for effect in effects)
+            played.update(effects)
+            won.update(effects * run["win"])
+            expected_wins.update(dict.fromkeys(effects, odds / (1 + odds)))
+    for effect, row in rows.items():
+        assert (row["runs"], row["wins"]) == (played[effect], won[effect])
+        assert won[effect] - expected_wins[effect] == pytest.approx(math.log(row["odds_ratio"]), abs=1e-9)
+
+
+def test_effects_are_learnt_from_other_folds_under_their_own_keys(spark, no_broadcasts):
+    rows = spark.range(10_000).selectExpr("id AS run_id", "string(id DIV 2) AS card", "double(id) AS outcome")
+    learnt = with_effect(rows, "effect", "outcome", prior=1, by=["card"])
+    assert_same_rows(learnt.select("run_id", "effect"), [(n, (n ^ 1) / 2) for n in range(10_000)])
 
 
 def test_state_win_chance(spark, folder):
@@ -153,6 +176,31 @@ def test_pick_prediction_covers_every_held_out_offer(spark, folder):
         assert log_loss(outcomes, [row[-1] for row in rows]) < 0.93 * log_loss(outcomes, base_rate)
 
 
+def test_pick_prediction_sees_neither_held_out_picks_nor_later_floors(spark, sample_folder, tmp_path):
+    def predictions(name):
+        source = made_up.write_data_folder(tmp_path / name, run_logs=runs)
+        return modelling.card_pick_prediction(spark, source).where("floor <= 6").drop("was_picked")
+
+    runs = solo_runs(sample_folder, decided=False)[:200]
+    expected = records(predictions("true"))
+    for run in runs:
+        if run["run_id"] % 5 == 0 and len(floors(run)) >= 6:
+            *earlier, last = [point for _, point in floors(run)][:6]
+            for offer in items(first_state(last), "card_choices"):
+                offer["was_picked"] = not offer.get("was_picked")
+            first_state(last)["cards_gained"] = []
+            run.update(win=not run["win"], map_point_history=[[*earlier, last]], players=[{}])
+    assert expected
+    assert_same_rows(predictions("altered"), expected)
+
+
+def test_advised_chances_come_true_on_held_out_runs(spark, large_sample_folder):
+    advice = modelling.card_pick_advice(spark, large_sample_folder).where("held_out AND followed")
+    outcomes = advice.join(read_archive(spark, large_sample_folder, "win"), "run_id").where("win IS NOT NULL")
+    gaps = records(outcomes.selectExpr("advice", "int(win) - win_chance AS gap").groupBy("advice").avg("gap"))
+    assert {row["advice"]: row["avg(gap)"] for row in gaps} == pytest.approx({"pick": 0, "skip": 0}, abs=0.04)
+
+
 def test_advice_names_an_offered_card_or_the_skip(spark, folder):
     offered = {
         (run["run_id"], floor): {card for _, card, _ in named_offers(point)}
@@ -204,9 +252,11 @@ def test_deck_archetypes(spark, folder):
     assert_good_archetypes(modelling.deck_archetypes(spark, folder), folder)
 
 
-def test_archetypes_cover_decks_beyond_the_starting_point(spark, sample_folder):
-    clustered = archetypes.deck_archetypes(read_archive(spark, sample_folder), starting_decks=30)
-    assert_good_archetypes(clustered, sample_folder)
+def test_an_archetype_that_all_decks_would_leave_keeps_one(spark):
+    labels = {"ABCD": 0, "ABCE": 0, "WXYZ": 1, "WXYV": 1, "ABCDE": 2, "VWXYZ": 2}
+    rows = [("KNIGHT", n, list(cards), 1, label) for n, (cards, label) in enumerate(labels.items())]
+    decks = spark.createDataFrame(rows, "character string, deck_id long, cards array<string>, runs long, archetype int")
+    assert_same_rows(archetypes.settle(decks, 3).select("deck_id", "archetype"), enumerate([0, 0, 1, 1, 2, 1]))
 
 
 def test_archetypes_of_few_different_decks(spark, tmp_path):
@@ -236,9 +286,10 @@ def test_nearest_decks_are_exact_while_they_fit_a_block(spark, folder):
     assert not any(shortfalls(modelling.nearest_winning_deck(spark, folder), folder))
 
 
-@pytest.mark.parametrize("block_size", [3, 25])
-def test_nearest_decks_over_many_blocks(spark, sample_folder, many_chunks, block_size):
-    gaps = shortfalls(nearest_deck.nearest_winning_deck(read_archive(spark, sample_folder), block_size), sample_folder)
+@pytest.mark.parametrize(("orderings", "block_size"), [(32, 3), (6, 25)])
+def test_nearest_decks_over_many_blocks(spark, sample_folder, many_chunks, orderings, block_size):
+    matched = nearest_deck.nearest_winning_deck(read_archive(spark, sample_folder), orderings, block_size)
+    gaps = shortfalls(matched, sample_folder)
     assert fmean(gap <= 0.05 for gap in gaps) >= 0.9
 
 
@@ -251,10 +302,28 @@ def test_edited_runs_stand_out(spark, sample_folder, tmp_path):
     scored = modelling.unusual_runs(spark, made_up.write_data_folder(tmp_path, run_logs=runs))
     rows = {row["run_id"]: row for row in records(scored)}
     assert rows[rich["run_id"]]["is_unusual"] and "gold" in rows[rich["run_id"]]["signal"]
-    assert rows[endless["run_id"]]["is_unusual"] and rows[endless["run_id"]]["signal"] == "floors"
+    assert rows[endless["run_id"]]["is_unusual"] and "floors" in rows[endless["run_id"]]["signals"]
     assert fmean(row["is_unusual"] for row in rows.values()) < 0.1
 
 
+@pytest.mark.parametrize("edited", [1, 20, 50])
+def test_an_edit_is_flagged_however_many_runs_share_it(spark, tmp_path, edited):
+    """Of 1,000 made-up runs with sound books, some get gold out of nowhere on their last floor."""
+    dice, gaps = random.Random(5), [1, 10, 1000, *[1_000_000] * edited]
+
+    def history(gap):
+        gains = [dice.randrange(30) for _ in range(dice.randrange(2, 45))]
+        states = [{"current_gold": sum(gains[:floor]), "gold_gained": gain} for floor, gain in enumerate(gains, 1)]
+        states[-1]["current_gold"] += gap
+        return [[{"player_stats": [state]} for state in states]]
+
+    histories = map(history, gaps + [0] * (1000 - len(gaps)))
+    runs = [made_up.solo_run(n, True, map_point_history=timeline) for n, timeline in enumerate(histories)]
+    rows = records(modelling.unusual_runs(spark, made_up.write_data_folder(tmp_path, run_logs=runs)).orderBy("run_id"))
+    assert [row["is_unusual"] for row in rows] == [False] + [True] * (len(gaps) - 1) + [False] * (1000 - len(gaps))
+    assert all(smaller["score"] < larger["score"] for smaller, larger in pairwise(rows[:4]))
+
+
 def test_every_run_gets_an_outlier_score(spark, folder):
     scored = modelling.unusual_runs(spark, folder).where("score >= 0").select("run_id")
     assert_same_rows(scored, [(run["run_id"],) for run in stored(folder, "run_logs")])
