@@ -7,7 +7,7 @@ Whatever concerns one run is worked out in its row, so only totals per card are
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.runs import DRAFTED_CARDS, FLOOR_COUNT, FLOORS, first_state
+from runlens.functions.runs import DRAFTED_CARDS, FLOOR_COUNT, FLOORS, IS_RELEASE, RELEASE_ORDER, first_state
 from runlens.functions.sql import distinct_values, exprs, flat_map, weighted_mean
 from runlens.operators.cohorts import decided_solo_runs, solo_runs
 from runlens.operators.outcomes import WIN_COUNTS, WIN_TOTALS
@@ -15,7 +15,6 @@ from runlens.operators.rows import compute_once, unnest_marking_first
 from runlens.operators.timeline import floors
 from runlens.sources.workspace import stage
 
-_BUILD_NAME = r"^v[0-9]{1,9}\.[0-9]{1,9}\.[0-9]{1,9}\z"
 _PASSED = "offer.was_picked IS NOT TRUE AS passed"
 
 
@@ -102,14 +101,13 @@ def card_skip_impact(runs: DataFrame) -> DataFrame:
 def card_shift_by_build(runs: DataFrame) -> DataFrame:
     """Each card's pick rate per release, with a two-proportion z-test against its release before."""
     rates = (
-        floors(solo_runs(runs.where(f"build_id RLIKE r'{_BUILD_NAME}'")), ["build_id"])
+        floors(solo_runs(runs.where(IS_RELEASE)), ["build_id"])
         .selectExpr("build_id", f"inline({first_state('point')}.card_choices)")
         .where("card.id IS NOT NULL")
         .groupBy(F.col("card.id").alias("card_id"), "build_id")
         .agg(*exprs("count(*) AS offers", "count_if(was_picked) AS picks"))
     )
-    version = "CAST(split(substr(build_id, 2), '[.]') AS array<int>)"
-    before = f"lag(struct(build_id, offers, picks)) OVER (PARTITION BY card_id ORDER BY {version}, build_id) AS before"
+    before = f"lag(struct(build_id, offers, picks)) OVER (PARTITION BY card_id ORDER BY {RELEASE_ORDER}) AS before"
     pooled = "((picks + before.picks) / (offers + before.offers))"
     error = f"sqrt({pooled} * (1 - {pooled}) * (1 / offers + 1 / before.offers))"
     return rates.selectExpr("*", before).selectExpr(

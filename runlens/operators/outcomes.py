@@ -7,9 +7,11 @@ from runlens.functions.runs import (
     FLOOR_COUNT,
     IS_DATED,
     IS_DECIDED,
+    IS_RELEASE,
     LAST_ACT,
     PLAYER_COUNT,
     POINTS,
+    RELEASE_ORDER,
     START_DAY,
     first_state,
 )
@@ -47,6 +49,32 @@ def win_rate_by_setup(runs: DataFrame) -> DataFrame:
     )
 
 
+def release_balance(runs: DataFrame) -> DataFrame:
+    """Each character's solo win rate by release, set against its release before at the same difficulties.
+
+    A run is matched if the previous release has runs of its ascension. ``expected_win_rate`` is what the matched
+    runs would have won at those earlier rates, so it differs from ``matched_win_rate`` only if the balance moved.
+    """
+    cells = win_rate_by(solo_runs(runs.where(IS_RELEASE)), "character", "build_id", "ascension")
+    ranked = cells.selectExpr("*", f"dense_rank() OVER (PARTITION BY character ORDER BY {RELEASE_ORDER}) AS number")
+    just_before = "OVER (PARTITION BY character, ascension ORDER BY number RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    totals = (
+        ranked.selectExpr("*", f"max(win_rate) {just_before} AS baseline")
+        .groupBy("character", "build_id", "number")
+        .agg(
+            *exprs(
+                *WIN_TOTALS,
+                "sum(IF(baseline IS NULL, 0, runs)) AS matched_runs",
+                f"{weighted_mean('IF(baseline IS NULL, NULL, win_rate)', 'runs')} AS matched_win_rate",
+                f"{weighted_mean('baseline', 'runs')} AS expected_win_rate",
+            )
+        )
+    )
+    previous = "lag(build_id) OVER (PARTITION BY character ORDER BY number) AS previous_build"
+    matched = "matched_runs", "matched_win_rate", "expected_win_rate"
+    return totals.selectExpr("character", "build_id", "runs", "wins", "win_rate", previous, *matched)
+
+
 def party_outcomes(runs: DataFrame) -> DataFrame:
     """Outcomes by party size and line-up, whatever the order of the players."""
     line_up = "coalesce(array_join(sort_array(players.character), '+'), '')"

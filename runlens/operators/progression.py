@@ -105,19 +105,23 @@ def act_funnel(runs: DataFrame) -> DataFrame:
 
 
 def resource_flows(runs: DataFrame) -> DataFrame:
-    """Where gold and health are gained and lost, by outcome, act and kind of floor. Nulls count 0."""
+    """Where gold and health are gained and lost, by outcome, act and kind of floor. Nulls count 0.
+
+    Sums are exact. One is null only if its total does not fit 64 bits, and the net figures use it even then.
+    """
     amounts = ", ".join(f"coalesce({_STATE}.{name}, 0) AS {name}" for name in FLOWS)
     visit = f"struct(a + 1 AS act, point.map_point_type AS map_point_type, {amounts})"
     visits = flat_map("map_point_history", f"(points, a) -> transform(points, point -> {visit})")
-    sums = [f"try_sum({name}) AS {name}" for name in FLOWS]
+    sums = [f"sum(CAST({name} AS decimal(28))) AS {name}" for name in FLOWS]
     return (
         unnest_marking_first(decided_solo_runs(runs), ["win"], visits, by=["act", "map_point_type"])
         .groupBy("win", "act", "map_point_type")
         .agg(*exprs("count(*) AS floors", "count_if(is_first) AS runs", *sums))
         .selectExpr(
-            "*",
-            "(CAST(gold_gained AS double) - gold_spent - gold_lost - gold_stolen) / floors AS net_gold_per_floor",
-            "(CAST(hp_healed AS double) - damage_taken) / floors AS net_hp_per_floor",
+            f"* EXCEPT ({', '.join(FLOWS)})",
+            *(f"try_cast({name} AS bigint) AS {name}" for name in FLOWS),
+            "double(gold_gained - gold_spent - gold_lost - gold_stolen) / floors AS net_gold_per_floor",
+            "double(hp_healed - damage_taken) / floors AS net_hp_per_floor",
         )
     )
 

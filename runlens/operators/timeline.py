@@ -55,14 +55,14 @@ def floor_state(
     return states.select(*place, "player_idx", "map_point_type", *(f"state.{name}" for name in fields))
 
 
-def card_choices(runs: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
-    """Every card offered to any player, and whether it was picked."""
+def card_choices(runs: DataFrame, keys: Sequence[str] = RUN_KEY, fields: Sequence[str] = ("was_picked",)) -> DataFrame:
+    """Every card offered to any player, with the given ``fields`` of its offer."""
     place = (*keys, "act", "floor")
     return (
         floors(runs, keys)
         .selectExpr(*place, "posexplode(point.player_stats) AS (player_idx, state)")
         .selectExpr(*place, "player_idx", "posexplode(state.card_choices) AS (choice_idx, offer)")
-        .selectExpr(*place, "player_idx", "choice_idx", "offer.card.id AS card_id", "offer.was_picked")
+        .selectExpr(*place, "player_idx", "choice_idx", "offer.card.id AS card_id", *(f"offer.{f}" for f in fields))
     )
 
 

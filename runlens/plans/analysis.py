@@ -5,6 +5,7 @@ Each job names the nested fields that it needs, and only those are read from the
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runlens.functions.runs import CHARACTER
 from runlens.operators import decisions, outcomes, players, progression
 from runlens.schema import CHARACTER_FIELD, FIGHT_FIELDS, OFFER_FIELDS, POINT_TYPE_FIELD, state_fields
 from runlens.sources.tables import read_archive
@@ -28,6 +29,7 @@ __all__ = [
     "modifier_impact",
     "party_outcomes",
     "player_retention",
+    "release_balance_report",
     "relic_impact",
     "resource_flows",
     "rolling_profile_form",
@@ -44,9 +46,10 @@ def read_outcomes(spark: SparkSession, source: str, *fields: str) -> DataFrame:
 
 
 def win_rate_by(spark: SparkSession, source: str, by: str = "build_id,platform_type") -> DataFrame:
-    """Show the win rate of all decided runs by any root fields, named with commas between them."""
+    """Show the win rate of all decided runs by root fields or ``character``, named with commas between them."""
     dimensions = [name.strip() for name in by.split(",")]
-    return outcomes.win_rate_by(read_archive(spark, source, "win", *dimensions), *dimensions)
+    runs = read_outcomes(spark, source, *(name for name in dimensions if name != "character"))
+    return outcomes.win_rate_by(runs.selectExpr("*", f"{CHARACTER} AS character"), *dimensions)
 
 
 def win_rate_by_setup(spark: SparkSession, source: str) -> DataFrame:
@@ -54,6 +57,11 @@ def win_rate_by_setup(spark: SparkSession, source: str) -> DataFrame:
     return outcomes.win_rate_by_setup(read_outcomes(spark, source, "ascension", "game_mode"))
 
 
+def release_balance_report(spark: SparkSession, source: str) -> DataFrame:
+    """Show each character's win rate by release, and whether a change in the difficulties played explains its move."""
+    return outcomes.release_balance(read_outcomes(spark, source, "build_id", "ascension"))
+
+
 def party_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """Identify multiplayer runs and compare outcomes by party size and line-up."""
     return outcomes.party_outcomes(read_outcomes(spark, source, POINT_TYPE_FIELD))

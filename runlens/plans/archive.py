@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.functions.runs import CHARACTER
-from runlens.operators import cohorts, timeline, versions
+from runlens.operators import cohorts, parties, timeline, versions
 from runlens.schema import CHARACTER_FIELD, OFFER_FIELDS, POINT_TYPE_FIELD, STATE_FIELDS, state_fields
 from runlens.sources.sinks import read_csv, write_csv, write_table
 from runlens.sources.tables import read_archive, table_path
@@ -14,6 +14,7 @@ __all__ = [
     "csv_round_trip",
     "deduplicate_runs",
     "final_decks",
+    "model_party_members",
     "relics_held",
     "room_visits",
     "run_events",
@@ -50,6 +51,13 @@ def run_events(spark: SparkSession, source: str, output: str | None = None) -> D
     return _store(timeline.run_events(runs), output, "run_events")
 
 
+def model_party_members(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write ``party_members``: each player's share of damage and gold, picks and last state in multiplayer runs."""
+    states = "player_id", "current_hp", "current_gold", "damage_taken", "gold_gained", "card_choices.was_picked"
+    runs = read_archive(spark, source, "win", "players.id", CHARACTER_FIELD, *state_fields(*states))
+    return _store(parties.party_members(runs), output, "party_members")
+
+
 def room_visits(spark: SparkSession, source: str) -> DataFrame:
     """List every room entered, with its monsters and turns."""
     return timeline.room_visits(read_archive(spark, source, POINT_TYPE_FIELD, "map_point_history.rooms"))
