@@ -4,31 +4,31 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from runlens.functions.sql import quoted
-from runlens.plans import analysis, archive, extraction, modelling, profiling, report, run_model, upkeep
+from runlens.plans import analysis, archive, extraction, modelling, profiling, report, run_model, star_schema, upkeep
 from runlens.session import build_session
 from runlens.sources.folders import scan_folder
 from runlens.sources.sinks import write_table
 from runlens.sources.tables import FileSource, table_path
 from runlens.streaming import files, sessions, uploads
 
-_BATCH_MODULES = (extraction, profiling, run_model, report, archive, upkeep, analysis, modelling)
+_BATCH_MODULES = (extraction, profiling, run_model, report, archive, star_schema, upkeep, analysis, modelling)
 _STREAM_MODULES = (files, uploads, sessions)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in _BATCH_MODULES + _STREAM_MODULES for name in module.__all__
-}
+type Jobs = Mapping[str, Callable[..., DataFrame]]
 
+JOBS: Jobs = {name: getattr(module, name) for module in _BATCH_MODULES + _STREAM_MODULES for name in module.__all__}
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """Describe every job and its options."""
     parser = argparse.ArgumentParser(prog="runlens", description="Profile JSON run files and analyse game runs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("source", help="a data folder or, for jobs on raw files, a folder of run files")
@@ -53,14 +53,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=convert, default=default, help=f"default: {default}")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job and print the first rows of its result. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, source, output, rows, master = (options.pop(key) for key in ("job", "source", "output", "show", "master"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("runlens").setLevel(logging.INFO)
 
-    job, spark = JOBS[name], build_session(master)
+    job, spark = jobs[name], build_session(master)
     if options.pop("one_folder", False):
         source = scan_folder(spark, source)
     publishes_itself = "output" in inspect.signature(job).parameters

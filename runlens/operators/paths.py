@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.json_values import list_size
-from runlens.functions.sql import exprs
+from runlens.functions.sql import exprs, quoted
 from runlens.operators.documents import parse_documents
 from runlens.operators.walk import DEFAULT_DEPTH, walk
 
@@ -25,12 +25,15 @@ def path_profile(nodes: DataFrame, *by: str) -> DataFrame:
     return nodes.selectExpr(*PROFILE_COLUMNS, *by).distinct()
 
 
-def path_examples(examples: DataFrame) -> DataFrame:
-    """For each path and type, what it holds in the lowest file that has it; takes ``with_examples`` rows."""
-    by_file = Window.partitionBy("key_path", "type").orderBy("file_path")
+def path_examples(examples: DataFrame, *by: str) -> DataFrame:
+    """For each path and type, what it holds in the lowest file that has it; takes ``with_examples`` rows.
+
+    With the columns ``by``, each of their values has examples of its own.
+    """
+    by_file = Window.partitionBy("key_path", "type", *by).orderBy("file_path")
     # Spark applies a filter on the rank in each task before the shuffle.
     earliest = examples.withColumn("rank", F.rank().over(by_file)).where("rank = 1")
-    return earliest.select("key_path", "type", "example_value").distinct()
+    return earliest.select("key_path", "type", "example_value", *by).distinct()
 
 
 def path_index(documents: DataFrame, max_level: int = DEFAULT_DEPTH) -> DataFrame:
@@ -68,7 +71,7 @@ def json_column_profile(table: DataFrame, column: str, max_level: int = DEFAULT_
     Gives for each path, type and level the rows that have it, its occurrences, and its distinct values
     unless it is a container. Equal texts are counted together and parsed once.
     """
-    texts = table.groupBy(F.col(column).alias("json")).agg(F.expr("count(*) AS copies"))
+    texts = table.groupBy(F.col(quoted(column)).alias("json")).agg(F.expr("count(*) AS copies"))
     documents = parse_documents(texts, "json").selectExpr("unhex(sha2(json, 256)) AS digest", "copies", "doc")
     return (
         walk(documents, max_level)

@@ -5,15 +5,18 @@ The jobs with a ``strict`` option publish a CSV report and list the files they c
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from runlens import schema
-from runlens.operators import documents, inference, keys, path_quality, path_values, paths, summaries
+from runlens.operators import documents, inference, keys, path_quality, path_values, paths, summaries, unnesting
 from runlens.operators.walk import DEFAULT_DEPTH, walk
-from runlens.sources.sinks import side_by_side, write_csv, write_table
-from runlens.sources.tables import FileSource, read_files, read_table
+from runlens.sources.sinks import read_csv, side_by_side, write_csv, write_table
+from runlens.sources.tables import FileSource, read_files, read_table, table_path
 from runlens.sources.workspace import scratch_folder, stage
 
 __all__ = [
@@ -42,10 +45,12 @@ __all__ = [
     "schema_violations",
     "strict_parse_gate",
     "suggest_schema",
+    "unnest_to_tables",
     "walk_paths",
 ]
 
 OUTLINE_DEPTH = 3
+_TABLES_AT_ONCE = 32
 
 
 def read_documents(spark: SparkSession, source: FileSource) -> DataFrame:
@@ -62,7 +67,10 @@ def _publish(
     output: str | None,
     strict: bool,
 ) -> DataFrame:
-    """Parse the files once, then write the report and the list of unusable files from the same rows."""
+    """Parse the files once, then write the report and the list of unusable files from the same rows.
+
+    Returns the written report, which has no nulls, so that using it repeats none of the work.
+    """
     spark = unnested.sparkSession
     output = output or scratch_folder(spark)
     rows = stage(unnested)
@@ -74,7 +82,7 @@ def _publish(
         lambda: write_csv(report, f"{output}/{name}", order_by),
         lambda: write_csv(documents.unusable(rows), f"{output}/unusable_files/{name}", ["file_path"]),
     )
-    return report
+    return read_csv(spark, f"{output}/{name}", report.schema).fillna("")
 
 
 def _members(spark: SparkSession, source: FileSource, *columns: str) -> DataFrame:
@@ -167,12 +175,16 @@ def path_examples(
 ) -> DataFrame:
     """Show an example value for every path and type, reading the first element of each list."""
     nodes = paths.with_examples(walk(read_documents(spark, source), depth, "first", with_root=True))
-    found = nodes.select("file_path", "reason", *paths.PROFILE_COLUMNS, "example_value")
+    # Only unusable files need their path, so all others are reduced to the examples before they are stored.
+    marked = nodes.selectExpr("*", "level = 0 AS is_root", "IF(reason IS NULL, NULL, file_path) AS unusable_path")
+    found = paths.path_examples(marked, "is_root", "unusable_path", "reason")
+    columns = ["key_path", "type", "example_value"]
 
     def summarize(rows: DataFrame) -> DataFrame:
-        return paths.path_examples(rows.where("level > 0"))
+        return rows.where("NOT is_root").select(*columns)
 
-    return _publish("path_examples", found, summarize, ["key_path", "type", "example_value"], output, strict)
+    stored = found.withColumnRenamed("unusable_path", "file_path")
+    return _publish("path_examples", stored, summarize, columns, output, strict)
 
 
 def first_file_structure(spark: SparkSession, source: FileSource, depth: int = DEFAULT_DEPTH) -> DataFrame:
@@ -241,6 +253,34 @@ def suggest_schema(spark: SparkSession, source: FileSource, min_share: float = 0
     return inference.suggest_schema(read_documents(spark, source), min_share)
 
 
+def unnest_to_tables(spark: SparkSession, source: FileSource, output: str | None = None) -> DataFrame:
+    """Split the files into flat ``tables``, one for the roots and one per list path, and return the rows of all.
+
+    Rows are linked by ``file_path``, ``pointer`` and ``parent_pointer``, and each scalar has a typed column.
+    ``catalog`` tells which path and keys each table and column stand for, and ``unusable_files`` lists the files
+    that are no document.
+    """
+    output = output or scratch_folder(spark)
+    split = unnesting.element_rows(read_files(spark, source).where(documents.is_run_file()))
+    named = split.selectExpr("*", f"{unnesting.safe_name('table_path')} AS table")
+    stored = write_table(named, scratch_folder(spark), partition_by="table")
+    rows = stored.where("table IS NOT NULL")
+    write_table(stored.where("table IS NULL").select("file_path"), table_path(output, "unusable_files"))
+    catalog = write_table(unnesting.column_catalog(rows), table_path(output, "catalog"))
+
+    def write(table: str, columns: list[Row]) -> None:
+        typed = (F.try_element_at("cells", F.lit(cell)).cast(kind).alias(name) for name, cell, kind in columns)
+        flat = rows.where(F.col("table") == table).select(*unnesting.ROW_COLUMNS, *typed).drop("table_path")
+        write_table(flat, table_path(f"{output}/tables", table))
+
+    layouts = catalog.groupBy("table").agg(
+        F.expr("sort_array(collect_list(struct(column, cell, data_type)) FILTER (WHERE cell IS NOT NULL))")
+    )
+    for tables in batched(layouts.toLocalIterator(), _TABLES_AT_ONCE):
+        side_by_side(spark, *(partial(write, *table) for table in tables))
+    return rows.select(*unnesting.ROW_COLUMNS)
+
+
 def path_value_ranges(spark: SparkSession, source: FileSource) -> DataFrame:
     """Give the range and mean of the numbers and sizes at every path."""
     return path_values.path_value_ranges(walk(read_documents(spark, source)))

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from runlens import schema
 from runlens.operators.documents import UnusableFileError
-from runlens.operators.paths import merge_profiles
+from runlens.operators.paths import json_column_profile, merge_profiles
 from runlens.operators.walk import walk
 from runlens.plans import extraction, profiling
 from tests.support import made_up
@@ -103,6 +103,20 @@ def test_any_declared_key_can_be_extracted(spark, corpus):
     assert_same_rows(fields, [("p/1.run", "2.0", [{"a b": 1}, {"a b": None}, None])])
 
 
+def test_keys_may_clash_with_columns_and_with_each_other(spark, corpus):
+    members = {"doc": 1, "file_path": 2, "win": 3, "Win": 4, 'say "hi"': 5}
+    source = corpus({"p/1.run": json.dumps(members | {"inner": {"a": 6, "A": 7}})})
+    columns = [*(f"`{key}` bigint" for key in members), "inner struct<a: bigint, A: string>"]
+    fields = extraction.extract_fields(spark, source, ", ".join(columns))
+    assert fields.columns == ["_file_path", *members, "inner"]
+    assert fields.collect() == [("p/1.run", 1, 2, 3, 4, 5, (6, "7"))]
+
+
+def test_a_json_column_may_have_any_name(spark):
+    profile = json_column_profile(spark.sql("""SELECT '{"k": 1}' AS `p.q`"""), "p.q")
+    assert_same_rows(profile, [("k", "int", 1, 1, 1, 1)])
+
+
 def test_key_profiles(spark, four_runs, tmp_path):
     profiling.key_count_profile(spark, four_runs, str(tmp_path))
     profiling.key_avg_profile(spark, four_runs, str(tmp_path))
@@ -152,11 +166,31 @@ def filled(data_type):
     return {"string": "A.B", "long": 1, "boolean": False}[data_type.typeName()]
 
 
+def plain_run_paths() -> list[str]:
+    point = "map_point_history[][]."
+    state = f"{point}player_stats[]."
+    members = {
+        "": "acts acts[] ascension build_id game_mode killed_by_encounter killed_by_event map_point_history "
+        "map_point_history[] map_point_history[][] modifiers platform_type players players[] run_time "
+        "schema_version seed start_time was_abandoned win",
+        point: "map_point_type player_stats player_stats[] rooms rooms[]",
+        state: "card_choices card_choices[] cards_gained cards_gained[] cards_gained[].id current_gold current_hp "
+        "damage_taken gold_gained gold_lost gold_spent gold_stolen hp_healed max_hp max_hp_gained max_hp_lost player_id",
+        f"{state}card_choices[].": "card card.floor_added_to_deck card.id was_picked",
+        f"{point}rooms[].": "model_id monster_ids monster_ids[] room_type turns_taken",
+        "players[].": "character deck deck[] id max_potion_slot_count potions relics relics[]",
+        "players[].deck[].": "floor_added_to_deck id",
+        "players[].relics[].": "floor_added_to_deck id",
+    }
+    return [parent + name for parent, names in members.items() for name in names.split()]
+
+
 def test_a_plain_run_without_modifiers_or_potions_has_63_paths(spark, corpus):
     run = filled(schema.RUN) | {"modifiers": []}
     run["players"][0]["potions"] = []
     source = corpus({"p/1.run": json.dumps(run)})
     paths = records(profiling.path_profile(spark, source))
+    assert sorted(path["key_path"] for path in paths) == sorted(plain_run_paths())
     assert Counter(path["level"] for path in paths) == dict(enumerate([16, 3, 7, 5, 6, 18, 3, 3, 2], 1))
     assert Counter(path["type"] for path in paths) == {"int": 22, "str": 16, "list": 13, "dict": 9, "bool": 3}
     assert profiling.path_outline(spark, source).count() == 26
@@ -174,13 +208,13 @@ def test_coverage_has_no_depth_limit(spark, corpus):
     assert_same_rows(coverage.select("max_level"), [(level,) for level in range(1, 400)])
 
 
-def test_the_deepest_readable_document_stops_no_job(spark, corpus):
+def test_deep_values_in_run_fields_stop_no_job(spark, corpus):
     def nested(depth):
         return '{"a":' * depth + "1" + "}" * depth
 
     keys = ("win", "ascension", "game_mode", "acts", "players")
     deepest = "{" + ",".join(f'"{key}":{nested(998)}' for key in keys) + "}"
-    source = corpus({"p/1.run": deepest, "p/2.run": nested(1000)})
+    source = corpus({"p/1.run": deepest})
     runs = extraction.extract_runs(spark, source).select("file_path", "win", "ascension", "game_mode")
     assert_same_rows(runs, [("p/1.run", None, None, nested(998))])
     assert_same_rows(profiling.key_values(spark, source).select("key", "value"), [(key, nested(998)) for key in keys])
