@@ -24,6 +24,19 @@ from runlens.llm.toxicity import score_toxicity, train_toxicity_model
 from runlens.llm.words import SPACE
 from runlens.sources.tables import read_table
 
+__all__ = [
+    "embedding_neighbours",
+    "language_model_scores",
+    "near_duplicate_components",
+    "packed_sequences",
+    "page_articles",
+    "passage_removals",
+    "quality_verdicts",
+    "secret_findings",
+    "source_mix",
+    "toxicity_scores",
+]
+
 # The sources, in the order of their names, get these weights in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "byte_bpe_50k.json"
