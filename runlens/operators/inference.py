@@ -44,8 +44,9 @@ def suggest_schema(documents: DataFrame, min_share: float) -> DataFrame:
     )
     total = counts.where("key_path = ''").select("documents").scalar()
     common = counts.where((F.col("key_path") != "") & (F.col("documents") >= min_share * total))
-    steps = common.select(F.expr("concat('[', substr(key_path, 2), ']') AS steps"), "type", F.col("documents") / total)
-    keyed = steps.toDF("steps", "type", "share").selectExpr("*", "from_json(steps, 'array<array<string>>')[0][0] AS key")
+    steps = F.expr("concat('[', substr(key_path, 2), ']') AS steps")
+    shares = common.select(steps, "type", (F.col("documents") / total).alias("share"))
+    keyed = shares.selectExpr("*", "from_json(steps, 'array<array<string>>')[0][0] AS key")
     return keyed.groupBy("key").applyInArrow(_declare, "key string, column string, share double")
 
 

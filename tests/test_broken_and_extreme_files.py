@@ -97,7 +97,8 @@ def test_valid_files_beyond_the_limits_of_the_parser_are_read(spark, tmp_path):
         "p/5.run": nested(100_000)[:-1],
     }
     source = made_up.write_data_folder(tmp_path, run_files=made_up.file_rows(contents))
-    assert_same_rows(extraction.quarantine_bad_files(spark, source), [("p/4.run", "too_large"), ("p/5.run", "bad_json")])
+    rejected = [("p/4.run", "too_large"), ("p/5.run", "bad_json")]
+    assert_same_rows(extraction.quarantine_bad_files(spark, source), rejected)
     expected = [("a", nested(999)), ("a", nested(deepest - 1, '"é"')), (long_key, f'{{"{long_key}":2.5}}')]
     assert_same_rows(profiling.key_values(spark, source).select("key", "value"), expected)
     assert profiling.path_coverage(spark, source).count() == deepest + 2

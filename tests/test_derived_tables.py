@@ -75,7 +75,7 @@ def member_usage(runs) -> list[tuple]:
     return [(*member, len(ids), len(set(ids))) for member, ids in (unused | grouped(references)).items()]
 
 
-def test_the_star_schema_keeps_its_keys_over_further_stopped_and_repeated_loads(spark, odd_folder, tmp_path, monkeypatch):
+def test_member_keys_last_over_further_stopped_and_repeated_loads(spark, odd_folder, tmp_path, monkeypatch):
     output, some = str(tmp_path / "star"), made_up.odd_archive()[:40]
     first = build_star_schema(spark, made_up.write_data_folder(tmp_path, run_logs=some), output, batches=1)
     assert_same_rows(first.drop("member_key"), member_usage(some))

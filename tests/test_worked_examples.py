@@ -175,7 +175,8 @@ def plain_run_paths() -> list[str]:
         "schema_version seed start_time was_abandoned win",
         point: "map_point_type player_stats player_stats[] rooms rooms[]",
         state: "card_choices card_choices[] cards_gained cards_gained[] cards_gained[].id current_gold current_hp "
-        "damage_taken gold_gained gold_lost gold_spent gold_stolen hp_healed max_hp max_hp_gained max_hp_lost player_id",
+        "damage_taken gold_gained gold_lost gold_spent gold_stolen hp_healed max_hp max_hp_gained max_hp_lost "
+        "player_id",
         f"{state}card_choices[].": "card card.floor_added_to_deck card.id was_picked",
         f"{point}rooms[].": "model_id monster_ids monster_ids[] room_type turns_taken",
         "players[].": "character deck deck[] id max_potion_slot_count potions relics relics[]",
