@@ -1,7 +1,8 @@
 """Group each character's final decks into play styles with k-means, all characters in the same passes.
 
-A deck of n drafted cards is the vector with 1/sqrt(n) for each of them. The starting centres are drawn from all
-decks, one pass for each (k-means++). A character leaves the passes that follow once its own decks have settled.
+A deck of n drafted cards is the vector with 1/sqrt(n) for each of them. As in k-means||, all decks are first
+dealt to many more centres than there are styles, and these groups are merged to give the starting point. A
+character leaves the passes that follow once its own decks have settled.
 """
 
 from functools import reduce
@@ -10,12 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.sql import exprs
+from runlens.models.deck_blocks import MERGES, merge_groups
 from runlens.operators.cohorts import drafted_decks
 from runlens.operators.salting import join_back, look_up, salts_in_use
 from runlens.sources.workspace import stage
 
+_CENTRES_PER_STYLE = 8
 _MAX_PASSES = 200
-_SETTLED_SHARE = 0.01
+# A character has settled once moving its decks would save less than this share of their distances.
+_SETTLED_SHARE = 0.003
 _DECK = ["character", "deck_id", "cards", "runs"]
 _NEAREST = "CAST(array_position(distances, array_min(distances)) - 1 AS int)"
 
@@ -40,7 +44,7 @@ def deck_archetypes(runs: DataFrame, styles: int = 3, min_cards: int = 8) -> Dat
 
 
 def settle(assigned: DataFrame, styles: int) -> DataFrame:
-    """Move decks to their nearest mean until few would move, and add their ``distances`` to the final means."""
+    """Move decks to their nearest mean until that saves little, and add their ``distances`` to the final means."""
     finished = []
     for _ in range(_MAX_PASSES):
         measured = stage(_with_distances(assigned, styles))
@@ -59,21 +63,22 @@ def _per_style(template: str, styles: int) -> str:
 
 
 def _starting_point(decks: DataFrame, styles: int) -> DataFrame:
-    """Draw centres one by one, each deck by its runs times its squared distance to the earlier ones.
-
-    Of exponential waiting times with such rates, the shortest is that draw, so one aggregate makes it.
-    """
-    distance = "2 - 2 * size(array_intersect(cards, centre)) / sqrt(double(size(cards)) * size(centre))"
-    measured = decks.selectExpr("*", "CAST(array() AS array<array<string>>) AS centres", "array(1D) AS distances")
-    for style in range(styles):
-        chance = f"(shiftrightunsigned(xxhash64({style}, cards), 12) + 0.5D) / {2**52}"
-        waiting_time = f"try_divide(-ln({chance}), runs * array_min(distances))"
-        drawn = f"array_compact(array_append(first(centres), min_by(cards, {waiting_time}))) AS centres"
-        centres = stage(measured.groupBy("character").agg(F.expr(drawn)))
-        measured = look_up(decks, centres, ["character"], "deck_id").selectExpr(
-            "*", f"transform(centres, centre -> {distance}) AS distances"
-        )
-    return measured.selectExpr(*_DECK, f"{_NEAREST} AS archetype")
+    """Deal every deck to the most similar of some drawn decks, and merge those groups into ``styles`` archetypes."""
+    # Spark applies a filter on the row number in each task before the shuffle.
+    draw = "row_number() OVER (PARTITION BY character ORDER BY xxhash64(cards), deck_id) AS draw"
+    drawn = decks.selectExpr("*", draw).where(f"draw <= {_CENTRES_PER_STYLE * styles}")
+    centres = stage(drawn.groupBy("character").agg(F.expr("sort_array(collect_list(cards)) AS centres")))
+    distances = "transform(centres, centre -> -size(array_intersect(cards, centre)) / sqrt(size(centre))) AS distances"
+    measured = look_up(decks, centres, ["character"], "deck_id").selectExpr("*", distances)
+    dealt = stage(measured.selectExpr(*_DECK, f"{_NEAREST} AS centre"))
+
+    sums = (
+        dealt.selectExpr("*", "size(cards) AS n", "explode(cards) AS card")
+        .groupBy("character", "centre", "card")
+        .agg(*exprs("sum(runs / sqrt(n)) AS total", "sum(runs / n) AS run_share"))
+    )
+    merges = stage(sums.groupBy("character").applyInArrow(lambda table: merge_groups(table, styles), MERGES))
+    return look_up(dealt, merges, ["character", "centre"], "deck_id").select(*_DECK, "archetype")
 
 
 def _with_distances(assigned: DataFrame, styles: int) -> DataFrame:
@@ -99,11 +104,13 @@ def _with_distances(assigned: DataFrame, styles: int) -> DataFrame:
 
 def _progress(measured: DataFrame, styles: int) -> DataFrame:
     """Whether a character's decks still move, and a deck to hold back in each archetype that all would leave."""
-    leaves = "distances[archetype] > array_min(distances) + 1e-9"
     stays = f"archetype = {{k}} AND {_NEAREST} = {{k}}"
-    last_deck = f"IF(count_if({stays}) = 0, min(IF(archetype = {{k}}, deck_id, NULL)), NULL)"
-    counts = measured.groupBy("character").agg(
-        *exprs(f"count_if({leaves}) AS leaving", "count(*) AS decks", _per_style(last_deck, styles) + " AS held_back")
+    saving = "runs * (distances[archetype] - array_min(distances))"
+    cheapest = f"min(IF(archetype = {{k}}, struct({saving} AS saving, deck_id), NULL))"
+    held_back = _per_style(f"IF(count_if({stays}) = 0, {cheapest}, NULL)", styles)
+    totals = measured.groupBy("character").agg(
+        *exprs(f"sum({saving}) AS saving", "sum(runs * distances[archetype]) AS total", f"{held_back} AS held_back")
     )
-    is_moving = f"leaving - size(array_compact(held_back)) > {_SETTLED_SHARE} * decks AS is_moving"
-    return counts.selectExpr("character", "held_back", is_moving)
+    net_saving = "aggregate(array_compact(held_back), saving, (rest, deck) -> rest - deck.saving)"
+    is_moving = f"{net_saving} > {_SETTLED_SHARE} * total + 1e-9 AS is_moving"
+    return totals.selectExpr("character", "held_back.deck_id AS held_back", is_moving)

@@ -71,10 +71,10 @@ def card_pick_advice(runs: DataFrame) -> DataFrame:
     """For every floor that offers cards, the choice with the best estimated chance of winning.
 
     ``advice`` is ``pick`` with a ``card_id``, or ``skip``. ``gain_over_skip`` is what that choice adds to
-    the chance, and ``followed`` tells whether the player made it. The chances are learnt from what players
-    chose and how their runs ended, so they are associations and not proven effects. Each run is advised
-    from other runs, or a winner's own choices would be handed back as advice. Nothing at all is learnt from
-    the runs that are ``held_out``, so they show how well the chances come true.
+    the chance, ``followed`` tells whether the player made it, and ``skipped`` whether they took no card. The
+    chances are learnt from what players chose and how their runs ended, so they are associations and not proven
+    effects. Each run is advised from other runs, or a winner's own choices would be handed back as advice.
+    Nothing at all is learnt from the runs that are ``held_out``, so they show how well the chances come true.
     """
     screens = stage(
         offer_contexts(runs).selectExpr(
@@ -108,6 +108,7 @@ def card_pick_advice(runs: DataFrame) -> DataFrame:
             *exprs(
                 "max(struct(chance, -choice_idx, is_skip, card_id, chosen)) AS best",
                 "max(IF(is_skip, chance, NULL)) AS skip_chance",
+                "bool_or(is_skip AND chosen) AS skipped",
             )
         )
         .selectExpr(
@@ -118,6 +119,7 @@ def card_pick_advice(runs: DataFrame) -> DataFrame:
             "best.chance AS win_chance",
             "best.chance - skip_chance AS gain_over_skip",
             "best.chosen AS followed",
+            "skipped",
             f"{IS_HELD_OUT} AS held_out",
         )
     )

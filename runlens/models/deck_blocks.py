@@ -1,6 +1,7 @@
-"""Arithmetic on a bounded block of decks, as it runs inside one task."""
+"""Arithmetic on a bounded block of decks or on a few means, as it runs inside one task."""
 
 import sys
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MATCHES = "deck_id bigint, match_run_id bigint, similarity double"
+MERGES = "character string, centre int, archetype int"
 
 _CARDS_PER_PRODUCT = 1024
 
@@ -40,3 +42,27 @@ def _incidence(decks: pa.ChunkedArray, cards: pa.Array) -> np.ndarray:
     matrix = np.zeros((len(decks), len(cards)), np.float32)
     matrix[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
     return matrix
+
+
+def merge_groups(sums: pa.Table, styles: int) -> pa.Table:
+    """Merge one character's groups of decks down to ``styles``, as ``MERGES``, always the two that cost least (Ward).
+
+    ``sums`` has, for each group's ``centre`` and each ``card``, the ``total`` of the decks' vectors and a
+    ``run_share``, which adds up to the group's runs.
+    """
+    centres, cards = sums["centre"].to_numpy(), sums["card"].combine_chunks().dictionary_encode()
+    totals = np.zeros((centres.max() + 1, len(cards.dictionary)))
+    totals[centres, cards.indices.to_numpy()] = sums["total"].to_numpy()
+    products, runs = totals @ totals.T, np.bincount(centres, sums["run_share"].to_numpy())
+
+    def cohesion(group: list[int]) -> float:
+        return products[np.ix_(group, group)].sum() / runs[group].sum()
+
+    groups = [[centre] for centre in np.unique(centres).tolist()]
+    while len(groups) > styles:
+        pairs = combinations(groups, 2)
+        one, other = min(pairs, key=lambda pair: sum(map(cohesion, pair)) - cohesion(pair[0] + pair[1]))
+        groups.remove(other)
+        one += other
+    members, archetypes = np.int32([(centre, style) for style, group in enumerate(groups) for centre in group]).T
+    return pa.table({"character": sums["character"][: len(members)], "centre": members, "archetype": archetypes})

@@ -195,10 +195,12 @@ def test_pick_prediction_sees_neither_held_out_picks_nor_later_floors(spark, sam
 
 
 def test_advised_chances_come_true_on_held_out_runs(spark, large_sample_folder):
-    advice = modelling.card_pick_advice(spark, large_sample_folder).where("held_out AND followed")
-    outcomes = advice.join(read_archive(spark, large_sample_folder, "win"), "run_id").where("win IS NOT NULL")
-    gaps = records(outcomes.selectExpr("advice", "int(win) - win_chance AS gap").groupBy("advice").avg("gap"))
-    assert {row["advice"]: row["avg(gap)"] for row in gaps} == pytest.approx({"pick": 0, "skip": 0}, abs=0.04)
+    advice = modelling.card_pick_advice(spark, large_sample_folder).where("held_out")
+    gaps = advice.join(read_archive(spark, large_sample_folder, "win"), "run_id").selectExpr(
+        "avg(int(win) - win_chance) FILTER (WHERE followed AND advice = 'pick')",
+        "avg(int(win) - (win_chance - gain_over_skip)) FILTER (WHERE skipped)",
+    )
+    assert list(gaps.first()) == pytest.approx([0, 0], abs=0.04)
 
 
 def test_advice_names_an_offered_card_or_the_skip(spark, folder):
