@@ -26,6 +26,7 @@ from runlens.sources.workspace import scratch_folder, stage
 __all__ = ["build_star_schema"]
 
 _MEMBERS = "member string, member_key bigint"
+_MEMBER_OF = "dimension string, member string"
 _ROOT_SCALARS = [field.name for field in schema.RUN_LOGS if not isinstance(field.dataType, ArrayType)]
 
 
@@ -71,6 +72,7 @@ FACT_TABLES = {
     "fact_relics": FactTable(_relics, ("relic",)),
     "fact_rooms": FactTable(_rooms, ("room",)),
 }
+DIMENSIONS = [dimension for table in FACT_TABLES.values() for dimension in table.dimensions]
 
 
 class StarSchema:
@@ -87,27 +89,29 @@ class StarSchema:
     def load(self, runs: DataFrame) -> None:
         """Add the ``runs`` that are not there yet. A load that stopped halfway is overwritten by the next one."""
         number = self._finished_loads()
-        new = runs.join(self.read("fact_runs", "run_id bigint"), "run_id", "left_anti")
+        new = stage(runs.join(self.read("fact_runs", "run_id bigint"), "run_id", "left_anti"))
         if number and new.isEmpty():
             return
-        writes = {}
+        writes, used = {}, [small_table(self._spark, [(name, None) for name in DIMENSIONS], _MEMBER_OF)]
         for name, (derive, dimensions) in FACT_TABLES.items():
             facts = derive(new)
             keys = (f"{_member_key(dimension)} AS {dimension}_key" for dimension in dimensions)
             writes[name] = facts.selectExpr("*", *keys).drop(*dimensions)
-            writes |= {f"dim_{dimension}": self._new_members(facts, dimension) for dimension in dimensions}
+            used += (facts.selectExpr(f"'{dimension}'", dimension) for dimension in dimensions)
+        unknown = reduce(DataFrame.union, used).distinct().subtract(self._members().drop("member_key"))
+        members = stage(unknown.selectExpr("*", f"{_member_key('member')} AS member_key"))
+        writes |= {f"dim_{name}": members.where(f"dimension = '{name}'").drop("dimension") for name in DIMENSIONS}
         paths = {name: f"{self._folder}/{name}/load={number}" for name in writes}
         side_by_side(self._spark, *(partial(write_marked, rows, paths[name]) for name, rows in writes.items()))
         Location(self._spark, f"{self._folder}/loads/{number}").touch()
 
     def usage(self) -> DataFrame:
         """Count the facts and runs of every member. Raises if a key in a fact table has not exactly one member."""
-        members, references = [], []
-        for name, (_, dimensions) in FACT_TABLES.items():
-            for dimension in dimensions:
-                tag, key = f"'{dimension}' AS dimension", f"{dimension}_key"
-                members.append(self.read(f"dim_{dimension}", _MEMBERS).selectExpr(tag, "*", "1 AS members"))
-                references.append(self.read(name, f"run_id bigint, {key} bigint").selectExpr(tag, key, "run_id"))
+        references = (
+            self.read(name, f"{dimension}_key bigint, run_id bigint").selectExpr(f"'{dimension}'", "*")
+            for name, table in FACT_TABLES.items()
+            for dimension in table.dimensions
+        )
         counts = (
             reduce(DataFrame.union, references)
             .toDF("dimension", "member_key", "run_id")
@@ -115,7 +119,7 @@ class StarSchema:
             .agg(*exprs("count(*) AS facts", "count(DISTINCT run_id) AS runs"))
         )
         sums = (f"coalesce(sum({name}), 0) AS {name}" for name in ("facts", "runs", "members"))
-        both = reduce(DataFrame.union, members).unionByName(counts, allowMissingColumns=True)
+        both = self._members().withColumn("members", F.lit(1)).unionByName(counts, allowMissingColumns=True)
         usage = stage(both.groupBy("dimension", "member_key").agg(*exprs("max(member) AS member", *sums)))
         if flawed := usage.where("members != 1").first():
             raise ModelIntegrityError(f"key {flawed.member_key} of {flawed.dimension} has {flawed.members} members")
@@ -124,10 +128,9 @@ class StarSchema:
     def _finished_loads(self) -> int:
         return len(Location(self._spark, f"{self._folder}/loads").matching("[0-9]*"))
 
-    def _new_members(self, facts: DataFrame, dimension: str) -> DataFrame:
-        members = small_table(self._spark, [(None,)], "member string").union(facts.select(dimension)).distinct()
-        keyed = members.selectExpr("member", f"{_member_key('member')} AS member_key")
-        return keyed.subtract(self.read(f"dim_{dimension}", _MEMBERS))
+    def _members(self) -> DataFrame:
+        tables = (self.read(f"dim_{name}", _MEMBERS).selectExpr(f"'{name}' AS dimension", "*") for name in DIMENSIONS)
+        return reduce(DataFrame.union, tables)
 
 
 def _member_key(member: str) -> str:
