@@ -21,7 +21,7 @@ class InvertedIndex:
     """For each element, the numbers of the sets that hold it, in rising order."""
 
     def __init__(self, sets: Sequence[np.ndarray]):
-        elements = np.concatenate(sets)
+        elements = np.concatenate([np.empty(0, np.int64), *sets])
         order = np.argsort(elements, kind="stable")
         self._count = len(sets)
         self._postings = np.repeat(np.arange(len(sets)), [len(members) for members in sets])[order]

@@ -10,17 +10,18 @@ be on at least T of a node's inverted lists. The join narrows this down in steps
    and searches it with DivideSkip, first for the cell's own nodes.
 4. Where a short list still spans several cells and components, its nodes visit those cells as queries.
 
-Only links that join two components are looked for. So a group of a million near copies costs about a million
-searches, not the square of that.
+To form groups, only links that join two components are looked for. So a group of a million near copies costs
+about a million searches, not the square of that. Only ``count_links`` has to find every link.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from runlens.functions.sql import exprs
@@ -40,6 +41,15 @@ _SEATS = f"greatest(size / {_SHINGLES_PER_SEAT}, 1)"
 _BROADCAST_LISTS = 100_000
 
 
+class _Join(NamedTuple):
+    """The input ``rows`` with their nodes, and the ``sets`` and cells of the ``nodes`` that may have a partner."""
+
+    rows: DataFrame
+    sets: DataFrame
+    nodes: DataFrame
+    threshold: Fraction
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, cell_size: int = 256
 ) -> DataFrame:
@@ -53,7 +63,7 @@ def near_duplicate_groups(
     A null text, or one without words, has an empty set and no links. Rows are linked by their texts alone, so
     ids may repeat or be null; a group without any id has a null ``component_id``. Other columns are ignored.
     """
-    rows = _with_components(docs, shingle_words, similarity, cell_size)
+    rows = _with_components(_prepare(docs, shingle_words, similarity, cell_size), cell_size)
     groups = rows.where("size > 0").groupBy("component").agg(*exprs("min(doc_id) AS first_id", "count(*) AS members"))
     found = look_up(rows, stage(groups.where("members > 1")), ["component"], "row_key", "left")
     return found.selectExpr("doc_id", "size AS n_shingles", "coalesce(first_id, doc_id) AS component_id")
@@ -66,7 +76,7 @@ def drop_near_duplicates(
 
     Null ids come last, and a hash of the text breaks ties. Of rows with the same id and text, one stays.
     """
-    rows = _with_components(docs, shingle_words, similarity, cell_size)
+    rows = _with_components(_prepare(docs, shingle_words, similarity, cell_size), cell_size)
     rows = rows.withColumn("component", F.expr("if(size > 0, component, row_key)"))
     copies = rows.groupBy("component", "doc_id", "row_key").count()
     keeper = "min(struct(doc_id IS NULL, doc_id, row_key)).row_key AS keeper"
@@ -82,6 +92,24 @@ def drop_near_duplicates(
     return kept.select("doc.*")
 
 
+def count_links(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, cell_size: int = 256) -> DataFrame:
+    """Return ``doc_id`` and ``n_links``, the number of other rows that each is linked with directly.
+
+    Links and odd rows are as for ``near_duplicate_groups``. No pair leaves the task that finds it, but the time
+    grows with the number of links between different sets.
+    """
+    rows, sets, nodes, threshold = _prepare(docs, shingle_words, similarity, cell_size)
+    copies = stage(rows.where("size > 0").groupBy("node").agg(F.count("*").alias("copies")))
+    nodes = stage(nodes.withColumn("component", F.col("cell")))
+    hosts, visits = _split_visits(nodes, stage(_open_visits(nodes, threshold)), cell_size)
+    at_home = nodes.withColumn("lane", F.lit(-1))
+    cells = _cells(hosts.unionByName(at_home), visits, sets.join(copies, "node"))
+    partners = cells.applyInArrow(lambda cell: _count_partners(cell, threshold), "node bigint, partners bigint")
+    totals = partners.union(copies.selectExpr("node", "copies - 1")).groupBy("node").sum("partners")
+    counted = look_up(rows, stage(totals.toDF("node", "n_links").where("n_links > 0")), ["node"], "row_key", "left")
+    return counted.selectExpr("doc_id", "coalesce(n_links, 0) AS n_links")
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted shingles of all ``texts`` in one array, the bounds of each text's set, and each set's node."""
     words = Words.of(pc.ascii_lower(texts))
@@ -103,8 +131,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return shingles, bounds, group_sums(shingles, bounds)
 
 
-def _with_components(docs: DataFrame, shingle_words: int, similarity: float, cell_size: int) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``row_key``, its set's ``size`` and a label, ``component``."""
+def _prepare(docs: DataFrame, shingle_words: int, similarity: float, cell_size: int) -> _Join:
     if shingle_words < 1 or cell_size < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words and cell_size must be positive, and similarity above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
@@ -114,8 +141,12 @@ def _with_components(docs: DataFrame, shingle_words: int, similarity: float, cel
     hopeful = stage(_hopeful_rows(texts, rows, shingle_words, threshold))
     hopeful_texts = texts.join(broadcast_if_small(hopeful), "row_key", "left_semi")
     sets = stage(_shingled(hopeful_texts.dropDuplicates(["row_key"]), shingle_words, "node", "size", "shingles"))
-    nodes = _deal_into_cells(stage(_short_lists(sets, threshold)), cell_size)
+    return _Join(rows, sets, _deal_into_cells(stage(_short_lists(sets, threshold)), cell_size), threshold)
+
 
+def _with_components(join: _Join, cell_size: int) -> DataFrame:
+    """One row per input row: ``doc_id``, ``row_key``, its set's ``size`` and a label, ``component``."""
+    rows, sets, nodes, threshold = join
     # The cells of one anchor form a tree. Visiting the parent cell connects a large group in linear time.
     to_parents = nodes.where("part > 0").withColumn("cell", F.expr("xxhash64(anchor, part div 2)"))
     nodes = stage(relabel(nodes, connected_components(_search(nodes, to_parents, sets, threshold))))
@@ -233,32 +264,60 @@ def _split_visits(nodes: DataFrame, visits: DataFrame, cell_size: int) -> tuple[
     return nodes.drop("lane").join(visits.select("cell", "lane").distinct(), "cell"), visits
 
 
-def _search(hosts: DataFrame, visits: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Search each cell and lane in a task, and return links ``a``, ``b`` between components."""
+def _cells(hosts: DataFrame, visits: DataFrame, sets: DataFrame) -> GroupedData:
+    """The sets of the hosts and visitors of each cell and lane."""
     columns = "node", "shared", "component", "cell", "lane"
     seats = hosts.selectExpr(*columns, "false AS is_visitor").union(visits.selectExpr(*columns, "true"))
-    cells = sets.join(broadcast_if_small(stage(seats)), "node").groupBy("cell", "lane")
+    return sets.join(broadcast_if_small(stage(seats)), "node").groupBy("cell", "lane")
+
+
+def _search(hosts: DataFrame, visits: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Search each cell and lane in a task, and return links ``a``, ``b`` between components."""
+    cells = _cells(hosts, visits, sets)
     return cells.applyInArrow(lambda cell: _link_components(cell, threshold), "a bigint, b bigint")
 
 
-def _link_components(cell: pa.Table, threshold: Fraction) -> pa.Table:
-    """Index a cell's own nodes, search for each node in turn, and tie merged components to their lowest."""
-    cell = cell.sort_by([("is_visitor", "ascending"), ("node", "ascending")])
-    sizes, shared = cell["size"].to_numpy(), cell["shared"].to_numpy()
-    sets = np.split(pc.list_flatten(cell["shingles"]).to_numpy(), np.cumsum(sizes)[:-1])
-    components = cell["component"].to_numpy()
-    merged, hosts = components.copy(), slice(len(cell) - np.count_nonzero(cell["is_visitor"].to_numpy()))
-    if not hosts.stop:
-        return pa.table({"a": components[:0], "b": components[:0]})
-    index = InvertedIndex(sets[hosts])
-    for query, shingles in enumerate(sets):
-        total = (sizes[hosts] + sizes[query]) * threshold.numerator
-        required = -(-total // (threshold.numerator + threshold.denominator))
-        wanted = (np.minimum(shared[hosts], shared[query]) >= required) & (merged[hosts] != merged[query])
+class _Cell:
+    """The nodes of one cell and lane, its ``hosts`` first, with the inverted index of the hosts' sets."""
+
+    def __init__(self, table: pa.Table, threshold: Fraction):
+        self.table = table.sort_by([("is_visitor", "ascending"), ("node", "ascending")])
+        self.hosts = len(table) - np.count_nonzero(table["is_visitor"].to_numpy())
+        self._threshold = threshold
+        self._sizes, self._shared = self.table["size"].to_numpy(), self.table["shared"].to_numpy()
+        self._sets = np.split(pc.list_flatten(self.table["shingles"]).to_numpy(), np.cumsum(self._sizes)[:-1])
+        self._index = InvertedIndex(self._sets[: self.hosts])
+
+    def partners(self, query: int, wanted: np.ndarray) -> Iterator[int]:
+        """The ``wanted`` hosts before node number ``query`` that it is linked with; see ``InvertedIndex.search``."""
+        above, below = self._threshold.numerator, self._threshold.numerator + self._threshold.denominator
+        required = -(-(self._sizes[: self.hosts] + self._sizes[query]) * above // below)
+        wanted &= np.minimum(self._shared[: self.hosts], self._shared[query]) >= required
         wanted[query:] = False
-        for partner in index.search(shingles, required, wanted):
+        return self._index.search(self._sets[query], required, wanted)
+
+
+def _link_components(table: pa.Table, threshold: Fraction) -> pa.Table:
+    """Search for each node of a cell in turn, and tie the components that merge to the lowest of them."""
+    cell = _Cell(table, threshold)
+    components = cell.table["component"].to_numpy()
+    merged = components.copy()
+    for query in range(len(table)):
+        wanted = merged[: cell.hosts] != merged[query]
+        for partner in cell.partners(query, wanted):
             low, high = sorted((merged[query], merged[partner]))
             merged[merged == high] = low
-            wanted &= merged[hosts] != low
+            wanted &= merged[: cell.hosts] != low
     moved = components != merged
     return pa.table({"a": components[moved], "b": merged[moved]})
+
+
+def _count_partners(table: pa.Table, threshold: Fraction) -> pa.Table:
+    """The rows that each node is linked with: between visitors and hosts, or among the hosts if they are alone."""
+    cell = _Cell(table, threshold)
+    copies, partners = cell.table["copies"].to_numpy(), np.zeros(len(table), np.int64)
+    for query in range(cell.hosts, len(table)) or range(cell.hosts):
+        found = list(cell.partners(query, np.ones(cell.hosts, bool)))
+        partners[query] += copies[found].sum()
+        partners[found] += copies[query]
+    return pa.table({"node": cell.table["node"], "partners": partners})

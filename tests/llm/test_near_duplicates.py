@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from runlens.llm import near_duplicates, queries
 from runlens.llm.components import connected_components
 from runlens.llm.divide_skip import InvertedIndex
-from runlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from runlens.llm.near_duplicates import count_links, drop_near_duplicates, near_duplicate_groups
 from runlens.sources.sinks import small_table
 from tests.llm.corpus import documents, edited, lowered, odd_rows, prose, words
 from tests.support.compare import assert_same_rows, records
@@ -18,22 +18,41 @@ from tests.support.compare import assert_same_rows, records
 SETS = st.frozensets(st.integers(0, 12), min_size=1)
 
 
-def groups(rows, shingle_words: int, percent: int) -> list[tuple]:
-    """Compare every two rows."""
-    sets = []
+def links(rows, shingle_words: int, percent: int) -> tuple[list[set], list[tuple]]:
+    """The set of each row, and the numbers of every two rows that are linked."""
+    sets, linked = [], []
     for _, text in rows:
         text = tuple(words(lowered(text)))
         starts = range(max(len(text) - shingle_words + 1, bool(text)))
         sets.append({hash(text[i : i + shingle_words]) for i in starts})
-    members = [{number} for number in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
         small, large = sorted((len(sets[one]), len(sets[other])))
-        if small and 100 * small >= percent * large and members[one] is not members[other]:
+        if small and 100 * small >= percent * large:
             shared = len(sets[one] & sets[other])
             if 100 * shared >= percent * (small + large - shared):
-                merged = members[one] | members[other]
-                for number in merged:
-                    members[number] = merged
+                linked.append((one, other))
+    return sets, linked
+
+
+def near_copies() -> list[tuple]:
+    """A crowd around one text, a chain that drifts away from it, texts of two words, copies and odd rows."""
+    dice = random.Random(1)
+    original = drifting = prose(dice, 120)
+    texts = [edited(dice, original, dice.randrange(7)) for _ in range(90)]
+    texts += [drifting := edited(dice, drifting, 2) for _ in range(30)]
+    texts += [prose(dice, dice.randrange(4, 30), vocabulary=2) for _ in range(60)]
+    texts += [original.upper(), original.replace(" ", "\n"), *[texts[0]] * 20]
+    long = prose(dice, 60_000)
+    return [*enumerate([*texts, long, edited(dice, long, 50)]), *odd_rows()]
+
+
+def groups(rows, shingle_words: int, percent: int) -> list[tuple]:
+    sets, linked = links(rows, shingle_words, percent)
+    members = [{number} for number in range(len(rows))]
+    for one, other in linked:
+        merged = members[one] | members[other]
+        for number in merged:
+            members[number] = merged
     ids = ([rows[number][0] for number in group if rows[number][0] is not None] for group in members)
     return [(row[0], len(own), min(found, default=None)) for row, own, found in zip(rows, sets, ids, strict=True)]
 
@@ -50,26 +69,26 @@ def test_divide_skip_finds_exactly_the_sets_with_enough_overlap(entries, query,
 
 
 def test_components_of_a_chain_and_a_star(spark):
-    links = [(n, n + 1) for n in range(-20, 20)] + [(100, n) for n in range(101, 130)] + [(200, 200)]
+    edges = [(n, n + 1) for n in range(-20, 20)] + [(100, n) for n in range(101, 130)] + [(200, 200)]
     found = defaultdict(set)
-    for row in records(connected_components(small_table(spark, links, "a bigint, b bigint"))):
+    for row in records(connected_components(small_table(spark, edges, "a bigint, b bigint"))):
         found[row["component"]].add(row["node"])
     assert sorted(map(sorted, found.values())) == [list(range(-20, 21)), list(range(100, 130)), [200]]
 
 
 def test_groups_match_brute_force_across_many_cells_without_broadcasts(spark, no_broadcasts):
-    dice = random.Random(1)
-    original = drifting = prose(dice, 120)
-    texts = [edited(dice, original, dice.randrange(7)) for _ in range(90)]
-    texts += [drifting := edited(dice, drifting, 2) for _ in range(30)]
-    texts += [prose(dice, dice.randrange(4, 30), vocabulary=2) for _ in range(60)]
-    texts += [original.upper(), original.replace(" ", "\n"), *[texts[0]] * 20]
-    long = prose(dice, 60_000)
-    rows = [*enumerate([*texts, long, edited(dice, long, 50)]), *odd_rows()]
+    rows = near_copies()
     found = near_duplicate_groups(documents(spark, rows), shingle_words=4, similarity=0.85, cell_size=4)
     assert_same_rows(found, groups(rows, 4, 85))
 
 
+def test_every_link_is_counted_once(spark):
+    rows = near_copies()
+    degrees = Counter(number for link in links(rows, 5, 80)[1] for number in link)
+    expected = [(doc_id, degrees[number]) for number, (doc_id, _) in enumerate(rows)]
+    assert_same_rows(count_links(documents(spark, rows), cell_size=4), expected)
+
+
 def test_the_threshold_is_inclusive_and_one_of_each_group_stays(spark):
     numbered = [f"w{n}" for n in range(25)]
     # Sets of 16, 20 and 21 shingles: the first two share exactly 80%, the first and the last less.
