@@ -19,7 +19,7 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
-_TELLING_ATTRIBUTES = re.compile("class|id|role|style", re.IGNORECASE)
+_TELLING_ATTRIBUTES = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

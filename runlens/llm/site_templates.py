@@ -28,9 +28,9 @@ _ARTICLES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.str
 def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.01) -> DataFrame:
     """Return the subtrees that are on at least ``min_pages`` pages of a host, and on ``min_share`` of them.
 
-    The columns are ``host``, ``subtree`` (its hash), ``n_pages`` and ``share``. Pages with the same text outside
-    their furniture count as one, so an article does not become a template by being crawled many times. Pages
-    without a host in their ``url`` take no part.
+    The columns are ``host``, ``subtree`` (its hash), ``n_pages`` and ``host_pages``. Pages with the same text
+    outside their furniture count as one, so an article does not become a template by being crawled many times.
+    Pages without a host in their ``url`` take no part.
     """
 
     def hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,10 +49,8 @@ def find_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.01
         .groupBy("host", "subtree")
         .agg(F.count_distinct("content").alias("n_pages"))
     )
-    shares = look_up(counts.where(F.col("n_pages") >= min_pages), hosts, ["host"], "subtree").selectExpr(
-        "host", "subtree", "n_pages", "n_pages / host_pages AS share"
-    )
-    return shares.where(F.col("share") >= min_share)
+    recurring = look_up(counts.where(F.col("n_pages") >= min_pages), hosts, ["host"], "subtree")
+    return recurring.where(F.col("n_pages") >= min_share * F.col("host_pages"))
 
 
 def extract_articles(pages: DataFrame, templates: DataFrame, site_wide_share: float = 0.8) -> DataFrame:
@@ -77,10 +75,12 @@ def extract_articles(pages: DataFrame, templates: DataFrame, site_wide_share: fl
             texts, deleted = map(list, zip(*articles, strict=True))
             yield pa.record_batch([rows["page_id"], rows["url"], texts, deleted], schema=_ARTICLES)
 
+    # One more page is imagined without the subtree, so that a coincidence among three pages is not site-wide.
+    is_site_wide = f"n_pages >= {float(site_wide_share)}D * (host_pages + 1)"
     by_host = templates.groupBy("host").agg(
         *exprs(
             "collect_list(subtree) AS recurring",
-            f"collect_list(subtree) FILTER (WHERE share >= {float(site_wide_share)}D) AS site_wide",
+            f"collect_list(subtree) FILTER (WHERE {is_site_wide}) AS site_wide",
         )
     )
     informed = look_up(_with_host(pages), stage(by_host), ["host"], "page_id, url", "left")
