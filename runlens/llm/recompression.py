@@ -14,8 +14,11 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from runlens.llm.arrays import GOLDEN, run_bounds, scramble
+from runlens.llm.words import hash_windows
 
-# A symbol's rank has its length in words above these bits, and its name within them.
+# One symbol alone is often a common phrase; so many in a row seldom recur by chance.
+_ANCHOR_SYMBOLS = 3
+# An anchor's rank has its length in words above these bits, and its name within them.
 _NAME_BITS = np.uint64(48)
 
 
@@ -62,9 +65,9 @@ def name_pairs(symbols: Symbols, round_number: int) -> Symbols:
 def window_anchors(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window of ``width`` words: where the context of its anchor begins, and the anchor's name.
 
-    The anchor is the longest symbol whose context begins in the window's first third and is at most two thirds
-    of a window long. It depends on the window's words alone, so equal windows have equal anchors. A single
-    word qualifies, so every window has one. Neighbouring windows mostly share theirs.
+    An anchor is three neighbouring symbols of one round. A window takes the longest whose context begins in its
+    first third and is at most two thirds of a window long, or else a single word. That depends on the window's
+    words alone, so equal windows have equal anchors. Neighbouring windows mostly share theirs.
     """
     if len(hashes) < width:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
@@ -76,13 +79,17 @@ def window_anchors(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _best_ranks(hashes: np.ndarray, max_context: int) -> np.ndarray:
-    """The highest rank, over all rounds, of a symbol whose context begins at each word and is short enough."""
+    """The highest rank, over all rounds, of an anchor whose context begins at each word and is short enough."""
     ranks = hashes >> (np.uint64(64) - _NAME_BITS)
     symbols = Symbols.of_words(hashes)
-    # A round lengthens symbols by a third, and a context is some six symbols long.
-    for round_number in range(max(1, round(np.log(max_context / 6) / np.log(4 / 3)))):
+    # A round lengthens symbols by a third, and an anchor's context is some eight symbols long.
+    for round_number in range(max(1, round(np.log(max_context / 8) / np.log(4 / 3)))):
         symbols = name_pairs(name_runs(symbols), round_number)
-        usable = np.flatnonzero((symbols.first >= 0) & (symbols.last - symbols.first < max_context))
-        names = symbols.names[usable] >> (np.uint64(64) - _NAME_BITS)
-        np.maximum.at(ranks, symbols.first[usable], symbols.lengths[usable].astype(np.uint64) << _NAME_BITS | names)
+        first, last = symbols.first[: 1 - _ANCHOR_SYMBOLS], symbols.last[_ANCHOR_SYMBOLS - 1 :]
+        usable = np.flatnonzero((first >= 0) & (last - first < max_context))
+        # The round is part of the name, or symbols that outlast a round would pass for their own repeat.
+        names = hash_windows(symbols.names, _ANCHOR_SYMBOLS)[usable] + np.uint64(round_number)
+        names = scramble(names) >> (np.uint64(64) - _NAME_BITS)
+        lengths = sum(symbols.lengths[usable + step] for step in range(_ANCHOR_SYMBOLS))
+        np.maximum.at(ranks, first[usable], lengths.astype(np.uint64) << _NAME_BITS | names)
     return ranks

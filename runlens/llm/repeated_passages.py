@@ -1,6 +1,6 @@
 """Remove the passages that occur more than once in a corpus.
 
-Recompression gives every window of words an anchor, a high-level symbol that equal windows share. An anchor
+Recompression gives every window of words an anchor of high-level symbols, which equal windows share. An anchor
 that occurs once in the corpus clears all its windows, which settles most of the text with one short key for
 several words. The windows of shared anchors are then verified: they meet by anchor and are compared in full, by
 64-bit fingerprints. The text itself is shuffled once.
