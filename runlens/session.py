@@ -5,8 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Both the JVM and the Python worker keep the memory of the largest batch that has passed between them.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 # No result depends on these; they only make the jobs faster or their logs easier to read.
 DEFAULT_SETTINGS = {
+    **SMALL_ARROW_BATCHES,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

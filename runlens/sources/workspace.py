@@ -8,6 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runlens.session import SMALL_ARROW_BATCHES, preferring
 from runlens.sources.sinks import write_table
 from runlens.sources.storage import Location
 
@@ -44,7 +45,8 @@ def stage(rows: DataFrame) -> DataFrame:
     For a result that is read several times. Unlike a cache it survives lost executors, and the planner
     sees its real size when it chooses between a broadcast and a shuffle.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession))
+    with preferring(rows.sparkSession, SMALL_ARROW_BATCHES):
+        return write_table(rows, scratch_folder(rows.sparkSession))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
