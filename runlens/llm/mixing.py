@@ -6,7 +6,7 @@ per shard are multinomial while each source's total is exact. A source's slots,
 are mapped to block indexes by a fresh permutation for each pass over the source, and joined to the blocks by
 that index. So no block is used again before all others have been.
 
-Until ``mixed_documents`` fetches the texts, only a few numbers per document and block are shuffled.
+Only a few numbers per document and block are shuffled, until ``mixed_blocks`` or ``mixed_documents`` fetch the texts.
 """
 
 from dataclasses import dataclass
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.sql import exprs, let, literal, quoted
 from runlens.llm.words import SPACE, WORD, word_count
+from runlens.operators.ordering import number_rows
 from runlens.operators.salting import broadcast_if_small, look_up
 from runlens.sources.workspace import spread, stage
 
@@ -23,7 +24,7 @@ _ROW_KEY = "xxhash64(doc_id, source, source IS NULL, text)"
 # Unlike the name, this can be joined on when it is null.
 _SOURCE_KEY = "xxhash64(source, source IS NULL)"
 _ROWS_PER_STRETCH = 100_000
-_DRAWS_PER_ROW = 10_000
+_REPEATS_AT_ONCE = 10_000
 _SHUFFLE_ROUNDS = 32
 
 
@@ -71,7 +72,7 @@ def mix_sources(
     sources = stage(_targets(sizes, weights, share, max_epochs))
     rows, words = sources.selectExpr("coalesce(sum(n_rows), 0)", "coalesce(sum(quota), 0)").first()
     shards = max(1, -(-words // (block_words * shard_blocks)))
-    documents = stage(_lay_end_to_end(sizes, rows, seed))
+    documents = _with_copies(stage(_lay_end_to_end(sizes, rows, seed)))
 
     blocks = documents.where("size > 0").withColumn(
         "block", F.expr(f"explode(sequence(position div {block_words}, (position + size - 1) div {block_words}))")
@@ -103,24 +104,34 @@ def words_taken(mix: Mix) -> DataFrame:
     )
 
 
+def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Return the shards of a ``mix`` of ``docs``, as one row per ``shard`` and ``slot``.
+
+    A row has the block's ``source``, ``epoch``, ``n_words``, its ``doc_ids`` in order, and its ``text``, which has
+    one line of single-spaced words for each of these documents. ``docs`` is the table that was measured.
+    """
+    part = "struct(shard, slot, epoch, offset, start, length)"
+    takings = mix.pieces.groupBy("row_key", "copy").agg(F.expr(f"collect_list({part}) AS parts"))
+    lines = _cut(WORD, "struct(part, array_join(chosen, ' ') AS line)")
+    pieces = _with_rows(docs, mix, takings).selectExpr("doc.doc_id", "doc.source", f"inline_outer({lines})")
+    blocks = pieces.groupBy("part.shard", "part.slot", "source", "part.epoch").agg(
+        *exprs("sum(part.length) AS n_words", "sort_array(collect_list(struct(part.offset, doc_id, line))) AS lines")
+    )
+    return blocks.selectExpr("* EXCEPT (lines)", "lines.doc_id AS doc_ids", r"array_join(lines.line, '\n') AS text")
+
+
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """Return the rows of ``docs`` once for each pass in which their ``mix`` takes any of their words.
 
     Where a source's last pass takes only some blocks of a document, ``text`` holds only their words.
+    ``docs`` is the table that was measured.
     """
     takings = mix.pieces.groupBy("row_key", "copy", "epoch").agg(
         *exprs("sum(length) AS taken", "sort_array(collect_list(struct(start, length))) AS parts")
     )
     takings = takings.join(mix.documents.select("row_key", "copy", "size"), ["row_key", "copy"])
-    # Equal rows are reduced to one, which then serves the takings of all its copies.
-    rows = docs.selectExpr(f"{_ROW_KEY} AS row_key", "struct(*) AS doc").dropDuplicates(["row_key"])
-    chosen_words = let(
-        "words",
-        f"regexp_extract_all(doc.text, {literal(f'{WORD}{SPACE}*')}, 0)",
-        "flatten(transform(parts, part -> slice(words, int(part.start + 1), int(part.length))))",
-    )
-    text = f"if(taken = size, doc.text, array_join({chosen_words}, '')) AS text"
-    return rows.join(takings, "row_key").selectExpr(
+    text = f"if(taken = size, doc.text, array_join(flatten({_cut(f'{WORD}{SPACE}*', 'chosen')}), '')) AS text"
+    return _with_rows(docs, mix, takings).selectExpr(
         *(text if name == "text" else f"doc.{quoted(name)}" for name in docs.columns)
     )
 
@@ -135,6 +146,28 @@ def permuted(index: str, size: str, key: str) -> str:
     return f"aggregate(sequence(1, {_SHUFFLE_ROUNDS}), bigint({index}), (here, turn) -> {swap})"
 
 
+def _with_rows(docs: DataFrame, mix: Mix, takings: DataFrame) -> DataFrame:
+    """Add its row of ``docs``, as the struct ``doc``, to each of the ``takings``.
+
+    Rows that agree in id, source and text are numbered first. So each keeps its other columns, and no key is hot.
+    """
+    rows = docs.selectExpr(f"{_ROW_KEY} AS row_key", "struct(*) AS doc")
+    repeated = stage(mix.documents.where("copy = 1").select("row_key"))
+    if repeated.isEmpty():
+        return rows.join(takings, "row_key")
+    single, copies = (rows.join(broadcast_if_small(repeated), "row_key", how) for how in ("anti", "semi"))
+    copies = stage(copies.selectExpr("*", "xxhash64(string(doc)) AS lot", "monotonically_increasing_id() AS serial"))
+    numbered = number_rows(copies, ["row_key"], ["lot", "serial"]).selectExpr(*rows.columns, "position - 1 AS copy")
+    return single.selectExpr("*", "0L AS copy").union(numbered).join(takings, ["row_key", "copy"])
+
+
+def _cut(word_pattern: str, result: str) -> str:
+    """SQL for the ``result`` of each ``part`` of ``parts``, from the words of ``doc.text`` that it has ``chosen``."""
+    words = f"regexp_extract_all(doc.text, {literal(word_pattern)}, 0)"
+    each = let("chosen", "slice(words, int(part.start + 1), int(part.length))", result)
+    return let("words", words, f"transform(parts, part -> {each})")
+
+
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """One row per source. Each is filled to a common level of words per weight, or to its cap if that is lower.
 
@@ -159,7 +192,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
 
 
 def _lay_end_to_end(sizes: DataFrame, rows: int, seed: int) -> DataFrame:
-    """Add ``position``, the words of the same source before each document in hash order, and ``copy``.
+    """Each distinct row with its ``copies`` and ``position``, the words of its source before them in hash order.
 
     The leading bits of the hash cut a source into stretches, so no window spans a whole source's documents.
     """
@@ -171,23 +204,33 @@ def _lay_end_to_end(sizes: DataFrame, rows: int, seed: int) -> DataFrame:
     before = stretches.selectExpr(
         "source_key", "stretch", "sum(words) OVER (PARTITION BY source_key ORDER BY stretch) - words AS before"
     )
-    in_stretch = Window.partitionBy("source_key", "stretch").orderBy("lot")
-    within = F.sum("size").over(in_stretch.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    copy = F.row_number().over(in_stretch) - F.rank().over(in_stretch)
+    earlier = Window.partitionBy("source_key", "stretch").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        placed.withColumns({"in_stretch": within, "copy": copy})
+        placed.groupBy(*placed.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("in_stretch", F.expr("sum(size * copies)").over(earlier))
         .join(broadcast_if_small(stage(before)), ["source_key", "stretch"])
-        .selectExpr(*sizes.columns, "copy", "before + in_stretch AS position")
+        .selectExpr(*sizes.columns, "copies", "before + coalesce(in_stretch, 0) AS position")
     )
 
 
+def _with_copies(distinct: DataFrame) -> DataFrame:
+    """One row for each ``copy`` of the stored ``distinct`` rows, numbered from 0 and laid one after the other."""
+    further = stage(_repeated(distinct.where("copies > 1"), "row_key", "copy", first=1, last="copies - 1"))
+    copies = distinct.selectExpr("*", "0L AS copy").unionByName(further)
+    return copies.withColumn("position", F.expr("position + copy * size")).drop("copies")
+
+
+def _repeated(rows: DataFrame, key: str, number: str, first: int, last: str) -> DataFrame:
+    """Repeat each row for every ``number`` from ``first`` to ``last``. Many tasks share the repeats of one ``key``."""
+    batches = rows.selectExpr("*", f"explode(sequence({first}L, {last}, {_REPEATS_AT_ONCE}L)) AS batch")
+    numbers = f"sequence(batch, least(batch + {_REPEATS_AT_ONCE - 1}, {last}))"
+    return spread(batches, key, "batch").selectExpr("* EXCEPT (batch)", f"explode({numbers}) AS {number}")
+
+
 def _shard_counts(sources: DataFrame, shards: int, block_words: int, seed: int) -> DataFrame:
     """Draw a shard for every block that a source owes, and return their ``count`` per source and shard."""
-    owed = sources.selectExpr("source_key", "source_size", "quota", f"(quota - 1) div {block_words} AS last_draw")
-    batches = owed.selectExpr("*", f"explode(sequence(0L, last_draw, {_DRAWS_PER_ROW}L)) AS first_draw")
-    draws = spread(batches, "source_key", "first_draw").selectExpr(
-        "*", f"explode(sequence(first_draw, least(first_draw + {_DRAWS_PER_ROW - 1}, last_draw))) AS draw"
-    )
+    draws = _repeated(sources, "source_key", "draw", first=0, last=f"(quota - 1) div {block_words}")
     shard = F.expr(f"pmod(xxhash64(source_key, {seed}L, draw), {shards}) AS shard")
     return draws.groupBy("source_key", "source_size", "quota", shard).count()
 

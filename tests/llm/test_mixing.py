@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from runlens.llm import mixing, queries
-from runlens.llm.mixing import measure, mix_sources, mixed_documents, permuted, words_taken
+from runlens.llm.mixing import measure, mix_sources, mixed_blocks, mixed_documents, permuted, words_taken
 from runlens.sources.sinks import small_table
 from tests.llm.corpus import documents, odd_rows, prose, words
 from tests.support.compare import assert_same_rows, plan, records
@@ -100,3 +100,34 @@ def test_mixed_documents_hold_exactly_the_taken_words(spark):
     mixed = mixed_documents(table, mix)
     assert mixed.columns == table.columns
     assert Counter((row["doc_id"], word) for row in records(mixed) for word in words(row["text"])) == expected
+
+
+def test_blocks_hold_the_words_of_their_pieces_in_order(spark):
+    rows = [row for row in uneven_rows() if row[1] != "the same id with another text"]
+    table = documents(spark, rows, COLUMNS)
+    mix = small_blocks(spark, table)
+    texts, blocks = {doc_id: words(text) for doc_id, text, _ in rows if text}, defaultdict(list)
+    for piece in sorted(records(mix.pieces), key=lambda piece: piece["offset"]):
+        line = " ".join(texts[piece["doc_id"]][piece["start"] :][: piece["length"]])
+        blocks[piece["shard"], piece["slot"], piece["source"], piece["epoch"]].append((piece["doc_id"], line))
+    expected = []
+    for place, lines in blocks.items():
+        text = "\n".join(line for _, line in lines)
+        expected.append((*place, len(words(text)), [doc_id for doc_id, _ in lines], text))
+    assert_same_rows(mixed_blocks(table, mix), expected)
+
+
+def test_rows_that_differ_only_in_other_columns_stay_apart(spark):
+    rows = [(1, "the same text", "web", lang) for lang in ("de", "en", "en", None)]
+    table = small_table(spark, rows, f"{COLUMNS}, lang string").selectExpr("* EXCEPT (lang)", "map(0, lang) AS tags")
+    mixed = mixed_documents(table, queries.weighted_mix(table))
+    assert_same_rows(mixed.selectExpr("* EXCEPT (tags)", "tags[0]"), rows)
+
+
+def test_a_much_repeated_row_is_mixed_in_many_tasks(spark, many_chunks, no_broadcasts):
+    table = spark.range(25_000).selectExpr("bigint(NULL) AS doc_id", "'page not found' AS text", "'web' AS source")
+    mix = queries.weighted_mix(table)
+    assert_same_rows(mix.documents.select("copy", "position"), [(n, 3 * n) for n in range(25_000)])
+    mixed = records(mixed_documents(table, mix).selectExpr("text", "spark_partition_id() AS task"))
+    assert Counter(row["text"] for row in mixed) == {"page not found": 25_000}
+    assert max(Counter(row["task"] for row in mixed).values()) < 5000
