@@ -15,6 +15,11 @@ _TYPE = r"(?::[ \t]*+&?[A-Za-z_][\w\[\]<>]*+[ \t]++(?==))?"
 _TARGET = re.compile(
     rf"""
       \b(?:name|key)=["'](?P<attribute>{_NAME})["']\s++value=                   # <add key="name" value=...>
+    | \b(?i:name|key)["']?:[ \t]*+["']?(?P<entry>{_NAME})["']?,?\s*+            # name: NAME, value: ...
+      ["']?(?i:value)["']?:[ \t]*+
+    | (?<=:[ ])&(?P<anchor>{_NAME})[ ]++                                        # key: &name ...
+    | \b(?:set|with)(?P<setter>[A-Z_]\w*+)\([ \t]*+                             # setName(...)
+      (?!["']{_NAME}["'][ \t]*+,)
     | <(?P<element>{_NAME})>(?=[^<>]++</)\s*+                                   # <name>...</name>
     | (?:\#define|\bENV)[ \t]++(?P<directive>{_NAME})[ \t]++                    # #define NAME ...
     | (?<!\S)--(?P<option>{_NAME})(?:=|[ ](?!-))                                # --name ...
@@ -33,10 +38,23 @@ _TERM = re.compile(
         | '(?P<single>(?:[^'\\\n]|\\.)*+)'
         | `(?P<backtick>[^`]*+)`
       )
-    | (?P<bare>(?:\$\{[\w.-]++\}|[^\s"'`,;&<>(){}\[\]])++)(?P<call>[(\[])?
+    | (?P<bare>(?:(?<=:[ ])&)?(?:\$\{[\w.-]++\}|[^\s"'`,;&<>(){}\[\]])++)(?P<call>[(\[])?
     """,
     re.VERBOSE,
 )
+# The start of a call whose value is the quoted literal that follows: a conversion, or a lookup with a default.
+_WRAPPER = re.compile(
+    rf"""
+    (?:new[ ]++|\[\]|\w{{1,20}}+\.)?
+    (?:
+        (?:String(?:::from)?|str|bytes?|Secret(?:Str|Bytes)?|b64decode|atob|Buffer\.from)\(
+      | (?:getenv|environ\.get|ENV\.fetch|getProperty|env)\(\s*+["']{_NAME}["']\s*+,
+    )\s*+(?=b?["'])
+    """,
+    re.VERBOSE | re.ASCII,
+)
+# A YAML value that fills the indented lines below its key.
+_BLOCK = re.compile(r"[|>][+-]?[ \t]*+\r?\n(?P<indent> ++)(?P<lines>[^\r\n]++(?:[\r\n]++(?P=indent)[^\r\n]++)*+)")
 _JOINER = re.compile(r"[ \t]*+(?:\+|\|\|)\s*+|[ \t]++\.\.?\s++|[ \t]++(?=[\"'])")
 _REFERENCE = re.compile(rf"\$?\{{\s*+({_NAME})\s*+\}}|\$([A-Za-z_]\w*+)")
 
@@ -63,18 +81,23 @@ class Literal(NamedTuple):
 
 def lex_assignments(text: str) -> list[Assignment]:
     """All assignments with at least one term, in order. Those within a quoted value are included."""
-    found, read_to = [], 0
+    found, read_to, block_end = [], 0, 0
     for target in _TARGET.finditer(text):
         if target.end() < read_to:
             continue
-        terms, position = [], target.end()
+        if target.end() >= block_end and (block := _BLOCK.match(text, target.end())):
+            found.append(Assignment(target[target.lastgroup], (Term(*block.span("lines"), is_quoted=True),)))
+            block_end = block.end()
+            continue
+        terms, position = [], (_WRAPPER.match(text, target.end()) or target).end()
         while term := _TERM.match(text, position):
             if term["bare"] or terms:
                 read_to = term.end()
             if term["call"]:
                 break
             terms.append(Term(*term.span(term.lastgroup), is_quoted=not term["bare"]))
-            if not (joiner := _JOINER.match(text, term.end())):
+            # A YAML anchor stands for the value after it, which is read as the anchor's own assignment.
+            if term[0].startswith("&") or not (joiner := _JOINER.match(text, term.end())):
                 break
             position = joiner.end()
         if terms:
@@ -102,7 +125,7 @@ class Constants:
             self._visited.add(current)
             for term in self._assignments[current].terms:
                 written = self._text[term.start : term.end]
-                if not term.is_quoted and (definition := self._definition(written, current)) is not None:
+                if not term.is_quoted and (definition := self._definition(written.lstrip("&*"), current)) is not None:
                     pending.append(definition)
                     continue
                 names = (reference[1] or reference[2] for reference in _REFERENCE.finditer(written))

@@ -101,12 +101,13 @@ def scan_text(text: str, min_score: float = 0.5) -> list[Finding]:
     """The findings of one text."""
     base = sorted(_base_findings(text), key=lambda finding: finding.start)
     starts, reach = [finding.start for finding in base], [0, *accumulate((finding.end for finding in base), max)]
-    added = (
-        finding
-        for finding in _assigned_findings(text)
+    # A default value is assigned to two names, and the higher score stays.
+    added = {
+        (finding.start, finding.end): finding
+        for finding in sorted(_assigned_findings(text), key=lambda finding: finding.score)
         if finding.score >= min_score and finding.end > reach[bisect_right(starts, finding.start)]
-    )
-    return sorted([*base, *added], key=lambda finding: finding.start)
+    }
+    return sorted([*base, *added.values()], key=lambda finding: finding.start)
 
 
 def name_sensitivity(name: str) -> float:

@@ -35,6 +35,18 @@ ASSIGNMENT_CASES = {
     'x = "Zq8!"\ny = "1kk#"\napi.key = x + y + "9"': [("propagated", "Zq8!"), ("propagated", "1kk#"), ("literal", "9")],
     'v = "old!value1"\nv = "new!value2"\npwd = v\nv = "later!3xx"': [("propagated", "new!value2")],
     "db.pwd=${shared}\nshared=Mm4!nn5@": [("propagated", "Mm4!nn5@")],
+    "env:\n  - name: DB_PASSWORD\n    value: 'k8s!v4lue'": [("literal", "k8s!v4lue")],
+    '{"Key":"api_key","Value":"t4g!v4lue"}': [("literal", "t4g!v4lue")],
+    "private_key: |\n  bWFkZS11cA\n  Zm9yLXRlc3Q\nport: 1": [("literal", "bWFkZS11cA\n  Zm9yLXRlc3Q")],
+    "app.ini: |-\n  user=me\n  pwd=n3sted!pw\n": [("literal", "n3sted!pw")],
+    "shared: &main Yy7!anch0r\ndb_pass: *main": [("propagated", "Yy7!anch0r")],
+    "password: &main 'Yy7!anch0r'": [("propagated", "Yy7!anch0r")],
+    'source.setPassword("s3tter!pw")': [("literal", "s3tter!pw")],
+    'settings.setProperty("pwd", "pr0p!erty")': [("literal", "pr0p!erty")],
+    'pwd = new String("wr4pped!1"); auth = SecretStr("wr4pped!2")': [("literal", f"wr4pped!{n}") for n in (1, 2)],
+    'pwd = os.getenv("DB", "f4llb@ck99")': [("literal", "f4llb@ck99")],
+    'pwd = os.environ.get("DB_PASSWORD", "f4llb@ck99")': [("literal", "f4llb@ck99")],
+    'pwd = os.getenv("S3_SECRET_2")\npwd = input("Password#2:")\nform.setPasswordHint("1st-pet!x")': [],
     'greeting = "Zq81!kk0"\ncompass = "n0rth!w3st"': [],
     'password_file = "/etc/app/pw!1"\ntoken_count = "1,000,000"': [],
     'pwd = "<your password>"\npwd = "********"\npwd = read_line(1)\npwd = "${UNSET}"': [],
@@ -86,7 +98,10 @@ def test_redaction_masks_findings_and_nothing_else(spark):
     assert_same_rows(redacted.select("doc_id", "text"), [(1, masked), *odd_rows()])
 
 
-@pytest.mark.parametrize("piece", ["a=", "pwd = x + ", '\\"', "a.", 'x = x + "ab"\npwd = x\n', "<a>", '"${', "a: "])
+@pytest.mark.parametrize(
+    "piece",
+    ["a=", "pwd = x + ", '\\"', "a.", 'x = x + "ab"\npwd = x\n', "<a>", '"${', "a: ", " pwd: |\n", "setA(", "key: &a "],
+)
 def test_repetitive_texts_are_scanned_in_linear_time(piece):
     started = time.process_time()
     scan_text('pwd = "' + piece * 30_000)
