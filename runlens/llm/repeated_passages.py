@@ -13,14 +13,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlens.functions.sql import exprs
 from runlens.llm.arrays import bounds_of, covered, from_binary, group_sums, run_bounds, slices, to_binary
 from runlens.llm.lone_keys import Occurrences, lone_places
 from runlens.llm.recompression import window_anchors
 from runlens.llm.words import Words, hash_windows
+from runlens.sources.workspace import stage
 
 # A place is a stretch of windows: the first one's position in its text, and below these bits their number.
 _COUNT_BITS = 16
 _BYTES_PER_WORD = 6
+# At most so many of the most repeated rows have their fingerprints broadcast.
+_HOT_ROWS = 100_000
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -56,14 +60,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         return (_without_open_windows(rows, window) for rows in slices(batches, "text"))
 
     texts = docs.selectExpr("CAST(doc_id AS bigint)", "text", "xxhash64(doc_id, text) AS owner")
-    windows = (texts.selectExpr("sum(octet_length(text))").first()[0] or 0) // _BYTES_PER_WORD
+    owners = stage(texts.groupBy("owner").agg(*exprs("count(*) AS copies", "sum(octet_length(text)) AS bytes")))
+    n_rows, windows = owners.selectExpr("nvl(sum(copies), 0)", f"nvl(sum(bytes), 0) div {_BYTES_PER_WORD}").first()
+    # A repeated row has no unique window. So one that would crowd a task can skip the joins, and only bear witness.
+    ordinary, hot = _split(texts, owners.where(F.col("copies") > max(1, n_rows // _HOT_ROWS)).select("owner"))
+    hot = hot.withColumn("places", F.lit(b""))
+
     lone_anchors = lone_places(texts, anchors, 2 * windows // (window // 3 + 2), np.uint32)
-    screened = texts.join(lone_anchors, "owner", "left")
-    lone_windows = lone_places(screened, suspect_windows, windows).withColumnRenamed("places", "verified")
+    screened = ordinary.join(lone_anchors, "owner", "left")
+    lone_windows = lone_places(screened.unionByName(hot), suspect_windows, windows)
     cleared = F.expr("concat(coalesce(places, X''), coalesce(verified, X''))")
     return (
-        screened.join(lone_windows, "owner", "left")
+        screened.join(lone_windows.withColumnRenamed("places", "verified"), "owner", "left")
         .select("doc_id", "text", cleared.alias("places"))
+        .unionByName(hot.drop("owner"))
         .mapInArrow(
             cut,
             "doc_id bigint, n_words bigint, n_removed bigint, text string, "
@@ -72,6 +82,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     )
 
 
+def _split(texts: DataFrame, owners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts of all other owners, and those of the few given ``owners``."""
+    if owners.isEmpty():
+        return texts, texts.where("false")
+    return texts.join(F.broadcast(owners), "owner", "anti"), texts.join(F.broadcast(owners), "owner", "semi")
+
+
 def _occurrences(
     rows: pa.RecordBatch,
     words: Words,

@@ -87,6 +87,14 @@ def test_the_job_digests_the_kept_words_and_shuffles_the_text_once(spark, sample
     assert any("ReusedExchange" in line and "text#" in line for line in plan(result).splitlines())
 
 
+def test_a_much_repeated_row_is_not_gathered_in_one_task(spark, many_chunks, no_broadcasts):
+    rows = [(None, "page not found")] * 600 + [(1, "sorry page not found"), (2, "page was found")]
+    cleaned = remove_repeated_passages(documents(spark, rows), window=3)
+    found = records(cleaned.selectExpr("text", "spark_partition_id() AS task"))
+    assert Counter(row["text"] for row in found) == {"": 600, "sorry ": 1, "page was found": 1}
+    assert max(Counter(row["task"] for row in found).values()) < 300
+
+
 def test_an_empty_window_is_refused(spark):
     with pytest.raises(ValueError, match="window"):
         remove_repeated_passages(documents(spark, []), window=0)
