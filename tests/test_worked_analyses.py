@@ -100,6 +100,21 @@ EXPECTED = {
             (False, 1, "shop", 1, 1, 0.0, 0.0),
         ],
     ),
+    "adjusted_card_impact": ("", [("A", 1, 1, 2, 1.0, 0.0), ("B", 1, 1, 1, 0.0, 1.0)]),
+    "boss_entry_health": ("", [(2, 9, 1, 0, 0.0, 1.0)]),
+    "card_head_to_head": ("", [("A", "B", 2, 1, 1, 0, 0.5)]),
+    "card_shift_by_build": (
+        "",
+        [
+            ("A", "v1.9.0", 3, 1 / 3, None, None, None),
+            ("A", "v1.10.0", 1, 0.0, "v1.9.0", 1 / 3, -2 / 3),
+            ("B", "v1.9.0", 2, 0.5, None, None, None),
+        ],
+    ),
+    "card_skip_impact": ("", [("KNIGHT", 0, 1, 1, 1.0, 1.0)]),
+    "final_decks": ("", [(1, 0, "A", 1, 1, 2), (2, 0, "B", 1, 1, 2), (4, 0, "B", 0, 1, None)]),
+    "floor_survival": ("", [(0, 1, 3, 1, 0, 2 / 3), (0, 2, 2, 1, 1, 1 / 3)]),
+    "party_outcomes": ("", [(1, "KNIGHT", False, 3, 3, 1, 1 / 3, 5 / 3), (2, "KNIGHT+MAGE", True, 1, 1, 1, 1.0, 1.0)]),
     "release_balance_report": (
         "",
         [("KNIGHT", "v1.9.0", 2, 1, 0.5, None, 0, None, None), ("KNIGHT", "v1.10.0", 1, 0, 0.0, "v1.9.0", 1, 0.0, 0.5)],
