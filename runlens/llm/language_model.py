@@ -122,7 +122,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "doc_id bigint, n_tokens bigint, n_rare bigint, n_known bigint, log_counts double, log_symbols double, "
         "rare array<bigint>",
     )
-    # Storing the rows fixes their numbers. Only rare words reach the join, so it has no hot key.
+    # Storing the rows fixes their numbers. The words that were frequent in training stay out of the join.
     scored = stage(scored.withColumn("number", F.monotonically_increasing_id()))
     known = scored.selectExpr("number", "explode(rare) AS word").join(vocabulary.words, "word")
     sums = known.groupBy("number").agg(*exprs("count(*) AS known_rare", "sum(log10(count + 1)) AS log_rare_counts"))
