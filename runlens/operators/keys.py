@@ -1,6 +1,6 @@
 """Profiles of the top-level keys of documents: their types, sizes and values."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from runlens.functions.json_values import list_size, type_label, value_text
@@ -12,8 +12,8 @@ from runlens.operators.salting import look_up
 from runlens.sources.workspace import stage
 
 PAGE_SIZE = 100
-
-_PAGE_OF_VALUES = "array_join(sort_array(collect_list(text) FILTER (WHERE NOT is_size)), '; ') AS `values`"
+# At most so many of the commonest values have their digests broadcast.
+_COMMON_VALUES = 100_000
 
 
 def members(documents: DataFrame) -> DataFrame:
@@ -78,37 +78,54 @@ def key_count_profile(members: DataFrame, page_size: int = PAGE_SIZE) -> DataFra
     """Each key's distinct values, and its size in every file in path order, joined into pages of text.
 
     Either list grows with the corpus, so it is spread over as many rows as it needs. ``members`` is read
-    twice and should be a stored table.
+    several times and should be a stored table.
     """
     sizes = _keyed(members).selectExpr("key", "true AS is_size", "file_path AS text", "size")
-    entries = _distinct_values(members).unionByName(sizes, allowMissingColumns=True)
+    entries = _values(members).withColumn("is_size", F.lit(False)).unionByName(sizes, allowMissingColumns=True)
     in_path_order = "sort_array(collect_list(struct(position, size)) FILTER (WHERE is_size)).size"
     counts = f"array_join(CAST({in_path_order} AS array<string>), ', ') AS counts_per_run"
-    return _pages(entries, page_size).agg(*exprs(_PAGE_OF_VALUES, counts))
+    values = _page_of_values("IF(is_size, NULL, text)")
+    return _pages(entries, ["key", "is_size"], page_size).agg(values, F.expr(counts))
 
 
 def key_avg_profile(members: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each key's distinct values in pages of text, with its mean size in the files that have it.
 
-    ``members`` is read twice and should be a stored table.
+    ``members`` is read several times and should be a stored table.
     """
     # format_number rounds the exact binary value, where round and bround go by its decimal spelling.
     mean = "CAST(format_number(sum(size) / count(*), '0.00') AS double) AS avg_count_per_run"
     means = stage(_keyed(members).groupBy("key").agg(F.expr(mean)))
-    return look_up(_pages(_distinct_values(members), page_size).agg(F.expr(_PAGE_OF_VALUES)), means, ["key"], "page")
+    pages = _pages(_values(members), ["key"], page_size).agg(_page_of_values("text"))
+    return look_up(pages, means, ["key"], "page")
+
+
+def _page_of_values(text: str) -> Column:
+    return F.expr(f"array_join(sort_array(collect_list({text})), '; ') AS `values`")
 
 
-def _distinct_values(members: DataFrame) -> DataFrame:
-    """Each key's distinct texts, and a null one if the key ever holds an empty list."""
-    return _keyed(members).selectExpr("key", "false AS is_size", "explode_outer(texts) AS text").distinct()
+def _values(members: DataFrame) -> DataFrame:
+    """Each key's texts, and a null one if the key ever holds an empty list. Only a rare text may repeat.
+
+    Common texts are found by shuffling digests, and each is taken from its first file alone.
+    """
+    values = _keyed(members).selectExpr("file_path", "key", "explode_outer(array_distinct(texts)) AS text")
+    values = values.selectExpr("*", "coalesce(unhex(sha2(text, 256)), X'') AS digest")
+    counts = stage(values.groupBy("key", "digest").agg(*exprs("count(*) AS files", "min(file_path) AS first_file")))
+    total = counts.selectExpr("sum(files)").scalar()
+    common = counts.where((F.col("files") > 1) & (F.col("files") > total / _COMMON_VALUES))
+    marked = values.join(F.broadcast(common), ["key", "digest"], "left")
+    return marked.where("first_file IS NULL OR first_file = file_path").select("key", "text")
 
 
-def _pages(entries: DataFrame, page_size: int) -> GroupedData:
-    """Group a key's values, and its sizes, into pages by the order of their ``text``.
+def _pages(entries: DataFrame, sequence: list[str], page_size: int) -> GroupedData:
+    """Group the distinct entries of each of a key's sequences into pages, by the order of their ``text``.
 
     A null text only stays where it is the key's single value, so that such a key has an empty page.
     """
-    numbered = number_rows(entries, ["key", "is_size"], [F.asc_nulls_last("text")])
+    # One shuffle by range serves both to remove the repeats and to sort.
+    order = F.asc_nulls_last("text")
+    numbered = number_rows(entries.repartitionByRange(*sequence, order).distinct(), sequence, [order])
     paged = numbered.where("text IS NOT NULL OR position = 1").selectExpr(
         "*", f"(position - 1) DIV {page_size} + 1 AS page"
     )

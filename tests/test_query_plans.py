@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from runlens import schema
-from runlens.operators import timeline
+from runlens.operators import ordering, timeline
 from runlens.operators.walk import walk
 from runlens.plans import analysis, extraction, profiling, run_model
 from runlens.sources.tables import read_archive, read_files
@@ -67,6 +67,14 @@ def test_the_path_index_shuffles_documents_and_not_their_values(spark, many_file
     assert len(exchanges) == 1 and "key_path" not in exchanges[0]
 
 
+@pytest.mark.parametrize("job", [profiling.key_count_profile, profiling.key_avg_profile])
+def test_one_shuffle_both_sorts_a_key_s_values_and_removes_their_repeats(spark, many_files, monkeypatch, job):
+    plans, stage = [], ordering.stage
+    monkeypatch.setattr(ordering, "stage", lambda rows: plans.append(plan(rows)) or stage(rows))
+    job(spark, many_files)
+    assert re.findall(r"Exchange (\w+)partitioning", plans[0]) == ["range"]
+
+
 def test_scans_read_only_the_fields_in_use(spark, many_files, capsys):
     assert "raw_bytes" not in plan(extraction.run_local_time(spark, many_files))
     analysis.floor_progression(spark, many_files).explain("formatted")
