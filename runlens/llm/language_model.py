@@ -23,6 +23,7 @@ from runlens.functions.sql import exprs
 from runlens.llm.arrays import SLICE_BYTES, bounds_of, from_binary, group_sums, slices, to_binary
 from runlens.llm.hidden_markov import HiddenMarkovModel
 from runlens.llm.words import Words
+from runlens.operators.salting import broadcast_if_small, look_up
 from runlens.sources.workspace import stage
 
 # The symbols that come before those of the frequent words.
@@ -31,6 +32,8 @@ MAX_FREQUENT_WORDS = (1 << 16) - 2
 _WORDS_HELD_BY_A_TASK = 1_500_000
 # A training task returns a table of fixed size, so it should read much more than that.
 _TOKENS_PER_TRAINING_TASK = 200_000_000
+# A word that was rare in training is hot in a slice of the scored texts where it exceeds both of these.
+_HOT_OCCURRENCES, _HOT_SHARE = 8, 1e-5
 
 
 @dataclass(frozen=True)
@@ -105,6 +108,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for rows in slices(batches, "text", 2 * SLICE_BYTES):
             symbols, bounds, rare = _encode(rows["text"], frequent)
             rare_bounds = bounds_of(group_sums(symbols == RARE, bounds))
+            is_hot = _frequencies(rare) > max(_HOT_OCCURRENCES, _HOT_SHARE * len(symbols))
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
@@ -113,18 +117,19 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     "n_known": group_sums((own_counts > 0)[symbols], bounds),
                     "log_counts": np.add.reduceat(log_counts[symbols], bounds[:-1]),
                     "log_symbols": chain.log10_likelihoods(symbols, bounds),
-                    "rare": pa.ListArray.from_arrays(rare_bounds.astype(np.int32), rare),
+                    "rare": _chosen_words(rare, rare_bounds, ~is_hot),
+                    "hot": _chosen_words(rare, rare_bounds, is_hot),
                 }
             )
 
     scored = docs.selectExpr("CAST(doc_id AS bigint)", "text").mapInArrow(
         score_symbols,
         "doc_id bigint, n_tokens bigint, n_rare bigint, n_known bigint, log_counts double, log_symbols double, "
-        "rare array<bigint>",
+        "rare array<bigint>, hot array<bigint>",
     )
     # Storing the rows fixes their numbers. The words that were frequent in training stay out of the join.
     scored = stage(scored.withColumn("number", F.monotonically_increasing_id()))
-    known = scored.selectExpr("number", "explode(rare) AS word").join(vocabulary.words, "word")
+    known = _training_counts(scored, vocabulary.words)
     sums = known.groupBy("number").agg(*exprs("count(*) AS known_rare", "sum(log10(count + 1)) AS log_rare_counts"))
 
     log_total = math.log10(vocabulary.n_tokens + vocabulary.n_distinct_tokens + 1)
@@ -138,6 +143,27 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _frequencies(words: np.ndarray) -> np.ndarray:
+    """For each of the ``words``, how many of them equal it."""
+    numbers = pa.array(words).dictionary_encode().indices.to_numpy()
+    return np.bincount(numbers)[numbers]
+
+
+def _chosen_words(words: np.ndarray, bounds: np.ndarray, is_chosen: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(bounds_of(group_sums(is_chosen, bounds)).astype(np.int32), words[is_chosen])
+
+
+def _training_counts(scored: DataFrame, words: DataFrame) -> DataFrame:
+    """The row's ``number`` and the ``count`` for each of its ``rare`` and ``hot`` words that is among ``words``.
+
+    Texts from another domain may be full of a word that training hardly saw. Its occurrences do not meet in one task.
+    """
+    rare, hot = (scored.selectExpr("number", f"explode({name}) AS word") for name in ("rare", "hot"))
+    wanted = stage(hot.select("word").distinct())
+    hot_counts = stage(words.join(broadcast_if_small(wanted), "word", "semi"))
+    return rare.join(words, "word").unionByName(look_up(hot, hot_counts, ["word"], "number"))
+
+
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(pc.ascii_lower(texts))
     return words.hashes().view(np.int64), words.bounds

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from runlens.llm import queries
+from runlens.llm import language_model, queries
 from runlens.llm.arrays import bounds_of
 from runlens.llm.hidden_markov import HiddenMarkovModel
 from runlens.llm.language_model import END, RARE, score_documents, train_language_model
@@ -95,6 +95,27 @@ def test_odd_rows_get_the_probability_that_the_trained_model_gives_them(spark):
     assert model.chain.emission == pytest.approx(chain.emission, rel=1e-4)
 
 
+def test_a_rare_word_that_fills_the_scored_texts_is_looked_up_in_many_tasks(
+    spark, no_broadcasts, many_chunks, monkeypatch
+):
+    dice = random.Random(0)
+    training = [(0, f"outlandish {prose(dice, 2000)}")]
+    rows = [(number, f"{'outlandish unseen ' * 20} {prose(dice, 20)}") for number in range(400)]
+    lookups, look_up_counts = [], language_model._training_counts
+
+    def noting(*tables):
+        lookups.append(look_up_counts(*tables))
+        return lookups[-1]
+
+    monkeypatch.setattr(language_model, "_training_counts", noting)
+    model = train_language_model(documents(spark, training), states=2, iterations=1)
+    scores = score_documents(documents(spark, rows), model)
+    counts = Counter(tokens(training[0][1]))
+    assert_same_rows(scores.drop("score"), [(doc_id, *unigram(counts, text)) for doc_id, text in rows])
+    loads = Counter(task for (task,) in lookups[0].selectExpr("spark_partition_id()").collect())
+    assert max(loads.values()) < loads.total() / 4
+
+
 def test_the_job_beats_the_unigram_model_on_held_out_documents(spark, sample_folder, sample_rows):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in sample_rows}
     counts = Counter(token for doc_id, text in sample_rows if not held_out[doc_id] for token in tokens(text))
