@@ -7,7 +7,8 @@ import pytest
 from runlens.cli import JOBS
 from tests.support.compare import assert_same_rows, by_plain_sql
 
-STATED = sorted(path.stem for path in files("runlens").rglob("*.sql") if path.stem != "shared_definitions")
+STATEMENTS = [path for package in ("runlens.plans", "runlens.streaming") for path in files(package).rglob("*.sql")]
+STATED = sorted(path.stem for path in STATEMENTS if path.stem != "shared_definitions")
 
 
 @pytest.mark.parametrize("name", STATED)
