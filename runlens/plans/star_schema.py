@@ -17,6 +17,7 @@ from runlens import schema
 from runlens.functions.runs import IS_DATED, START_DAY
 from runlens.functions.sql import exprs
 from runlens.operators import timeline
+from runlens.operators.salting import broadcast_if_small
 from runlens.plans.run_model import ModelIntegrityError
 from runlens.sources.sinks import side_by_side, small_table, write_marked
 from runlens.sources.storage import Location
@@ -89,7 +90,7 @@ class StarSchema:
     def load(self, runs: DataFrame) -> None:
         """Add the ``runs`` that are not there yet. A load that stopped halfway is overwritten by the next one."""
         number = self._finished_loads()
-        new = stage(runs.join(self.read("fact_runs", "run_id bigint"), "run_id", "left_anti"))
+        new = self._not_yet_loaded(runs) if number else runs
         if number and new.isEmpty():
             return
         writes, used = {}, [small_table(self._spark, [(name, None) for name in DIMENSIONS], _MEMBER_OF)]
@@ -125,6 +126,13 @@ class StarSchema:
             raise ModelIntegrityError(f"key {flawed.member_key} of {flawed.dimension} has {flawed.members} members")
         return usage.select("dimension", "member", "member_key", "facts", "runs")
 
+    def _not_yet_loaded(self, runs: DataFrame) -> DataFrame:
+        """Compare ids alone, and filter the runs by the shorter list. Mostly that spares them a shuffle."""
+        loaded = self.read("fact_runs", "run_id bigint")
+        old, new = (stage(runs.select("run_id").join(loaded, "run_id", how)) for how in ("semi", "anti"))
+        ids, how = (old, "anti") if old.count() < new.count() else (new, "semi")
+        return runs.join(broadcast_if_small(ids), "run_id", how)
+
     def _finished_loads(self) -> int:
         return len(Location(self._spark, f"{self._folder}/loads").matching("[0-9]*"))
 

@@ -6,12 +6,12 @@ from datetime import date, datetime
 
 import pytest
 
-from runlens.plans import extraction, profiling
+from runlens.plans import extraction, profiling, star_schema
 from runlens.plans.run_model import ModelIntegrityError
 from runlens.plans.star_schema import StarSchema, build_star_schema
 from tests.support import json_model, made_up
 from tests.support.brute_force import Corpus, floors, grouped, items
-from tests.support.compare import assert_same_rows, csv_lines, records, stored
+from tests.support.compare import assert_same_rows, csv_lines, plan, records, stored
 from tests.test_restarts import Stopped, stop_after_writing
 
 
@@ -95,6 +95,23 @@ def test_member_keys_last_over_further_stopped_and_repeated_loads(spark, odd_fol
         StarSchema(spark, output).usage()
 
 
+@pytest.mark.parametrize("loaded", [3, 37])
+def test_a_load_skips_few_or_many_known_runs_without_shuffling_the_others(spark, tmp_path, monkeypatch, loaded):
+    archive = made_up.odd_archive()[:40]
+    runs = spark.read.parquet(f"{made_up.write_data_folder(tmp_path, run_logs=archive)}/run_logs.parquet")
+    tables, plans, write = StarSchema(spark, str(tmp_path / "star")), {}, star_schema.write_marked
+    tables.load(runs.where(runs["run_id"].isin([run["run_id"] for run in archive[:loaded]])))
+
+    def noting(rows, path):
+        plans[path] = plan(rows)
+        write(rows, path)
+
+    monkeypatch.setattr(star_schema, "write_marked", noting)
+    tables.load(runs)
+    assert_same_rows(tables.usage().drop("member_key"), member_usage(archive))
+    assert ["hashpartitioning" in text for path, text in plans.items() if "/fact_" in path] == [False] * 5
+
+
 def test_an_empty_archive_gives_only_the_null_members(spark, empty_folder):
     assert_same_rows(build_star_schema(spark, empty_folder).drop("member_key"), member_usage([]))
 
