@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from runlens.functions.sql import quoted
+from runlens.functions.sql import let, quoted
 
 
 def compute_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
@@ -30,3 +30,16 @@ def unnest_marking_first(rows: DataFrame, keep: Sequence[str], items: str, by: S
     return shifted.selectExpr(*keep, "inline(arrays_zip(item, before))").selectExpr(
         *keep, "item.*", f"before IS NULL OR NOT ({same_kind}) AS is_first"
     )
+
+
+def unnest_by_kind(rows: DataFrame, keep: Sequence[str], items: str, by: Sequence[str]) -> DataFrame:
+    """Unnest an array of structs into one row per kind, with the ``items`` of that kind.
+
+    ``by`` names the leading fields of the struct, which make up the kind. They become columns.
+    """
+    same_kind = " AND ".join(f"item.{field} <=> get(sorted, i - 1).{field}" for field in by)
+    starts = f"array_compact(transform(sorted, (item, i) -> IF(i > 0 AND {same_kind}, NULL, i)))"
+    size = "coalesce(get(starts, n + 1), size(sorted)) - start"
+    groups = let("starts", starts, f"transform(starts, (start, n) -> slice(sorted, start + 1, {size}))")
+    kinds = rows.selectExpr(*keep, f"explode({let('sorted', f'sort_array({items})', groups)}) AS items")
+    return kinds.selectExpr(*keep, *(f"items[0].{field} AS {field}" for field in by), "items")

@@ -2,7 +2,7 @@
 
 ``keys`` names the columns that identify a run: ``run_id`` in the archive, ``file_path`` for runs read from
 raw files. Columns called ``*_idx`` or ``seq`` are list positions from 0. A null list has no elements; a
-null element keeps its position and has null fields. Apart from ``final_decks`` nothing here shuffles.
+null element keeps its position and has null fields. Nothing here shuffles.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from runlens.functions.runs import FLOOR_ACTS, FLOORS, POINTS
-from runlens.functions.sql import exprs, flat_map, length, let
+from runlens.functions.sql import flat_map, length, let
+from runlens.operators.rows import unnest_by_kind
 from runlens.schema import STATE_FIELDS
 
 RUN_KEY = ("run_id",)
@@ -122,17 +123,12 @@ def final_decks(runs: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
                struct(player_idx, card.id AS card_id, false AS in_deck, CAST(NULL AS bigint) AS added))""",
     )
     gained = flat_map(POINTS, f"point -> {gained_at_point}")
-    return (
-        runs.selectExpr(*keys, f"inline(concat({held}, {gained}))")
-        .where("card_id IS NOT NULL")
-        .groupBy(*keys, "player_idx", "card_id")
-        .agg(
-            *exprs(
-                "count_if(in_deck) AS copies",
-                "count_if(NOT in_deck) AS times_gained",
-                "min(added) AS first_floor_added",
-            )
-        )
+    cards = f"filter(concat({held}, {gained}), card -> card.card_id IS NOT NULL)"
+    return unnest_by_kind(runs, keys, cards, by=["player_idx", "card_id"]).selectExpr(
+        "* EXCEPT (items)",
+        "bigint(size(array_remove(items.in_deck, false))) AS copies",
+        "bigint(size(array_remove(items.in_deck, true))) AS times_gained",
+        "array_min(items.added) AS first_floor_added",
     )
 
 

@@ -8,7 +8,7 @@ import pytest
 from runlens import schema
 from runlens.operators import ordering, timeline
 from runlens.operators.walk import walk
-from runlens.plans import analysis, extraction, profiling, run_model
+from runlens.plans import analysis, archive, extraction, profiling, run_model
 from runlens.sources.tables import read_archive, read_files
 from tests.support import made_up
 from tests.support.compare import plan
@@ -52,6 +52,10 @@ def test_analyses_shuffle_only_their_totals(spark, many_files, job):
     assert len(exchanges) == 1 and "run_id" not in exchanges[0]
 
 
+def test_final_decks_are_counted_within_their_rows(spark, many_files):
+    assert "Exchange" not in plan(archive.final_decks(spark, many_files))
+
+
 def test_only_small_tables_are_repartitioned(spark, many_files, odd_folder):
     assert "Exchange" in plan(read_archive(spark, odd_folder))
     assert "Exchange" not in plan(read_archive(spark, many_files))
