@@ -130,7 +130,11 @@ def test_one_upload_touches_one_bucket_of_each_table_and_a_repeat_none(spark, tm
         made_up.write_data_folder(source := tmp_path / "later", run_logs=[])
     # The whole table that a job returns in the end is no part of its batch.
     read_part = KeyedTable.read
-    monkeypatch.setattr(KeyedTable, "read", lambda table, *part: read_part(table, *part) if part else None)
+
+    def read_within_batch(table, before=None, buckets=None):
+        return read_part(table, before, () if before is None and buckets is None else buckets)
+
+    monkeypatch.setattr(KeyedTable, "read", read_within_batch)
     monkeypatch.setattr(DataFrameReader, "parquet", noting)
     job(spark, made_up.deliver(source, "run_uploads", [upload(107)]), str(output))
     buckets = {re.search(r"(\w+)/[^/]+/part=(\d+)", path).groups() for path in read | (written() - before)}
