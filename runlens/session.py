@@ -26,6 +26,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark prints a VARIANT by recursion, and the deepest documents overflow the JVM's usual stack of 1 MB.
+# An -Xss among the extra Java options comes later, and so overrides these.
+DEEP_STACKS = {"spark.driver.defaultJavaOptions": "-Xss4m", "spark.executorEnv.JDK_JAVA_OPTIONS": "-Xss4m"}
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _TASKS_PER_CORE = 4
@@ -33,7 +37,7 @@ _TASKS_PER_CORE = 4
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("runlens").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("runlens").config(map={**DEFAULT_SETTINGS, **DEEP_STACKS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     # Spark's 200 shuffle partitions would leave a large cluster idle. Adaptive execution merges any excess.
     tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism

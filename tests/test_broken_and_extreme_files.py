@@ -104,6 +104,14 @@ def test_valid_files_beyond_the_limits_of_the_parser_are_read(spark, tmp_path):
     assert profiling.path_coverage(spark, source).count() == deepest + 2
 
 
+def test_the_deepest_document_is_still_printed_once_the_jvm_has_compiled_the_printer(spark, tmp_path):
+    # Compiled code has larger stack frames than interpreted code.
+    spark.range(200_000).selectExpr("max(to_json(to_variant_object(map('a', map('b', id)))))").collect()
+    depth = json_scan.MAX_VARIANT_DEPTH - 1
+    source = made_up.write_data_folder(tmp_path, run_files=made_up.file_rows({"p/1.run": nested(depth)}))
+    assert_same_rows(profiling.key_values(spark, source).select("value"), [(nested(depth - 1),)])
+
+
 def test_a_string_of_over_twenty_million_characters_is_read(spark, tmp_path):
     files = made_up.file_rows({"p/1.run": json.dumps({"acts": "x" * 20_000_001})})
     source = made_up.write_data_folder(tmp_path, run_files=files)
