@@ -37,7 +37,7 @@ _TASKS_PER_CORE = 4
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("runlens").config(map={**DEFAULT_SETTINGS, **DEEP_STACKS, **(settings or {})})
+    builder = SparkSession.builder.appName("runlens").config(map=DEFAULT_SETTINGS | DEEP_STACKS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     # Spark's 200 shuffle partitions would leave a large cluster idle. Adaptive execution merges any excess.
     tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
