@@ -9,8 +9,11 @@ from runlens.functions.json_values import list_size
 from runlens.functions.sql import exprs, quoted
 from runlens.operators.documents import parse_documents
 from runlens.operators.walk import DEFAULT_DEPTH, walk
+from runlens.sources.workspace import tasks_for
 
 PROFILE_COLUMNS = ("key_path", "type", "level")
+# A document's distinct examples, as rows with their paths, take roughly so many times the bytes of its JSON.
+_EXAMPLE_BYTES_PER_JSON_BYTE = 3
 
 
 def with_examples(nodes: DataFrame) -> DataFrame:
@@ -36,10 +39,16 @@ def path_examples(examples: DataFrame, *by: str) -> DataFrame:
     return earliest.select("key_path", "type", "example_value", *by).distinct()
 
 
-def path_index(documents: DataFrame, max_level: int = DEFAULT_DEPTH) -> DataFrame:
-    """For each file, how often each path occurs in it and the smallest example found there."""
+def path_index(documents: DataFrame, max_level: int = DEFAULT_DEPTH, json_bytes: int | None = None) -> DataFrame:
+    """For each file, how often each path occurs in it and the smallest example found there.
+
+    ``json_bytes``, the size of all documents as text, sets the number of tasks. Unless given, it costs a pass.
+    """
+    if json_bytes is None:
+        json_bytes = documents.selectExpr("coalesce(sum(octet_length(to_json(doc))), 0)").first()[0]
+    tasks = tasks_for(documents.sparkSession, _EXAMPLE_BYTES_PER_JSON_BYTE * json_bytes)
     # Parsed documents are far smaller than their values as rows, so the one shuffle comes before the walk.
-    nodes = walk(documents.select("file_path", "doc").repartition("file_path"), max_level)
+    nodes = walk(documents.select("file_path", "doc").repartition(tasks, "file_path"), max_level)
     place = ("file_path", *PROFILE_COLUMNS)
     # The minimum of a text needs a sort; counting equal examples first leaves it a third of the rows.
     counted = with_examples(nodes).groupBy(*place, "example_value").count()

@@ -225,7 +225,9 @@ def json_column_profile(spark: SparkSession, source: str, table: str = "events",
 
 def walk_paths(spark: SparkSession, source: FileSource, depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Index the paths of each file through all list elements, which also finds fields of later floors."""
-    return paths.path_index(read_documents(spark, source), depth)
+    files = read_files(spark, source)
+    json_bytes = files.where(documents.is_run_file()).selectExpr("coalesce(sum(octet_length(raw_bytes)), 0)").first()[0]
+    return paths.path_index(read_documents(spark, files), depth, json_bytes)
 
 
 def path_coverage(spark: SparkSession, source: FileSource) -> DataFrame:

@@ -1,6 +1,7 @@
 """Working storage in the cluster's shared folder, where results outlive any executor."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -15,6 +16,9 @@ from runlens.sources.sinks import write_table
 from runlens.sources.storage import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The uncompressed bytes that one task gets from a shuffle that is sized with ``tasks_for``.
+TASK_BYTES_SETTING = "spark.runlens.taskBytes"
+_TASK_BYTES = 64 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +65,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def tasks_for(spark: SparkSession, size: float) -> int:
+    """The number of tasks that gives each a bounded share of ``size`` uncompressed bytes, and every core a task.
+
+    Adaptive execution goes by compressed bytes, and never makes more tasks than the session has shuffle partitions.
+    """
+    share = int(spark.conf.get(TASK_BYTES_SETTING, str(_TASK_BYTES)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / share))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``stage`` for the length of the block, for a stream, whose working storage must not grow.
