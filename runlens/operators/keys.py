@@ -1,19 +1,23 @@
 """Profiles of the top-level keys of documents: their types, sizes and values."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from runlens.functions.json_values import list_size, type_label, value_text
 from runlens.functions.sql import exprs
 from runlens.operators.documents import require_objects, usable, with_children
-from runlens.operators.ordering import number_rows
+from runlens.operators.ordering import number_rows, range_tasks
 from runlens.operators.rows import unnest_marking_first
 from runlens.operators.salting import look_up
+from runlens.session import preferring
 from runlens.sources.workspace import stage
 
 PAGE_SIZE = 100
 # At most so many of the commonest values have their digests broadcast.
 _COMMON_VALUES = 100_000
+# The bounds of ranges are chosen from a collected sample of whole texts, by default ten times as large.
+_SMALL_RANGE_SAMPLES = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "10"}
+_PAGE_OF_VALUES = "array_join(sort_array(collect_list(text)), '; ') AS `values`"
 
 
 def members(documents: DataFrame) -> DataFrame:
@@ -80,12 +84,17 @@ def key_count_profile(members: DataFrame, page_size: int = PAGE_SIZE) -> DataFra
     Either list grows with the corpus, so it is spread over as many rows as it needs. ``members`` is read
     several times and should be a stored table.
     """
-    sizes = _keyed(members).selectExpr("key", "true AS is_size", "file_path AS text", "size")
-    entries = _values(members).withColumn("is_size", F.lit(False)).unionByName(sizes, allowMissingColumns=True)
-    in_path_order = "sort_array(collect_list(struct(position, size)) FILTER (WHERE is_size)).size"
-    counts = f"array_join(CAST({in_path_order} AS array<string>), ', ') AS counts_per_run"
-    values = _page_of_values("IF(is_size, NULL, text)")
-    return _pages(entries, ["key", "is_size"], page_size).agg(values, F.expr(counts))
+    sizes = _keyed(members).selectExpr("key", "file_path AS text", "size")
+    size_tasks = range_tasks(sizes.selectExpr(_bytes_with_key("text")))
+    in_path_order = "sort_array(collect_list(struct(position, size))).size"
+    listed = F.expr(f"array_join(CAST({in_path_order} AS array<string>), ', ') AS counts")
+    # The sizes meet the values as whole pages. One by one they would fill most ranges, and leave the text a few.
+    counts = stage(_pages(_with_page(sizes, page_size, size_tasks), size_tasks).agg(listed))
+
+    values, lengths = _values(members)
+    entries = _with_page(values, page_size, range_tasks(lengths)).unionByName(counts, allowMissingColumns=True)
+    pages = _pages(entries, range_tasks(lengths.union(counts.selectExpr(_bytes_with_key("counts")))))
+    return pages.agg(*exprs(_PAGE_OF_VALUES, "array_join(collect_list(counts), '') AS counts_per_run"))
 
 
 def key_avg_profile(members: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -96,41 +105,51 @@ def key_avg_profile(members: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
     # format_number rounds the exact binary value, where round and bround go by its decimal spelling.
     mean = "CAST(format_number(sum(size) / count(*), '0.00') AS double) AS avg_count_per_run"
     means = stage(_keyed(members).groupBy("key").agg(F.expr(mean)))
-    pages = _pages(_values(members), ["key"], page_size).agg(_page_of_values("text"))
+    values, lengths = _values(members)
+    tasks = range_tasks(lengths)
+    pages = _pages(_with_page(values, page_size, tasks), tasks).agg(F.expr(_PAGE_OF_VALUES))
     return look_up(pages, means, ["key"], "page")
 
 
-def _page_of_values(text: str) -> Column:
-    return F.expr(f"array_join(sort_array(collect_list({text})), '; ') AS `values`")
+def _bytes_with_key(text: str) -> str:
+    return f"octet_length(key) + coalesce(octet_length({text}), 0) AS bytes"
 
 
-def _values(members: DataFrame) -> DataFrame:
-    """Each key's texts, and a null one if the key ever holds an empty list. Only a rare text may repeat.
+def _values(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each key's texts, with a null one if the key ever holds an empty list, and the ``bytes`` of those rows.
 
-    Common texts are found by shuffling digests, and each is taken from its first file alone.
+    Only a rare text may repeat. Common texts are found by shuffling digests, and each is taken from its first
+    file alone.
     """
     values = _keyed(members).selectExpr("file_path", "key", "explode_outer(array_distinct(texts)) AS text")
-    values = values.selectExpr("*", "coalesce(unhex(sha2(text, 256)), X'') AS digest")
-    counts = stage(values.groupBy("key", "digest").agg(*exprs("count(*) AS files", "min(file_path) AS first_file")))
-    total = counts.selectExpr("sum(files)").scalar()
-    common = counts.where((F.col("files") > 1) & (F.col("files") > total / _COMMON_VALUES))
-    marked = values.join(F.broadcast(common), ["key", "digest"], "left")
-    return marked.where("first_file IS NULL OR first_file = file_path").select("key", "text")
+    values = values.selectExpr("*", "coalesce(unhex(sha2(text, 256)), X'') AS digest", _bytes_with_key("text"))
+    uses = exprs("count(*) AS files", "min(file_path) AS first_file", "max(bytes) AS bytes")
+    counts = stage(values.groupBy("key", "digest").agg(*uses))
+    total = counts.selectExpr("coalesce(sum(files), 0)").first()[0]
+    is_common = F.col("files") > max(1, total // _COMMON_VALUES)
+    marked = values.join(F.broadcast(counts.where(is_common)), ["key", "digest"], "left")
+    copies = F.when(is_common, 1).otherwise(F.col("files")).cast("int")
+    lengths = counts.select(F.explode(F.array_repeat("bytes", copies)).alias("bytes"))
+    return marked.where("first_file IS NULL OR first_file = file_path").select("key", "text"), lengths
 
 
-def _pages(entries: DataFrame, sequence: list[str], page_size: int) -> GroupedData:
-    """Group the distinct entries of each of a key's sequences into pages, by the order of their ``text``.
+def _with_page(entries: DataFrame, page_size: int, tasks: int) -> DataFrame:
+    """Each key's distinct entries with their ``position`` and ``page``, by the order of their ``text``.
 
     A null text only stays where it is the key's single value, so that such a key has an empty page.
     """
     # One shuffle by range serves both to remove the repeats and to sort.
     order = F.asc_nulls_last("text")
-    numbered = number_rows(entries.repartitionByRange(*sequence, order).distinct(), sequence, [order])
-    paged = numbered.where("text IS NOT NULL OR position = 1").selectExpr(
+    with preferring(entries.sparkSession, _SMALL_RANGE_SAMPLES):
+        numbered = number_rows(entries.repartitionByRange(tasks, "key", order).distinct(), ["key"], [order])
+    return numbered.where("text IS NOT NULL OR position = 1").selectExpr(
         "*", f"(position - 1) DIV {page_size} + 1 AS page"
     )
-    # Shuffled by range, the pages need no second shuffle to be written in order.
-    return paged.repartitionByRange("key", "page").groupBy("key", "page")
+
+
+def _pages(entries: DataFrame, tasks: int) -> GroupedData:
+    """Group entries by key and page. Shuffled by range, the pages need no second shuffle to be written in order."""
+    return entries.repartitionByRange(tasks, "key", "page").groupBy("key", "page")
 
 
 def document_shapes(members: DataFrame) -> DataFrame:

@@ -10,7 +10,23 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from runlens.functions.sql import exprs
-from runlens.sources.workspace import stage
+from runlens.sources.workspace import stage, tasks_for
+
+# What a row takes in memory besides its texts.
+_ROW_BYTES = 64
+# A few huge rows raise the number of ranges by this factor at most.
+_MOST_UNEVEN = 16
+
+
+def range_tasks(lengths: DataFrame) -> int:
+    """The number of ranges in which to sort rows whose texts have these ``bytes``, so that each range fits a task.
+
+    Ranges hold equal numbers of rows, and long rows tend to sort together. So every row is counted as long as
+    the one in which the average byte lies.
+    """
+    rows = lengths.selectExpr(f"double(bytes) + {_ROW_BYTES} AS size")
+    size = f"least(count(*) * sum(size * size) / sum(size), {_MOST_UNEVEN} * sum(size))"
+    return tasks_for(lengths.sparkSession, rows.selectExpr(f"coalesce({size}, 0)").first()[0])
 
 
 def split_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

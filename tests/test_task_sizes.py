@@ -8,7 +8,7 @@ from runlens.plans import profiling
 from runlens.session import preferring
 from tests.support import made_up
 from tests.support.brute_force import Corpus
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, csv_lines
 
 TASK_BYTES = 200_000
 
@@ -31,3 +31,17 @@ def test_a_task_of_the_path_index_gets_a_bounded_share_of_the_files(spark, tmp_p
     assert_same_rows(index, Corpus(source).walk_paths())
     shares = index.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert max(share["count"] for share in shares) * 1000 < TASK_BYTES
+
+
+def assert_bounded_report(spark, folder, job, files: int) -> None:
+    """A task writes one CSV file, so the files show how the long values were dealt among the many short ones."""
+    documents = ({"long": f"{n:04000}", "none": [], "same": 1, "seed": n, "time": -n} for n in range(files))
+    source = folder_of(folder / "source", documents)
+    assert_same_rows(job(spark, source, str(folder)), getattr(Corpus(source), job.__name__)())
+    assert max(part.stat().st_size for part in (folder / job.__name__).glob("*.csv")) < 5 * TASK_BYTES
+    pages = [(key, int(page)) for key, page, *_ in csv_lines(folder / job.__name__)[1:]]
+    assert pages == sorted(pages)
+
+
+def test_the_sizes_of_a_key_report_do_not_crowd_its_values_into_few_tasks(spark, tmp_path, small_tasks):
+    assert_bounded_report(spark, tmp_path, profiling.key_count_profile, files=1000)
