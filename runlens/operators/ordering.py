@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from runlens.functions.sql import exprs
+from runlens.operators.salting import broadcast_if_small
 from runlens.sources.workspace import stage, tasks_for
 
 # What a row takes in memory besides its texts.
@@ -51,7 +52,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str | Col
     chunks = ordered.groupBy(*group, "chunk").agg(*exprs("count(*) AS size", "min(ordinal) AS start"))
     before = F.coalesce(F.sum("size").over(earlier_chunks(group)), F.lit(0))
     shifts = stage(chunks.select(*group, "chunk", (before - F.col("start") + 1).alias("shift")))
-    shifted = join_with_nulls(ordered, shifts, [*group, "chunk"])
+    shifted = join_with_nulls(ordered, broadcast_if_small(shifts), [*group, "chunk"])
     return shifted.select(*rows.columns, F.expr("ordinal + shift AS position"))
 
 

@@ -4,11 +4,12 @@ import json
 
 import pytest
 
+from runlens.operators.ordering import number_rows
 from runlens.plans import profiling
 from runlens.session import preferring
 from tests.support import made_up
 from tests.support.brute_force import Corpus
-from tests.support.compare import assert_same_rows, csv_lines
+from tests.support.compare import assert_same_rows, csv_lines, plan
 
 TASK_BYTES = 200_000
 
@@ -45,3 +46,14 @@ def assert_bounded_report(spark, folder, job, files: int) -> None:
 
 def test_the_sizes_of_a_key_report_do_not_crowd_its_values_into_few_tasks(spark, tmp_path, small_tasks):
     assert_bounded_report(spark, tmp_path, profiling.key_count_profile, files=1000)
+
+
+def test_a_task_of_the_mean_size_report_gets_a_bounded_share_of_the_text(spark, tmp_path, small_tasks):
+    assert_bounded_report(spark, tmp_path, profiling.key_avg_profile, files=1000)
+
+
+def test_sorted_rows_are_not_shuffled_again_to_be_numbered(spark):
+    with preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = number_rows(spark.range(9).selectExpr("id % 2 AS name", "id"), ["name"], ["id"])
+        assert "hashpartitioning" not in plan(numbered)
+        assert_same_rows(numbered, [(n % 2, n, n // 2 + 1) for n in range(9)])
