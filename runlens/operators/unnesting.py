@@ -4,15 +4,19 @@ A row keeps its value with every list in it emptied, so the rows together hold e
 file is taken apart by itself, without a shuffle and without a limit on its depth.
 """
 
+import hashlib
 import json
 import re
 import sys
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from decimal import Decimal
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +31,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROW_COLUMNS = ("file_path", "pointer", "parent_pointer", "table_path", "position", "type", "content")
 
 _ROWS = pa.schema(
-    dict.fromkeys(ROW_COLUMNS, pa.string()) | {"position": pa.int32(), "cells": pa.map_(pa.string(), pa.string())}
+    dict.fromkeys(ROW_COLUMNS, pa.string())
+    | {"position": pa.int32(), "cells": pa.map_(pa.string(), pa.string()), "table_key": pa.string()}
 )
-_ROWS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 512 * 1024
+# Objects that lie deeper within their row are taken apart without recursion.
+_RECURSION_DEPTH = 16
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 _SURROGATE_ESCAPE = re.compile(rb"\\u[dD][89a-fA-F]")
 _quote = json.encoder.encode_basestring
@@ -51,24 +58,31 @@ def element_rows(files: DataFrame) -> DataFrame:
     """A row of ``ROW_COLUMNS`` for each document's root and for each list element in it.
 
     ``pointer`` is the value's JSON pointer, and ``parent_pointer`` that of the nearest row around it. ``cells``
-    holds the text of its scalars, each under a JSON list of the keys that lead to it and its Spark type. A file
-    that is no document gives one row with nothing but its path.
+    holds the text of its scalars, each under a JSON list of the keys that lead to it and its Spark type.
+    ``table_key`` is the ``digest`` of ``table_path``. A file that is no document gives one row with nothing but
+    its path.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
+        waiting, size = [], 0
         for batch in batches:
             for file_path, content in zip(batch["file_path"].to_pylist(), batch["raw_bytes"], strict=True):
-                rows += _rows_of(file_path, content.as_py() or b"")
-                if len(rows) >= _ROWS_PER_BATCH:
-                    yield pa.record_batch(list(zip(*rows, strict=True)), schema=_ROWS)
-                    rows = []
-        if rows:
-            yield pa.record_batch(list(zip(*rows, strict=True)), schema=_ROWS)
+                waiting.append((file_path, content.as_py() or b""))
+                size += len(file_path or "") + len(waiting[-1][1])
+                if size >= _BYTES_PER_BATCH:
+                    yield _rows_of(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield _rows_of(waiting)
 
     return files.select("file_path", "raw_bytes").mapInArrow(split, from_arrow_schema(_ROWS))
 
 
+def digest(table_path: str) -> str:
+    """A short text that stands for a table's path, by which rows can be stored."""
+    return hashlib.md5(table_path.encode(), usedforsecurity=False).hexdigest()
+
+
 def safe_name(text: str) -> str:
     """SQL for a readable name that any file system or table takes, and that differs for different texts."""
     readable = f"right(trim(BOTH '_' FROM regexp_replace(lower({text}), '[^a-z0-9]+', '_')), 60)"
@@ -80,10 +94,10 @@ def column_catalog(rows: DataFrame) -> DataFrame:
 
     A table's rows that have no scalar are counted under a null column.
     """
-    cells = rows.selectExpr("table", "table_path", "explode_outer(map_keys(cells)) AS cell")
-    counted = cells.groupBy("table", "table_path", "cell").agg(*exprs("count(*) AS `values`"))
+    cells = rows.selectExpr("table_path", "explode_outer(map_keys(cells)) AS cell")
+    counted = cells.groupBy("table_path", "cell").agg(*exprs("count(*) AS `values`"))
     return counted.withColumn("steps", F.from_json("cell", "array<string>")).selectExpr(
-        "table",
+        f"{safe_name('table_path')} AS table",
         "table_path",
         f"{safe_name('cell')} AS column",
         "slice(steps, 1, size(steps) - 1) AS keys",
@@ -93,46 +107,140 @@ def column_catalog(rows: DataFrame) -> DataFrame:
     )
 
 
-def _rows_of(file_path: str, content: bytes) -> Iterator[tuple]:
-    try:
-        pending = [(_load(content), "", None, "", None)]
-    except ValueError:
-        yield file_path, *[None] * (len(_ROWS) - 1)
-        return
-    while pending:
-        value, pointer, parent_pointer, table_path, position = pending.pop()
-        text, cells, lists = _take_apart(value, pointer, table_path)
-        label = type(value).__name__ if isinstance(value, dict | list) else _scalar(value).label
-        content = value if label == "str" else str(value) if label in ("bool", "NoneType") else text
-        yield file_path, pointer, parent_pointer, table_path, position, label, content, cells
-        for elements, list_pointer, path in lists:
-            pending += ((element, f"{list_pointer}/{i}", pointer, f"{path}[]", i) for i, element in enumerate(elements))
-
-
-def _take_apart(value: object, pointer: str, path: str) -> tuple[str, list[tuple], list[tuple]]:
-    """A value's compact JSON with emptied lists, its cells, and each of those lists with its pointer and path."""
-    written, cells, lists, pending = [], [], [], [("", value, pointer, path, "[")]
-    while pending:
-        if (entry := pending.pop()) == "}":
-            written.append("}")
-            continue
-        before, value, pointer, path, keys = entry
-        if isinstance(value, dict):
-            written.append(f"{before}{{")
-            pending.append("}")
-            for number, key in reversed(list(enumerate(sorted(value)))):
-                name, step = _quote(key), key.replace("~", "~0").replace("/", "~1")
-                place = f"{pointer}/{step}", f"{path}.{key}" if path else key, f"{keys}{name},"
-                pending.append((f",{name}:" if number else f"{name}:", value[key], *place))
-        elif isinstance(value, list):
-            written.append(f"{before}[]")
-            lists.append((value, pointer, path))
-        else:
-            label, text, data_type = _scalar(value)
-            written.append(before + text)
-            if value is not None:
-                cells.append((f'{keys}"{data_type}"]', value if label == "str" else text))
-    return "".join(written), cells, lists
+def _rows_of(files: list[tuple[str, bytes]]) -> pa.RecordBatch:
+    """The rows of some files, table by table. A root is handled as the one element of a list without a pointer."""
+    splitter, unusable = _Splitter(), []
+    for file_path, content in files:
+        try:
+            splitter.pending[""].append(([_load(content)], file_path, None, None))
+        except ValueError:
+            unusable.append({"file_path": file_path})
+    while splitter.pending:
+        splitter.add_rows(*splitter.pending.popitem())
+    return pa.concat_batches([splitter.rows(), pa.RecordBatch.from_pylist(unusable, _ROWS)])
+
+
+class _Place(dict):
+    """A place of objects within a table's rows. It maps each key to the texts that all such members share."""
+
+    def __init__(self, path: str, pointer: str = "", keys: str = "[", depth: int = 0):
+        self.path, self.pointer, self.keys, self.depth = path, pointer, keys, depth
+
+    def __missing__(self, key: str) -> tuple[str, str, str, str, "_Place"]:
+        inner = _Place(*_member_place(self.path, self.pointer, self.keys, key), self.depth + 1)
+        cells = (f'{inner.keys}"{data_type}"]' for data_type in ("string", "bigint", "boolean"))
+        return self.setdefault(key, (f"{_quote(key)}:", *cells, inner))
+
+
+class _Splitter:
+    """Gathers rows column by column. What the elements of a list share is kept once, and repeated by Arrow.
+
+    ``pending`` holds, by table path, the lists that have no rows yet: elements, file, pointer and parent pointer.
+    """
+
+    def __init__(self):
+        self.pending = defaultdict(list)
+        self._lists, self._types, self._contents = [], [], []
+        self._cell_names, self._cell_texts, self._cell_bounds = [], [], [0]
+
+    def add_rows(self, table_path: str, lists: list[tuple]) -> None:
+        """Add a row for every element of ``lists``. The lists inside those elements become pending."""
+        place, table_key = _Place(table_path), digest(table_path)
+        types, contents, names, bounds = self._types, self._contents, self._cell_names, self._cell_bounds
+        for elements, file_path, list_pointer, parent_pointer in lists:
+            self._lists.append((len(elements), file_path, list_pointer, parent_pointer, table_path, table_key))
+            for position, value in enumerate(elements):
+                pointer = "" if list_pointer is None else f"{list_pointer}/{position}"
+                if type(value) is dict:
+                    label, content = "dict", self._object(value, place, file_path, pointer)
+                elif type(value) is str:
+                    label, content = "str", value
+                    names.append('["string"]')
+                    self._cell_texts.append(value)
+                else:
+                    label = "list" if type(value) is list else _scalar(value).label
+                    text = self._any_value(value, place, file_path, pointer)
+                    content = str(value) if label in ("bool", "NoneType") else text
+                types.append(label)
+                contents.append(content)
+                bounds.append(len(names))
+
+    def rows(self) -> pa.RecordBatch:
+        """All rows added so far."""
+        if not self._lists:
+            return pa.RecordBatch.from_pylist([], _ROWS)
+        sizes, *shared = zip(*self._lists, strict=True)
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        files, lists, parents, paths, table_keys = (_strings(column).take(owners) for column in shared)
+        is_root = lists.is_null().to_numpy(zero_copy_only=False)
+        positions = pa.array(np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners], pa.int32(), mask=is_root)
+        pointers = pc.binary_join_element_wise(lists, positions.cast(pa.string()), "/").fill_null("")
+        cells = pa.MapArray.from_arrays(self._cell_bounds, _strings(self._cell_names), _strings(self._cell_texts))
+        values = _strings(self._types), _strings(self._contents), cells
+        return pa.record_batch([files, pointers, parents, paths, positions, *values, table_keys], schema=_ROWS)
+
+    def _object(self, value: dict, place: _Place, file_path: str, row: str) -> str:
+        """The same as ``_any_value`` for an object, but several times faster on the usual kinds of member."""
+        written, names, texts = [], self._cell_names, self._cell_texts
+        for key in sorted(value):
+            member = value[key]
+            kind = type(member)
+            name, string_cell, bigint_cell, boolean_cell, inner = place[key]
+            if kind is str:
+                names.append(string_cell)
+                texts.append(member)
+                text = _quote(member)
+            elif kind is int and -(2**63) <= member < 2**63:
+                names.append(bigint_cell)
+                texts.append(text := str(member))
+            elif kind is bool:
+                names.append(boolean_cell)
+                texts.append(text := "true" if member else "false")
+            elif kind is list:
+                if member:
+                    self.pending[f"{inner.path}[]"].append((member, file_path, row + inner.pointer, row))
+                text = "[]"
+            elif kind is dict and inner.depth < _RECURSION_DEPTH:
+                text = self._object(member, inner, file_path, row)
+            else:
+                text = self._any_value(member, inner, file_path, row)
+            written.append(name + text)
+        return f"{{{','.join(written)}}}"
+
+    def _any_value(self, value: object, place: _Place, file_path: str, row: str) -> str:
+        """Add the cells and lists of a value within the row at pointer ``row``; return its JSON with emptied lists."""
+        written, stack = [], [("", value, place.path, place.pointer, place.keys)]
+        while stack:
+            if (entry := stack.pop()) == "}":
+                written.append("}")
+                continue
+            before, value, path, pointer, keys = entry
+            if isinstance(value, dict):
+                written.append(f"{before}{{")
+                stack.append("}")
+                for number, key in reversed(list(enumerate(sorted(value)))):
+                    name = f"{',' if number else ''}{_quote(key)}:"
+                    stack.append((name, value[key], *_member_place(path, pointer, keys, key)))
+            elif isinstance(value, list):
+                written.append(f"{before}[]")
+                self.pending[f"{path}[]"].append((value, file_path, row + pointer, row))
+            else:
+                label, text, data_type = _scalar(value)
+                written.append(before + text)
+                if value is not None:
+                    self._cell_names.append(f'{keys}"{data_type}"]')
+                    self._cell_texts.append(value if label == "str" else text)
+        return "".join(written)
+
+
+def _member_place(path: str, pointer: str, keys: str, key: str) -> tuple[str, str, str]:
+    """The path, pointer and open list of keys of an object's member."""
+    step = key.replace("~", "~0").replace("/", "~1")
+    return f"{path}.{key}" if path else key, f"{pointer}/{step}", f"{keys}{_quote(key)},"
+
+
+def _strings(texts: Sequence[str | None]) -> pa.Array:
+    return pa.array(texts, pa.string())
 
 
 def _scalar(value: object) -> _Scalar:
@@ -140,11 +248,12 @@ def _scalar(value: object) -> _Scalar:
         return _Scalar("NoneType", "null", "void")
     if isinstance(value, bool):
         return _Scalar("bool", str(value).lower(), "boolean")
-    if not isinstance(value, _Number):
+    if type(value) is str:
         return _Scalar("str", _quote(value), "string")
+    value = str(value)
     if value.lstrip("-").isdigit():
         fits = len(value) <= 20 and -(2**63) <= int(value) < 2**63
-        return _Scalar("int", "0" if value == "-0" else str(value), "bigint" if fits else "string")
+        return _Scalar("int", "0" if value == "-0" else value, "bigint" if fits else "string")
     plain = format(Decimal(repr(float(value))), "f").replace("Infinity", "inf")
     return _Scalar("float", plain if "." in plain or "inf" in plain else f"{plain}.0", "double")
 
@@ -152,16 +261,20 @@ def _scalar(value: object) -> _Scalar:
 def _load(content: bytes) -> object:
     """Parse strictly, with ``?`` for half of a surrogate pair. Python's own parser serves for most files."""
 
-    def refuse(constant: str) -> None:
-        raise ValueError(constant)
-
     def mended(value: object) -> object:
         if isinstance(value, dict):
             return {_LONE_SURROGATE.sub("?", key): member for key, member in value.items()}
         return _LONE_SURROGATE.sub("?", value) if type(value) is str else value
 
-    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=refuse)
+    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
     if not _SURROGATE_ESCAPE.search(content):
+        # Python's own integers are the quickest to read, but it refuses those of thousands of digits.
+        with suppress(RecursionError, ValueError):
+            return json.loads(content.decode(), parse_float=_Number, parse_constant=_refuse)
         with suppress(RecursionError):
             return decoder.decode(content.decode())
     return fold(content, lambda token: mended(decoder.decode(token.decode())), mended)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(constant)

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType
 from runlens import schema
 from runlens.operators import documents, inference, keys, path_quality, path_values, paths, summaries, unnesting
 from runlens.operators.walk import DEFAULT_DEPTH, walk
+from runlens.session import SMALL_ARROW_BATCHES, preferring
 from runlens.sources.sinks import read_csv, side_by_side, write_csv, write_table
 from runlens.sources.tables import FileSource, read_files, read_table, table_path
 from runlens.sources.workspace import scratch_folder, stage
@@ -51,6 +52,16 @@ __all__ = [
 
 OUTLINE_DEPTH = 3
 _TABLES_AT_ONCE = 32
+_SPLITTING = {
+    **SMALL_ARROW_BATCHES,
+    # Runs compress more than tenfold, and a few long tasks would leave most cores idle at the end.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    # With a file open for each table, a task need not sort its rows. Each open file buffers one row group.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
+    "parquet.block.size": str(16 * 1024 * 1024),
+}
+# The JVM only interprets a longer method, such as a single one that fills all columns of a wide table.
+_COMPILED_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def read_documents(spark: SparkSession, source: FileSource) -> DataFrame:
@@ -264,22 +275,23 @@ def unnest_to_tables(spark: SparkSession, source: FileSource, output: str | None
     """
     output = output or scratch_folder(spark)
     split = unnesting.element_rows(read_files(spark, source).where(documents.is_run_file()))
-    named = split.selectExpr("*", f"{unnesting.safe_name('table_path')} AS table")
-    stored = write_table(named, scratch_folder(spark), partition_by="table")
-    rows = stored.where("table IS NOT NULL")
-    write_table(stored.where("table IS NULL").select("file_path"), table_path(output, "unusable_files"))
+    with preferring(spark, _SPLITTING):
+        stored = write_table(split, scratch_folder(spark), partition_by="table_key")
+    rows = stored.where("table_key IS NOT NULL")
+    write_table(stored.where("table_key IS NULL").select("file_path"), table_path(output, "unusable_files"))
     catalog = write_table(unnesting.column_catalog(rows), table_path(output, "catalog"))
 
-    def write(table: str, columns: list[Row]) -> None:
+    def write(table: str, path: str, columns: list[Row]) -> None:
         typed = (F.try_element_at("cells", F.lit(cell)).cast(kind).alias(name) for name, cell, kind in columns)
-        flat = rows.where(F.col("table") == table).select(*unnesting.ROW_COLUMNS, *typed).drop("table_path")
-        write_table(flat, table_path(f"{output}/tables", table))
+        flat = rows.where(F.col("table_key") == unnesting.digest(path)).select(*unnesting.ROW_COLUMNS, *typed)
+        write_table(flat.drop("table_path"), table_path(f"{output}/tables", table))
 
-    layouts = catalog.groupBy("table").agg(
+    layouts = catalog.groupBy("table", "table_path").agg(
         F.expr("sort_array(collect_list(struct(column, cell, data_type)) FILTER (WHERE cell IS NOT NULL))")
     )
-    for tables in batched(layouts.toLocalIterator(), _TABLES_AT_ONCE):
-        side_by_side(spark, *(partial(write, *table) for table in tables))
+    with preferring(spark, _COMPILED_METHODS):
+        for tables in batched(layouts.toLocalIterator(), _TABLES_AT_ONCE):
+            side_by_side(spark, *(partial(write, *table) for table in tables))
     return rows.select(*unnesting.ROW_COLUMNS)
 
 

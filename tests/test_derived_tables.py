@@ -56,6 +56,26 @@ def test_flat_tables_keep_types_and_look_alike_keys_apart(spark, tmp_path):
     assert sorted(cells) == [*first, ("/l~1~0/1", ["a.b"], "?"), ("/l~1~0/2", [], 7)]
 
 
+def test_rows_are_stored_by_table_without_a_sort_or_a_name_for_each(spark, tmp_path, monkeypatch):
+    writes, write_table = [], profiling.write_table
+
+    def noting(rows, *path, **options):
+        writes.append((plan(rows), int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))))
+        return write_table(rows, *path, **options)
+
+    monkeypatch.setattr(profiling, "write_table", noting)
+    numbers = f'{{"a":{2**63 - 1},"b":{2**63},"c":{-(2**63)},"d":{"9" * 5000}}}'
+    contents = {"p/1.run": numbers, "p/2.run": numbers.replace("9" * 5000, "-0")}
+    source = made_up.write_data_folder(tmp_path / "source", run_files=made_up.file_rows(contents))
+    rows = profiling.unnest_to_tables(spark, source, str(tmp_path))
+    assert_same_rows(rows.select("content"), [(text.replace("-0", "0"),) for text in contents.values()])
+    columns = sorted((*entry["keys"], entry["data_type"], entry["values"]) for entry in stored(tmp_path, "catalog"))
+    in_both = [("a", "bigint", 2), ("b", "string", 2), ("c", "bigint", 2)]
+    assert columns == [*in_both, ("d", "bigint", 1), ("d", "string", 1)]
+    split, open_files = writes[0]
+    assert "md5" not in split and open_files > 1
+
+
 def member_usage(runs) -> list[tuple]:
     references = []
     for run in runs:
