@@ -1,6 +1,7 @@
 """NumPy and Arrow steps that the operators share inside their tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,27 @@ def slices(
             yield batch.slice(start, end - start)
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function over a task's batches give the worker's freed memory back, before it starts and at its end.
+
+    Python workers outlive their tasks, and their allocators would keep the most that any earlier task has used.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        _release_memory()
+        yield from task(batches)
+        _release_memory()
+
+    return run
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # This one trims the C heap, from which NumPy and the tokenizer allocate.
+    pa.system_memory_pool().release_unused()
+
+
 class Memo:
     """Remembers the recent results of one array function, so that it is applied once per distinct value.
 

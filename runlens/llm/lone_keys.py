@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from runlens.llm.arrays import from_binary, run_bounds, slices, to_binary
+from runlens.llm.arrays import from_binary, releasing_memory, run_bounds, slices, to_binary
 
 KEYS_PER_BUCKET = 1_500_000
 _WITNESS = -1
@@ -46,6 +46,7 @@ def lone_places(
     """
     buckets = max(texts.sparkSession.sparkContext.defaultParallelism, -(-expected_keys // KEYS_PER_BUCKET))
 
+    @releasing_memory
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in map(occurrences_in, slices(batches, "text")):
             order = np.argsort(found.keys)

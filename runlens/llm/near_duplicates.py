@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from runlens.functions.sql import exprs
-from runlens.llm.arrays import GOLDEN, bounds_of, group_sums, ranges, run_bounds, scramble, slices
+from runlens.llm.arrays import GOLDEN, bounds_of, group_sums, ranges, releasing_memory, run_bounds, scramble, slices
 from runlens.llm.components import connected_components, relabel
 from runlens.llm.divide_skip import InvertedIndex
 from runlens.llm.lone_keys import Occurrences, lone_places
@@ -161,6 +161,7 @@ def _with_components(join: _Join, cell_size: int) -> DataFrame:
 def _shingled(texts: DataFrame, shingle_words: int, *columns: str) -> DataFrame:
     """The given ``columns`` out of ``doc_id``, ``row_key``, ``node``, ``size`` and ``shingles``."""
 
+    @releasing_memory
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
             shingles, bounds, nodes = shingle_sets(rows["text"], shingle_words)

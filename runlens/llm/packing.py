@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from runlens.llm.arrays import SLICE_BYTES, bounds_of, ranges, slices, to_binary
+from runlens.llm.arrays import SLICE_BYTES, bounds_of, ranges, releasing_memory, slices, to_binary
 from runlens.llm.tokenizing import Encoder
 from runlens.llm.words import decodable
 from runlens.operators.salting import broadcast_if_small
@@ -41,6 +41,7 @@ def pack_documents(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     lengths = max_length >> np.arange(max_length.bit_length())
 
+    @releasing_memory
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, filled = Encoder(definition), np.zeros_like(lengths)
         for rows in slices(batches, "text", 2 * SLICE_BYTES):

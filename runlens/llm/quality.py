@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.arrays import GOLDEN, covered, group_sums, run_bounds, slices
+from runlens.llm.arrays import GOLDEN, covered, group_sums, releasing_memory, run_bounds, slices
 from runlens.llm.decision_list import DecisionList, learn_decision_list
 from runlens.llm.labelled import labelled_sample
 from runlens.llm.words import Words, hash_bytes, hash_windows
@@ -56,6 +56,7 @@ def text_statistics(text: str | Column) -> Column:
     """A struct with the bigint counts of ``STATISTICS``. All are 0 for a null text; lines end at line feeds."""
 
     @F.arrow_udf(", ".join(f"{name} bigint" for name in STATISTICS))
+    @releasing_memory
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices(batches):
             counts = _count(Words.of(texts))
